@@ -8,7 +8,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_WITH_ZONE = "T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_TIME_WITH_ZONE = "T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
 def utc_day(time: str) -> str:
@@ -40,10 +40,9 @@ def parse_date(text: str) -> str:
 
 def parse_time(text: str) -> str:
     """An ISO-8601 time with Z or an offset, or a bare date as midnight UTC; null for anything else."""
-    return (
-        rf"IF({text} RLIKE r'^{_DATE}({_TIME_WITH_ZONE})?\z', "
-        f"try_cast(IF(length({text}) = 10, concat({text}, 'T00:00:00Z'), {text}) AS TIMESTAMP), NULL)"
-    )
+    with_seconds = f"""CASE substr({text}, 17, 1)
+        WHEN ':' THEN {text} WHEN '' THEN concat({text}, 'T00:00:00Z') ELSE overlay({text}, ':00', 17, 0) END"""
+    return rf"IF({text} RLIKE r'^{_DATE}({_TIME_WITH_ZONE})?\z', try_cast({with_seconds} AS TIMESTAMP), NULL)"
 
 
 def utc_text(time: str) -> str:

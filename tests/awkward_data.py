@@ -13,7 +13,7 @@ from pathlib import Path
 from quotewright.schemas import PRICE_COLUMNS
 from tests.support import at, write_tables
 
-SYMBOLS = ["HOT"] * 8 + ["AAA"] * 3 + ["aaa", " AAA", "", "É", "É", "\U0001f4c8", "Ａ", "it's"]
+SYMBOLS = ["HOT"] * 8 + ["AAA"] * 3 + ["aaa", " AAA", "", "\u00c9", "E\u0301", "\U0001f4c8", "\uff21", "it's"]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 ODD_PRICES = [*NOT_FINITE, 0.0, -1.005, 1.2345675, 4e-7, 5e-7, 9999.9999995, 9999.9999994, 12345678.5]
 
@@ -42,10 +42,10 @@ ODD_VOLUMES = ["3.0", "1e2", '"7"', "null", "2147483647", "2147483648", "-214748
 ODD_TIMES = ["2024-03-05", "2024-02-30", "2024-03-05T23:30:00.123456-03:30", "15/03/2024", "2024", "soon", None]
 ODD_TIMES += ["2024-03-05T25:00:00Z", "2024-03-10T02:30:00Z", "2024-03-05T10:00Z", "1969-12-31T23:59:59.5Z"]
 ENTRIES = ["150.5", " 7 ", "7\n", "-0.5e1", "0", "1e999", "9" * 2000, "true", "null", '"5"', "[5]", '{"a": [1, {}]}']
-ENTRIES += [None, "", " ", "NaN", "[NaN]", "+5", "05", "5.", ".5", "5,5", "5 now", "5]", "$5", "'5'", "１２"]
+ENTRIES += [None, "", " ", "NaN", "[NaN]", "+5", "05", "5.", ".5", "5,5", "5 now", "5]", "$5", "'5'", "\uff11\uff12"]
 HEADERS = [
     "date,open,high,low,close,adjClose,volume",
-    "﻿date,open,high,low,close,adjClose,volume\r",
+    "\ufeffdate,open,high,low,close,adjClose,volume\r",
     'volume,"close",date,name',
     "Date,close,Volume",
 ]
@@ -148,7 +148,7 @@ class _Maker:
             {
                 "name": json.dumps(self.symbol()),
                 "priceTypeConfig": self.pick(["null", '""', '"close"']),
-                "conditionConfig": json.dumps(self.pick([None, "≥", '"above"'])),
+                "conditionConfig": json.dumps(self.pick([None, "\u2265", '"above"'])),
                 "priceConfig": self.mostly(str(self.price()), ODD_NUMBERS, 0.2),
                 "timestampConfig": self.json_time(arrival),
             }

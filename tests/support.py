@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -67,6 +68,16 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_closes(folder: Path, closes: Iterable[float]) -> str:
+    """A data folder whose live quotes are one symbol's closes, a second apart."""
+    times = (at("03-04") + timedelta(seconds=n) for n in count())
+    quotes = [
+        {"quote_id": n, "symbol": "AAA", "quote_time": time, "arrived_at": time, "close_price": close}
+        for n, (time, close) in enumerate(zip(times, closes))
+    ]
+    return write_tables(folder, live_quotes=quotes)
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

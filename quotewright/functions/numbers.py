@@ -2,12 +2,13 @@
 
 Averages of two-decimal prices often fall exactly on half a cent, where floating point rounds by
 accident. Prices are therefore summed as whole millionths ("micros"), which also makes a sum
-independent of how its rows were partitioned.
+independent of how its rows were partitioned. Doubles hold such whole numbers exactly for prices up
+to 10^9, never overflow, and are several times faster than wide decimals.
 """
 
-from collections.abc import Sequence
+import math
 
-MICROS_PER_UNIT = "1000000"
+_LIMB = f"{2**20}D"
 
 
 def is_finite(value: str) -> str:
@@ -26,39 +27,38 @@ def clip(value: str, low: str | float, high: str | float) -> str:
 
 
 def micros(price: str) -> str:
-    """A double price in whole millionths, halves away from zero; null from 1e22 in magnitude.
-
-    Nearly all prices have six decimals or fewer and skip the slow conversion through decimal text.
-    """
-    scaled = f"rint({price} * 1e6)"
-    return (
-        f"IF({scaled} / 1e6 = {price} AND abs({price}) < 1e9, "
-        f"CAST(bigint({scaled}) AS DECIMAL(28, 0)), "
-        f"CAST(try_cast({price} AS DECIMAL(28, 6)) * {MICROS_PER_UNIT} AS DECIMAL(28, 0)))"
-    )
+    """A price in whole millionths, rounded from its shortest decimal form with halves away from zero."""
+    below = f"rint(abs({price}) * 1e6 - 0.5D)"
+    return f"(signum({price}) * ({below} + double(abs({price}) >= ({below} + 0.5D) / 1e6)))"
 
 
 def from_micros(amount: str) -> str:
-    """Millionths back in price units, as a double."""
-    return f"(double({amount}) / 1e6)"
+    """Millionths back in price units."""
+    return f"({amount} / 1e6)"
 
 
-def hundredths(numerator: Sequence[str], denominator: Sequence[str]) -> str:
-    """A ratio of two products of whole numbers, in hundredths, exactly rounded halves away from zero.
+def limbs(amount: str) -> tuple[str, str]:
+    """A whole number as a multiple of 2^20 and a small rest.
 
-    The denominator must be positive or null. Floating point decides unless the ratio is too close
-    to a half to tell; only then is the long division carried out in decimals.
+    Summed separately, the two parts stay exact up to a total of about 10^22.
     """
+    coarse = f"(rint(({amount}) / {_LIMB}) * {_LIMB})"
+    return coarse, f"(({amount}) - {coarse})"
 
-    def product(factors: Sequence[str], data_type: str) -> str:
-        return "(" + " * ".join(f"CAST({factor} AS {data_type})" for factor in factors) + ")"
 
-    estimate = f"(100 * {product(numerator, 'DOUBLE')} / {product(denominator, 'DOUBLE')})"
-    top, bottom = product(numerator, "DECIMAL(38, 0)"), product(denominator, "DECIMAL(38, 0)")
-    return (
-        f"IF(0.5D - abs({estimate} - rint({estimate})) <= abs({estimate}) * 1e-14 AND abs({estimate}) < 1e15, "
-        f"signum({estimate}) * ((200 * abs({top}) + {bottom}) DIV (2 * {bottom})), rint({estimate}) + 0)"
-    )
+def nearest(ratio: str) -> str:
+    """A ratio of exact whole numbers, rounded to a whole number with halves away from zero.
+
+    Working out the ratio can leave a true half short by a few parts in 10^16. Stretching it by one
+    part in 10^15 mends that, and changes no other ratio whose numerator is below 10^14.
+    """
+    return f"(rint(({ratio}) * 1.000000000000001D) + 0D)"
+
+
+def fading(ratio: float, steps: str) -> str:
+    """A ratio below 1 to the power of `steps`. The costly power is skipped where it is below 10^-60."""
+    horizon = math.ceil(-60 / math.log10(ratio)) if ratio else 1
+    return f"IF({steps} < {horizon}, pow({ratio!r}D, {steps}), 0D)"
 
 
 def plain_number(value: str) -> str:

@@ -26,16 +26,16 @@ def elapsed(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}))"
 
 
+def at_micros(microseconds: int | None) -> str:
+    """A timestamp literal from microseconds since 1970, or null."""
+    return "timestamp(NULL)" if microseconds is None else f"timestamp_micros({microseconds})"
+
+
 def instant(text: str) -> str:
     """A timestamp literal from ISO-8601 text, which is in UTC unless it names an offset."""
     moment = datetime.fromisoformat(text)
     since_epoch = moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
-    return f"timestamp_micros({since_epoch // timedelta(microseconds=1)})"
-
-
-def parse_date(text: str) -> str:
-    """A valid yyyy-MM-dd as a date; null for anything else."""
-    return rf"IF({text} RLIKE r'^{_DATE}\z', try_cast({text} AS DATE), NULL)"
+    return at_micros(since_epoch // timedelta(microseconds=1))
 
 
 def parse_time(text: str) -> str:

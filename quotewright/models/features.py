@@ -24,19 +24,18 @@ def price_examples(daily: Series) -> DataFrame:
         ema=indicators.ema(),
         rsi=indicators.rolling_rsi(),
     )
-    ahead = "OVER (PARTITION BY symbol ORDER BY price_date)"
     return project(
-        series.rows().where("before IS NOT NULL"),
+        series.ahead(next_date="price_date", next_price="price").rows().where("before IS NOT NULL"),
         "symbol",
         "price_date",
         "price",
+        "next_date",
+        "next_price",
         over_previous=clipped_return("price", "before"),
         over_sma=clipped_return("price", "sma"),
         over_ema=clipped_return("price", "ema"),
         fell="double(price < before)",
         strength="coalesce(rsi / 100 - 0.5D, 0D)",
-        next_date=f"lead(price_date) {ahead}",
-        next_price=f"lead(price) {ahead}",
     )
 
 

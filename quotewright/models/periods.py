@@ -1,35 +1,71 @@
-"""Choosing each symbol's exponential-average period by how well it forecasts the next close."""
+"""Choosing each symbol's exponential-average period by how well it forecasts the next close.
 
+Trying dozens of periods as window columns makes every row several hundred bytes wide. Instead
+each series, or each segment of a hot one, is scored for all periods at once with numpy, and only
+its error sums leave the task.
+"""
+
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotewright.functions.columns import aggregate, listed, project
-from quotewright.operators.indicators import EMA_PERIOD, add_indicators, ema
-from quotewright.operators.measures import Lag
+from quotewright.functions.columns import aggregate, project
+from quotewright.operators.indicators import EMA_PERIOD
+from quotewright.operators.prices import TICK_ORDER
 from quotewright.operators.series import Series
+from quotewright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A segment starts from the closes before it, as far back as they weigh at least this much.
+_LEAST_WEIGHT = 1e-17
+
+# Rows per cumulative sum. The weights of period 2 grow by a factor of 3^256 over one chunk.
+_CHUNK = 256
 
 
 def best_periods(series: Series, periods: Sequence[int], min_quotes: int) -> DataFrame:
     """Per tick series, the period with the least mean absolute error, beside the default period's error."""
-    forecasts = {f"forecast_{period}": ema(period) for period in {*periods, EMA_PERIOD}}
-    rows = add_indicators(series.rolling(before=Lag("close_price")), "before", **forecasts).rows()
-
-    def error(period: int) -> str:
-        return f"avg(abs(close_price - forecast_{period}))"
+    if not periods or min(periods) < 2:
+        raise ValueError("name at least one period, and none below 2")
+    ratios = 1 - 2 / (np.array([*periods, EMA_PERIOD]) + 1)
+    weights = ratios[:, None] ** -np.arange(1.0, _CHUNK + 1)
+    reach = math.ceil(math.log(_LEAST_WEIGHT, ratios.max()))
 
+    segments = series.overlapping(reach).groupBy(*series.task_keys)
+    scores = segments.applyInArrow(lambda rows: _score(rows, weights), "symbol string, quotes bigint, misses array<double>")
+    means = ", ".join(f"try_divide(sum(misses[{n}]), sum(quotes) - 1)" for n in range(len(periods)))
     errors = aggregate(
-        rows,
-        series.by,
-        quote_count="count(*)",
-        best=f"array_min(array({listed(f'struct({error(period)} AS error, {period} AS period)' for period in periods)}))",
-        default_error=error(EMA_PERIOD),
+        scores,
+        ["symbol"],
+        quote_count="sum(quotes)",
+        errors=f"array({means})",
+        default_error="try_divide(sum(element_at(misses, -1)), sum(quotes) - 1)",
     )
     return project(
-        errors.where(f"quote_count >= {min_quotes}"),
-        *series.by,
+        errors.where(f"quote_count >= {max(2, min_quotes)}"),
+        "symbol",
         "quote_count",
-        "best.period AS best_period",
-        "best.error AS best_error",
-        "default_error",
+        best_period=f"array({', '.join(map(str, periods))})[array_position(errors, array_min(errors)) - 1]",
+        best_error="array_min(errors)",
+        default_error="default_error",
     )
+
+
+def _score(rows: pa.Table, weights: np.ndarray) -> pa.Table:
+    """One segment's own number of quotes, and its sum of absolute forecast errors for each row of weights."""
+    rows = rows.sort_by([(column, "ascending") for column in TICK_ORDER])
+    closes, own = rows["close_price"].to_numpy(), ~rows["_borrowed"].to_numpy()
+    misses = np.zeros(len(weights))
+    amount = mass = np.zeros((len(weights), 1))
+    for start in range(1, len(closes), _CHUNK):
+        actual = closes[start : start + _CHUNK]
+        growing = weights[:, : len(actual)]
+        amounts = amount + np.cumsum(growing * closes[start - 1 : start - 1 + len(actual)], axis=1)
+        masses = mass + np.cumsum(growing, axis=1)
+        misses += np.abs(actual - amounts / masses).sum(axis=1, where=own[start : start + _CHUNK])
+        amount, mass = amounts[:, -1:] / growing[:, -1:], masses[:, -1:] / growing[:, -1:]
+    return pa.table({"symbol": rows["symbol"][:1], "quotes": [int(own.sum())], "misses": [misses]})

@@ -12,7 +12,10 @@ from quotewright.operators.bars import of_last_quote
 from quotewright.operators.joins import Lookup, Placed, as_of
 from quotewright.operators.measures import Lag
 from quotewright.operators.prices import PRICED_QUOTE, PRICED_RULE, TICK, tick_series, ticks
-from quotewright.operators.rule_book import RuleBook, Since, with_rules_reached
+from quotewright.operators.range_index import Ladder
+from quotewright.operators.rule_book import RULE_KEY, RuleBook, Since
+from quotewright.operators.series import Series
+from quotewright.sources.scratch import materialise
 
 RULE = ("rule_id", "symbol", "threshold", "rule_time")
 MATCH = ("quote_id", "rule_id", "symbol", "quote_time", "close_price", "threshold", "rule_time")
@@ -28,7 +31,9 @@ def newest_match(quotes: DataFrame, rules: DataFrame, on: Sequence[str], per: Se
 
     Newest means the greatest quote time, then rule time (nulls lowest), then quote id, then rule id.
     """
-    reached = with_rules_reached(quotes, rules, tuple(on), _rule=NEWEST_RULE).where("_rule IS NOT NULL")
+    closes = Placed(quotes.where(PRICED_QUOTE), "close_price", "quote_id")
+    thresholds = Placed(rules.where(PRICED_RULE), "threshold", "rule_id")
+    reached = as_of(closes, thresholds, on, _rule=NEWEST_RULE).where("_rule IS NOT NULL")
     ranking = "quote_time, _rule.rule_time, quote_id, _rule.rule_id"
     best = aggregate(reached, per, _best=f"max(struct({ranking}, symbol, close_price, _rule.threshold))")
     return project(best.where("_best IS NOT NULL"), *(f"_best.{column}" for column in MATCH))
@@ -43,7 +48,7 @@ def newest_alerting_quotes(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     floors = Lookup(aggregate(rules.where(PRICED_RULE), ["symbol"], _floor="min(threshold)"), ["symbol"])
     alerting = floors.join(priced, where="close_price >= _floor")
     newest = Lookup(aggregate(alerting, ["symbol", "_floor"], _newest="max(quote_time)"), ["symbol"])
-    return newest.join(priced, "left_semi", "close_price >= _floor AND quote_time <=> _newest")
+    return materialise(newest.join(priced, "left_semi", "close_price >= _floor AND quote_time <=> _newest"))
 
 
 def with_notification(matches: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def with_notification(matches: DataFrame) -> DataFrame:
 
 def match_counts(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule, usable or not: its matches, those older than itself, and their time span."""
-    summary = RuleBook(project(rules, *RULE)).summarise(
+    summary = RuleBook.of(project(rules, *RULE)).summarise(
         project(quotes, *TICK),
         Since("quote_time", "rule_time", {"later": measures.count()}),
         matches=measures.count(),
@@ -64,7 +69,7 @@ def match_counts(quotes: DataFrame, rules: DataFrame) -> DataFrame:
         last_match_time=measures.greatest("quote_time"),
     )
     return project(
-        rules.join(summary, "rule_id", "left"),
+        rules.join(summary, RULE_KEY, "left"),
         "rule_id",
         "symbol",
         "coalesce(matches, 0) AS match_count",
@@ -76,11 +81,11 @@ def match_counts(quotes: DataFrame, rules: DataFrame) -> DataFrame:
 
 def first_triggers(quotes: DataFrame, rules: DataFrame, strict: bool = False) -> DataFrame:
     """Each timed rule with the first quote to reach it from its time on, or `strict`ly after; else nulls."""
-    book = RuleBook(project(rules.where("rule_time IS NOT NULL"), *RULE))
+    book = RuleBook.of(project(rules.where("rule_time IS NOT NULL"), *RULE))
     earliest = measures.least("struct(quote_time, quote_id, close_price)")
     since = Since("unix_micros(quote_time)", f"unix_micros(rule_time) + {int(strict)}", {"_first": earliest})
     return project(
-        book.rules.join(book.summarise(ticks(quotes), since), "rule_id", "left"),
+        book.rules.join(book.summarise(ticks(quotes), since), RULE_KEY, "left"),
         *RULE,
         "_first.quote_id",
         "_first.quote_time",
@@ -92,16 +97,15 @@ def first_triggers(quotes: DataFrame, rules: DataFrame, strict: bool = False) ->
 def current_matches(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     """Quotes that reach the rule last set for their symbol. A rule without a threshold silences it."""
     settings = Placed(rules.where("symbol IS NOT NULL AND rule_time IS NOT NULL"), "rule_time", "rule_id")
-    current = measures.last("struct(rule_id, threshold, rule_time)")
-    rows = as_of(Placed(ticks(quotes), "quote_time", "quote_id"), settings, ["symbol"], _rule=current)
-    pairs = project(rows, *TICK, "_rule.*")
+    terms = Ladder(settings, _rule=NEWEST_RULE)
+    pairs = project(terms.join(ticks(quotes), "quote_time"), *TICK, "_rule.*")
     return project(pairs.where(f"{is_finite('threshold')} AND close_price >= threshold"), *MATCH)
 
 
 def crossings(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs in which the close rose to or through a threshold that had been set by then."""
     steps = tick_series(quotes).rolling(previous_close=Lag("close_price")).rows()
-    book = RuleBook(project(rules.where("rule_time IS NOT NULL"), *RULE))
+    book = RuleBook.of(project(rules.where("rule_time IS NOT NULL"), *RULE))
     pairs = book.matches(steps.where("previous_close < close_price"), "previous_close", "quote_time >= rule_time")
     return project(pairs, *MATCH, "previous_close")
 
@@ -113,3 +117,14 @@ def unreached(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     )
     waiting = Lookup(closes, ["symbol"]).join(project(rules.where(PRICED_RULE), "rule_id", "symbol", "threshold"), "left")
     return extend(waiting.where("max_close IS NULL OR max_close < threshold"), distance="threshold - last_close")
+
+
+def stale_matches(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule that a later one of its symbol has superseded, the matches it has made since."""
+    timed = project(rules.where("symbol IS NOT NULL AND rule_time IS NOT NULL"), *RULE)
+    terms = Series.split(timed, ["symbol"], ["rule_time", "rule_id"]).ahead(superseded_at="rule_time").rows()
+    book = RuleBook.of(materialise(terms.where("superseded_at IS NOT NULL")))
+    wanted = {"_stale": measures.count(), "last_stale_time": measures.greatest("quote_time")}
+    summary = book.summarise(ticks(quotes), Since("quote_time", "superseded_at", wanted))
+    stale = "coalesce(_stale, 0) AS stale_matches"
+    return project(book.rules.join(summary, RULE_KEY, "left"), *RULE, "superseded_at", stale, "last_stale_time")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from quotewright.functions.numbers import MICROS_PER_UNIT, clip, finite, from_micros, hundredths, micros
+from quotewright.functions.numbers import fading, finite, from_micros, limbs, micros, nearest
 from quotewright.operators import measures
 from quotewright.operators.measures import DecayedSum, Lag, Lookback, Measure, Moving, MovingSum
 from quotewright.operators.series import Series
@@ -95,6 +95,11 @@ def _decay(period: int) -> float:
     return 1 - 2 / (_checked(period) + 1)
 
 
+def _exact_total(name: str, amount: str, *parts: Indicator) -> Indicator:
+    coarse, rest = (_term(f"{name}_{n}", measures.total(limb), *parts) for n, limb in enumerate(limbs(amount)))
+    return derive(f"{coarse} + {rest}", coarse, rest)
+
+
 POSITION = _term("_position", measures.count())
 CHANGE_MICROS = derive("_micros - _previous", _term("_previous", Lag("_micros")))
 
@@ -105,8 +110,8 @@ _HIGHEST = _term("_highest", measures.greatest("_price"))
 # An unchanged price is a gain of zero. The side that does not apply is null and is not counted.
 _GAIN = derive(f"IF({CHANGE_MICROS} >= 0, {CHANGE_MICROS}, NULL)", CHANGE_MICROS)
 _LOSS = derive(f"IF({CHANGE_MICROS} < 0, -{CHANGE_MICROS}, NULL)", CHANGE_MICROS)
-_GAIN_SUM = _term("_gain_sum", measures.total(str(_GAIN)), _GAIN)
-_LOSS_SUM = _term("_loss_sum", measures.total(str(_LOSS)), _LOSS)
+_GAIN_SUM = _exact_total("_gain_sum", str(_GAIN), _GAIN)
+_LOSS_SUM = _exact_total("_loss_sum", str(_LOSS), _LOSS)
 _GAINS = _term("_gains", measures.count(f"{CHANGE_MICROS} >= 0"), CHANGE_MICROS)
 _LOSSES = _term("_losses", measures.count(f"{CHANGE_MICROS} < 0"), CHANGE_MICROS)
 
@@ -122,14 +127,13 @@ def window_count(period: int) -> Indicator:
 
 
 def _rounded_mean(amount: Indicator, prices: Indicator) -> Indicator:
-    cents = hundredths([str(amount)], [f"nullif({prices}, 0)", MICROS_PER_UNIT])
+    cents = nearest(f"try_divide({amount}, {prices} * 1e4)")
     return derive(f"{cents} / 100", amount, prices)
 
 
 def cma() -> Indicator:
     """Cumulative moving average: the mean of all prices so far, to two decimals."""
-    prices = _term("_count", measures.count("_micros IS NOT NULL"))
-    return _rounded_mean(_term("_sum", measures.total("_micros")), prices)
+    return _rounded_mean(_exact_total("_total", "_micros"), _PRICES)
 
 
 def sma(period: int = SMA_PERIOD) -> Indicator:
@@ -140,7 +144,7 @@ def sma(period: int = SMA_PERIOD) -> Indicator:
 def moving_mean(period: int) -> Indicator:
     """The simple moving average, unrounded."""
     amount, prices = window_sum(period), window_count(period)
-    return derive(f"double({amount}) / (nullif({prices}, 0) * 1e6)", amount, prices)
+    return derive(f"try_divide({amount}, {prices} * 1e6)", amount, prices)
 
 
 def trend(fast_period: int, slow_period: int) -> Indicator:
@@ -158,7 +162,7 @@ def _weighted_sum(period: int) -> Indicator:
 
 def _within_range(formula: str, *parts: Indicator) -> Indicator:
     """An average kept between the extremes so far, so that a constant series stays exactly constant."""
-    return derive(clip(f"({formula})", str(_LOWEST), str(_HIGHEST)), *parts, _LOWEST, _HIGHEST)
+    return derive(f"least(greatest({formula}, {_LOWEST}), {_HIGHEST})", *parts, _LOWEST, _HIGHEST)
 
 
 def ema(period: int = EMA_PERIOD) -> Indicator:
@@ -167,15 +171,15 @@ def ema(period: int = EMA_PERIOD) -> Indicator:
     The k-th price back weighs r^k, with r = 1 - 2 / (period + 1).
     """
     ratio, weighted = _decay(period), _weighted_sum(period)
-    weights = f"(1 - pow({ratio!r}D, nullif({_PRICES}, 0))) / {1 - ratio!r}D"
-    return _within_range(f"{weighted} / ({weights})", weighted, _PRICES)
+    formula = f"try_divide({1 - ratio!r}D * {weighted}, 1 - {fading(ratio, str(_PRICES))})"
+    return _within_range(formula, weighted, _PRICES)
 
 
 def recursive_ema(period: int = EMA_PERIOD) -> Indicator:
     """Exponential moving average that starts at the first price and moves 2 / (period + 1) of the way to each."""
     ratio, weighted = _decay(period), _weighted_sum(period)
     opening = _term("_opening", measures.first("_price"))
-    formula = f"{1 - ratio!r}D * {weighted} + pow({ratio!r}D, {_PRICES}) * {opening}"
+    formula = f"{1 - ratio!r}D * {weighted} + {fading(ratio, str(_PRICES))} * {opening}"
     return _within_range(formula, weighted, _PRICES, opening)
 
 
@@ -184,7 +188,7 @@ def _after_warm_up(period: int, formula: str, *parts: Indicator) -> Indicator:
 
 
 def _strength_hundredths(period: int) -> Indicator:
-    ratio = hundredths([str(_GAIN_SUM), str(_LOSSES)], [str(_LOSS_SUM), f"nullif({_GAINS}, 0)"])
+    ratio = nearest(f"try_divide(100 * {_GAIN_SUM} * {_LOSSES}, {_LOSS_SUM} * {_GAINS})")
     return _after_warm_up(period, ratio, _GAIN_SUM, _LOSS_SUM, _GAINS, _LOSSES)
 
 
@@ -203,7 +207,7 @@ def rsi_steps(period: int = RSI_PERIOD) -> dict[str, Indicator]:
     strength = _strength_hundredths(period)
 
     def mean(amount: Indicator, changes: Indicator) -> Indicator:
-        return _after_warm_up(period, f"double({amount}) / (nullif({changes}, 0) * 1e6)", amount, changes)
+        return _after_warm_up(period, f"try_divide({amount}, {changes} * 1e6)", amount, changes)
 
     return {
         "session_index": POSITION,
@@ -235,7 +239,7 @@ def _has_row(rows_back: int) -> Indicator:
 def rolling_rsi(period: int = RSI_PERIOD) -> Indicator:
     """The rises' share, in percent to two decimals, of the last `period` changes."""
     rises, moves = recent_moves(period)
-    return derive(f"{hundredths(['100', str(rises)], [str(moves)])} / 100", rises, moves)
+    return derive(nearest(f"10000 * {rises} / {moves}") + " / 100", rises, moves)
 
 
 def standard(

@@ -32,13 +32,13 @@ class Lookup:
         self.size_bytes = size_bytes
 
     @property
-    def is_empty(self) -> bool:
-        return self.size_bytes == 0
+    def is_broadcast(self) -> bool:
+        return self.size_bytes <= settings.BROADCAST_BYTES.of(self.table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
         """Join on equal keys and the `where` condition. `how` is inner, left, left_semi or left_anti."""
         table, keys = self.table, self.on
-        if self.size_bytes <= settings.BROADCAST_BYTES.of(facts.sparkSession):
+        if self.is_broadcast:
             table = F.broadcast(table)
         elif (profile := profile_keys(facts, keys)).skewed:
             shares = project(profile.hot_keys(), *keys, _salts=f"int(ceil(2 * _rows / {profile.fair_share}))")

@@ -1,6 +1,9 @@
 """Descriptions of what to compute along a series: bounded look-backs and mergeable running totals."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,10 @@ class Measure:
     value: str
     exclusive: bool = False
 
+    def only(self, condition: str) -> Measure:
+        """The measure over just the rows that meet a condition."""
+        return replace(self, value=f"IF({condition}, {self.value}, NULL)")
+
     def merge(self, earlier: str, later: str) -> str:
         """Combine the results of two consecutive stretches of rows."""
         return {
@@ -88,7 +95,17 @@ def decayed_sum(value: str, ratio: float) -> Measure | DecayedSum:
     return DecayedSum(value, ratio) if ratio > 0 else last(value)
 
 
-def lookback(terms: dict[str, Lookback]) -> int:
+def calls(wanted: Mapping[str, Measure]) -> dict[str, str]:
+    """Sums, minima and maxima as aggregate calls for a GROUP BY."""
+    return {name: f"{measure.function}({measure.value})" for name, measure in wanted.items()}
+
+
+def merged(wanted: Mapping[str, Measure]) -> dict[str, Measure]:
+    """The measures that combine partial results, held in columns of the same names."""
+    return {name: Measure(measure.function, name) for name, measure in wanted.items()}
+
+
+def lookback(terms: Mapping[str, Lookback]) -> int:
     """How many earlier rows the terms can depend on, given that sums may be taken over lags."""
     lags = [term.rows for term in terms.values() if isinstance(term, Lag)]
     sums = [term.rows - 1 for term in terms.values() if not isinstance(term, Lag)]

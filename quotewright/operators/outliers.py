@@ -54,7 +54,7 @@ def flag_bad_ticks(quotes: DataFrame, sigmas: int = 4) -> DataFrame:
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1")
     rows = extend(quotes.where(TIMED_QUOTE), _day=utc_day("quote_time"))
-    level = micros(_PRICE)
+    level = f"CAST({micros(_PRICE)} AS DECIMAL(28, 0))"
     suspects = Lookup(_suspect_groups(rows, sigmas), _GROUP).join(rows, "left_semi")
     levels = aggregate(suspects, [*_GROUP, f"{level} AS _level"], _count="count(*)")
     levels = extend(levels, round_no="0", _low=str(-_UNBOUNDED), _high=str(_UNBOUNDED))

@@ -1,27 +1,29 @@
 """Matching quotes to the thresholds they reach.
 
-The plain join, equal symbol and close >= threshold, compares every quote of a symbol with every
-one of its rules. That is cheap for the usual handful of rules, and `RuleBook` does just that up
-to a fixed number of rules per symbol. For a symbol crowded with more, it gets the same answers
-with work that follows the size of the input and the result instead of their product.
+A quote reaches a rule if their non-null symbols are equal and its close is at or above the
+threshold, both finite. Symbols with few rules are matched rule by rule. For a symbol crowded with
+rules, matches are listed through a range index, and summarised without being listed at all.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quotewright import settings
 from quotewright.functions.columns import aggregate, extend, project
 from quotewright.operators import measures
-from quotewright.operators.joins import Lookup, Placed, as_of
+from quotewright.operators.joins import Placed, as_of
 from quotewright.operators.measures import Measure
 from quotewright.operators.prices import PRICED_QUOTE, PRICED_RULE
+from quotewright.operators.range_index import Ladder, RangeIndex
 from quotewright.operators.series import Series
-from quotewright.operators.skew import row_bytes
 from quotewright.sources.scratch import spill
 
+RULE_KEY = ["rule_id", "symbol"]
+
 _DIGIT_BITS = 4
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 
@@ -35,6 +37,7 @@ class Since:
     measures: Mapping[str, Measure]
 
 
+@dataclass(frozen=True)
 class RuleBook:
     """The rules that have a symbol and a finite threshold, prepared for matching.
 
@@ -42,92 +45,56 @@ class RuleBook:
     `close_price`. Other columns pass through, and must not have the same name on both sides.
     """
 
-    def __init__(self, rules: DataFrame):
-        self.rules = rules.where(PRICED_RULE)
-        self._page = max(2, settings.CROWDED_RULES.of(rules.sparkSession))
-        sizes = aggregate(self.rules, ["symbol"], _rules="count(*)", _bytes=f"sum({row_bytes(rules)})")
-        [(self._most, self._bytes)] = sizes.selectExpr("coalesce(max(_rules), 0)", "coalesce(sum(_bytes), 0)").collect()
-        crowded = sizes.where(f"_rules > {self._page}").drop("_bytes")
-        self._crowded = Lookup(crowded, ["symbol"]) if self._most > self._page else None
+    index: RangeIndex
+
+    @classmethod
+    def of(cls, rules: DataFrame) -> RuleBook:
+        return cls(RangeIndex(rules.where(PRICED_RULE), "threshold", "threshold", "rule_id"))
+
+    @property
+    def rules(self) -> DataFrame:
+        return self.index.entries
+
+    def only(self, condition: str) -> RuleBook:
+        """The book of the rules that meet a condition."""
+        return RuleBook(self.index.only(condition))
 
     def matches(self, quotes: DataFrame, above: str | None = None, where: str = "true") -> DataFrame:
         """One row per quote and rule reached, optionally only for thresholds `above` a quote column."""
-
-        def overlaps(low: str, high: str) -> str:
-            return f"{low} <= close_price" + (f" AND {high} > {above}" if above else "")
-
-        rows = quotes.where(PRICED_QUOTE)
-        condition = f"{overlaps('threshold', 'threshold')} AND ({where})"
-        if not self._crowded:
-            return self._sparse.join(rows, where=condition)
-        *branches, leaves = self._tree
-        rows = extend(rows, _page="0L")
-        for level in branches:
-            # A quote that overlaps no child, as with any uncrowded symbol, goes on to the first.
-            rows = level.join(rows, "left", overlaps("_low", "_high"))
-            rows = extend(rows, _page=f"coalesce(_child, _page * {self._page})").drop("_child", "_low", "_high")
-        return leaves.join(rows, where=condition).drop("_page")
+        return self.index.join(quotes.where(PRICED_QUOTE), "close_price", above, where)
 
     def summarise(self, quotes: DataFrame, since: Since | None = None, **ever: Measure) -> DataFrame:
-        """Per `rule_id`, measures over the quotes that reach it. A rule without any is absent or all null."""
-        in_force = f"{since.quote_at} >= {since.rule_at}" if since else "true"
-        later = since.measures if since else {}
+        """Per RULE_KEY, measures over the quotes that reach the rule. One without any is absent or all null."""
         quotes = quotes.where(PRICED_QUOTE)
-        direct = aggregate(
-            self._sparse.join(quotes, where=f"close_price >= threshold AND {'true' if ever else in_force}"),
-            ["rule_id"],
-            **{name: f"{m.function}({m.value})" for name, m in ever.items()},
-            **{name: f"{m.function}(IF({in_force}, {m.value}, NULL))" for name, m in later.items()},
-        )
-        if not self._crowded:
+        plain, crowded = self.index.divide(quotes)
+        in_force = f"{since.quote_at} >= {since.rule_at}" if since else "true"
+        later = {name: measure.only(in_force) for name, measure in since.measures.items()} if since else {}
+        pairs = plain.join(quotes, where=f"close_price >= threshold AND {'true' if ever else in_force}")
+        direct = aggregate(pairs, RULE_KEY, **measures.calls(ever | later))
+        if not crowded:
             return direct
-        quotes, rules = self._crowded.join(quotes, "left_semi"), self._crowded.join(self.rules)
+        quotes, rules = crowded.join(quotes, "left_semi"), crowded.join(self.rules)
         parts = [_reaching(quotes, rules, ["symbol"], ever)] if ever else []
         if since:
-            parts.append(_reaching_since(quotes, rules, since, self._most))
-        return direct.unionByName(reduce(lambda left, right: left.join(right, "rule_id", "left"), parts))
-
-    @cached_property
-    def _sparse(self) -> Lookup:
-        rules = self._crowded.join(self.rules, "left_anti") if self._crowded else self.rules
-        return Lookup(rules, ["symbol"], self._bytes)
-
-    @cached_property
-    def _tree(self) -> list[Lookup]:
-        """Crowded rules in pages by threshold, under levels of page ranges, from the root down.
-
-        A quote descends only into ranges that it reaches, and all but the outermost of those
-        consist of matches alone.
-        """
-        ordered = Series.split(self._crowded.join(self.rules, "left_semi"), ["symbol"], ["threshold", "rule_id"])
-        ranked = ordered.running(_page=measures.count()).extend(_page=f"(_page - 1) DIV {self._page}")
-        paged = spill(ranked.rows())
-        levels = [Lookup(paged.unionByName(extend(self._sparse.table, _page="0L")), ["symbol", "_page"], self._bytes)]
-        entries, width = project(paged, "symbol", "_page", _low="threshold", _high="threshold"), self._most
-        while width > self._page:
-            width = -(-width // self._page)
-            ranges = aggregate(entries, ["symbol", "_page AS _child"], _low="min(_low)", _high="max(_high)")
-            levels.append(Lookup(extend(ranges, _page=f"_child DIV {self._page}"), ["symbol", "_page"]))
-            entries = levels[-1].table.drop("_child")
-        return levels[::-1]
-
-
-def with_rules_reached(quotes: DataFrame, rules: DataFrame, by: tuple[str, ...] = ("symbol",), **over_rules: Measure) -> DataFrame:
-    """Add to each priced quote measures over the rules that it reaches; they are null if there are none."""
-    probes = Placed(quotes.where(PRICED_QUOTE), "close_price", "quote_id")
-    return as_of(probes, Placed(rules.where(PRICED_RULE), "threshold", "rule_id"), by, **over_rules)
+            parts.append(_reaching_since(quotes, rules, since, self.index.most_entries))
+        return direct.unionByName(reduce(lambda left, right: left.join(right, RULE_KEY, "left"), parts))
+
+
+def threshold_ladder(rules: DataFrame, **over_rules: Measure) -> Ladder:
+    """A lookup from a symbol and a finite close to measures over all the rules that it reaches."""
+    return Ladder(Placed(rules.where(PRICED_RULE), "threshold", "rule_id"), **over_rules)
 
 
 def _reaching(quotes: DataFrame, rules: DataFrame, by: list[str], wanted: Mapping[str, Measure]) -> DataFrame:
     """Per rule row, the measures over quotes at or above it: one running total from the top price down."""
-    levels = aggregate(quotes, [*by, "close_price"], **{n: f"{m.function}({m.value})" for n, m in wanted.items()})
+    levels = aggregate(quotes, [*by, "close_price"], **measures.calls(wanted))
     totals = as_of(
         Placed(project(rules, *by, "rule_id", "threshold"), "-threshold", "rule_id"),
         Placed(spill(levels), "-close_price", "0"),
         by,
-        **{name: Measure(measure.function, name) for name, measure in wanted.items()},
+        **measures.merged(wanted),
     )
-    return project(totals, "rule_id", *wanted)
+    return project(totals, *RULE_KEY, *wanted)
 
 
 def _reaching_since(quotes: DataFrame, rules: DataFrame, since: Since, most_rules: int) -> DataFrame:
@@ -139,7 +106,7 @@ def _reaching_since(quotes: DataFrame, rules: DataFrame, since: Since, most_rule
     which only the price is left to compare, and every pair meets in exactly one group.
     """
     timeline = extend(quotes, _at=since.quote_at, _is_rule="0L").unionByName(
-        project(rules, "symbol", "rule_id", "threshold", "_rules", _at=since.rule_at, _is_rule="1L"),
+        project(rules, "symbol", "rule_id", "threshold", "_entries", _at=since.rule_at, _is_rule="1L"),
         allowMissingColumns=True,
     )
     # Rules have a null quote_id, so they come before the quotes of the same instant.
@@ -149,10 +116,10 @@ def _reaching_since(quotes: DataFrame, rules: DataFrame, since: Since, most_rule
     digits = extend(rows, _shift=f"explode(sequence(0, {most_rules.bit_length() - 1}, {_DIGIT_BITS}))")
     prefixes = extend(digits, _prefix="shiftright(_epoch, _shift)")
     quote_groups = prefixes.where(f"_is_rule = 0 AND _prefix & {_DIGIT_MASK} > 0")
-    greatest_prefix = f"least(_prefix | {_DIGIT_MASK}, shiftright(_rules, _shift))"
+    greatest_prefix = f"least(_prefix | {_DIGIT_MASK}, shiftright(_entries, _shift))"
     rule_groups = extend(
         prefixes.where(f"_is_rule = 1 AND _prefix < {greatest_prefix}"),
         _prefix=f"explode(sequence(_prefix + 1, {greatest_prefix}))",
     )
     parts = _reaching(quote_groups, rule_groups, ["symbol", "_shift", "_prefix"], since.measures)
-    return aggregate(parts, ["rule_id"], **{name: f"{m.function}({name})" for name, m in since.measures.items()})
+    return aggregate(parts, RULE_KEY, **measures.calls(measures.merged(since.measures)))

@@ -20,18 +20,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewright.functions.columns import aggregate, extend, join_on, listed, project, struct
+from quotewright.functions.columns import aggregate, evaluate_once, extend, join_on, listed, project, struct
+from quotewright.functions.numbers import fading
 from quotewright.operators.measures import DecayedSum, Lookback, Measure, count, lookback
 from quotewright.operators.skew import KeyProfile, profile_keys
-from quotewright.operators.windows import Ordering, add_decayed, add_rolling, add_running
+from quotewright.operators.windows import WHOLE, Ordering, add_decayed, add_rolling, add_running
 from quotewright.sources.scratch import materialise
 
 SEGMENT = "_segment"
-_HOT = "_hot"
+_UNCUT = -1
 
 # Every this-many sampled rows of a series close a segment, so no closed segment has fewer rows.
 _SAMPLES_PER_SEGMENT = 32
-_SEGMENTS_PER_TASK = 4
+
+# Many segments per task even out their hashing to tasks; the cap bounds what is broadcast about them.
+_SEGMENTS_PER_TASK = 16
+MAX_SEGMENTS = 262_144
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class Series:
 
     def rows(self) -> DataFrame:
         """The rows with everything added so far."""
-        return self.frame.drop(SEGMENT, _HOT) if self.segmented else self.frame
+        return self.frame.drop(SEGMENT) if self.segmented else self.frame
 
     def extend(self, **columns: str) -> Series:
         """Add columns computed from each row alone."""
@@ -86,8 +90,8 @@ class Series:
         reach = lookback(terms)
         if not self.segmented or reach == 0:
             return replace(self, frame=add_rolling(self.frame, ordering, terms))
-        padded = extend(self.frame, _borrowed="false").unionByName(self._borrowed_rows(reach))
-        return replace(self, frame=add_rolling(padded, ordering, terms).where("NOT _borrowed").drop("_borrowed"))
+        padded = add_rolling(self.overlapping(reach), ordering, terms)
+        return replace(self, frame=padded.where("NOT _borrowed").drop("_borrowed"))
 
     def running(self, **terms: Measure | DecayedSum) -> Series:
         """Add totals from the start of each series.
@@ -105,39 +109,58 @@ class Series:
             result = result._continue_totals(measures, decayed)
         return result.drop("_ticks") if decayed else result
 
+    def ahead(self, **values: str) -> Series:
+        """Add each value as it is in the next row; null on a series' last row."""
+        following = struct(f"{value} AS {name}" for name, value in values.items())
+        result = self.extend(_next=f"lead({following}) {Ordering(self.task_keys, self.order).over()}")
+        if self.segmented:
+            openings = aggregate(self.hot_rows(), self.task_keys, _opening=f"min_by({following}, {struct(self.order)})")
+            result = result.hand_on(openings, step=-1).extend(_next="coalesce(_next, _opening)")
+        return result.extend(**{name: f"_next.{name}" for name in values}).drop("_next", "_opening")
+
     def with_length(self, name: str) -> Series:
         """Add the number of rows in the whole series."""
-        counted = self.extend(**{name: f"count(*) OVER (PARTITION BY {listed(self.task_keys)})"})
+        counted = self.extend(**{name: f"count(*) {Ordering(self.task_keys, self.order).over(WHOLE)}"})
         if not self.segmented:
             return counted
         sizes = aggregate(self.hot_rows(), self.task_keys, _rows="count(*)")
-        whole = Ordering(self.by, (SEGMENT,)).over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        lengths = materialise(extend(sizes, _rows=f"sum(_rows) {whole}"))
-        joined = replace(self, frame=_attach(counted.frame, lengths, self.task_keys))
+        whole = Ordering(self.by, (SEGMENT,)).over(WHOLE)
+        joined = counted.hand_on(extend(sizes, _rows=f"sum(_rows) {whole}"), step=0)
         return joined.extend(**{name: f"coalesce(_rows, {name})"}).drop("_rows")
 
+    def overlapping(self, reach: int) -> DataFrame:
+        """The rows, where each group of `task_keys` also holds the `reach` rows before it, marked `_borrowed`."""
+        own = extend(self.frame, _borrowed="false")
+        return own.unionByName(self._borrowed_rows(reach)) if self.segmented else own
+
     def hot_rows(self) -> DataFrame:
         """The rows of the series that were cut, with their segment numbers."""
-        return self.frame.where(_HOT)
+        return self.frame.where(f"{SEGMENT} != {_UNCUT}")
 
-    def hand_on(self, summaries: DataFrame) -> Series:
-        """Give each row the columns that `summaries` holds for the segment before its own.
+    def hand_on(self, summaries: DataFrame, step: int = 1) -> Series:
+        """Give each row the columns that `summaries` holds for the segment `step` places before its own.
 
-        `summaries` has at most one row per segment of a hot series. That is a few rows for each
-        of at most MAX_HOT_KEYS tasks, whatever the data size, so it is safe to broadcast.
+        `summaries` has at most one row per segment of a hot series. Whatever the data size,
+        that is no more than about MAX_SEGMENTS rows, so it is safe to broadcast.
         """
-        successors = materialise(extend(summaries, **{SEGMENT: f"{SEGMENT} + 1"}))
-        return replace(self, frame=_attach(self.frame, successors, self.task_keys))
+        addressed = materialise(extend(summaries, **{SEGMENT: f"{SEGMENT} + {step}"}))
+        return replace(self, frame=_attach(self.frame, addressed, self.task_keys))
 
     def _borrowed_rows(self, reach: int) -> DataFrame:
         """Copies of each hot segment's last rows, labelled for the later segments that may need them."""
         backwards = listed(f"{column} DESC" for column in self.order)
         from_end = f"row_number() OVER (PARTITION BY {listed(self.task_keys)} ORDER BY {backwards})"
         tails = extend(self.hot_rows(), _from_end=from_end).where(f"_from_end <= {reach}")
-        farthest = f"int(({reach} - _from_end) DIV {_SAMPLES_PER_SEGMENT}) + 1"
+        tails = materialise(tails)
+        farthest = "1"
+        if reach > _SAMPLES_PER_SEGMENT:
+            # A row is needed beyond the next segment only if that one is shorter than the reach.
+            sizes = aggregate(tails, [*self.by, f"{SEGMENT} - 1 AS {SEGMENT}"], _next_rows="count(*)")
+            tails = _attach(tails, sizes, self.task_keys)
+            farthest = f"1 + greatest(0, int(ceil(({reach + 1} - _from_end - _next_rows) / {_SAMPLES_PER_SEGMENT})))"
         copies = extend(tails, _ahead=f"explode(sequence(1, {farthest}))")
         lent = extend(copies, **{SEGMENT: f"{SEGMENT} + _ahead"}, _borrowed="true")
-        return materialise(lent.drop("_from_end", "_ahead"))
+        return lent.drop("_from_end", "_next_rows", "_ahead")
 
     def _continue_totals(self, measures: dict[str, Measure], decayed: dict[str, DecayedSum]) -> Series:
         """Turn totals from the start of each segment into totals from the start of its series."""
@@ -152,7 +175,7 @@ class Series:
         for name, term in decayed.items():
             ends[name] = f"max_by({name}, _ticks)"
             faded[f"{name}_in"] = DecayedSum(name, term.ratio)
-            merged[name] = f"coalesce({name}_in * pow({term.ratio!r}D, _ticks) + coalesce({name}, 0), {name})"
+            merged[name] = f"coalesce({name}_in * {fading(term.ratio, '_ticks')} + coalesce({name}, 0), {name})"
 
         segments = Ordering(self.by, (SEGMENT,))
         summaries = add_running(aggregate(self.hot_rows(), self.task_keys, **ends), segments, accumulated)
@@ -163,21 +186,21 @@ class Series:
 def _number_segments(frame: DataFrame, ordering: Ordering, profile: KeyProfile) -> DataFrame:
     """Pick cut points from a hash sample of each hot series, and count the cuts before every row."""
     by, position = ordering.by, struct(ordering.order)
-    stride = max(1, profile.fair_share // (_SEGMENTS_PER_TASK * _SAMPLES_PER_SEGMENT))
-    search_steps = (2 * profile.largest // (stride * _SAMPLES_PER_SEGMENT) + 1).bit_length()
+    segment_rows = max(profile.fair_share // _SEGMENTS_PER_TASK, profile.total // MAX_SEGMENTS, _SAMPLES_PER_SEGMENT)
+    stride = segment_rows // _SAMPLES_PER_SEGMENT
 
     sample = project(frame, *by, *ordering.order).where(f"pmod(xxhash64({position}), {stride}) = 0")
-    if by:
-        sample = _attach(sample, profile.hot_keys(), by, how="left_semi")
     chosen = extend(sample, _place=f"row_number() {ordering.over()}").where(f"_place % {_SAMPLES_PER_SEGMENT} = 0")
-    cuts = materialise(aggregate(chosen, by, _cuts=f"sort_array(collect_list({position}))"))
+    cuts = aggregate(chosen, by, _cuts=f"sort_array(collect_list({position}))")
+    cuts = materialise(cuts.where(f"size(_cuts) >= {profile.fair_share // (2 * segment_rows)}"))
 
+    # A binary search, unrolled so that it stays in generated code.
     frame = _attach(frame, cuts, by) if by else frame.withColumn("_cuts", cuts.scalar())
-    frame = extend(frame, **{SEGMENT: "0", _HOT: "_cuts IS NOT NULL"})
-    for step in (1 << bit for bit in reversed(range(search_steps))):
-        passed = f"get(_cuts, {SEGMENT} + {step - 1}) < {position}"
-        frame = extend(frame, **{SEGMENT: f"{SEGMENT} + IF({passed}, {step}, 0)"})
-    return frame.drop("_cuts")
+    frame = extend(frame, _passed="0")
+    for bit in reversed(range((2 * profile.largest // segment_rows + 1).bit_length())):
+        is_beyond = f"get(_cuts, _passed + {(1 << bit) - 1}) < {position}"
+        frame = extend(frame, _passed=f"_passed | IF({is_beyond}, {1 << bit}, 0)")
+    return evaluate_once(frame, **{SEGMENT: f"IF(_cuts IS NULL, {_UNCUT}, _passed)"}).drop("_cuts", "_passed")
 
 
 def _attach(frame: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, extend, listed, project
 from quotewright.operators import measures
-from quotewright.operators.indicators import RSI_PERIOD, add_indicators, derive, moving_mean, recent_moves, trend
+from quotewright.operators.indicators import add_indicators, derive, moving_mean, recent_moves, rolling_rsi, trend
 from quotewright.operators.measures import Lag
+from quotewright.operators.prices import clipped_return
 from quotewright.operators.series import Series
 
 
@@ -57,7 +58,7 @@ def backtest(daily: Series, strategies: Sequence[tuple[int, int]]) -> DataFrame:
     return project(per_symbol, "symbol", "inline_outer(outcomes)", "hold_equity")
 
 
-def zone_episodes(daily: Series, period: int = RSI_PERIOD, oversold: int = 30, overbought: int = 70) -> DataFrame:
+def zone_episodes(daily: Series, period: int, oversold: int, overbought: int) -> DataFrame:
     """Maximal runs of rows on which the rolling RSI stays overbought, or stays oversold."""
     rises, moves = recent_moves(period)
     zone = f"""CASE WHEN 100 * {rises} >= {overbought} * {moves} THEN 'overbought'
@@ -72,3 +73,19 @@ def zone_episodes(daily: Series, period: int = RSI_PERIOD, oversold: int = 30, o
         row_count="count(*)",
     )
     return extend(runs, ongoing="run_no = max(run_no) OVER (PARTITION BY symbol)").where("zone IS NOT NULL").drop("run_no")
+
+
+def outcomes_by_rsi(daily: Series, period: int, horizon: int) -> DataFrame:
+    """Per ten-point band of the rolling RSI, how prices moved over the `horizon` rows that followed."""
+    if horizon < 1:
+        raise ValueError("the horizon must be at least one row")
+    days = add_indicators(daily, "price", rsi=rolling_rsi(period))
+    pairs = days.rolling(rsi_then=Lag("rsi", horizon), price_then=Lag("price", horizon)).rows()
+    return aggregate(
+        pairs.where("rsi_then IS NOT NULL"),
+        ["least(90, 10 * int(rsi_then / 10)) AS rsi_from"],
+        observations="count(*)",
+        rose="count_if(price > price_then)",
+        fell="count_if(price < price_then)",
+        mean_return=f"avg({clipped_return('price', 'price_then')})",
+    )

@@ -21,6 +21,7 @@ class KeyProfile:
     """
 
     counts: DataFrame
+    total: int
     largest: int
     fair_share: int
 
@@ -39,7 +40,16 @@ def profile_keys(frame: DataFrame, keys: Sequence[str]) -> KeyProfile:
     counts = aggregate(frame, keys, _rows="count(*)")
     [(total, largest)] = counts.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").collect()
     pieces = min(settings.SHUFFLE_PARTITIONS.of(spark), MAX_HOT_KEYS)
-    return KeyProfile(counts, largest, max(settings.HOT_KEY_ROWS.of(spark), -(-total // pieces)))
+    return KeyProfile(counts, total, largest, max(settings.HOT_KEY_ROWS.of(spark), -(-total // pieces)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal an input with too few splits to keep the cores busy, ahead of costly parsing.
+
+    Any large input already has enough splits and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def row_bytes(frame: DataFrame) -> str:

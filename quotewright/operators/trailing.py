@@ -35,7 +35,7 @@ def trailing_alerts(quotes: DataFrame, basis_points: int = 200) -> DataFrame:
     """One row each time a symbol's close has moved `basis_points` from its anchor and becomes the anchor."""
     if not 0 < basis_points < 10_000:
         raise ValueError("the move must lie between 0 and 10,000 basis points")
-    level = f"coalesce(double({micros('close_price')}), least(close_price * 1e6, 1e308))"
+    level = micros("least(close_price, 1e300)")
     rows = extend(ticks(quotes), _level=level, quote_time="unix_micros(quote_time)").where("_level > 0")
     series = Series.split(rows, ["symbol"], TICK_ORDER)
     if series.segmented:

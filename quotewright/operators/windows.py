@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import extend, listed
+from quotewright.functions.numbers import limbs
 from quotewright.operators.measures import DecayedSum, Lag, Lookback, Measure, Moving
 
-SO_FAR = "ROWS UNBOUNDED PRECEDING"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # Spark adds up a sliding frame afresh for every row; longer sums are differences of running sums.
-_LONGEST_SLIDING_FRAME = 4
+_LONGEST_SLIDING_FRAME = 24
 
 # Weights within a block of a decayed sum span at most this many powers of ten.
 _WEIGHT_DIGITS = 200
@@ -35,18 +37,20 @@ class Ordering:
 
 def add_rolling(frame: DataFrame, ordering: Ordering, terms: Mapping[str, Lookback]) -> DataFrame:
     """Add the lags, then the moving aggregates, which may refer to the lags."""
-    lags, sums, differences = {}, {}, {}
+    lags, sums, prefixes, differences = {}, {}, {}, {}
     for name, term in terms.items():
         if isinstance(term, Lag):
             lags[name] = f"lag({term.value}, {term.rows}) {ordering.over()}"
         elif isinstance(term, Moving):
             sums[name] = f"{term.call} {ordering.over(f'ROWS {term.rows - 1} PRECEDING')}"
         elif term.rows <= _LONGEST_SLIDING_FRAME:
-            sums[name] = f"sum(coalesce({term.value}, 0)) {ordering.over(f'ROWS {term.rows - 1} PRECEDING')}"
+            sums[name] = f"sum(coalesce({term.value}, 0D)) {ordering.over(f'ROWS {term.rows - 1} PRECEDING')}"
         else:
-            sums[name] = f"sum(coalesce({term.value}, 0)) {ordering.over(SO_FAR)}"
-            differences[name] = f"{name} - lag({name}, {term.rows}, 0) {ordering.over()}"
-    return extend(extend(extend(frame, **lags), **sums), **differences)
+            parts = dict(zip((f"{name}_coarse", f"{name}_rest"), limbs(f"coalesce({term.value}, 0D)")))
+            prefixes |= {part: f"sum({limb}) {ordering.over(_SO_FAR)}" for part, limb in parts.items()}
+            differences[name] = " + ".join(f"({p} - lag({p}, {term.rows}, 0D) {ordering.over()})" for p in parts)
+    frame = extend(extend(frame, **lags), **sums, **prefixes)
+    return extend(frame, **differences).drop(*prefixes) if prefixes else frame
 
 
 def add_running(frame: DataFrame, ordering: Ordering, measures: Mapping[str, Measure]) -> DataFrame:
@@ -54,7 +58,7 @@ def add_running(frame: DataFrame, ordering: Ordering, measures: Mapping[str, Mea
 
     def running(measure: Measure) -> str:
         nulls = " IGNORE NULLS" if measure.function in ("first", "last") else ""
-        window = ordering.over(_BEFORE if measure.exclusive else SO_FAR)
+        window = ordering.over(_BEFORE if measure.exclusive else _SO_FAR)
         return f"{measure.function}({measure.value}){nulls} {window}"
 
     return extend(frame, **{name: running(measure) for name, measure in measures.items()})
@@ -71,7 +75,7 @@ def add_decayed(frame: DataFrame, ordering: Ordering, clock: str, sums: Mapping[
     for name, term in sums.items():
         by_block_size[_block_size(term.ratio)][name] = term
 
-    in_block = Ordering((*ordering.by, "_block"), ordering.order).over(SO_FAR)
+    in_block = Ordering((*ordering.by, "_block"), ordering.order).over(_SO_FAR)
     earlier = Ordering(ordering.by, ("_block",)).over("RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     for size, terms in by_block_size.items():
         weights, block_sums, results = {"_block": f"{clock} DIV {size}"}, {}, {}

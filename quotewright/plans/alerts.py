@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.functions.columns import project
+from quotewright.functions.columns import join_on, project
 from quotewright.operators import alerts, indicators, sketches
 from quotewright.operators.prices import PRICED_QUOTE, TICK, tick_series
-from quotewright.operators.rule_book import RuleBook, with_rules_reached
+from quotewright.operators.rule_book import RuleBook, threshold_ladder
 from quotewright.operators.trailing import trailing_alerts
 from quotewright.schemas import QUOTE_COLUMNS, RULE_COLUMNS
+from quotewright.sources.scratch import materialise
 from quotewright.sources.tables import load, output_table
 
 
@@ -23,7 +24,7 @@ def _newest(spark: SparkSession, data_dir: str, per: list[str]) -> DataFrame:
 def threshold_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a quote and a rule of its symbol whose threshold the close reaches, whatever their times."""
     quotes, rules = _quotes_and_rules(spark, data_dir)
-    pairs = RuleBook(rules.drop("arrived_at")).matches(quotes)
+    pairs = RuleBook.of(rules.drop("arrived_at")).matches(quotes)
     return project(pairs, "quote_id", "rule_id", *QUOTE_COLUMNS, *RULE_COLUMNS[1:])
 
 
@@ -36,8 +37,9 @@ def alert_outbox(spark: SparkSession, data_dir: str, *, outbox: str | None = Non
     """Put a notification for each symbol's newest match in the outbox, which holds each match only once."""
     notifications = alerts.with_notification(_newest(spark, data_dir, per=["symbol"]))
     table = output_table(spark, outbox)
-    rendered = project(notifications, "symbol", "quote_id", "rule_id", "subject", "body")
-    return table.replace(rendered)
+    rendered = materialise(project(notifications, "symbol", "quote_id", "rule_id", "subject", "body"))
+    table.append(join_on(rendered, table.read_or_empty(rendered.schema), ["quote_id", "rule_id"], "left_anti"))
+    return rendered
 
 
 def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def current_threshold_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.current_matches(*_quotes_and_rules(spark, data_dir))
 
 
+def stale_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule still fires after a newer threshold was set for its symbol, to find rules to retire."""
+    return alerts.stale_matches(*_quotes_and_rules(spark, data_dir))
+
+
 def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match only where the price crosses a threshold from below, not on every quote above it."""
     return alerts.crossings(*_quotes_and_rules(spark, data_dir))
@@ -69,7 +76,7 @@ def alerts_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alerting quote with the newest rule it reaches and the moving averages of its whole series."""
     quotes, rules = _quotes_and_rules(spark, data_dir)
     trends = indicators.add_indicators(tick_series(quotes), "close_price", sma=indicators.sma(), ema=indicators.ema())
-    reached = with_rules_reached(trends.rows(), rules, rule=alerts.NEWEST_RULE).where("rule IS NOT NULL")
+    reached = threshold_ladder(rules, rule=alerts.NEWEST_RULE).join(trends.rows(), "close_price")
     return project(reached, *TICK, "rule.rule_id", "rule.threshold", "sma", "ema")
 
 

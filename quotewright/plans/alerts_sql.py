@@ -34,6 +34,17 @@ FROM {MATCHES} JOIN terms USING (rule_id)
 WHERE quote_time >= rule_time AND (replaced_at IS NULL OR quote_time < replaced_at)
 """
 
+STALE_RULE_MATCHES = f"""
+WITH r AS (
+    SELECT *, lead(rule_time) OVER (PARTITION BY symbol ORDER BY rule_time, rule_id) AS superseded_at
+    FROM alert_rules WHERE symbol IS NOT NULL AND rule_time IS NOT NULL)
+SELECT rule_id, r.symbol, threshold, rule_time, superseded_at,
+       count(quote_id) AS stale_matches, max(quote_time) AS last_stale_time
+FROM r LEFT JOIN live_quotes q ON {REACHES} AND quote_time >= superseded_at
+WHERE superseded_at IS NOT NULL AND isfinite(threshold)
+GROUP BY ALL
+"""
+
 THRESHOLD_CROSSINGS = f"""
 SELECT {MATCH_COLUMNS}, previous_close
 FROM {MATCHES} JOIN (SELECT quote_id, lag(x) {SO_FAR} AS previous_close FROM {TICK_SERIES}) USING (quote_id)

@@ -15,7 +15,7 @@ from quotewright.operators.prices import TICK_ORDER, daily_series, loaded_price_
 from quotewright.operators.series import Series
 from quotewright.sources.scratch import spill
 from quotewright.sources.synthetic import random_prices
-from quotewright.sources.tables import Table, load, output_table, require_schema
+from quotewright.sources.tables import Table, load, locate, output_table, require_schema
 
 DAYS_ABOVE_AVERAGE = """
 SELECT symbol, left(price_date, 7) AS month_text, count(*) AS row_count,
@@ -82,7 +82,7 @@ def single_series_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_indicators(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     *,
     archive: str | None = None,
     sma_period: int = SMA_PERIOD,
@@ -92,7 +92,7 @@ def archive_indicators(
 ) -> DataFrame:
     """Check the archive's schema and write the four indicators of each symbol's daily closes."""
     wanted = indicators.standard(sma_period, ema_period, rsi_period)
-    bars = require_schema(Table(spark, archive or f"{data_dir}/quote_archive.parquet").read(), schemas.ARCHIVE)
+    bars = require_schema(Table(spark, locate(data_dir, "quote_archive", archive)).read(), schemas.ARCHIVE)
     return output_table(spark, output).replace(add_indicators(close_series(bars), "close_price", **wanted).rows())
 
 
@@ -151,11 +151,15 @@ def bollinger_bands(spark: SparkSession, data_dir: str, *, period: int = 20, wid
     return add_indicators(_daily(spark, data_dir), "price", **indicators.bollinger_bands(period, width)).rows()
 
 
-def apply_price_load(table: Table, prices: DataFrame) -> DataFrame:
-    """Merge a load of daily prices into a stored indicator table, and return the rows that changed."""
+def _merge(table: Table, prices: DataFrame) -> DataFrame:
     return table.upsert(refresh.revisions(table.read_or_empty(_STORED_INDICATORS), prices, indicators.standard()))
 
 
+def merge_prices(spark: SparkSession, *, prices: str, output: str) -> DataFrame:
+    """Merge one load of daily prices into a stored indicator table, and return the rows that changed."""
+    return _merge(Table(spark, output, refresh.DAY_KEY), load(spark, None, "daily_prices", prices))
+
+
 def indicator_refresh(
     spark: SparkSession, data_dir: str, *, new_from: date = date(2024, 3, 1), output: str | None = None
 ) -> DataFrame:
@@ -164,8 +168,8 @@ def indicator_refresh(
     originals = {"price_id": "min(price_id)", "price": "min_by(price, price_id)"}
     table = output_table(spark, output, refresh.DAY_KEY)
     first_load = spill(aggregate(prices.where(f"price_date < '{new_from}'"), refresh.DAY_KEY, **originals))
-    apply_price_load(table, first_load)
-    apply_price_load(table, prices.join(first_load, "price_id", "left_anti"))
+    _merge(table, first_load)
+    _merge(table, prices.join(first_load, "price_id", "left_anti"))
     return table.read(_STORED_INDICATORS).drop("price_id")
 
 

@@ -35,6 +35,11 @@ def rsi_zone_episodes(
     return signals.zone_episodes(daily_series(load(spark, data_dir, "daily_prices")), period, oversold, overbought)
 
 
+def rsi_forward_returns(spark: SparkSession, data_dir: str, *, period: int = RSI_PERIOD, horizon: int = 5) -> DataFrame:
+    """How daily prices moved after each band of RSI values, to see whether overbought and oversold mean anything."""
+    return signals.outcomes_by_rsi(daily_series(load(spark, data_dir, "daily_prices")), period, horizon)
+
+
 def market_breadth(spark: SparkSession, data_dir: str, *, sma_period: int = SMA_PERIOD) -> DataFrame:
     """Per day, how many symbols rose, fell and stood above their moving average."""
     return market.breadth(daily_series(load(spark, data_dir, "daily_prices")), sma_period)

@@ -1,6 +1,6 @@
 """Reference SQL for the signal, bar and market jobs."""
 
-from quotewright.plans.common_sql import DAILY_SERIES, SO_FAR, TICK_SERIES, TICKS, last_rows, utc_day
+from quotewright.plans.common_sql import DAILY_SERIES, SO_FAR, TICK_SERIES, TICKS, last_rows, rounded, utc_day
 
 SMA_CROSSOVER_SIGNALS = f"""
 WITH sums AS (SELECT *, sum(m) {last_rows(3)} AS fast, sum(m) {last_rows(12)} AS slow FROM {TICK_SERIES})
@@ -41,6 +41,16 @@ FROM (SELECT *, n - row_number() OVER (PARTITION BY symbol, zone ORDER BY n) AS
 GROUP BY symbol, zone, run
 """
 
+_ROLLING_RSI = rounded(f"10000 * sum(greatest(d, 0)) {last_rows(14)}", f"sum(abs(d)) {last_rows(14)}")
+RSI_FORWARD_RETURNS = f"""
+SELECT least(90, rsi // 1000 * 10)::INT AS rsi_from, count(*) AS observations,
+       count(*) FILTER (later > x) AS rose, count(*) FILTER (later < x) AS fell,
+       avg(greatest(-0.2, least(0.2, later / x - 1))) AS mean_return
+FROM (SELECT n, x, lead(x, 5) {SO_FAR} AS later, {_ROLLING_RSI} AS rsi FROM {DAILY_SERIES})
+WHERE n > 14 AND rsi IS NOT NULL AND later IS NOT NULL
+GROUP BY 1
+"""
+
 MARKET_BREADTH = f"""
 SELECT *, (sum(risers - fallers) OVER (ORDER BY price_date))::BIGINT AS advance_decline
 FROM (

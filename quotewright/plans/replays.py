@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.times import instant
-from quotewright.sources.tables import Table, load, output_table
+from quotewright.sources.tables import Table, load, locate, output_table
 from quotewright.streaming import ingest, matching, monitoring, notifications, quotes
 from quotewright.streaming.replay import Replay
 
@@ -139,7 +139,7 @@ def stream_static_matches(
 ) -> DataFrame:
     """Check the quote stream against the stored rules, reporting once per quote that reaches any."""
     replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTES))
-    service = partial(matching.check_against_table, rule_table=f"{data_dir}/alert_rules.parquet")
+    service = partial(matching.check_against_table, rule_table=locate(data_dir, "alert_rules"))
     return _run(spark, replay, service, output).read_or_empty(matching.CHECKED_QUOTES)
 
 

@@ -1,0 +1,15 @@
+"""Jobs for looking at and looking after the tables that other jobs have written."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotewright.sources.tables import Table
+
+
+def read_table(spark: SparkSession, *, location: str) -> DataFrame:
+    """The current content of a stored table."""
+    return Table(spark, location).read()
+
+
+def compact_table(spark: SparkSession, *, location: str) -> DataFrame:
+    """Merge a table's many small writes into one. Stop the service that writes the table first."""
+    return Table(spark, location).compact()

@@ -1,29 +1,35 @@
 """CSV files on disk as the two frames that the quote parser reads: files, and numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from quotewright.functions.columns import project
+from quotewright.functions.columns import extend, project
 from quotewright.operators import measures
 from quotewright.operators.series import Series
-from quotewright.sources.scratch import spill
+from quotewright.sources.scratch import materialise
 
+_FILE_STEM = "regexp_replace(url_decode(replace(file_name, '+', '%2B')), '(?i)[.]csv([.][a-z0-9]+)?$', '')"
 
-def read_csv_files(spark: SparkSession, location: str, symbol: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read a file, folder or glob. Quotes belong to `symbol`, or else to the file's name without `.csv`.
 
-    A large file is read in parallel splits, and its lines are numbered across them.
-    """
-    text = project(
-        spark.read.text(location, lineSep="\n"),
+def read_text_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """The lines of a file, folder or glob, each with its file and the start of its split."""
+    return project(
+        reader.text(location, lineSep="\n"),
         "_metadata.file_name",
         file_id="xxhash64(_metadata.file_path)",
         split_start="_metadata.file_block_start",
-        read_no="monotonically_increasing_id()",
         line_text="value",
     )
-    stored = spill(text)
+
+
+def number_lines(text: DataFrame, symbol: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Number the lines across the parallel splits of each file.
+
+    A file's quotes belong to `symbol`, or else to the file's name without `.csv`.
+    """
+    stored = materialise(extend(text, read_no="monotonically_increasing_id()"))
     lines = Series.split(stored, ["file_id"], ["split_start", "read_no"]).running(line_no=measures.count()).rows()
-    stem = F.expr("regexp_replace(url_decode(replace(file_name, '+', '%2B')), '(?i)[.]csv([.][a-z0-9]+)?$', '')")
-    files = stored.select("file_id", "file_name").distinct().withColumn("symbol", stem if symbol is None else F.lit(symbol))
-    return files, spill(lines.select("file_id", "line_no", "line_text"))
+    owner = F.expr(_FILE_STEM) if symbol is None else F.lit(symbol)
+    files = stored.select("file_id", "file_name").distinct().withColumn("symbol", owner)
+    return files, materialise(lines.select("file_id", "line_no", "line_text"))

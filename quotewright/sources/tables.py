@@ -18,6 +18,7 @@ from quotewright.sources.files import Folder
 from quotewright.sources.scratch import scratch_folder
 
 _COMMIT = "commit"
+_KEY_FILE = "_key"
 _FULL, _ADDED = "full", "added"
 
 
@@ -33,6 +34,7 @@ class _Commit(NamedTuple):
 
 class Table:
     """The table at `location`. With a `key`, a later row replaces an earlier one with the same key.
+    The key is stored with the table, so readers need not know it.
 
     A write may carry a `token` that names it. Repeating a write whose token is already stored
     changes nothing, which makes replayed micro-batches and rerun loads harmless.
@@ -41,8 +43,11 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
         self.spark = spark
         self.location = location
-        self.key = tuple(key)
         self._folder = Folder(spark, location)
+        self._key_is_stored = bool(self._folder.children(_KEY_FILE))
+        self.key = tuple(self._folder.read_text(_KEY_FILE).split() if self._key_is_stored else key)
+        if key and tuple(key) != self.key:
+            raise ValueError(f"{location} has the key {self.key}, not {tuple(key)}")
 
     def replace(self, frame: DataFrame, token: str = "") -> DataFrame:
         """Make `frame` the whole content, and return it as stored."""
@@ -66,15 +71,21 @@ class Table:
         """Whether the write with this token has completed."""
         return any(commit.token == token for commit in self._commits())
 
-    def read(self, schema: StructType | str | None = None, before: str | None = None) -> DataFrame:
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self._commits())
+
+    def read(
+        self, schema: StructType | str | None = None, before: str | None = None, last_writes: int | None = None
+    ) -> DataFrame:
         """The current content, or the content as it was `before` the write with that token.
 
-        A plain Parquet file or folder can be read too.
+        `last_writes` narrows it to the rows of that many writes. Plain Parquet can be read too.
         """
         if not self._commits(complete=False):
             reader = self.spark.read.schema(schema) if schema else self.spark.read
             return reader.parquet(self.location)
-        commits = self._visible(before)
+        commits = self._visible(before)[-last_writes if last_writes else None :]
         if not commits:
             if not schema:
                 raise FileNotFoundError(f"no write to {self.location} has completed")
@@ -114,12 +125,20 @@ class Table:
     def _write(self, frame: DataFrame, kind: str, token: str) -> DataFrame:
         commit = next((done for done in self._commits() if done.token == token), None) if token else None
         if commit is None:
-            number = max((int(begun.number) for begun in self._commits(complete=False)), default=0) + 1
-            commit = _Commit(f"{number:09d}", kind, token)
+            commit = self._begin(kind, token)
             writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._folder.claim(commit.name), mode="append")
         return self._scan([commit], frame.schema).drop(_COMMIT)
 
+    def _begin(self, kind: str, token: str) -> _Commit:
+        begun = self._commits(complete=False)
+        if not begun and self._folder.children("[^_.]*"):
+            raise ValueError(f"{self.location} already holds files that are not part of such a table")
+        if self.key and not self._key_is_stored:
+            self._folder.write_text(_KEY_FILE, " ".join(self.key))
+            self._key_is_stored = True
+        return _Commit(f"{int(begun[-1].number) + 1 if begun else 1:09d}", kind, token)
+
     def _scan(self, commits: Sequence[_Commit], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.option("basePath", self.location).parquet(*(self._folder / c.name for c in commits))
@@ -130,11 +149,16 @@ class Table:
         return self.spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def load(spark: SparkSession, data_dir: str, name: str, location: str | None = None) -> DataFrame:
-    """Read an input table under its declared schema, from `location` or else from the data folder."""
-    if location:
-        return Table(spark, location).read(schemas.TABLES[name])
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def locate(data_dir: str | None, name: str, location: str | None = None) -> str:
+    """Where an input table is: at `location` if given, or else under its name in the data folder."""
+    if not (location or data_dir):
+        raise ValueError(f"name a data folder or the location of {name}")
+    return location or f"{data_dir}/{name}.parquet"
+
+
+def load(spark: SparkSession, data_dir: str | None, name: str, location: str | None = None) -> DataFrame:
+    """Read an input table under its declared schema."""
+    return Table(spark, locate(data_dir, name, location)).read(schemas.TABLES[name])
 
 
 def output_table(spark: SparkSession, location: str | None, key: Sequence[str] = ()) -> Table:

@@ -36,12 +36,17 @@ class FolderTopic:
         self.name = name
         self._folder = Folder(spark, location)
 
-    def publish(self, messages: DataFrame, partition: int | None = None, order: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, messages: DataFrame, partition: int | None = None, order: Sequence[str] = (), token: str = ""
+    ) -> DataFrame:
         """Store each `payload` as a keyless message, with the frame's other columns, and read them back.
 
         With a `partition`, the messages get consecutive offsets there in the given `order`.
-        Without, every task feeds a partition of its own and nothing is shuffled.
+        Without, every task feeds a partition of its own and nothing is shuffled. Publishing
+        again under the same `token` adds nothing.
         """
+        if token and (done := self._folder.children(f"published-{token}-*", containing="_SUCCESS")):
+            return self.spark.read.parquet(self._folder / done[0])
         if partition is None:
             placed = extend(messages, partition_no="bigint(spark_partition_id())", offset_no=_ROW_IN_TASK)
         else:
@@ -51,7 +56,7 @@ class FolderTopic:
             ends = materialise(self._end_offsets())
             placed = extend(placed.join(ends, "partition_no", "left"), offset_no="offset_no + coalesce(_end + 1, 0)")
         stamped = extend(placed.drop("_end"), topic=f"'{self.name}'", arrived_at="current_timestamp()")
-        location = self._folder / f"published-{uuid.uuid4().hex}"
+        location = self._folder / f"published-{token}-{uuid.uuid4().hex}"
         stamped.write.parquet(location)
         return self.spark.read.schema(stamped.schema).parquet(location)
 
@@ -83,8 +88,13 @@ class KafkaTopic:
         self.name = name
         self._brokers = {"kafka.bootstrap.servers": servers}
 
-    def publish(self, messages: DataFrame, partition: int | None = None, order: Sequence[str] = ()) -> DataFrame:
-        """Send each `payload` as a keyless message, in `order` within each task, and return what was sent."""
+    def publish(
+        self, messages: DataFrame, partition: int | None = None, order: Sequence[str] = (), token: str = ""
+    ) -> DataFrame:
+        """Send each `payload` as a keyless message, in `order` within each task, and return what was sent.
+
+        Delivery is at least once: Spark's Kafka sink has no use for the `token`.
+        """
         ordered = messages.sortWithinPartitions(*order) if order else messages
         target = "NULL" if partition is None else partition
         sent = extend(ordered, topic=f"'{self.name}'", partition_no=f"bigint({target})")

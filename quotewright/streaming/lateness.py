@@ -5,14 +5,13 @@ and a batch is judged by the batches before the previous one. It is tracked here
 `withWatermark`, so that late rows can be kept and so that it advances across restarts.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.functions.columns import extend, project
 from quotewright.functions.numbers import is_finite
-from quotewright.functions.times import DAY, SECOND, utc_day
+from quotewright.functions.times import DAY, SECOND, at_micros, utc_day
 from quotewright.operators.audit import both_feeds
+from quotewright.streaming.redelivery import ARRIVAL_SPAN, Arrivals
 from quotewright.streaming.runner import Batch, Notes
 
 LATENESS_LIMITS = {"quotes": DAY, "rules": SECOND}
@@ -37,25 +36,21 @@ def rules_of(events: DataFrame, *kept: str) -> DataFrame:
     return project(rows, "symbol", *kept, rule_id="row_id", threshold="price", rule_time="event_time")
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """When a batch's rows arrived: SQL for its first instant and last day, and whether it overlaps earlier ones."""
-
-    first: str
-    day: str
-    overlaps: bool
+def batch_day(arrivals: Arrivals) -> str:
+    """The UTC day of a batch's last arrival."""
+    return utc_day(at_micros(arrivals.last))
 
 
 class Watermark:
     """The cutoff of each batch, rounded down to `resolution` microseconds."""
 
     def __init__(self, spark: SparkSession, progress: str, resolution: int = 1_000):
-        self._notes = Notes(spark, progress)
+        self._notes = Notes(spark, f"{progress}/watermark")
         self._resolution = resolution
 
     def judge(self, batch: Batch) -> DataFrame:
         """The batch's events with `usable`, `cutoff` and `late`. A null time is never late."""
-        cutoff = _time(self._notes.recall(batch).get("next_cutoff"))
+        cutoff = at_micros(self._notes.recall(batch).get("next_cutoff"))
         return extend(
             batch.rows,
             usable=f"coalesce(symbol IS NOT NULL AND {is_finite('price')}, false)",
@@ -66,26 +61,15 @@ class Watermark:
     def advance(self, batch: Batch, judged: DataFrame) -> Arrivals:
         """Record the greatest times of the judged events for the batches to come."""
         before = self._notes.recall(batch)
-        [seen] = project(
-            judged,
-            **{feed: f"unix_micros(max(event_time) FILTER (WHERE usable AND feed = '{feed}'))" for feed in LATENESS_LIMITS},
-            first_arrival="unix_micros(min(arrived_at))",
-            last_arrival="unix_micros(max(arrived_at))",
-        ).collect()
-
-        after = {}
-        for mark in (*LATENESS_LIMITS, "last_arrival"):
-            if known := [time for time in (before.get(mark), seen[mark]) if time is not None]:
-                after[mark] = max(known)
+        greatest = (f"unix_micros(max(IF(usable AND feed = '{feed}', event_time, NULL)))" for feed in LATENESS_LIMITS)
+        [(first, last, *times)] = judged.selectExpr(*ARRIVAL_SPAN, *greatest).collect()
+
+        after = dict(before)
+        for feed, time in zip(LATENESS_LIMITS, times):
+            if time is not None:
+                after[feed] = max(time, before.get(feed, time))
         if LATENESS_LIMITS.keys() <= before.keys():
             cutoff = min(before[feed] - limit for feed, limit in LATENESS_LIMITS.items())
             after["next_cutoff"] = cutoff - cutoff % self._resolution
         self._notes.remember(batch, after)
-
-        first, earlier = seen.first_arrival, before.get("last_arrival")
-        overlaps = first is not None and earlier is not None and first <= earlier
-        return Arrivals(_time(first), utc_day(_time(seen.last_arrival)), overlaps)
-
-
-def _time(microseconds: int | None) -> str:
-    return "timestamp(NULL)" if microseconds is None else f"timestamp_micros({microseconds})"
+        return Arrivals(first, last)

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright import schemas
-from quotewright.functions.columns import extend, project
+from quotewright.functions.columns import aggregate, extend, project
 from quotewright.functions.numbers import is_finite
 from quotewright.functions.times import HOUR, elapsed
 from quotewright.operators import measures
 from quotewright.operators.alerts import MATCH
-from quotewright.operators.prices import TICK
-from quotewright.operators.rule_book import RuleBook, with_rules_reached
+from quotewright.operators.prices import PRICED_QUOTE, TICK
+from quotewright.operators.rule_book import RuleBook, threshold_ladder
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
-from quotewright.streaming.lateness import ON_TIME, Watermark, as_events, quotes_of, rules_of
+from quotewright.streaming.lateness import ON_TIME, Watermark, as_events, batch_day, quotes_of, rules_of
+from quotewright.streaming.redelivery import Arrivals
 from quotewright.streaming.runner import Batch, Notes, start
 
 MATCHES = (
@@ -42,14 +43,17 @@ def event_stream(spark: SparkSession, quotes: str, rules: str) -> DataFrame:
     return as_events(folder_stream(spark, quotes, schemas.QUOTES), folder_stream(spark, rules, schemas.RULES))
 
 
-def _new_matches(new: DataFrame, old: DataFrame, where: str = "true") -> DataFrame:
-    """The matches among old and new events in which at least one half is new."""
+def _all_rules(new: DataFrame, old: DataFrame, *kept: str) -> RuleBook:
+    events = extend(new, is_new="true").unionByName(extend(old, is_new="false"))
+    return RuleBook.of(rules_of(events, "is_new", *kept))
 
-    def pairs(quotes: DataFrame, rules: DataFrame) -> DataFrame:
-        book = RuleBook(rules_of(rules, "arrived_at AS rule_arrived_at"))
-        return book.matches(quotes_of(quotes, "arrived_at"), where=where)
 
-    both = pairs(new, old.unionByName(new)).unionByName(pairs(old, new))
+def _new_matches(new: DataFrame, old: DataFrame, where: str = "true") -> DataFrame:
+    """The matches among old and new events in which at least one half is new."""
+    book = _all_rules(new, old, "arrived_at AS rule_arrived_at")
+    both = book.matches(quotes_of(new, "arrived_at"), where=where).unionByName(
+        book.only("is_new").matches(quotes_of(old, "arrived_at"), where=where)
+    )
     return project(both, *MATCH, matched_at="greatest(arrived_at, rule_arrived_at)")
 
 
@@ -83,7 +87,8 @@ def match_within_lifetime(
     row is older than the last arrival minus that delay, and whatever ended before then is forgotten.
     """
     lifetime, max_delay = lifetime_hours * HOUR, max_delay_hours * HOUR
-    memory, matches, notes = Table(spark, f"{progress}/memory"), Table(spark, output), Notes(spark, progress)
+    memory, matches = Table(spark, f"{progress}/memory"), Table(spark, output)
+    notes = Notes(spark, f"{progress}/clock")
 
     def alive(events: DataFrame, clock: int) -> DataFrame:
         quotes_from, rules_from = (f"timestamp_micros({clock - max_delay - span})" for span in (0, lifetime))
@@ -97,8 +102,7 @@ def match_within_lifetime(
         in_force = f"{elapsed('rule_time', 'quote_time')} BETWEEN 0 AND {lifetime}"
         batch.add(matches, _new_matches(new, old, in_force).drop("matched_at"))
 
-        [(arrived,)] = new.selectExpr("unix_micros(max(arrived_at))").collect()
-        if arrived is not None:
+        if (arrived := Arrivals.of(new).last) is not None:
             marks = {"clock": max(arrived, marks.get("clock", arrived)), "swept": marks.get("swept", arrived)}
             if marks["clock"] - marks["swept"] > max_delay:
                 batch.step("sweep").remember(memory, alive(old.unionByName(new), marks["clock"]))
@@ -114,31 +118,16 @@ def count_timely_matches(
 ) -> StreamingQuery:
     """Drop late quotes and rules, then count each batch's new matches per rule."""
     history, counts, watermark = Table(spark, f"{progress}/history"), Table(spark, output), Watermark(spark, progress)
+    tally = {"new_matches": measures.count(), "newest_quote_time": measures.greatest("quote_time")}
 
     def count(batch: Batch) -> None:
-        new = batch.add(history, watermark.judge(batch))
-        arrivals = watermark.advance(batch, new)
-        old = batch.recall(history, new.schema)
-        events = extend(new, is_new="true").unionByName(extend(old, is_new="false")).where(ON_TIME)
-
-        # A new rule matches all quotes so far; an older one only gains the new quotes.
-        book = RuleBook(rules_of(events, "is_new AS is_new_rule"))
-        summary = book.summarise(
-            quotes_of(events, "is_new"),
-            all_count=measures.count(),
-            all_time=measures.greatest("quote_time"),
-            new_count=measures.count("is_new"),
-            new_time=measures.greatest("IF(is_new, quote_time, NULL)"),
-        )
-        per_rule = project(
-            book.rules.join(summary, "rule_id"),
-            f"{arrivals.day} AS batch_day",
-            "rule_id",
-            "symbol",
-            new_matches="IF(is_new_rule, all_count, new_count)",
-            newest_quote_time="IF(is_new_rule, all_time, new_time)",
-        )
-        batch.add(counts, per_rule.where("new_matches > 0"))
+        judged = batch.add(history, watermark.judge(batch))
+        arrivals = watermark.advance(batch, judged)
+        new, old = judged.where(ON_TIME), batch.recall(history, judged.schema).where(ON_TIME)
+        book = _all_rules(new, old)
+        parts = book.summarise(quotes_of(new), **tally).union(book.only("is_new").summarise(quotes_of(old), **tally))
+        per_rule = aggregate(parts, ["rule_id", "symbol"], **measures.calls(measures.merged(tally)))
+        batch.add(counts, project(per_rule, f"{batch_day(arrivals)} AS batch_day", "*"))
 
     return start(event_stream(spark, quotes, rules), count, progress, every)
 
@@ -151,7 +140,7 @@ def quarantine_late_rows(
 
     def keep(batch: Batch) -> None:
         events = watermark.judge(batch)
-        late = extend(events.where("usable AND late"), batch_day=watermark.advance(batch, events).day)
+        late = extend(events.where("usable AND late"), batch_day=batch_day(watermark.advance(batch, events)))
         batch.add(quarantine, project(late, "feed", "row_id", "symbol", "event_time", "batch_day", "cutoff"))
 
     return start(event_stream(spark, quotes, rules), keep, progress, every)
@@ -161,11 +150,13 @@ def check_against_table(
     spark: SparkSession, *, quotes: str, rule_table: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each quote that reaches any stored rule, with the number it reaches and the highest."""
-    rules, checked = Table(spark, rule_table).read(schemas.RULES), Table(spark, output)
+    top = measures.greatest("struct(threshold, rule_id)")
+    ladder = threshold_ladder(Table(spark, rule_table).read(schemas.RULES), rule_count=measures.count(), top=top)
+    checked = Table(spark, output)
 
     def check(batch: Batch) -> None:
-        top = measures.greatest("struct(threshold, rule_id)")
-        reached = with_rules_reached(batch.rows, rules, rule_count=measures.count(), top=top).where("rule_count > 0")
-        batch.add(checked, project(reached, *TICK, "rule_count", top_threshold="top.threshold", top_rule_id="top.rule_id"))
+        highest = {"top_threshold": "top.threshold", "top_rule_id": "top.rule_id"}
+        batch.add(checked, project(ladder.join(batch.rows, "close_price"), *TICK, "rule_count", **highest))
 
-    return start(project(folder_stream(spark, quotes, schemas.QUOTES), *TICK), check, progress, every)
+    priced = folder_stream(spark, quotes, schemas.QUOTES).where(PRICED_QUOTE)
+    return start(project(priced, *TICK), check, progress, every)

@@ -9,15 +9,16 @@ from quotewright.operators import measures
 from quotewright.operators.alerts import newest_match, with_notification
 from quotewright.operators.joins import Placed, as_of
 from quotewright.operators.messages import decode_quotes, decode_rules
-from quotewright.operators.rule_book import RuleBook, Since
+from quotewright.operators.rule_book import RULE_KEY, RuleBook, Since
 from quotewright.operators.series import Series
 from quotewright.operators.throttle import throttle
 from quotewright.schemas import MESSAGE_POSITION
 from quotewright.sources.scratch import cached
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import QUOTE_TOPIC, RULE_TOPIC, open_topic
-from quotewright.streaming.lateness import ON_TIME, Watermark, as_events, quotes_of, rules_of
+from quotewright.streaming.lateness import ON_TIME, Watermark, as_events, batch_day, quotes_of, rules_of
 from quotewright.streaming.matching import PRICED_EVENT, event_stream
+from quotewright.streaming.redelivery import Redeliveries
 from quotewright.streaming.runner import Batch, start
 
 NOTIFICATIONS = (
@@ -47,22 +48,20 @@ def notify_newest_match(
     """
     seen, contenders = Table(spark, f"{progress}/seen"), Table(spark, f"{progress}/contenders")
     notifications, watermark = Table(spark, outbox), Watermark(spark, progress, resolution=1)
+    redeliveries = Redeliveries(seen, ["feed", "row_id"], progress)
 
     def notify(batch: Batch) -> None:
         events = batch.add(seen, watermark.judge(batch))
         arrivals = watermark.advance(batch, events)
-        if arrivals.overlaps:
-            # A redelivery keeps its arrival time, so it can only repeat a message of the overlap.
-            overlap = batch.recall(seen, events.schema).where(f"arrived_at >= {arrivals.first}")
-            events = events.distinct().join(overlap.select("feed", "row_id").distinct(), ["feed", "row_id"], "left_anti")
-        new = batch.add(contenders, _unbeaten(events.where(ON_TIME)))
+        timely = redeliveries.drop(batch, events, arrivals).where(ON_TIME)
+        new = batch.add(contenders, _unbeaten(timely))
         old = batch.recall(contenders, new.schema)
 
         # New quotes meet all rules in one lane, and old quotes meet new rules in the other.
         quotes = quotes_of(new, "0 AS lane").union(quotes_of(old, "1 AS lane"))
         rules = rules_of(new, "explode(array(0, 1)) AS lane").union(rules_of(old, "0 AS lane"))
         newest = with_notification(newest_match(quotes, rules, on=["symbol", "lane"], per=[]))
-        labels = (f"{batch.number}L AS batch_no", f"{arrivals.day} AS batch_day")
+        labels = (f"{batch.number}L AS batch_no", f"{batch_day(arrivals)} AS batch_day")
         batch.add(notifications, project(newest.drop("quote_id", "rule_id"), *labels, "*"))
 
     def messages(location: str, name: str, id_column: str) -> DataFrame:
@@ -105,9 +104,9 @@ def fire_rules_once(
         with cached(batch.rows) as events:
             new_rules = rules_of(events, "arrived_at AS armed_at").drop("rule_time")
             armed = batch.recall(waiting, new_rules.schema).unionByName(new_rules)
-            hits = RuleBook(armed).summarise(quotes_of(events, "arrived_at"), after_arrival).where("hit IS NOT NULL")
+            hits = RuleBook.of(armed).summarise(quotes_of(events, "arrived_at"), after_arrival).where("hit IS NOT NULL")
             columns = ("rule_id", "symbol", "threshold", "hit.quote_id", "hit.close_price", "hit.arrived_at AS fired_at")
-            fired = batch.add(alerts, project(armed.join(hits, "rule_id"), *columns))
+            fired = batch.add(alerts, project(armed.join(hits, RULE_KEY), *columns))
             batch.remember(waiting, armed.join(fired, "rule_id", "left_anti").hint("rebalance"))
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), fire, progress, every)
@@ -155,7 +154,7 @@ def notify_with_cooldown(
                 alert_no="coalesce(event.alerts, 0) + kept_no",
             )
             sent = project(batch.add(alerts, spaced), "symbol", "alerted_at", alerts="alert_no")
-            merged = {name: f"{measure.function}({name})" for name, measure in standing.items()}
-            batch.remember(pauses, aggregate(marks.unionByName(sent, allowMissingColumns=True), ["symbol"], **merged))
+            known = marks.unionByName(sent, allowMissingColumns=True)
+            batch.remember(pauses, aggregate(known, ["symbol"], **measures.calls(standing)))
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), notify, progress, every)

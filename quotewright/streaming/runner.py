@@ -6,14 +6,13 @@ micro-batches such as "10 seconds". Without `every` it works off what has arrive
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotewright.sources.files import Folder
@@ -58,8 +57,8 @@ class Batch:
 class Notes:
     """A few plain values that each batch leaves for the next."""
 
-    def __init__(self, spark: SparkSession, progress: str):
-        self._folder = Folder(spark, f"{progress}/notes")
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
 
     def recall(self, batch: Batch) -> dict:
         return json.loads(self._folder.read_text(f"{batch.number - 1}.json")) if batch.number else {}
@@ -74,23 +73,16 @@ def start(
     stream: DataFrame, handle: Callable[[Batch], object], progress: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each micro-batch of the stream to `handle`."""
-    job = hashlib.sha256(progress.rstrip("/").encode()).hexdigest()[:12]
+    checkpoint = Folder(stream.sparkSession, f"{progress}/checkpoint")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, number, f"{job}-{number}"))
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        handle(Batch(rows, number, f"{query_id}-{number}"))
 
-    return _launch(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(on_batch), progress, every)
-
-
-def start_appending(stream: DataFrame, output: str, progress: str, every: str | None) -> StreamingQuery:
-    """Append the stream to a Parquet folder through Spark's own exactly-once file sink."""
-    return _launch(stream.sparkSession, stream.writeStream.format("parquet").option("path", output), progress, every)
-
-
-def _launch(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _streaming_defaults(spark):
-        return timed.option("checkpointLocation", f"{progress}/checkpoint").start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _streaming_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint.location).start()
 
 
 @contextmanager

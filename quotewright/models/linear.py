@@ -27,7 +27,8 @@ class LinearModel:
     @property
     def value(self) -> str:
         """The fitted value, as an expression over the feature columns."""
-        return "(" + " + ".join([f"{self.intercept!r}D", *(f"{w!r}D * {name}" for name, w in self.weights.items())]) + ")"
+        terms = "".join(f" + {weight!r}D * {feature}" for feature, weight in self.weights.items())
+        return f"({self.intercept!r}D{terms})"
 
     @property
     def probability(self) -> str:

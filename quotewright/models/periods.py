@@ -20,6 +20,8 @@ from quotewright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SCORES = "symbol string, quotes bigint, misses array<double>"
+
 # A segment starts from the closes before it, as far back as they weigh at least this much.
 _LEAST_WEIGHT = 1e-17
 
@@ -36,7 +38,7 @@ def best_periods(series: Series, periods: Sequence[int], min_quotes: int) -> Dat
     reach = math.ceil(math.log(_LEAST_WEIGHT, ratios.max()))
 
     segments = series.overlapping(reach).groupBy(*series.task_keys)
-    scores = segments.applyInArrow(lambda rows: _score(rows, weights), "symbol string, quotes bigint, misses array<double>")
+    scores = segments.applyInArrow(lambda rows: _score(rows, weights), _SCORES)
     means = ", ".join(f"try_divide(sum(misses[{n}]), sum(quotes) - 1)" for n in range(len(periods)))
     errors = aggregate(
         scores,

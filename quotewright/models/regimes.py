@@ -103,7 +103,8 @@ def _fit_bundle(bundle: pa.Table) -> pa.Table:
     chances = (filtered.updated * has_regimes).T[present.T]
     labelled = pa.StructArray.from_arrays([dates, returns, chances], ["price_date", "daily_return", "p_turbulent"])
     days = pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()], labelled)
-    return pa.table([bundle["symbol"], has_regimes, *volatilities, *(switches * has_regimes), days], [*PARAMETERS, "days"])
+    columns = [bundle["symbol"], has_regimes, *volatilities, *(switches * has_regimes), days]
+    return pa.table(columns, [*PARAMETERS, "days"])
 
 
 def _filter(squares: np.ndarray, present: np.ndarray, variances: np.ndarray, switches: np.ndarray) -> _Filtered:

@@ -115,7 +115,8 @@ def unreached(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     closes = aggregate(
         quotes.where(PRICED_QUOTE), ["symbol"], max_close="max(close_price)", last_close=of_last_quote("close_price")
     )
-    waiting = Lookup(closes, ["symbol"]).join(project(rules.where(PRICED_RULE), "rule_id", "symbol", "threshold"), "left")
+    priced = project(rules.where(PRICED_RULE), "rule_id", "symbol", "threshold")
+    waiting = Lookup(closes, ["symbol"]).join(priced, "left")
     return extend(waiting.where("max_close IS NULL OR max_close < threshold"), distance="threshold - last_close")
 
 

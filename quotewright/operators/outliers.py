@@ -89,7 +89,8 @@ def _suspect_groups(rows: DataFrame, sigmas: int) -> DataFrame:
         spread="stddev_pop(_price)",
         margin="1e-6 + 1e-8 * max(abs(_price))",
     )
-    return project(groups.where(f"quotes > {sigmas**2 + 1} AND reach > {sigmas} * (0.999 * spread - 2 * margin)"), *_GROUP)
+    suspect = f"quotes > {sigmas**2 + 1} AND reach > {sigmas} * (0.999 * spread - 2 * margin)"
+    return project(groups.where(suspect), *_GROUP)
 
 
 def _summaries(levels: DataFrame, tail: int) -> DataFrame:

@@ -72,7 +72,8 @@ def zone_episodes(daily: Series, period: int, oversold: int, overbought: int) ->
         zone="max(zone)",
         row_count="count(*)",
     )
-    return extend(runs, ongoing="run_no = max(run_no) OVER (PARTITION BY symbol)").where("zone IS NOT NULL").drop("run_no")
+    flagged = extend(runs, ongoing="run_no = max(run_no) OVER (PARTITION BY symbol)")
+    return flagged.where("zone IS NOT NULL").drop("run_no")
 
 
 def outcomes_by_rsi(daily: Series, period: int, horizon: int) -> DataFrame:

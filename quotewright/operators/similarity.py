@@ -34,6 +34,8 @@ from quotewright.sources.scratch import materialise
 
 ship_with_tasks(__name__)
 
+_PAIRS = "symbol_a string, symbol_b string, similarity double"
+_FOREST = "high string, low string, links bigint"
 _MIN_HASH_BITS = 3
 
 
@@ -57,7 +59,7 @@ def similar_pairs(returns: DataFrame, threshold: float, miss_rate: float = 0.01,
     sized = Lookup(sizes.where("blocks > 1"), ["table_no", "bucket"]).join(entries, "left")
     dealt = extend(sized, block="pmod(xxhash64(symbol), coalesce(blocks, 1))")
     tiles = _to_tiles(dealt, "0L", "coalesce(blocks, 1) - 1").groupBy("table_no", "bucket", "tile_row", "tile_column")
-    return tiles.applyInArrow(lambda tile: _new_pairs(tile, threshold), "symbol_a string, symbol_b string, similarity double")
+    return tiles.applyInArrow(lambda tile: _new_pairs(tile, threshold), _PAIRS)
 
 
 def linked_groups(returns: DataFrame, threshold: float) -> DataFrame:
@@ -71,7 +73,7 @@ def linked_groups(returns: DataFrame, threshold: float) -> DataFrame:
     placed = vectors.join(F.broadcast(_block_plan(vectors, block)), "first_date")
     dealt = extend(placed, block=f"(first_rank + pmod(xxhash64(symbol), starters)) DIV {block}")
     tiles = _to_tiles(dealt, "first_block", "last_block").groupBy("tile_row", "tile_column")
-    forests = materialise(tiles.applyInArrow(lambda tile: _forest(tile, threshold), "high string, low string, links bigint"))
+    forests = materialise(tiles.applyInArrow(lambda tile: _forest(tile, threshold), _FOREST))
 
     facts = (
         project(vectors, high="symbol", low="symbol", links="0L")
@@ -171,7 +173,8 @@ def _new_pairs(tile: pa.Table, threshold: float) -> pa.Table:
     for earlier in hashes.T[: tile["table_no"][0].as_py()]:
         new = earlier[first] != earlier[second]
         first, second, cosines = first[new], second[new], cosines[new]
-    return pa.table({"symbol_a": tile["symbol"].take(first), "symbol_b": tile["symbol"].take(second), "similarity": cosines})
+    symbols = tile["symbol"]
+    return pa.table({"symbol_a": symbols.take(first), "symbol_b": symbols.take(second), "similarity": cosines})
 
 
 def _forest(tile: pa.Table, threshold: float) -> pa.Table:
@@ -184,5 +187,5 @@ def _forest(tile: pa.Table, threshold: float) -> pa.Table:
         np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    linked = np.flatnonzero(links)
-    return pa.table({"high": tile["symbol"].take(linked), "low": tile["symbol"].take(roots[linked]), "links": links[linked]})
+    symbols, linked = tile["symbol"], np.flatnonzero(links)
+    return pa.table({"high": symbols.take(linked), "low": symbols.take(roots[linked]), "links": links[linked]})

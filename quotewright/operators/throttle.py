@@ -45,7 +45,8 @@ def _follow(events: DataFrame, starts: DataFrame, pause: int, most_steps: int) -
     the chain along the pointers and then makes them reach twice as far.
     """
     times = project(events, "symbol", "at")
-    pointers = as_of(Placed(times, f"-(at + {pause})", "0"), Placed(times, "-at", "0"), ["symbol"], target=measures.least("at"))
+    due, later = Placed(times, f"-(at + {pause})", "0"), Placed(times, "-at", "0")
+    pointers = as_of(due, later, ["symbol"], target=measures.least("at"))
     kept = starts
     for doubling in range(most_steps.bit_length()):
         jumps = Lookup(pointers.where("target IS NOT NULL"), ["symbol", "at"])

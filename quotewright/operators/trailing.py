@@ -8,6 +8,8 @@ to those few records and where they lead; chaining the records yields the anchor
 
 from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +30,7 @@ _RECORDS = (
     f"symbol string, {SEGMENT} int, position bigint, level double, "
     "exit_level double, exit_price double, alerts bigint"
 )
+_ANCHOR_COLUMNS = ("_anchor_level", "_anchor_price", "_alerts")
 _ANCHORS = f"symbol string, {SEGMENT} int, _anchor_level double, _anchor_price double, _alerts bigint"
 
 
@@ -62,7 +65,7 @@ def _walk(rows: pa.Table, basis_points: int) -> pa.Table:
     levels, prices = rows["_level"].to_numpy().tolist(), rows["close_price"].to_numpy()
     anchor, anchor_price, earlier = levels[0], prices[0], 0
     if "_alerts" in rows.column_names and rows["_alerts"][0].is_valid:
-        anchor, anchor_price, earlier = (rows[c][0].as_py() for c in ("_anchor_level", "_anchor_price", "_alerts"))
+        anchor, anchor_price, earlier = (rows[column][0].as_py() for column in _ANCHOR_COLUMNS)
 
     hits, left_anchors, directions = [], [], []
     down, up = _triggers(anchor, basis_points)
@@ -126,15 +129,12 @@ def _records(rows: pa.Table, basis_points: int) -> pa.Table:
 
 def _chain(records: pa.Table, basis_points: int) -> pa.Table:
     """The anchor and the number of alerts at the end of each segment of one series."""
-    ends: dict[int, dict] = {}
-    state, entered = None, None
-    for record in _sorted(records, [SEGMENT, "position"]).to_pylist():
-        if record[SEGMENT] != entered:
-            down, up = _triggers(state["_anchor_level"], basis_points) if state else (0, 0)
-            if not down < record["level"] < up:
-                alerts = record["alerts"] + (state["_alerts"] + 1 if state else 0)
-                state = {"_anchor_level": record["exit_level"], "_anchor_price": record["exit_price"], "_alerts": alerts}
-                entered = record[SEGMENT]
-        ends[record[SEGMENT]] = {"symbol": record["symbol"], SEGMENT: record[SEGMENT], **state}
-    anchors = pa.Table.from_pylist(list(ends.values()))
-    return anchors.set_column(1, SEGMENT, anchors[SEGMENT].cast(pa.int32()))
+    ends, anchor, price, alerts = [], None, None, 0
+    for segment, rows in groupby(_sorted(records, [SEGMENT, "position"]).to_pylist(), itemgetter(SEGMENT)):
+        down, up = _triggers(anchor or 0, basis_points)
+        if hit := next((row for row in rows if not down < row["level"] < up), None):
+            # The series' very first row sets an anchor without alerting.
+            alerts += hit["alerts"] + (anchor is not None)
+            anchor, price = hit["exit_level"], hit["exit_price"]
+        ends.append((records["symbol"][0], pa.scalar(segment, pa.int32()), anchor, price, alerts))
+    return pa.table([list(column) for column in zip(*ends)], ["symbol", SEGMENT, *_ANCHOR_COLUMNS])

@@ -125,7 +125,9 @@ def indicator_sql_view(
     return spark.sql(sql)
 
 
-def indicator_period_sweep(spark: SparkSession, data_dir: str, *, periods: Sequence[int] = (3, 10, 50, 200)) -> DataFrame:
+def indicator_period_sweep(
+    spark: SparkSession, data_dir: str, *, periods: Sequence[int] = (3, 10, 50, 200)
+) -> DataFrame:
     """Simple and exponential averages of daily prices for several periods, from one ordering of the rows."""
     if not periods:
         raise ValueError("name at least one period")

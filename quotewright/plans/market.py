@@ -10,7 +10,9 @@ from quotewright.operators.prices import daily_returns, daily_series, tick_serie
 from quotewright.sources.tables import load, output_table
 
 
-def sma_crossover_signals(spark: SparkSession, data_dir: str, *, fast_period: int = 3, slow_period: int = 12) -> DataFrame:
+def sma_crossover_signals(
+    spark: SparkSession, data_dir: str, *, fast_period: int = 3, slow_period: int = 12
+) -> DataFrame:
     """Buy and sell signals where the fast average of live quotes crosses the slow one."""
     series = tick_series(load(spark, data_dir, "live_quotes"))
     return signals.crossovers(series, "close_price", fast_period, slow_period)

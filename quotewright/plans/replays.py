@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewright.functions.times import instant
+from quotewright.functions.times import HOUR, elapsed, instant
 from quotewright.sources.tables import Table, load, locate, output_table
 from quotewright.streaming import ingest, matching, monitoring, notifications, quotes
 from quotewright.streaming.replay import Replay
@@ -39,8 +39,9 @@ def _run(spark: SparkSession, replay: Replay, service: Service, target: str | No
 
 def _joining(spark: SparkSession, data_dir: str, join_at: str, hours_per_batch: int) -> Replay:
     """Both topics as they stood at `join_at`, with the later messages waiting in slices."""
-    seconds = f"(unix_micros(arrived_at) - unix_micros({instant(join_at)})) / 1e6"
-    replay = Replay(f"greatest(-1, floor({seconds} / {hours_per_batch * 3600}))", **_feeds(spark, data_dir, _BOTH_TOPICS))
+    since = elapsed(instant(join_at), "arrived_at")
+    slice_no = f"IF({since} < 0, -1, {since} DIV {hours_per_batch * HOUR})"
+    replay = Replay(slice_no, **_feeds(spark, data_dir, _BOTH_TOPICS))
     replay.release(-1)
     return replay
 
@@ -61,7 +62,9 @@ def stream_archive_ingest(
     return _run(spark, replay, service, archive, into="archive").read_or_empty(ingest.ARCHIVED)
 
 
-def stream_close_feed(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None) -> DataFrame:
+def stream_close_feed(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+) -> DataFrame:
     """Feed the price chart with one point per well-formed quote message."""
     replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTE_TOPIC))
     return _run(spark, replay, ingest.feed_closes, output).read_or_empty(ingest.CLOSE_POINTS)
@@ -161,25 +164,33 @@ def stream_alert_cooldown(
     return table.read_or_empty(notifications.SPACED_ALERTS)
 
 
-def stream_indicators(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None) -> DataFrame:
+def stream_indicators(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+) -> DataFrame:
     """Keep all four indicators current for every symbol as quotes arrive."""
     replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTES))
     return _run(spark, replay, quotes.track_indicators, output).read_or_empty(quotes.INDICATORS)
 
 
-def stream_hourly_bars(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None) -> DataFrame:
+def stream_hourly_bars(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+) -> DataFrame:
     """Maintain hourly bars from the quote stream, revising them for quotes up to a day late."""
     replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTES))
     return quotes.read_hourly_bars(spark, _run(spark, replay, quotes.maintain_hourly_bars, output).location)
 
 
-def stream_quote_dedup(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None) -> DataFrame:
+def stream_quote_dedup(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+) -> DataFrame:
     """Pass each quote on once although the sender repeats itself."""
     replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTES))
     return _run(spark, replay, quotes.pass_first_arrivals, output).read_or_empty(quotes.FIRST_ARRIVALS)
 
 
-def stream_quote_board(spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None) -> DataFrame:
+def stream_quote_board(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+) -> DataFrame:
     """Keep a board of each symbol's latest close and current threshold, updated from both streams."""
     replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTES_AND_RULES))
     return quotes.read_board(spark, _run(spark, replay, quotes.maintain_board, output).location)

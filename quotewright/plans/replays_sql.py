@@ -101,7 +101,8 @@ FROM closes FULL JOIN thresholds USING (symbol)
 
 FEED_SESSIONS = """
 WITH silences AS (
-    SELECT *, arrived_at > lag(arrived_at) OVER (PARTITION BY symbol ORDER BY arrived_at) + INTERVAL 60 MINUTES AS starts
+    SELECT *,
+           arrived_at > lag(arrived_at) OVER (PARTITION BY symbol ORDER BY arrived_at) + INTERVAL 60 MINUTES AS starts
     FROM live_quotes WHERE symbol IS NOT NULL)
 SELECT symbol, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival, count(*) AS quote_count
 FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY symbol ORDER BY arrived_at) AS session_no FROM silences)

@@ -65,7 +65,8 @@ def track_sessions(
             changed="any(is_new)",
         )
         changed = batch.add(sessions, merged.where("changed").drop("session_no", "changed"))
-        batch.remember(newest, latest(ongoing.unionByName(changed), ["symbol"], "struct(first_arrival, quote_count)", changed.columns[1:]))
+        known = ongoing.unionByName(changed)
+        batch.remember(newest, latest(known, ["symbol"], "struct(first_arrival, quote_count)", known.columns[1:]))
 
     return start(_arrivals(spark, quotes), track, progress, every)
 
@@ -120,5 +121,6 @@ def read_busiest(spark: SparkSession, location: str, share: float = 0.01) -> Dat
     """Every symbol with at least `share` of all quotes, and none with less than half of that."""
     if not 0.002 <= share <= 1:
         raise ValueError("the sketch resolves shares from 0.002 to 1")
-    counts = project(Table(spark, location).read_or_empty(_LEADERS), "inline(leaders) AS (symbol, estimated_count)", "total_quotes")
+    summary = Table(spark, location).read_or_empty(_LEADERS)
+    counts = project(summary, "inline(leaders) AS (symbol, estimated_count)", "total_quotes")
     return counts.where(f"estimated_count >= {0.75 * share} * total_quotes")

@@ -105,7 +105,7 @@ def fire_rules_once(
             new_rules = rules_of(events, "arrived_at AS armed_at").drop("rule_time")
             armed = batch.recall(waiting, new_rules.schema).unionByName(new_rules)
             hits = RuleBook.of(armed).summarise(quotes_of(events, "arrived_at"), after_arrival).where("hit IS NOT NULL")
-            columns = ("rule_id", "symbol", "threshold", "hit.quote_id", "hit.close_price", "hit.arrived_at AS fired_at")
+            columns = (*RULE_KEY, "threshold", "hit.quote_id", "hit.close_price", "hit.arrived_at AS fired_at")
             fired = batch.add(alerts, project(armed.join(hits, RULE_KEY), *columns))
             batch.remember(waiting, armed.join(fired, "rule_id", "left_anti").hint("rebalance"))
 

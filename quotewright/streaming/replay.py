@@ -12,6 +12,7 @@ from quotewright.functions.columns import extend
 from quotewright.functions.times import utc_day
 from quotewright.sources.files import Folder
 from quotewright.sources.scratch import scratch_folder
+from quotewright.streaming.redelivery import Arrivals
 
 _SLICE = "replay_slice"
 
@@ -44,8 +45,8 @@ class Replay:
         """Slices that cover equal spans of `arrived_at`."""
         if slices < 1:
             raise ValueError("a replay needs at least one batch")
-        arrivals = reduce(DataFrame.union, (feed.selectExpr("unix_micros(arrived_at) AS at") for feed in feeds.values()))
-        [(first, last)] = arrivals.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").collect()
+        arrivals = Arrivals.of(reduce(DataFrame.union, (feed.select("arrived_at") for feed in feeds.values())))
+        first, last = arrivals.first or 0, arrivals.last or 0
         return cls(f"(unix_micros(arrived_at) - {first}) DIV {(last - first) // slices + 1}", **feeds)
 
     @property

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from quotewright.schemas import PRICE_COLUMNS
+from quotewright.schemas import PRICE_COLUMNS, PRICE_KEYS
 from tests.support import at, write_tables
 
 SYMBOLS = ["HOT"] * 8 + ["AAA"] * 3 + ["aaa", " AAA", "", "\u00c9", "E\u0301", "\U0001f4c8", "\uff21", "it's"]
@@ -94,7 +94,7 @@ class _Maker:
         return at("03-05") + grid + timedelta(microseconds=self.mostly(0, [1, 1500]))
 
     def event_time(self, arrival: datetime) -> datetime:
-        delays = [timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=2), timedelta(days=6), timedelta(hours=-30)]
+        delays = [timedelta(days=1, microseconds=1), *(timedelta(hours=hours) for hours in (24, 48, 144, -30))]
         return arrival - self.mostly(timedelta(minutes=self.pick([0, 0, 10, 60])), delays, 0.15)
 
     def quotes(self, count: int) -> list[dict]:
@@ -125,8 +125,9 @@ class _Maker:
         for arrival in sorted((self.arrival() for _ in range(count)), key=self.event_time):
             partition = self.pick([0, 0, 1, 2] if arrival >= at("03-11") else [0, 0, 1])
             offsets[partition] += self.mostly(1, [2, 5, 1024, 5000], 0.3)
-            message = {"partition_no": partition, "offset_no": offsets[partition], "topic": topic, "arrived_at": arrival}
-            rows += [{**message, "payload": self.mostly(payload(arrival), BROKEN_PAYLOADS, 0.15)}] * self.mostly(1, [2, 9])
+            message = {"partition_no": partition, "offset_no": offsets[partition], "topic": topic}
+            message |= {"arrived_at": arrival, "payload": self.mostly(payload(arrival), BROKEN_PAYLOADS, 0.15)}
+            rows += [message] * self.mostly(1, [2, 9])
         return self.chance.sample(rows, len(rows))
 
     def json_object(self, members: dict[str, str]) -> bytes:
@@ -138,10 +139,11 @@ class _Maker:
         return json.dumps(self.mostly(self.event_time(arrival).isoformat(), ODD_TIMES, 0.15))
 
     def quote_payload(self, arrival: datetime) -> bytes:
-        prices = {key: self.mostly(str(self.price()), ODD_NUMBERS) for key in ("open", "high", "low", "close", "adjClose")}
+        prices = {key: self.mostly(str(self.price()), ODD_NUMBERS) for key in PRICE_KEYS.values()}
         name = json.dumps(self.symbol(), ensure_ascii=self.pick([True, False]))
         volume = self.mostly("100", ODD_VOLUMES, 0.15)
-        return self.json_object({"date": self.json_time(arrival), **prices, "volume": volume, "name": name, "extra": "[{}]"})
+        sent = self.json_time(arrival)
+        return self.json_object({"date": sent, **prices, "volume": volume, "name": name, "extra": "[{}]"})
 
     def rule_payload(self, arrival: datetime) -> bytes:
         return self.json_object(
@@ -155,7 +157,8 @@ class _Maker:
         )
 
     def submissions(self) -> list[dict]:
-        rows = [{"symbol": self.pick(SYMBOLS), "submitted_at": self.arrival(), "entry_text": text} for text in ENTRIES * 8]
+        texts = ENTRIES * 8
+        rows = [{"symbol": self.pick(SYMBOLS), "submitted_at": self.arrival(), "entry_text": text} for text in texts]
         return self.numbered("submission_id", rows)
 
     def daily_prices(self) -> list[dict]:
@@ -194,7 +197,8 @@ class _Maker:
         lines = []
         for file_id, count in {0: 400, 1: 60, 2: 60, 3: 20, 4: 1, 5: 5, 6: 0, 8: 5}.items():
             header = HEADERS[file_id % len(HEADERS)]
-            texts = [header, *(self.mostly(self.csv_line(header), ["", "\r", header, "junk " * 3000]) for _ in range(count))]
+            strays = ["", "\r", header, "junk " * 3000]
+            texts = [header, *(self.mostly(self.csv_line(header), strays) for _ in range(count))]
             first = 2 if file_id == 5 else 1
             lines += [{"file_id": file_id, "line_no": n, "line_text": text} for n, text in enumerate(texts, first)]
         return files, lines

@@ -72,10 +72,10 @@ def archive_row(fields: dict | None) -> tuple | str:
 def csv_quotes(data_dir: str) -> Iterator[tuple[int, int, dict | None]]:
     """File, line and quote of every data line; the quote is None if the line is too wide."""
     symbols = {row["file_id"]: row["symbol"] for row in read_table(data_dir, "quote_files")}
-    lines = {
-        (row["file_id"], row["line_no"]): next(csv.reader([row["line_text"].lstrip("\N{BYTE ORDER MARK}").rstrip("\r")]))
-        for row in read_table(data_dir, "quote_file_lines")
-    }
+    lines = {}
+    for row in read_table(data_dir, "quote_file_lines"):
+        bare = row["line_text"].lstrip("\N{BYTE ORDER MARK}").rstrip("\r")
+        lines[row["file_id"], row["line_no"]] = next(csv.reader([bare]))
     for (file_id, line_no), fields in lines.items():
         header = lines.get((file_id, 1))
         if file_id not in symbols or header is None or fields in ([], header):

@@ -8,6 +8,10 @@ from tests import awkward_data
 from tests.support import TINY_LIMITS, configured
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder of sample tables under TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -24,14 +28,8 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def sample_dir(pytestconfig) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -55,7 +55,8 @@ def _many_symbols(folder):
 
 
 def test_active_symbols(spark, awkward_dir, tmp_path):
-    sql = """WITH quotes AS (SELECT symbol, date_trunc('hour', arrived_at) AS h FROM live_quotes WHERE symbol IS NOT NULL)
+    sql = """WITH quotes AS (
+                 SELECT symbol, date_trunc('hour', arrived_at) AS h FROM live_quotes WHERE symbol IS NOT NULL)
              SELECT h, count(*), count(DISTINCT symbol), (SELECT count(DISTINCT symbol) FROM quotes WHERE h <= q.h)
              FROM quotes q GROUP BY h"""
     for folder in (awkward_dir, _many_symbols(tmp_path)):

@@ -48,7 +48,8 @@ def test_options_take_the_types_of_the_parameters():
 def test_a_command_runs_its_job_and_reports_a_bad_period(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
     cli.main(["--save", str(tmp_path / "result"), "sma", "--data-dir", awkward_dir, "--period", "5"])
-    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(indicators.sma(spark, awkward_dir, period=5))
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert rows_of(saved) == rows_of(indicators.sma(spark, awkward_dir, period=5))
     with pytest.raises(SystemExit, match="2"):
         cli.main(["sma", "--data-dir", awkward_dir, "--period", "0"])
     assert "at least 1" in capsys.readouterr().err

@@ -101,7 +101,8 @@ def test_rule_model_ranks_and_calibrates_unseen_rules(spark, sample_dir):
 def test_clusters_are_settled_and_repeatable(spark, data_dir, tmp_path):
     rows = rows_of(models.symbol_clusters(spark, data_dir, model=str(tmp_path)))
     returns = {symbol: np.array(list(days.values())) for symbol, days in by_hand.daily_returns(data_dir).items()}
-    assert_same_rows([row[:4] for row in rows], [(s, 1 + r.mean(), r.std(), (r >= 0).mean()) for s, r in returns.items()])
+    profiles = [(symbol, 1 + r.mean(), r.std(), (r >= 0).mean()) for symbol, r in returns.items()]
+    assert_same_rows([row[:4] for row in rows], profiles)
 
     points, labels = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     points = (points - points.mean(0)) / points.std(0)

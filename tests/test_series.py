@@ -81,7 +81,8 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, tiny_limits, h
 
 @pytest.mark.parametrize(("strict", "expected"), [(False, [None, 3, 3, 7]), (True, [None, None, 3, 3])])
 def test_as_of_counts_a_mark_at_the_same_place_unless_strict(spark, strict, expected):
-    marks = spark.createDataFrame([("a", 10, 1), ("a", 10, 2), ("a", 20, 4), ("b", 0, 8)], "symbol string, at int, n int")
+    marked = [("a", 10, 1), ("a", 10, 2), ("a", 20, 4), ("b", 0, 8)]
+    marks = spark.createDataFrame(marked, "symbol string, at int, n int")
     probes = spark.createDataFrame([("a", place) for place in (5, 10, 15, 20)], "symbol string, place int")
     placed, total = Placed(marks, "at", "n"), measures.total("n")
     rows = rows_of(as_of(Placed(probes, "place", "0"), placed, ["symbol"], strict, total=total))

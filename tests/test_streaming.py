@@ -101,8 +101,8 @@ def test_close_feed_has_one_point_per_well_formed_message(spark, data_dir):
     expected = []
     for position, message in by_hand.distinct_messages(data_dir, "quote_messages").items():
         if (quote := by_hand.json_object(message["payload"])) is not None:
-            point = (by_hand.text(quote.get("name")), by_hand.time(quote.get("date")), by_hand.number(quote.get("close")))
-            expected.append((*position, *point))
+            symbol, time = by_hand.text(quote.get("name")), by_hand.time(quote.get("date"))
+            expected.append((*position, symbol, time, by_hand.number(quote.get("close"))))
     assert_same_rows(replays.stream_close_feed(spark, data_dir), expected, tolerance=0)
 
 
@@ -127,7 +127,7 @@ def test_alerts_follow_a_scripted_run(spark, places, deliver):
         ("inclusive and retroactive", [rule(1, 100, "06-01")], (100, 100)),
         ("symbols are separate", [quote(4, 110, "01-12"), quote(5, 500, "01-13", "BBB")], (110, 100)),
         ("redeliveries repeat nothing", [quote(4, 110, "01-12"), rule(1, 100, "06-01")], None),
-        ("a quote on the cutoff is late, a null time is not", [quote(6, 106, "01-12"), quote(7, 105, None)], (105, 100)),
+        ("the cutoff is late, a null time is not", [quote(6, 106, "01-12"), quote(7, 105, None)], (105, 100)),
         ("the slower stream sets the cutoff", [rule(2, 115, "05-01"), rule(3, 200, "06-02")], (120, 115)),
         ("the newest rule reached wins", [quote(8, 250, "01-14")], (250, 200)),
     ]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from quotewright.plans import upkeep
 from quotewright.sources.files import Folder
 from quotewright.sources.scratch import scratch_folder, shared_folder
 from quotewright.sources.tables import Table
@@ -41,8 +42,8 @@ def test_upserts_replace_by_the_stored_key_also_after_compaction(spark, tmp_path
     table.upsert(frame(("a", 1), ("b", 1), (None, 1)))
     table.upsert(frame(("a", None), (None, 2)))
     expected = [(None, 2), ("a", None), ("b", 1)]
-    assert rows_of(Table(spark, str(tmp_path)).read()) == expected
-    assert rows_of(Table(spark, str(tmp_path)).compact()) == rows_of(table.read()) == expected
+    assert rows_of(upkeep.read_table(spark, location=str(tmp_path))) == expected
+    assert rows_of(upkeep.compact_table(spark, location=str(tmp_path))) == rows_of(table.read()) == expected
     with pytest.raises(ValueError, match="has the key"):
         Table(spark, str(tmp_path), ["value"])
 
@@ -109,6 +110,7 @@ def test_kafka_address_options_and_columns(spark):
         "maxOffsetsPerTrigger": "10",
     }
     connector_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = KafkaTopic.as_messages(spark.createDataFrame([(None, b"{}", "data", 1, 7, at("03-04"))], connector_schema))
+    records = spark.createDataFrame([(None, b"{}", "data", 1, 7, at("03-04"))], connector_schema)
+    messages = KafkaTopic.as_messages(records)
     assert messages.dtypes == open_topic(spark, None, "data").read().dtypes
     assert rows_of(messages) == [(7, 1, "data", at("03-04"), b"{}")]

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -52,24 +52,29 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Placed:
-    """Rows on an axis such as time or price: `at` is a row's place, and `tie` orders equal places."""
+    """Rows on an axis such as time or price: `at` is a row's place, and `tie`, never null, orders equal ones."""
 
     frame: DataFrame
     at: str
     tie: str
 
+    def values(self, by: Sequence[str], wanted: Mapping[str, Measure]) -> tuple[DataFrame, dict[str, Measure]]:
+        """Just the keys, `_at`, `_mark` and the measures' values, and the measures restated over them."""
+        values = {f"_mark_{name}": measure.value for name, measure in wanted.items()}
+        restated = {name: replace(measure, value=f"_mark_{name}") for name, measure in wanted.items()}
+        return project(self.frame, *by, _at=self.at, _mark=self.tie, **values), restated
 
-def as_of(probes: Placed, marks: Placed, by: Sequence[str], strict: bool = False, **measures: Measure) -> DataFrame:
-    """Add to each probe the measures over the marks of its key that lie at or before it.
 
-    With `strict`, marks at the probe's own place do not count. A probe without marks gets nulls.
+def as_of(probes: Placed, marks: Placed, by: Sequence[str], **wanted: Measure) -> DataFrame:
+    """Add to each probe the measures over the marks of its key at or before it; nulls if there are none.
+
     Both sides are merged into one ordered series, so no pairs are formed: `last` gives the usual
     as-of join, and the other measures answer an inequality join followed by an aggregate.
     """
-    values = {f"_mark_{name}": measure.value for name, measure in measures.items()}
-    mark_rows = project(marks.frame, *by, _at=marks.at, _turn="2" if strict else "0", _mark=marks.tie, **values)
-    probe_rows = extend(probes.frame, _at=probes.at, _turn="1", _probe=probes.tie)
-    order = ["_at", "_turn", "_mark", "_probe"]
+    mark_rows, restated = marks.values(by, wanted)
+    probe_rows = extend(probes.frame, _at=probes.at, _probe=probes.tie)
+    # Marks have a null `_probe`, so they come before the probes at the same place.
+    order = ["_at", "_probe", "_mark"]
     merged = Series.split(probe_rows.unionByName(mark_rows, allowMissingColumns=True), by, order)
-    totals = merged.running(**{name: replace(measure, value=f"_mark_{name}") for name, measure in measures.items()})
-    return totals.rows().where("_turn = 1").drop(*order, *values)
+    answered = merged.running(**restated).rows().where("_probe IS NOT NULL")
+    return answered.drop(*order, *(measure.value for measure in restated.values()))

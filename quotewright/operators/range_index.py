@@ -23,6 +23,10 @@ from quotewright.operators.skew import row_bytes
 from quotewright.sources.scratch import materialise, spill
 
 _PAGE_KEY = ("symbol", "_page")
+_RUNG = ("_at", "_until", "_mark")
+
+# The most comparisons that a crowded symbol may cause in a plain join: seconds of work for one task.
+_SYMBOL_COMPARISONS = 200_000_000
 
 
 class RangeIndex:
@@ -75,8 +79,9 @@ class RangeIndex:
     def _few_comparisons(self, facts: DataFrame) -> bool:
         """Crowded symbols do no harm if they are seldom quoted, so that the average fact meets few entries."""
         loads = aggregate(facts, ["symbol"], _facts="count(*)").join(self._sizes, "symbol", "left")
-        [(average,)] = loads.selectExpr("coalesce(sum(double(_facts) * _entries) / sum(_facts), 0)").collect()
-        return average <= self._page / 4
+        few = f"sum(_pairs) / sum(_facts) <= {self._page / 4} AND max(_pairs) <= {_SYMBOL_COMPARISONS}"
+        [(answer,)] = extend(loads, _pairs="double(_facts) * _entries").selectExpr(f"coalesce({few}, true)").collect()
+        return answer
 
     def _uncrowded_entries(self) -> DataFrame:
         return self._crowded.join(self.entries, "left_anti")
@@ -111,12 +116,11 @@ class Ladder:
     """
 
     def __init__(self, marks: Placed, **wanted: Measure):
-        placed = extend(marks.frame, _rung_from=marks.at, _rung_no=marks.tie)
-        steps = Series.split(placed, ["symbol"], ["_rung_from", "_rung_no"]).running(**wanted)
-        rungs = steps.ahead(_rung_to="_rung_from").rows().where("NOT _rung_to <=> _rung_from")
-        bounds = ("_rung_from", "_rung_to", "_rung_no")
-        self._index = RangeIndex(materialise(project(rungs, "symbol", *bounds, *wanted)), *bounds)
+        rows, restated = marks.values(["symbol"], wanted)
+        steps = Series.split(rows, ["symbol"], ["_at", "_mark"]).running(**restated).ahead(_until="_at")
+        rungs = project(steps.rows().where("NOT _until <=> _at"), "symbol", *_RUNG, *wanted)
+        self._index = RangeIndex(materialise(rungs), *_RUNG)
 
     def join(self, facts: DataFrame, at: str) -> DataFrame:
         """The facts with a mark of their symbol at or before `at`, and the measures over all such marks."""
-        return self._index.join(facts, up_to=at, above=at).drop("_rung_from", "_rung_to", "_rung_no")
+        return self._index.join(facts, up_to=at, above=at).drop(*_RUNG)

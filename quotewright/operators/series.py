@@ -98,6 +98,8 @@ class Series:
 
         The decayed sums of one call must have their nulls in the same rows.
         """
+        if taken := terms.keys() & set(self.frame.columns):
+            raise ValueError(f"running totals need new column names, unlike {sorted(taken)}")
         measures = {name: term for name, term in terms.items() if isinstance(term, Measure)}
         decayed = {name: term for name, term in terms.items() if isinstance(term, DecayedSum)}
         if decayed:

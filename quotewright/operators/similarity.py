@@ -1,24 +1,25 @@
 """Symbols whose daily returns move alike, by the cosine of their return vectors.
 
 Pairs never become rows unless they pass the threshold. Spark sends vectors to tiles of bounded
-size, and each tile is one matrix product. The two searches differ in which tiles they need:
+size, and each tile is one matrix product. There are two ways to decide which symbols meet:
 
-* `similar_pairs` is approximate. Only symbols that share a random-hyperplane hash meet
-  (Charikar, 2002), so the work grows well below the square of the number of symbols.
-* `linked_groups` is exact. It skips the tiles of symbols whose lifetimes overlap too little to
-  reach the threshold. Among symbols that trade over the same days no exact shortcut is known,
-  and the number of tiles grows with the square of their number.
+* By hash: those that fall on the same sides of a few random hyperplanes, in any of several tables
+  (Charikar, 2002). The work grows well below the square of the number of symbols.
+* By lifetime: all whose trading days overlap enough to reach the threshold. This cannot miss a
+  pair, and up to a few million symbols it is also cheaper than hashing that all but cannot.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -37,6 +38,21 @@ ship_with_tasks(__name__)
 _PAIRS = "symbol_a string, symbol_b string, similarity double"
 _FOREST = "high string, low string, links bigint"
 _MIN_HASH_BITS = 3
+_SLAB_DAYS = 512
+
+
+class _Hashing(NamedTuple):
+    """Hash tables whose buckets hold about half a block, and enough of them to keep a miss rate."""
+
+    tables: int
+    bits: int
+    seed: int
+
+    @classmethod
+    def plan(cls, symbols: int, block: int, threshold: float, miss_rate: float, seed: int = 0) -> "_Hashing":
+        bits = max(_MIN_HASH_BITS, (2 * symbols // block).bit_length())
+        collision = (1 - math.acos(threshold) / math.pi) ** bits
+        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits, seed)
 
 
 def similar_pairs(returns: DataFrame, threshold: float, miss_rate: float = 0.01, seed: int = 0) -> DataFrame:
@@ -44,35 +60,28 @@ def similar_pairs(returns: DataFrame, threshold: float, miss_rate: float = 0.01,
 
     A pair right at the threshold is missed with probability `miss_rate`, closer pairs less often.
     """
-    vectors = materialise(_unit_vectors(returns, threshold).select("symbol", "days", "weights"))
+    if not 0 < miss_rate < 1:
+        raise ValueError("the miss rate must lie between 0 and 1")
+    vectors = materialise(_unit_vectors(returns, threshold))
     block = settings.SIMILARITY_BLOCK.of(returns.sparkSession)
-    bits = max(_MIN_HASH_BITS, (2 * vectors.count() // block).bit_length())
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(miss_rate) / math.log1p(-collision))
-
-    with_hashes = StructType([*vectors.schema, StructField("hashes", ArrayType(LongType()))])
-    hashed = materialise(vectors.mapInArrow(lambda batches: _hash(batches, tables, bits, seed, block), with_hashes))
-    entries = project(hashed, "*", "posexplode(hashes) AS (table_no, bucket)")
-
-    # An overfull bucket is dealt into blocks, and each two blocks make a tile.
-    sizes = aggregate(entries, ["table_no", "bucket"], blocks=f"ceil(count(*) / {block})")
-    sized = Lookup(sizes.where("blocks > 1"), ["table_no", "bucket"]).join(entries, "left")
-    dealt = extend(sized, block="pmod(xxhash64(symbol), coalesce(blocks, 1))")
-    tiles = _to_tiles(dealt, "0L", "coalesce(blocks, 1) - 1").groupBy("table_no", "bucket", "tile_row", "tile_column")
-    return tiles.applyInArrow(lambda tile: _new_pairs(tile, threshold), _PAIRS)
+    tiles = _tiles_by_hash(vectors, block, _Hashing.plan(vectors.count(), block, threshold, miss_rate, seed))
+    return tiles.applyInArrow(lambda tile: _pairs(tile, threshold), _PAIRS)
 
 
-def linked_groups(returns: DataFrame, threshold: float) -> DataFrame:
+def linked_groups(returns: DataFrame, threshold: float, always_hash: bool = False) -> DataFrame:
     """Per symbol: its links of at least `threshold`, and the least symbol and size of its connected group.
 
-    A tile reports link counts and a spanning forest, so even a huge group of symbols that all move
-    together does not put its pairs through a shuffle.
+    Symbols meet by lifetime, unless hashing needs fewer copies of each vector at a chance of one in
+    a million of missing any link at all. A tile reports link counts and a spanning forest, so even
+    a huge group of symbols that move together does not put its pairs through a shuffle.
     """
     vectors = materialise(_unit_vectors(returns, threshold))
-    block = settings.SIMILARITY_BLOCK.of(returns.sparkSession)
-    placed = vectors.join(F.broadcast(_block_plan(vectors, block)), "first_date")
-    dealt = extend(placed, block=f"(first_rank + pmod(xxhash64(symbol), starters)) DIV {block}")
-    tiles = _to_tiles(dealt, "first_block", "last_block").groupBy("tile_row", "tile_column")
+    symbols, block = vectors.count(), settings.SIMILARITY_BLOCK.of(returns.sparkSession)
+    hashing = _Hashing.plan(symbols, block, threshold, miss_rate=1e-6 / max(1, math.comb(symbols, 2)))
+    if always_hash or hashing.tables < symbols / block:
+        tiles = _tiles_by_hash(vectors, block, hashing)
+    else:
+        tiles = _tiles_by_lifetime(vectors, block)
     forests = materialise(tiles.applyInArrow(lambda tile: _forest(tile, threshold), _FOREST))
 
     facts = (
@@ -106,6 +115,26 @@ def _unit_vectors(returns: DataFrame, threshold: float) -> DataFrame:
     return extend(long_enough, days="entries.day", weights="entries.weight").drop("entries")
 
 
+def _tiles_by_hash(vectors: DataFrame, block: int, hashing: _Hashing) -> GroupedData:
+    bare = vectors.select("symbol", "days", "weights")
+    with_hashes = StructType([*bare.schema, StructField("hashes", ArrayType(LongType()))])
+    hashed = materialise(bare.mapInArrow(lambda batches: _hash(batches, hashing, block), with_hashes))
+    entries = project(hashed, "*", "posexplode(hashes) AS (table_no, bucket)")
+    entries = extend(entries, earlier_hashes="slice(hashes, 1, table_no)").drop("hashes")
+
+    # An overfull bucket is dealt into blocks, and each two blocks make a tile.
+    sizes = aggregate(entries, ["table_no", "bucket"], blocks=f"ceil(count(*) / {block})")
+    sized = Lookup(sizes.where("blocks > 1"), ["table_no", "bucket"]).join(entries, "left")
+    dealt = extend(sized, block="pmod(xxhash64(symbol), coalesce(blocks, 1))")
+    return _to_tiles(dealt, "0L", "coalesce(blocks, 1) - 1").groupBy("table_no", "bucket", "tile_row", "tile_column")
+
+
+def _tiles_by_lifetime(vectors: DataFrame, block: int) -> GroupedData:
+    placed = vectors.join(F.broadcast(_block_plan(vectors, block)), "first_date")
+    dealt = extend(placed, block=f"(first_rank + pmod(xxhash64(symbol), starters)) DIV {block}")
+    return _to_tiles(dealt, "first_block", "last_block").groupBy("tile_row", "tile_column")
+
+
 def _block_plan(vectors: DataFrame, block: int) -> DataFrame:
     """Lay symbols out in blocks by first date, and find the range of blocks each date must meet.
 
@@ -131,48 +160,58 @@ def _to_tiles(vectors: DataFrame, first_block: str, last_block: str) -> DataFram
     return extend(copies, tile_row="least(block, partner)", tile_column="greatest(block, partner)").drop("partner")
 
 
-def _dense(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as the rows of a matrix, and the days that its columns stand for."""
-    days, columns = np.unique(pc.list_flatten(vectors["days"]).to_numpy(), return_inverse=True)
+def _slabs(vectors: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """The vectors as the rows of a matrix, a bounded number of columns at a time, with those columns' days."""
+    encoded = pc.dictionary_encode(pa.array(pc.list_flatten(vectors["days"]).to_numpy()))
+    days, columns = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
     rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["days"]).to_numpy())
-    matrix = np.zeros((vectors.num_rows, len(days)))
-    matrix[rows, columns] = pc.list_flatten(vectors["weights"]).to_numpy()
-    return matrix, days
+    weights = pc.list_flatten(vectors["weights"]).to_numpy()
+    for start in range(0, len(days), _SLAB_DAYS):
+        slab_days, inside = days[start : start + _SLAB_DAYS], (start <= columns) & (columns < start + _SLAB_DAYS)
+        matrix = np.zeros((vectors.num_rows, len(slab_days)))
+        matrix[rows[inside], columns[inside] - start] = weights[inside]
+        yield matrix, slab_days
+
 
+def _hash(batches: Iterator[pa.RecordBatch], hashing: _Hashing, block: int) -> Iterator[pa.RecordBatch]:
+    """Add `hashes`: per table, the sides of its random hyperplanes on which the vector lies."""
+    tables, bits, seed = hashing
+
+    @lru_cache(maxsize=8 * _SLAB_DAYS)
+    def normals(day: int) -> np.ndarray:
+        return np.random.default_rng([seed, day % 2**64]).standard_normal(tables * bits, np.float32)
 
-def _hash(batches: Iterator[pa.RecordBatch], tables: int, bits: int, seed: int, block: int) -> Iterator[pa.RecordBatch]:
-    """Add `hashes`: per table, the sides of `bits` random hyperplanes on which the vector lies."""
-    planes: dict[int, np.ndarray] = {}
     for batch in batches:
-        for start in range(0, batch.num_rows, block):
-            chunk = batch.slice(start, block)
-            matrix, days = _dense(chunk)
-            for day in set(days.tolist()) - planes.keys():
-                planes[day] = np.random.default_rng([seed, day % 2**64]).standard_normal(tables * bits, np.float32)
-            sides = matrix.astype(np.float32) @ np.stack([planes[day] for day in days.tolist()]) > 0
+        for chunk in (batch.slice(start, block) for start in range(0, batch.num_rows, block)):
+            sides = sum(matrix @ np.stack([normals(day) for day in days]) for matrix, days in _slabs(chunk)) > 0
             hashes = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits))
             yield chunk.append_column("hashes", pa.array(list(hashes), pa.list_(pa.int64())))
 
 
 def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tile's similar pairs: the lesser row number, the greater, and the similarity."""
-    matrix, _ = _dense(tile)
+    """The similar pairs that no other tile reports: the lesser row number, the greater, and the similarity."""
     blocks, row_block, column_block = tile["block"].to_numpy(), tile["tile_row"][0], tile["tile_column"][0]
     left, right = np.flatnonzero(blocks == row_block.as_py()), np.flatnonzero(blocks == column_block.as_py())
-    cosines = matrix[left] @ matrix[right].T
-    passed = np.triu(cosines >= threshold, 1) if row_block == column_block else cosines >= threshold
-    rows, columns = np.nonzero(passed)
-    return np.minimum(left[rows], right[columns]), np.maximum(left[rows], right[columns]), cosines[rows, columns]
-
-
-def _new_pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    """The tile's similar pairs, except those that already shared a bucket in an earlier table."""
+    products = np.zeros((len(left), len(right)))
+    for matrix, _ in _slabs(tile):
+        # Most days are known to only a few long-lived symbols.
+        active = matrix.any(axis=1)
+        products[np.ix_(active[left], active[right])] += matrix[left[active[left]]] @ matrix[right[active[right]]].T
+
+    passed = products >= threshold
+    rows, columns = np.nonzero(np.triu(passed, 1) if row_block == column_block else passed)
+    first, second = np.sort([left[rows], right[columns]], axis=0)
+    cosines = products[rows, columns]
+    if "earlier_hashes" in tile.column_names:
+        for hashes in pc.list_flatten(tile["earlier_hashes"]).to_numpy().reshape(tile.num_rows, -1).T:
+            new = hashes[first] != hashes[second]
+            first, second, cosines = first[new], second[new], cosines[new]
+    return first, second, cosines
+
+
+def _pairs(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("symbol")
     first, second, cosines = _links(tile, threshold)
-    hashes = pc.list_flatten(tile["hashes"]).to_numpy().reshape(tile.num_rows, -1)
-    for earlier in hashes.T[: tile["table_no"][0].as_py()]:
-        new = earlier[first] != earlier[second]
-        first, second, cosines = first[new], second[new], cosines[new]
     symbols = tile["symbol"]
     return pa.table({"symbol_a": symbols.take(first), "symbol_b": symbols.take(second), "similarity": cosines})
 

@@ -1,7 +1,6 @@
 """Window computations within groups that fit one task, all linear in the number of rows."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,8 +17,8 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # Spark adds up a sliding frame afresh for every row; longer sums are differences of running sums.
 _LONGEST_SLIDING_FRAME = 24
 
-# Weights within a block of a decayed sum span at most this many powers of ten.
-_WEIGHT_DIGITS = 200
+# How many powers of ten the weights span within one block of a decayed sum.
+_FEWEST_DIGITS, _MOST_DIGITS = 50, 210
 
 
 @dataclass(frozen=True)
@@ -71,13 +70,9 @@ def add_decayed(frame: DataFrame, ordering: Ordering, clock: str, sums: Mapping[
     weights overflow on a long series. So they start afresh in each block of ticks, and a block
     inherits the final sum of the one before. Still older blocks weigh less than 1e-50.
     """
-    by_block_size: dict[int, dict[str, DecayedSum]] = defaultdict(dict)
-    for name, term in sums.items():
-        by_block_size[_block_size(term.ratio)][name] = term
-
     in_block = Ordering((*ordering.by, "_block"), ordering.order).over(_SO_FAR)
     earlier = Ordering(ordering.by, ("_block",)).over("RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    for size, terms in by_block_size.items():
+    for size, terms in _by_block_size(sums).items():
         weights, block_sums, results = {"_block": f"{clock} DIV {size}"}, {}, {}
         for name, term in terms.items():
             weights[f"{name}_weight"] = f"pow({term.ratio!r}D, -({clock} % {size}))"
@@ -88,6 +83,13 @@ def add_decayed(frame: DataFrame, ordering: Ordering, clock: str, sums: Mapping[
     return frame
 
 
-def _block_size(ratio: float) -> int:
-    """A power of four, so that similar ratios share their blocks and with them one sort."""
-    return 4 ** int(math.log(_WEIGHT_DIGITS / -math.log10(ratio), 4))
+def _by_block_size(sums: Mapping[str, DecayedSum]) -> dict[int, dict[str, DecayedSum]]:
+    """Group the sums so that similar ratios share their blocks, and with them one sort."""
+    groups: dict[int, dict[str, DecayedSum]] = {}
+    size = 0
+    for name, term in sorted(sums.items(), key=lambda item: item[1].ratio):
+        digits_per_tick = -math.log10(term.ratio)
+        if size * digits_per_tick < _FEWEST_DIGITS:
+            size = int(_MOST_DIGITS / digits_per_tick)
+        groups.setdefault(size, {})[name] = term
+    return groups

@@ -6,6 +6,7 @@ import re
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")
         self._system = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
 
@@ -32,8 +34,12 @@ class Folder:
         """Sorted names that match a glob, optionally only of folders that hold the given file."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.location)
         found = self._system.globStatus(self._path("/".join(filter(None, [literal, pattern, containing]))))
-        depth = -2 if containing else -1
-        return sorted(status.getPath().toString().split("/")[depth] for status in found or [])
+        if not found:
+            return []
+        # Joined in the JVM, so that a long listing does not take a call for each entry.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.split("/")[-2 if containing else -1] for path in listing.split("\n"))
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(self / name))) as stream:
@@ -71,3 +77,6 @@ class Folder:
         if name in self._claimed:
             self._claimed.remove(name)
             self._system.delete(self._path(self / name), True)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")

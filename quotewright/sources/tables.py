@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotewright import schemas
-from quotewright.functions.columns import latest
+from quotewright.functions.columns import join_on, latest
 from quotewright.sources.files import Folder
 from quotewright.sources.scratch import scratch_folder
 
@@ -90,12 +90,9 @@ class Table:
             if not schema:
                 raise FileNotFoundError(f"no write to {self.location} has completed")
             return self._empty(schema)
-        rows = self._scan(commits, schema)
-        columns = [column for column in rows.columns if column != _COMMIT]
         if self.key and len(commits) > 1:
-            values = [column for column in columns if column not in self.key]
-            return latest(rows, self.key, _COMMIT, values).selectExpr(*columns)
-        return rows.drop(_COMMIT)
+            return self._merge(commits, schema)
+        return self._scan(commits, schema).drop(_COMMIT)
 
     def read_or_empty(self, schema: StructType | str, before: str | None = None) -> DataFrame:
         """Like `read`, for a table that may not have been written yet."""
@@ -143,6 +140,15 @@ class Table:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.option("basePath", self.location).parquet(*(self._folder / c.name for c in commits))
 
+    def _merge(self, commits: Sequence[_Commit], schema: StructType | str | None) -> DataFrame:
+        """Lay the later writes over the first, which is the bulk of the table and is not aggregated."""
+        base = self._scan(commits[:1], schema).drop(_COMMIT)
+        changes = self._scan(commits[1:], base.schema)
+        untouched = join_on(base, changes.select(*self.key), self.key, "left_anti", equals="<=>")
+        if len(commits) > 2:
+            changes = latest(changes, self.key, _COMMIT, [name for name in base.columns if name not in self.key])
+        return untouched.unionByName(changes.drop(_COMMIT))
+
     def _empty(self, schema: StructType | str) -> DataFrame:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)

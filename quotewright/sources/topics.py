@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotewright import schemas
-from quotewright.functions.columns import aggregate, extend, project
+from quotewright.functions.columns import aggregate, extend, join_on, project
 from quotewright.operators import measures
+from quotewright.operators.joins import Lookup
 from quotewright.operators.series import Series
 from quotewright.sources.files import Folder
-from quotewright.sources.scratch import materialise, scratch_folder
+from quotewright.sources.scratch import scratch_folder
 from quotewright.sources.tables import Table
 
 QUOTE_TOPIC = "data"
@@ -47,15 +49,8 @@ class FolderTopic:
         """
         if token and (done := self._folder.children(f"published-{token}-*", containing="_SUCCESS")):
             return self.spark.read.parquet(self._folder / done[0])
-        if partition is None:
-            placed = extend(messages, partition_no="bigint(spark_partition_id())", offset_no=_ROW_IN_TASK)
-        else:
-            numbered = Series.split(messages, [], order).running(offset_no=measures.count()).rows()
-            placed = extend(numbered, partition_no=f"{partition}L", offset_no="offset_no - 1")
-        if self._folder.children():
-            ends = materialise(self._end_offsets())
-            placed = extend(placed.join(ends, "partition_no", "left"), offset_no="offset_no + coalesce(_end + 1, 0)")
-        stamped = extend(placed.drop("_end"), topic=f"'{self.name}'", arrived_at="current_timestamp()")
+        placed = self._per_task(messages) if partition is None else self._in_order(messages, partition, order)
+        stamped = extend(placed, topic=f"'{self.name}'", arrived_at="current_timestamp()")
         location = self._folder / f"published-{token}-{uuid.uuid4().hex}"
         stamped.write.parquet(location)
         return self.spark.read.schema(stamped.schema).parquet(location)
@@ -73,10 +68,24 @@ class FolderTopic:
         """A stream of the messages beyond the offsets reached when `progress` was first used."""
         saved = Table(self.spark, f"{progress}/start-{self.name}")
         start = saved.replace(self._end_offsets(), token="start")
-        later = self.from_earliest().join(start, "partition_no", "left").where("_end IS NULL OR offset_no > _end")
-        return later.drop("_end")
+        messages = join_on(self.from_earliest(), F.broadcast(start), ["partition_no"], "left")
+        return messages.where("_end IS NULL OR offset_no > _end").drop("_end")
+
+    def _per_task(self, messages: DataFrame) -> DataFrame:
+        placed = extend(messages, partition_no="bigint(spark_partition_id())", offset_no=_ROW_IN_TASK)
+        if not self._folder.children():
+            return placed
+        continued = Lookup(self._end_offsets(), ["partition_no"]).join(placed, "left")
+        return extend(continued, offset_no="offset_no + coalesce(_end + 1, 0)").drop("_end")
+
+    def _in_order(self, messages: DataFrame, partition: int, order: Sequence[str]) -> DataFrame:
+        stored = self.read().where(f"partition_no = {partition}")
+        [(end,)] = stored.selectExpr("coalesce(max(offset_no), -1)").collect()
+        numbered = Series.split(messages, [], order).running(offset_no=measures.count()).rows()
+        return extend(numbered, partition_no=f"{partition}L", offset_no=f"offset_no + {end}")
 
     def _end_offsets(self) -> DataFrame:
+        """One row per partition of the topic, however many messages it holds."""
         return aggregate(self.read(), ["partition_no"], _end="max(offset_no)")
 
 

@@ -127,7 +127,7 @@ def count_timely_matches(
         book = _all_rules(new, old)
         parts = book.summarise(quotes_of(new), **tally).union(book.only("is_new").summarise(quotes_of(old), **tally))
         per_rule = aggregate(parts, ["rule_id", "symbol"], **measures.calls(measures.merged(tally)))
-        batch.add(counts, project(per_rule, f"{batch_day(arrivals)} AS batch_day", "*"))
+        batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
 
     return start(event_stream(spark, quotes, rules), count, progress, every)
 

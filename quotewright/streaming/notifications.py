@@ -7,8 +7,9 @@ from quotewright.functions.columns import aggregate, extend, project, struct
 from quotewright.functions.times import MINUTE
 from quotewright.operators import measures
 from quotewright.operators.alerts import newest_match, with_notification
-from quotewright.operators.joins import Placed, as_of
+from quotewright.operators.joins import Placed
 from quotewright.operators.messages import decode_quotes, decode_rules
+from quotewright.operators.range_index import Ladder
 from quotewright.operators.rule_book import RULE_KEY, RuleBook, Since
 from quotewright.operators.series import Series
 from quotewright.operators.throttle import throttle
@@ -30,6 +31,9 @@ SPACED_ALERTS = "quote_id bigint, symbol string, close_price double, alerted_at
 
 _PAUSES = "symbol string, lowest double, alerted_at timestamp, alerts bigint"
 
+# A new rule counts from just after its arrival; what earlier batches left counts from the start.
+_IN_FORCE_FROM = f"coalesce(unix_micros(arrived_at) + 1, {-(2**62)})"
+
 
 def notify_newest_match(
     spark: SparkSession,
@@ -136,11 +140,10 @@ def notify_with_cooldown(
 
     def notify(batch: Batch) -> None:
         with cached(batch.rows) as events:
-            # Rows of earlier batches have no arrival time, which places them before all new ones.
             new_rules = project(rules_of(events, "arrived_at"), "symbol", "rule_id", "arrived_at", lowest="threshold")
             marks = batch.recall(pauses, _PAUSES).unionByName(new_rules, allowMissingColumns=True)
-            probes = Placed(quotes_of(events, "arrived_at"), "arrived_at", "quote_id")
-            judged = as_of(probes, Placed(marks, "arrived_at", "rule_id"), ["symbol"], strict=True, **standing)
+            ladder = Ladder(Placed(marks, _IN_FORCE_FROM, "coalesce(rule_id, 0)"), **standing)
+            judged = ladder.join(quotes_of(events, "arrived_at"), "unix_micros(arrived_at)")
             due = f"coalesce(unix_micros(arrived_at) >= unix_micros(alerted_at) + {pause}, true)"
             candidates = aggregate(
                 judged.where(f"close_price >= lowest AND {due}"),

@@ -79,16 +79,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, tiny_limits, h
     assert_same_rows(salted, plain)
 
 
-@pytest.mark.parametrize(("strict", "expected"), [(False, [None, 3, 3, 7]), (True, [None, None, 3, 3])])
-def test_as_of_counts_a_mark_at_the_same_place_unless_strict(spark, strict, expected):
+def test_as_of_and_ladder_count_the_marks_up_to_and_at_a_place(spark):
     marked = [("a", 10, 1), ("a", 10, 2), ("a", 20, 4), ("b", 0, 8)]
     marks = spark.createDataFrame(marked, "symbol string, at int, n int")
     probes = spark.createDataFrame([("a", place) for place in (5, 10, 15, 20)], "symbol string, place int")
     placed, total = Placed(marks, "at", "n"), measures.total("n")
-    rows = rows_of(as_of(Placed(probes, "place", "0"), placed, ["symbol"], strict, total=total))
-    assert [row[2] for row in rows] == expected
-    if not strict:
-        assert_same_rows(Ladder(placed, total=total).join(probes, "place"), rows[1:])
+    rows = rows_of(as_of(Placed(probes, "place", "0"), placed, ["symbol"], total=total))
+    assert [row[2] for row in rows] == [None, 3, 3, 7]
+    assert_same_rows(Ladder(placed, total=total).join(probes, "place"), rows[1:])
 
 
 def test_a_crowded_symbol_is_matched_without_trying_its_forty_billion_pairs(spark):

@@ -33,7 +33,7 @@ _RETURNS_PER_BUNDLE = 100_000
 _ITERATIONS = 25
 _LEAST_VARIANCE = 1e-10
 
-# The prior counts as this many extra days in each state: one switch, and ordinary variance.
+# The prior, as made-up observations of each state: stays, switches, and days of overall variance.
 _PRIOR_STAYS, _PRIOR_SWITCHES, _PRIOR_DAYS = 19.0, 1.0, 2.0
 
 

@@ -92,10 +92,10 @@ def with_verdict(quotes: DataFrame) -> DataFrame:
     return extend(quotes, verdict=verdict)
 
 
-def daily_verdicts(judged: DataFrame) -> DataFrame:
+def daily_verdicts(classified: DataFrame) -> DataFrame:
     """Per arrival day and verdict: the quotes, their distinct symbols and the least id."""
     return aggregate(
-        judged,
+        classified,
         [f"{utc_day('arrived_at')} AS arrival_day", "verdict"],
         quote_count="count(*)",
         symbol_count="count(DISTINCT symbol)",

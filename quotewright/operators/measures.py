@@ -79,8 +79,8 @@ def least(value: str) -> Measure:
     return Measure("min", value)
 
 
-def greatest(value: str) -> Measure:
-    return Measure("max", value)
+def greatest(value: str, exclusive: bool = False) -> Measure:
+    return Measure("max", value, exclusive)
 
 
 def first(value: str) -> Measure:

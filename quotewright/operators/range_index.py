@@ -20,7 +20,7 @@ from quotewright.operators.joins import Lookup, Placed
 from quotewright.operators.measures import Measure
 from quotewright.operators.series import Series
 from quotewright.operators.skew import row_bytes
-from quotewright.sources.scratch import materialise, spill
+from quotewright.sources.scratch import materialise
 
 _PAGE_KEY = ("symbol", "_page")
 _RUNG = ("_at", "_until", "_mark")
@@ -44,8 +44,8 @@ class RangeIndex:
         [(self.most_entries, self._bytes)] = totals.collect()
 
     def only(self, condition: str) -> RangeIndex:
-        """The index of some of the entries. If no symbol is crowded, they need no measuring again."""
-        if self.most_entries > self._page:
+        """The index of some of the entries. They are measured again only if that could change the plan."""
+        if self.most_entries > self._page or not self._everything().is_broadcast:
             return RangeIndex(self.entries.where(condition), self._low, self._high, self._tie)
         subset = copy.copy(self)
         subset.entries = self.entries.where(condition)
@@ -71,7 +71,7 @@ class RangeIndex:
 
     def divide(self, facts: DataFrame) -> tuple[Lookup, Lookup | None]:
         """The entries that these facts can meet in a plain join, and the crowded symbols left over, if any."""
-        everything = Lookup(self.entries, ["symbol"], self._bytes)
+        everything = self._everything()
         if self.most_entries <= self._page or (everything.is_broadcast and self._few_comparisons(facts)):
             return everything, None
         return Lookup(self._uncrowded_entries(), ["symbol"], self._bytes), self._crowded
@@ -83,6 +83,9 @@ class RangeIndex:
         [(answer,)] = extend(loads, _pairs="double(_facts) * _entries").selectExpr(f"coalesce({few}, true)").collect()
         return answer
 
+    def _everything(self) -> Lookup:
+        return Lookup(self.entries, ["symbol"], self._bytes)
+
     def _uncrowded_entries(self) -> DataFrame:
         return self._crowded.join(self.entries, "left_anti")
 
@@ -94,7 +97,8 @@ class RangeIndex:
     def _tree(self) -> list[Lookup]:
         """The levels from the root down. All but the outermost two pages that a fact visits match in full."""
         ordered = Series.split(self._crowded.join(self.entries, "left_semi"), ["symbol"], [self._low, self._tie])
-        paged = spill(ordered.running(_page=measures.count()).extend(_page=f"(_page - 1) DIV {self._page}").rows())
+        ranked = ordered.running(_page=measures.count()).rows()
+        paged = materialise(extend(ranked, _page=f"(_page - 1) DIV {self._page}"))
         leaves = paged.unionByName(extend(self._uncrowded_entries(), _page="0L"))
         levels = [Lookup(leaves, _PAGE_KEY, self._bytes)]
         children, width = project(paged, *_PAGE_KEY, _from=self._low, _to=self._high), self.most_entries

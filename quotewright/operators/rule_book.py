@@ -20,7 +20,7 @@ from quotewright.operators.measures import Measure
 from quotewright.operators.prices import PRICED_QUOTE, PRICED_RULE
 from quotewright.operators.range_index import Ladder, RangeIndex
 from quotewright.operators.series import Series
-from quotewright.sources.scratch import spill
+from quotewright.sources.scratch import materialise
 
 RULE_KEY = ["rule_id", "symbol"]
 
@@ -89,8 +89,8 @@ def _reaching(quotes: DataFrame, rules: DataFrame, by: list[str], wanted: Mappin
     """Per rule row, the measures over quotes at or above it: one running total from the top price down."""
     levels = aggregate(quotes, [*by, "close_price"], **measures.calls(wanted))
     totals = as_of(
-        Placed(project(rules, *by, "rule_id", "threshold"), "-threshold", "rule_id"),
-        Placed(spill(levels), "-close_price", "0"),
+        Placed(materialise(project(rules, *by, "rule_id", "threshold")), "-threshold", "rule_id"),
+        Placed(materialise(levels), "-close_price", "0"),
         by,
         **measures.merged(wanted),
     )
@@ -111,7 +111,7 @@ def _reaching_since(quotes: DataFrame, rules: DataFrame, since: Since, most_rule
     )
     # Rules have a null quote_id, so they come before the quotes of the same instant.
     ordered = Series.split(timeline.where("_at IS NOT NULL"), ["symbol"], ["_at", "quote_id", "rule_id"])
-    rows = spill(ordered.running(_epoch=measures.total("_is_rule")).extend(_epoch="_epoch - _is_rule").rows())
+    rows = materialise(ordered.running(_epoch=measures.total("_is_rule")).extend(_epoch="_epoch - _is_rule").rows())
 
     digits = extend(rows, _shift=f"explode(sequence(0, {most_rules.bit_length() - 1}, {_DIGIT_BITS}))")
     prefixes = extend(digits, _prefix="shiftright(_epoch, _shift)")

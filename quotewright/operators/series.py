@@ -152,8 +152,7 @@ class Series:
         """Copies of each hot segment's last rows, labelled for the later segments that may need them."""
         backwards = listed(f"{column} DESC" for column in self.order)
         from_end = f"row_number() OVER (PARTITION BY {listed(self.task_keys)} ORDER BY {backwards})"
-        tails = extend(self.hot_rows(), _from_end=from_end).where(f"_from_end <= {reach}")
-        tails = materialise(tails)
+        tails = materialise(extend(self.hot_rows(), _from_end=from_end).where(f"_from_end <= {reach}"))
         farthest = "1"
         if reach > _SAMPLES_PER_SEGMENT:
             # A row is needed beyond the next segment only if that one is shorter than the reach.
@@ -205,6 +204,6 @@ def _number_segments(frame: DataFrame, ordering: Ordering, profile: KeyProfile)
     return evaluate_once(frame, **{SEGMENT: f"IF(_cuts IS NULL, {_UNCUT}, _passed)"}).drop("_cuts", "_passed")
 
 
-def _attach(frame: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _attach(frame: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a table with a row per hot key or segment, matching null keys too."""
-    return join_on(frame, F.broadcast(small), keys, how, equals="<=>")
+    return join_on(frame, F.broadcast(small), keys, "left", equals="<=>")

@@ -11,6 +11,9 @@ from quotewright.functions.columns import aggregate
 
 MAX_HOT_KEYS = 65_536
 
+# Even where partitions are larger, a key with more rows is divided, as far as MAX_HOT_KEYS allows.
+_COMFORTABLE_ROWS = 4_000_000
+
 
 @dataclass(frozen=True)
 class KeyProfile:
@@ -39,17 +42,17 @@ def profile_keys(frame: DataFrame, keys: Sequence[str]) -> KeyProfile:
     spark = frame.sparkSession
     counts = aggregate(frame, keys, _rows="count(*)")
     [(total, largest)] = counts.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").collect()
-    pieces = min(settings.SHUFFLE_PARTITIONS.of(spark), MAX_HOT_KEYS)
-    return KeyProfile(counts, total, largest, max(settings.HOT_KEY_ROWS.of(spark), -(-total // pieces)))
+    per_task = min(total // settings.SHUFFLE_PARTITIONS.of(spark), _COMFORTABLE_ROWS)
+    return KeyProfile(counts, total, largest, max(per_task, settings.HOT_KEY_ROWS.of(spark), total // MAX_HOT_KEYS))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal an input with too few splits to keep the cores busy, ahead of costly parsing.
+def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out, by its keys, an input with too few splits to keep the cores busy with costly parsing.
 
     Any large input already has enough splits and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def row_bytes(frame: DataFrame) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL for the batch alert jobs."""
+"""Plain SQL statements of the batch alert jobs."""
 
 from quotewright.plans.common_sql import MATCH_COLUMNS, MATCHES, REACHES, SO_FAR, TICK_SERIES, ema, last_rows, mean
 

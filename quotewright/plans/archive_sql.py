@@ -1,4 +1,4 @@
-"""Reference SQL for the archive jobs."""
+"""Plain SQL statements of the archive jobs."""
 
 from quotewright.plans.common_sql import LAST_ARCHIVED, LAST_LOADED, TICKS, micros, utc_day
 from quotewright.schemas import PRICE_COLUMNS

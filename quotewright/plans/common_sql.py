@@ -1,4 +1,4 @@
-"""Shared parts of the reference SQL.
+"""Shared parts of the plain SQL statements.
 
 Beside each module of jobs, a `*_sql` module states what its jobs return as plain DuckDB SQL over
 the input tables, with no regard for scale. The tests hold the jobs to those statements.

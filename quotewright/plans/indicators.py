@@ -13,9 +13,10 @@ from quotewright.operators.archive import close_series
 from quotewright.operators.indicators import EMA_PERIOD, RSI_PERIOD, SMA_PERIOD, add_indicators
 from quotewright.operators.prices import TICK_ORDER, daily_series, loaded_price_series, tick_series
 from quotewright.operators.series import Series
+from quotewright.sources.archive import read_archive
 from quotewright.sources.scratch import spill
 from quotewright.sources.synthetic import random_prices
-from quotewright.sources.tables import Table, load, locate, output_table, require_schema
+from quotewright.sources.tables import Table, load, locate, output_table
 
 DAYS_ABOVE_AVERAGE = """
 SELECT symbol, left(price_date, 7) AS month_text, count(*) AS row_count,
@@ -90,9 +91,12 @@ def archive_indicators(
     rsi_period: int = RSI_PERIOD,
     output: str | None = None,
 ) -> DataFrame:
-    """Check the archive's schema and write the four indicators of each symbol's daily closes."""
+    """Check the archive's schema and write the four indicators of each symbol's daily closes.
+
+    `archive` may name what any of the loading jobs has stored, in a folder or at a JDBC address.
+    """
     wanted = indicators.standard(sma_period, ema_period, rsi_period)
-    bars = require_schema(Table(spark, locate(data_dir, "quote_archive", archive)).read(), schemas.ARCHIVE)
+    bars = read_archive(spark, locate(data_dir, "quote_archive", archive))
     return output_table(spark, output).replace(add_indicators(close_series(bars), "close_price", **wanted).rows())
 
 

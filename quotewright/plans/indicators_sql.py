@@ -1,4 +1,4 @@
-"""Reference SQL for the indicator jobs."""
+"""Plain SQL statements of the indicator jobs."""
 
 from quotewright.plans.common_sql import (
     DAILY_SERIES,

@@ -1,4 +1,4 @@
-"""Reference SQL for the signal, bar and market jobs."""
+"""Plain SQL statements of the signal, bar and market jobs."""
 
 from quotewright.plans.common_sql import DAILY_SERIES, SO_FAR, TICK_SERIES, TICKS, last_rows, rounded, utc_day
 

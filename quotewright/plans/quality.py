@@ -8,7 +8,8 @@ from quotewright.operators import audit, sketches
 from quotewright.operators.outliers import flag_bad_ticks
 from quotewright.operators.prices import TICK
 from quotewright.sources.tables import load, output_table
-from quotewright.streaming.lateness import LATENESS_LIMITS, as_events
+from quotewright.streaming.events import as_events
+from quotewright.streaming.lateness import LATENESS_LIMITS
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,10 @@ def quote_quality_report(
     spark: SparkSession, data_dir: str, *, valid: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Write valid and faulty live quotes to separate tables, and count the verdicts per day."""
-    judged = audit.with_verdict(load(spark, data_dir, "live_quotes"))
-    output_table(spark, valid).replace(judged.where("verdict = 'ok'").drop("verdict"))
-    output_table(spark, quarantine).replace(judged.where("verdict != 'ok'"))
-    return audit.daily_verdicts(judged)
+    classified = audit.with_verdict(load(spark, data_dir, "live_quotes"))
+    output_table(spark, valid).replace(classified.where("verdict = 'ok'").drop("verdict"))
+    output_table(spark, quarantine).replace(classified.where("verdict != 'ok'"))
+    return audit.daily_verdicts(classified)
 
 
 def bad_tick_filter(spark: SparkSession, data_dir: str, *, sigmas: int = 4, cleaned: str | None = None) -> DataFrame:

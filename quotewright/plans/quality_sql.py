@@ -1,4 +1,4 @@
-"""Reference SQL for the feed checks."""
+"""Plain SQL statements of the feed checks."""
 
 from quotewright.plans.common_sql import utc_day, utc_hour
 from quotewright.schemas import PRICE_COLUMNS

@@ -1,4 +1,4 @@
-"""Reference SQL for what the streaming services have stored after a full replay."""
+"""Plain SQL statements of what the streaming services have stored after a full replay."""
 
 from quotewright.plans.common_sql import FOUR_INDICATORS, MATCH_COLUMNS, MATCHES, TICKS, series, utc_day, utc_hour
 from quotewright.plans.quality_sql import MESSAGES
@@ -20,7 +20,7 @@ WHERE quote_time >= arrived_at - INTERVAL 24 HOURS AND rule_time >= rule_arrived
   AND quote_time BETWEEN rule_time AND rule_time + INTERVAL 48 HOURS
 """
 
-_JUDGED_EVENTS = f"""
+_CLASSIFIED_EVENTS = f"""
 WITH events AS (
     SELECT 'quotes' AS feed, quote_id AS row_id, symbol, close_price AS price, quote_time AS event_time,
            {utc_day("arrived_at")} AS batch_day
@@ -36,18 +36,18 @@ batches AS (
 marks AS (
     SELECT batch_day, max(quote_mark) OVER w AS q, max(rule_mark) OVER w AS r FROM batches
     WINDOW w AS (ORDER BY batch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)),
-judged AS (
+classified AS (
     SELECT usable.*, CASE WHEN q + r IS NOT NULL THEN make_timestamptz(least(q, r) // 1000 * 1000) END AS cutoff
     FROM usable JOIN marks USING (batch_day))
 """
 
 LATE_ROWS = f"""
-{_JUDGED_EVENTS}
-SELECT feed, row_id, symbol, event_time, batch_day, cutoff FROM judged WHERE event_time <= cutoff
+{_CLASSIFIED_EVENTS}
+SELECT feed, row_id, symbol, event_time, batch_day, cutoff FROM classified WHERE event_time <= cutoff
 """
 
 TIMELY_MATCH_COUNTS = f"""
-{_JUDGED_EVENTS}, kept AS (FROM judged WHERE NOT coalesce(event_time <= cutoff, false))
+{_CLASSIFIED_EVENTS}, kept AS (FROM classified WHERE NOT coalesce(event_time <= cutoff, false))
 SELECT greatest(q.batch_day, r.batch_day) AS batch_day, r.row_id AS rule_id, r.symbol,
        count(*) AS new_matches, max(q.event_time) AS newest_quote_time
 FROM kept q JOIN kept r ON q.feed = 'quotes' AND r.feed = 'rules' AND q.symbol = r.symbol AND q.price >= r.price

@@ -35,7 +35,10 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 
 def spill(frame: DataFrame) -> DataFrame:
-    """Like `materialise`, but as Parquet: for large results whose readers each need a few columns."""
+    """Like `materialise`, but as Parquet: for large results whose readers each need a few columns.
+
+    The files stay until the application ends, so this is for jobs and not for services.
+    """
     location = f"{scratch_folder(frame.sparkSession)}/rows"
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)

@@ -33,8 +33,10 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """The table at `location`. With a `key`, a later row replaces an earlier one with the same key.
-    The key is stored with the table, so readers need not know it.
+    """The table at `location`.
+
+    With a `key`, a later row replaces an earlier one with the same key. The key is stored with the
+    table, so readers need not know it.
 
     A write may carry a `token` that names it. Repeating a write whose token is already stored
     changes nothing, which makes replayed micro-batches and rerun loads harmless.
@@ -170,17 +172,3 @@ def load(spark: SparkSession, data_dir: str | None, name: str, location: str | N
 def output_table(spark: SparkSession, location: str | None, key: Sequence[str] = ()) -> Table:
     """The table at `location`, or a scratch table if the caller names none."""
     return Table(spark, location or f"{scratch_folder(spark)}/table", key)
-
-
-def require_schema(frame: DataFrame, schema: str) -> DataFrame:
-    """Select the columns of `schema`, refusing a frame that lacks one or holds it in another type."""
-    found = dict(frame.dtypes)
-    wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    faults = [
-        f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in wanted.items()
-        if found.get(name) != kind
-    ]
-    if faults:
-        raise ValueError("unexpected schema: " + "; ".join(faults))
-    return frame.selectExpr(*wanted)

@@ -1,16 +1,15 @@
 """The lateness limits of the alert stream.
 
 The cutoff follows Spark's rule for a join of two watermarked streams: the slower stream decides,
-and a batch is judged by the batches before the previous one. It is tracked here, and not by
+and a batch's cutoff comes from the batches before the previous one. It is tracked here, and not by
 `withWatermark`, so that late rows can be kept and so that it advances across restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.functions.columns import extend, project
-from quotewright.functions.numbers import is_finite
+from quotewright.functions.columns import extend
 from quotewright.functions.times import DAY, SECOND, at_micros, utc_day
-from quotewright.operators.audit import both_feeds
+from quotewright.streaming.events import PRICED_EVENT
 from quotewright.streaming.redelivery import ARRIVAL_SPAN, Arrivals
 from quotewright.streaming.runner import Batch, Notes
 
@@ -18,24 +17,6 @@ LATENESS_LIMITS = {"quotes": DAY, "rules": SECOND}
 ON_TIME = "usable AND NOT late"
 
 
-def as_events(quotes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Quotes and rules in one shape: feed, id, symbol, price, event time and arrival time."""
-    return both_feeds(
-        project(quotes, "symbol", "arrived_at", row_id="quote_id", price="close_price", event_time="quote_time"),
-        project(rules, "symbol", "arrived_at", row_id="rule_id", price="threshold", event_time="rule_time"),
-    )
-
-
-def quotes_of(events: DataFrame, *kept: str) -> DataFrame:
-    rows = events.where("feed = 'quotes'")
-    return project(rows, "symbol", *kept, quote_id="row_id", close_price="price", quote_time="event_time")
-
-
-def rules_of(events: DataFrame, *kept: str) -> DataFrame:
-    rows = events.where("feed = 'rules'")
-    return project(rows, "symbol", *kept, rule_id="row_id", threshold="price", rule_time="event_time")
-
-
 def batch_day(arrivals: Arrivals) -> str:
     """The UTC day of a batch's last arrival."""
     return utc_day(at_micros(arrivals.last))
@@ -48,21 +29,21 @@ class Watermark:
         self._notes = Notes(spark, f"{progress}/watermark")
         self._resolution = resolution
 
-    def judge(self, batch: Batch) -> DataFrame:
+    def classify(self, batch: Batch) -> DataFrame:
         """The batch's events with `usable`, `cutoff` and `late`. A null time is never late."""
         cutoff = at_micros(self._notes.recall(batch).get("next_cutoff"))
         return extend(
             batch.rows,
-            usable=f"coalesce(symbol IS NOT NULL AND {is_finite('price')}, false)",
+            usable=f"coalesce({PRICED_EVENT}, false)",
             cutoff=cutoff,
             late=f"coalesce(event_time <= {cutoff}, false)",
         )
 
-    def advance(self, batch: Batch, judged: DataFrame) -> Arrivals:
-        """Record the greatest times of the judged events for the batches to come."""
+    def advance(self, batch: Batch, classified: DataFrame) -> Arrivals:
+        """Record the greatest times of the classified events for the batches to come."""
         before = self._notes.recall(batch)
         greatest = (f"unix_micros(max(IF(usable AND feed = '{feed}', event_time, NULL)))" for feed in LATENESS_LIMITS)
-        [(first, last, *times)] = judged.selectExpr(*ARRIVAL_SPAN, *greatest).collect()
+        [(first, last, *times)] = classified.selectExpr(*ARRIVAL_SPAN, *greatest).collect()
 
         after = dict(before)
         for feed, time in zip(LATENESS_LIMITS, times):

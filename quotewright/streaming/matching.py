@@ -11,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewright import schemas
 from quotewright.functions.columns import aggregate, extend, project
-from quotewright.functions.numbers import is_finite
-from quotewright.functions.times import HOUR, elapsed
+from quotewright.functions.times import HOUR, at_micros, elapsed
 from quotewright.operators import measures
 from quotewright.operators.alerts import MATCH
 from quotewright.operators.prices import PRICED_QUOTE, TICK
-from quotewright.operators.rule_book import RuleBook, threshold_ladder
+from quotewright.operators.rule_book import RULE_KEY, RuleBook, threshold_ladder
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
-from quotewright.streaming.lateness import ON_TIME, Watermark, as_events, batch_day, quotes_of, rules_of
+from quotewright.streaming.events import PRICED_EVENT, event_stream, quotes_of, rules_of
+from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day
 from quotewright.streaming.redelivery import Arrivals
 from quotewright.streaming.runner import Batch, Notes, start
 
@@ -35,13 +35,6 @@ CHECKED_QUOTES = (
     "rule_count bigint, top_threshold double, top_rule_id bigint"
 )
 
-PRICED_EVENT = f"symbol IS NOT NULL AND {is_finite('price')}"
-
-
-def event_stream(spark: SparkSession, quotes: str, rules: str) -> DataFrame:
-    """Both typed feeds as one stream of events."""
-    return as_events(folder_stream(spark, quotes, schemas.QUOTES), folder_stream(spark, rules, schemas.RULES))
-
 
 def _all_rules(new: DataFrame, old: DataFrame, *kept: str) -> RuleBook:
     events = extend(new, is_new="true").unionByName(extend(old, is_new="false"))
@@ -91,7 +84,7 @@ def match_within_lifetime(
     notes = Notes(spark, f"{progress}/clock")
 
     def alive(events: DataFrame, clock: int) -> DataFrame:
-        quotes_from, rules_from = (f"timestamp_micros({clock - max_delay - span})" for span in (0, lifetime))
+        quotes_from, rules_from = (at_micros(clock - max_delay - span) for span in (0, lifetime))
         return events.where(f"event_time >= {quotes_from} OR feed = 'rules' AND event_time >= {rules_from}")
 
     def join(batch: Batch) -> None:
@@ -121,12 +114,12 @@ def count_timely_matches(
     tally = {"new_matches": measures.count(), "newest_quote_time": measures.greatest("quote_time")}
 
     def count(batch: Batch) -> None:
-        judged = batch.add(history, watermark.judge(batch))
-        arrivals = watermark.advance(batch, judged)
-        new, old = judged.where(ON_TIME), batch.recall(history, judged.schema).where(ON_TIME)
+        classified = batch.add(history, watermark.classify(batch))
+        arrivals = watermark.advance(batch, classified)
+        new, old = classified.where(ON_TIME), batch.recall(history, classified.schema).where(ON_TIME)
         book = _all_rules(new, old)
         parts = book.summarise(quotes_of(new), **tally).union(book.only("is_new").summarise(quotes_of(old), **tally))
-        per_rule = aggregate(parts, ["rule_id", "symbol"], **measures.calls(measures.merged(tally)))
+        per_rule = aggregate(parts, RULE_KEY, **measures.calls(measures.merged(tally)))
         batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
 
     return start(event_stream(spark, quotes, rules), count, progress, every)
@@ -139,7 +132,7 @@ def quarantine_late_rows(
     quarantine, watermark = Table(spark, output), Watermark(spark, progress)
 
     def keep(batch: Batch) -> None:
-        events = watermark.judge(batch)
+        events = watermark.classify(batch)
         late = extend(events.where("usable AND late"), batch_day=batch_day(watermark.advance(batch, events)))
         batch.add(quarantine, project(late, "feed", "row_id", "symbol", "event_time", "batch_day", "cutoff"))
 
@@ -149,7 +142,10 @@ def quarantine_late_rows(
 def check_against_table(
     spark: SparkSession, *, quotes: str, rule_table: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each quote that reaches any stored rule, with the number it reaches and the highest."""
+    """Append each quote that reaches any stored rule, with the number it reaches and the highest.
+
+    The rules are read once, when the service starts.
+    """
     top = measures.greatest("struct(threshold, rule_id)")
     ladder = threshold_ladder(Table(spark, rule_table).read(schemas.RULES), rule_count=measures.count(), top=top)
     checked = Table(spark, output)

@@ -17,8 +17,8 @@ from quotewright.schemas import MESSAGE_POSITION
 from quotewright.sources.scratch import cached
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import QUOTE_TOPIC, RULE_TOPIC, open_topic
-from quotewright.streaming.lateness import ON_TIME, Watermark, as_events, batch_day, quotes_of, rules_of
-from quotewright.streaming.matching import PRICED_EVENT, event_stream
+from quotewright.streaming.events import PRICED_EVENT, as_events, event_stream, quotes_of, rules_of
+from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day
 from quotewright.streaming.redelivery import Redeliveries
 from quotewright.streaming.runner import Batch, start
 
@@ -29,6 +29,9 @@ NOTIFICATIONS = (
 FIRED_RULES = "rule_id bigint, symbol string, threshold double, quote_id bigint, close_price double, fired_at timestamp"
 SPACED_ALERTS = "quote_id bigint, symbol string, close_price double, alerted_at timestamp, alert_no bigint"
 
+# How often the contenders of all batches are thinned against each other.
+_BATCHES_PER_SWEEP = 16
+
 _PAUSES = "symbol string, lowest double, alerted_at timestamp, alerts bigint"
 
 # A new rule counts from just after its arrival; what earlier batches left counts from the start.
@@ -55,7 +58,7 @@ def notify_newest_match(
     redeliveries = Redeliveries(seen, ["feed", "row_id"], progress)
 
     def notify(batch: Batch) -> None:
-        events = batch.add(seen, watermark.judge(batch))
+        events = batch.add(seen, watermark.classify(batch))
         arrivals = watermark.advance(batch, events)
         timely = redeliveries.drop(batch, events, arrivals).where(ON_TIME)
         new = batch.add(contenders, _unbeaten(timely))
@@ -67,6 +70,8 @@ def notify_newest_match(
         newest = with_notification(newest_match(quotes, rules, on=["symbol", "lane"], per=[]))
         labels = (f"{batch.number}L AS batch_no", f"{batch_day(arrivals)} AS batch_day")
         batch.add(notifications, project(newest.drop("quote_id", "rule_id"), *labels, "*"))
+        if (batch.number + 1) % _BATCHES_PER_SWEEP == 0:
+            batch.step("sweep").remember(contenders, _unbeaten(old.union(new).distinct(), thorough=True))
 
     def messages(location: str, name: str, id_column: str) -> DataFrame:
         topic = open_topic(spark, location, name)
@@ -78,22 +83,22 @@ def notify_newest_match(
     return start(as_events(quote_stream, rule_stream), notify, progress, every)
 
 
-def _unbeaten(events: DataFrame) -> DataFrame:
+def _unbeaten(events: DataFrame, thorough: bool = False) -> DataFrame:
     """Leave out events that can never be part of a newest match.
 
     A quote is beaten by a newer one of its symbol that closes at least as high, and a rule by a
-    newer one that is at most as high. Events are only compared within their input partition,
-    which keeps every group small and still removes nearly all of them.
+    newer one that is at most as high. Unless `thorough`, events are only compared within their
+    input partition, which needs no measuring and still removes nearly all of them.
     """
-    ranked = project(
-        events,
-        *("feed", "symbol", "row_id", "price", "event_time"),
-        _part="spark_partition_id()",
-        _weakness="IF(feed = 'quotes', -price, price)",
-    )
-    series = Series.bounded(ranked, ["_part", "feed", "symbol"], ["_weakness", "row_id"])
-    rows = series.running(_newest=measures.greatest("struct(event_time, row_id)")).rows()
-    return rows.where("_newest.row_id = row_id").drop("_part", "_weakness", "_newest")
+    by, order = ["feed", "symbol"], ["_weakness", "row_id"]
+    ranked = project(events, *by, "row_id", "price", "event_time", _weakness="IF(feed = 'quotes', -price, price)")
+    if thorough:
+        series = Series.split(ranked, by, order)
+    else:
+        series = Series.bounded(extend(ranked, _part="spark_partition_id()"), ["_part", *by], order)
+    recency = "struct(event_time, row_id)"
+    rows = series.running(_best=measures.greatest(recency, exclusive=True)).rows()
+    return rows.where(f"_best IS NULL OR {recency} > _best").drop("_part", "_weakness", "_best")
 
 
 def fire_rules_once(
@@ -143,10 +148,10 @@ def notify_with_cooldown(
             new_rules = project(rules_of(events, "arrived_at"), "symbol", "rule_id", "arrived_at", lowest="threshold")
             marks = batch.recall(pauses, _PAUSES).unionByName(new_rules, allowMissingColumns=True)
             ladder = Ladder(Placed(marks, _IN_FORCE_FROM, "coalesce(rule_id, 0)"), **standing)
-            judged = ladder.join(quotes_of(events, "arrived_at"), "unix_micros(arrived_at)")
+            classified = ladder.join(quotes_of(events, "arrived_at"), "unix_micros(arrived_at)")
             due = f"coalesce(unix_micros(arrived_at) >= unix_micros(alerted_at) + {pause}, true)"
             candidates = aggregate(
-                judged.where(f"close_price >= lowest AND {due}"),
+                classified.where(f"close_price >= lowest AND {due}"),
                 ["symbol", "unix_micros(arrived_at) AS at"],
                 event="min(struct(quote_id, close_price, alerts))",
             )

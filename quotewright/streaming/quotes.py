@@ -11,7 +11,7 @@ from quotewright.operators import indicators
 from quotewright.operators.bars import TRADED_VOLUME
 from quotewright.operators.prices import PRICED_QUOTE, TIMED_QUOTE
 from quotewright.operators.series import Series
-from quotewright.sources.scratch import cached
+from quotewright.sources.scratch import materialise
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
 from quotewright.streaming.runner import Batch, start
@@ -59,12 +59,12 @@ def track_indicators(
             earlier = extend(tails.read(before=batch.token), carried="true")
             rows = earlier.unionByName(extend(rows, carried="false"), allowMissingColumns=True)
         series = Series.split(rows, ["symbol"], ["arrived_at", "quote_id"])
-        with cached(indicators.continue_indicators(series, "close_price", **wanted).rows()) as values:
-            fresh = values.where("NOT carried") if batch.number else values
-            batch.add(results, project(fresh, "quote_id", "symbol", "close_price", *wanted))
-            age = "row_number() OVER (PARTITION BY symbol ORDER BY arrived_at DESC, quote_id DESC)"
-            recent = extend(values, age=age).where(f"age <= {indicators.history_rows(**wanted)}")
-            batch.remember(tails, project(recent, *batch.rows.columns, totals="IF(age = 1, totals, NULL)"))
+        values = materialise(indicators.continue_indicators(series, "close_price", **wanted).rows())
+        fresh = values.where("NOT carried") if batch.number else values
+        batch.add(results, project(fresh, "quote_id", "symbol", "close_price", *wanted))
+        age = "row_number() OVER (PARTITION BY symbol ORDER BY arrived_at DESC, quote_id DESC)"
+        recent = extend(values, age=age).where(f"age <= {indicators.history_rows(**wanted)}")
+        batch.remember(tails, project(recent, *batch.rows.columns, totals="IF(age = 1, totals, NULL)"))
 
     priced = folder_stream(spark, quotes, schemas.QUOTES).where(PRICED_QUOTE)
     return start(project(priced, "quote_id", "symbol", "close_price", "arrived_at"), track, progress, every)

@@ -53,7 +53,7 @@ ODD_FIELDS = ["", "null", "NaN", "Infinity", '"1,200"', " 7 ", '" 7.5"', "+3", "
 ODD_FIELDS += ["9999.9999995", "2147483648", "9223372036854775808", '"say ""hi"", ok"', "2023-02-30", "2023-1-5"]
 
 
-def write_all(folder: Path, seed: int = 7) -> str:
+def write_all(folder: Path, seed: int) -> str:
     make = _Maker(random.Random(seed))
     files, lines = make.csv_files()
     return write_tables(

@@ -10,6 +10,7 @@ from tests.support import TINY_LIMITS, configured
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder of sample tables under TEST_DATA_DIR")
+    parser.addoption("--seed", type=int, default=7, help="the seed of the awkward tables")
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +34,8 @@ def sample_dir(pytestconfig) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return awkward_data.write_all(tmp_path_factory.mktemp("awkward"))
+def awkward_dir(tmp_path_factory, pytestconfig) -> str:
+    return awkward_data.write_all(tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("seed", 7))
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Models: exact where the fit is unique, otherwise judged on data they were not trained on."""
+"""Models: exact where the fit is unique, otherwise measured on data they were not trained on."""
 
 from datetime import date, timedelta
 

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotewright.plans import replays
+from quotewright.plans import indicators, replays
+from quotewright.sources.database import trial_database
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import open_topic
 from quotewright.streaming import ingest, matching, notifications
 from quotewright.streaming.replay import Replay
 from tests import by_hand
 from tests.support import arrow_table, assert_same_rows, at, rows_of, run_sql
-from tests.test_reference_sql import STATEMENTS
+from tests.test_against_sql import STATEMENTS
 
 
 @pytest.fixture
@@ -92,6 +93,13 @@ def test_crashes_give_the_same_table_as_one_undisturbed_batch(spark, awkward_dir
     assert_same_rows(job(spark, awkward_dir, batches=4), undisturbed)
 
 
+def test_crashes_and_frequent_sweeps_change_no_notification(spark, awkward_dir, request, monkeypatch):
+    undisturbed = rows_of(replays.stream_price_alerts(spark, awkward_dir))
+    request.getfixturevalue("crashing")
+    monkeypatch.setattr(notifications, "_BATCHES_PER_SWEEP", 2)
+    assert_same_rows(replays.stream_price_alerts(spark, awkward_dir), undisturbed)
+
+
 def test_the_cutoff_survives_crashes(spark, awkward_dir, crashing):
     expected = run_sql(awkward_dir, STATEMENTS[replays.stream_late_rows])
     assert_same_rows(replays.stream_late_rows(spark, awkward_dir), expected)
@@ -154,16 +162,22 @@ def test_expired_rows_are_forgotten_but_one_dated_ahead_is_kept(spark, places, d
     assert rows_of(remembered) == [("quotes", 20), ("rules", 19)]
 
 
-def test_csv_files_flow_through_the_topic_into_the_archive(spark, places, tmp_path):
+def test_csv_files_flow_through_the_topic_and_the_archive_to_indicators(spark, places, tmp_path):
     (tmp_path / "csv_files").mkdir()
     publishing = places("csv_files", "topic", "quarantine")
     archiving = {**places("topic", "archive", "rejects", "audit"), "progress": str(tmp_path / "archiving")}
-    for name, text in {"AAA": "close,volume\n1.5,10\n2,3,4\n", "BBB": "volume,close\n20,2.5\n1,10000\n"}.items():
+    database = trial_database(spark)
+    files = {"AAA": "close,date\n1.5,2024-01-01\n2,3,4\n", "BBB": "date,close\n2024-01-02,2.5\n2024-01-03,10000\n"}
+    for name, text in files.items():
         (tmp_path / "csv_files" / f"{name}.csv").write_text(text)
         ingest.publish_csv_files(spark, **publishing).awaitTermination()
-        ingest.archive_quotes(spark, **archiving).awaitTermination()
-    stored = Table(spark, archiving["archive"]).read().select("symbol", "close_price", "volume")
-    assert rows_of(stored) == [("AAA", 1.5, 10), ("BBB", 2.5, 20)]
+        ingest.archive_quotes(spark, database=database, **archiving).awaitTermination()
+
+    def averages(archive):
+        return rows_of(indicators.archive_indicators(spark, archive=archive).select("symbol", "cma"))
+
+    assert averages(archiving["archive"]) == [("AAA", 1.5), ("BBB", 2.5)]
+    assert averages(database) == [(None, 1.5), (None, 2.0)]
     assert open_topic(spark, publishing["topic"], "data").read().count() == 3
     assert rows_of(Table(spark, publishing["quarantine"]).read().select("line_text")) == [("2,3,4",)]
     assert rows_of(Table(spark, archiving["rejects"]).read().select("reason")) == [("price_overflow",)]

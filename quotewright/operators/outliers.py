@@ -13,7 +13,6 @@ from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotewright import settings
 from quotewright.functions.columns import aggregate, extend, listed, project
@@ -34,12 +33,16 @@ _UNBOUNDED = 10**28
 _LIMB = 10**14
 
 # One row per iteration that removed something: the levels kept before it and after it.
+_BOUNDS = ("_old_low", "_old_high", "_low", "_high")
+_ITERATIONS_DDL = listed(
+    ["symbol string, _day date, round_no int", *(f"{bound} decimal(38,0)" for bound in _BOUNDS), "_unfinished boolean"]
+)
 _ITERATIONS = pa.schema(
     [
         ("symbol", pa.string()),
         ("_day", pa.date32()),
         ("round_no", pa.int32()),
-        *((bound, pa.decimal128(38, 0)) for bound in ("_old_low", "_old_high", "_low", "_high")),
+        *((bound, pa.decimal128(38, 0)) for bound in _BOUNDS),
         ("_unfinished", pa.bool_()),
     ]
 )
@@ -63,10 +66,8 @@ def flag_bad_ticks(quotes: DataFrame, sigmas: int = 4) -> DataFrame:
     iterations = None
     while True:
         levels = materialise(levels)
-        peeled = _summaries(levels, tail).mapInArrow(
-            lambda batches: _peel_all(batches, sigmas, tail), from_arrow_schema(_ITERATIONS)
-        )
-        peeled = materialise(peeled)
+        summaries = _summaries(levels, tail)
+        peeled = materialise(summaries.mapInArrow(lambda batches: _peel_all(batches, sigmas, tail), _ITERATIONS_DDL))
         iterations = peeled if iterations is None else iterations.unionByName(peeled)
         unfinished = project(peeled.where("_unfinished"), *_GROUP, "round_no", "_low", "_high")
         if unfinished.count() == 0:

@@ -24,11 +24,14 @@ _QUOTES_AND_RULES = {**_QUOTES, "rules": "alert_rules"}
 _QUOTE_TOPIC = {"topic": "quote_messages"}
 _BOTH_TOPICS = {"quote_topic": "quote_messages", "rule_topic": "rule_messages"}
 
+# Only the removal of copies looks at these columns, so the other replays do not stage them.
+_UNUSED = ("open_price", "high_price", "low_price", "adj_close")
+
 Service = Callable[..., StreamingQuery]
 
 
 def _feeds(spark: SparkSession, data_dir: str, tables: dict[str, str]) -> dict[str, DataFrame]:
-    return {argument: load(spark, data_dir, table) for argument, table in tables.items()}
+    return {argument: load(spark, data_dir, table).drop(*_UNUSED) for argument, table in tables.items()}
 
 
 def _run(spark: SparkSession, replay: Replay, service: Service, target: str | None, into: str = "output") -> Table:
@@ -184,7 +187,7 @@ def stream_quote_dedup(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
     """Pass each quote on once although the sender repeats itself."""
-    replay = Replay.evenly(batches, **_feeds(spark, data_dir, _QUOTES))
+    replay = Replay.evenly(batches, quotes=load(spark, data_dir, "live_quotes"))
     return _run(spark, replay, quotes.pass_first_arrivals, output).read_or_empty(quotes.FIRST_ARRIVALS)
 
 

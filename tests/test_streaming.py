@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from quotewright.plans import indicators, replays
 from quotewright.sources.database import trial_database
-from quotewright.sources.tables import Table
-from quotewright.sources.topics import open_topic
+from quotewright.sources.tables import Table, load
+from quotewright.sources.topics import folder_stream, open_topic
 from quotewright.streaming import ingest, matching, notifications
+from quotewright.streaming.events import PRICED_EVENT, as_events, quotes_of, rules_of
 from quotewright.streaming.replay import Replay
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows, at, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, at, configured, rows_of, run_sql
 from tests.test_against_sql import STATEMENTS
 
 
@@ -105,6 +106,23 @@ def test_the_cutoff_survives_crashes(spark, awkward_dir, crashing):
     assert_same_rows(replays.stream_late_rows(spark, awkward_dir), expected)
 
 
+def test_the_cutoff_drops_what_sparks_own_watermarked_join_drops(spark, awkward_dir):
+    events = as_events(load(spark, awkward_dir, "live_quotes"), load(spark, awkward_dir, "alert_rules"))
+    replay = Replay.daily(events=events.where(PRICED_EVENT).coalesce(1))
+    stream = folder_stream(spark, replay.inbox["events"], events.schema)
+    quotes = quotes_of(stream).withWatermark("quote_time", "1 day")
+    pairs = quotes.join(rules_of(stream).withWatermark("rule_time", "1 second"), "symbol")
+    with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+        writer = pairs.where("close_price >= threshold").select("rule_id").writeStream.format("memory")
+        query = writer.start(queryName="native_pairs", checkpointLocation=replay.progress)
+    for day in replay.waiting:
+        replay.release(day)
+        query.processAllAvailable()
+    query.stop()
+    ours = replays.stream_late_matches(spark, awkward_dir).groupBy("rule_id").sum("new_matches")
+    assert_same_rows(ours, spark.table("native_pairs").groupBy("rule_id").count())
+
+
 def test_close_feed_has_one_point_per_well_formed_message(spark, data_dir):
     expected = []
     for position, message in by_hand.distinct_messages(data_dir, "quote_messages").items():

@@ -1,6 +1,7 @@
 """Stored tables, topics and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -88,6 +89,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert Path(second).parent == Path(shared_folder(spark))
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_folder_topic_continues_its_offsets(spark, tmp_path, tiny_limits):
     topic = open_topic(spark, str(tmp_path), "config")
     messages = spark.range(300, numPartitions=3).selectExpr("-id AS place", "binary(string(id)) AS payload")

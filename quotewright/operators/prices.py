@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.columns import latest, project
+from quotewright.functions.columns import project
 from quotewright.functions.numbers import clip, finite, is_finite
+from quotewright.operators.days import one_per_day
 from quotewright.operators.measures import Lag
 from quotewright.operators.series import Series
 
@@ -38,7 +39,7 @@ def loaded_price_series(prices: DataFrame) -> Series:
 def daily_series(prices: DataFrame) -> Series:
     """Each symbol's last loaded positive price of every day. The calendar bounds their length."""
     usable = prices.where(f"price > 0 AND {is_finite('price')}")
-    return Series.bounded(latest(usable, ["symbol", "price_date"], "price_id", ["price"]), ["symbol"], ["price_date"])
+    return one_per_day(usable, "price_date", ["price_id"]).drop("price_id")
 
 
 def clipped_return(price: str, base: str) -> str:

@@ -113,7 +113,7 @@ def test_the_cutoff_drops_what_sparks_own_watermarked_join_drops(spark, awkward_
     quotes = quotes_of(stream).withWatermark("quote_time", "1 day")
     pairs = quotes.join(rules_of(stream).withWatermark("rule_time", "1 second"), "symbol")
     with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
-        writer = pairs.where("close_price >= threshold").select("rule_id").writeStream.format("memory")
+        writer = pairs.where("close_price >= threshold").writeStream.format("memory")
         query = writer.start(queryName="native_pairs", checkpointLocation=replay.progress)
     for day in replay.waiting:
         replay.release(day)

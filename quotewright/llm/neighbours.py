@@ -19,6 +19,7 @@ from quotewright.llm.groups import store
 from quotewright.llm.texts import bounds_of, ranges
 
 _SHARD = "shard bigint, ids array<bigint>, vectors array<double>, file_sizes array<int>, postings array<int>"
+_FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 
 # The first step of reranking measures this many vectors for each neighbour wanted.
 _FIRST_STEP = 8
@@ -78,6 +79,8 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, block_rows:
     pivots, prefix = index.pivots, index.prefix
 
     def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(shard):
+            return _FOUND.empty_table()
         files = _InvertedFiles(shard, prefix)
         matrix = _matrix(block["vector"], pivots.shape[1])
         orders = _nearest_pivots(matrix[:, : pivots.shape[1]], pivots, prefix)
@@ -86,7 +89,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, block_rows:
             for query_id, vector, order in zip(block["vec_id"].to_pylist(), matrix, orders, strict=True)
             for vec_id, score in files.rerank(vector, files.rank(order, query_id), k)
         ]
-        return pa.Table.from_pylist(found, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}))
+        return pa.Table.from_pylist(found, _FOUND)
 
     asked = store(_usable(queries).distinct())
     n_blocks = max(-(-asked.count() // block_rows), 1)

@@ -14,6 +14,14 @@ from quotewright.llm.texts import BLANKS, ROW_KEY, keep_rows
 # A chunk ends after three bytes with these remainders modulo 6, which one place in 216 has.
 _ANCHOR_REMAINDERS = (5, 2, 3)
 
+# The same groups, stated plainly for DuckDB over a view `documents`.
+COPY_GROUPS_SQL = r"""
+SELECT doc_id, first_value(doc_id) OVER preferred AS keep_id, count(*) OVER (PARTITION BY dense) AS group_size,
+       row_number() OVER preferred = 1 AS kept, sha256(dense) AS text_sha256
+FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS dense FROM documents)
+WINDOW preferred AS (PARTITION BY dense ORDER BY length(coalesce(text, '')) DESC, doc_id)
+"""
+
 
 def find_exact_copies(docs: DataFrame, min_chunk: int = 512, fingerprint_bits: int = 64) -> DataFrame:
     """Group the documents whose texts are equal once spaces, tabs and line breaks are deleted.

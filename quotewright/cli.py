@@ -10,11 +10,11 @@ from typing import get_args, get_origin
 
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewright.plans import alerts, archive, indicators, market, messaging, models, quality, replays, upkeep
+from quotewright.plans import alerts, archive, indicators, market, messaging, models, quality, replays
 from quotewright.session import build_session
 from quotewright.streaming import ingest, matching, monitoring, notifications, quotes
 
-_JOB_MODULES = (messaging, archive, indicators, market, alerts, quality, models, replays, upkeep)
+_JOB_MODULES = (messaging, archive, indicators, market, alerts, quality, models, replays)
 _SERVICE_MODULES = (ingest, quotes, matching, notifications, monitoring)
 
 

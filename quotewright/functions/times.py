@@ -11,9 +11,14 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_WITH_ZONE = "T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
+def day_number(time: str) -> str:
+    """The UTC days from 1970 to a timestamp."""
+    return f"int(floor(unix_seconds({time}) / 86400))"
+
+
 def utc_day(time: str) -> str:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+    return f"date_from_unix_date({day_number(time)})"
 
 
 def utc_hour(time: str) -> str:

@@ -158,12 +158,14 @@ def bollinger_bands(spark: SparkSession, data_dir: str, *, period: int = 20, wid
 
 
 def _merge(table: Table, prices: DataFrame) -> DataFrame:
-    return table.upsert(refresh.revisions(table.read_or_empty(_STORED_INDICATORS), prices, indicators.standard()))
+    revised = spill(refresh.revisions(table.read_or_empty(_STORED_INDICATORS), prices, indicators.standard()))
+    table.upsert(revised, refresh.DAY_KEY, year="coalesce(try_cast(left(price_date, 4) AS INT), 0)")
+    return revised
 
 
 def merge_prices(spark: SparkSession, *, prices: str, output: str) -> DataFrame:
     """Merge one load of daily prices into a stored indicator table, and return the rows that changed."""
-    return _merge(Table(spark, output, refresh.DAY_KEY), load(spark, None, "daily_prices", prices))
+    return _merge(Table(spark, output), load(spark, None, "daily_prices", prices))
 
 
 def indicator_refresh(
@@ -172,7 +174,7 @@ def indicator_refresh(
     """Store indicators of the prices as first loaded before `new_from`, then merge new days and corrections."""
     prices = load(spark, data_dir, "daily_prices").where(is_finite("price"))
     originals = {"price_id": "min(price_id)", "price": "min_by(price, price_id)"}
-    table = output_table(spark, output, refresh.DAY_KEY)
+    table = output_table(spark, output)
     first_load = spill(aggregate(prices.where(f"price_date < '{new_from}'"), refresh.DAY_KEY, **originals))
     _merge(table, first_load)
     _merge(table, prices.join(first_load, "price_id", "left_anti"))

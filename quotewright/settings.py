@@ -28,10 +28,13 @@ CROWDED_RULES = Setting("spark.quotewright.crowdedRules", 256)
 # How many distinct prices at either end of a group one pass of the outlier filter may peel off.
 OUTLIER_TAIL = Setting("spark.quotewright.outlierTail", 1_000)
 
-# The most events of one symbol that are throttled as a single array; beyond it, joins do the work.
+# The most events or records of one symbol that a single task walks through in order.
 FOLD_ROWS = Setting("spark.quotewright.foldRows", 500_000)
 
 # The number of return vectors on each side of one similarity matrix product.
-SIMILARITY_BLOCK = Setting("spark.quotewright.similarityBlock", 1_024)
+SIMILARITY_BLOCK = Setting("spark.quotewright.similarityBlock", 2_048)
+
+# The partitions of a service's state, unless the session sets its shuffle partitions. Locally: one per core.
+STATE_PARTITIONS = Setting("spark.quotewright.statePartitions", 200)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -18,7 +20,6 @@ class Folder:
         self._jvm = spark._jvm
         self._path = self._hadoop("fs.Path")
         self._system = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._claimed: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -26,6 +27,14 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path(self.location))
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path(self.location))
+
+    def holds_any(self, addresses: Iterable[str]) -> bool:
+        """Whether any of the files with these URLs lies under this folder."""
+        own = self._system.makeQualified(self._path(self.location)).toUri().getPath()
+        return any(unquote(urlsplit(address).path).startswith(f"{own}/") for address in addresses)
+
     def create(self) -> Folder:
         self._system.mkdirs(self._path(self.location))
         return self
@@ -46,37 +55,21 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a new small file, which appears whole or not at all and may later be discarded."""
-        draft = f"_{uuid.uuid4().hex}"
-        with closing(self._system.create(self._path(self / draft), False)) as stream:
+        with closing(self._system.create(self._path(self / name))) as stream:
             stream.write(text.encode())
-        self.move(draft, self / name)
-        self._claimed.add(name)
 
     def move(self, name: str, target: str) -> None:
         """Move a child elsewhere on the same file system."""
         if not self._system.rename(self._path(self / name), self._path(target)):
             raise OSError(f"could not move {self / name} to {target}")
 
-    def claim(self, name: str) -> str:
-        """Create a new child folder, which this object may later `discard`, and return its location."""
-        path = self._path(self / name)
-        if self._system.exists(path) or not self._system.mkdirs(path):
-            raise FileExistsError(self / name)
-        self._claimed.add(name)
-        return self / name
-
     def claim_until_exit(self, label: str) -> str:
         """Create a uniquely named child folder that is removed when the application ends."""
-        location = self.claim(f"{label}-{uuid.uuid4().hex}")
+        location = self / f"{label}-{uuid.uuid4().hex}"
+        if not self._system.mkdirs(self._path(location)):
+            raise OSError(f"could not create {location}")
         self._system.deleteOnExit(self._path(location))
         return location
 
-    def discard(self, name: str) -> None:
-        """Remove a child if this object created it. Anything else is left alone."""
-        if name in self._claimed:
-            self._claimed.remove(name)
-            self._system.delete(self._path(self / name), True)
-
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quotewright.sources.files import Folder
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     location = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not location:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         location = tempfile.mkdtemp(prefix="quotewright-")
     if not in_use:

@@ -1,160 +1,95 @@
-"""Parquet tables that can be replaced, appended to and upserted without ever being half-written.
-
-Every write goes to a new numbered sub-folder and counts once Spark has marked it successful. The
-table is its newest full write plus the additions since. Stored files are never changed, so a job
-may rewrite a table that it is reading, and a failed job leaves the earlier content intact.
-A table has one writer at a time.
-"""
+"""Tables as folders of plain Parquet files, which any reader can open. A table has one writer at a time."""
 
+import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotewright import schemas
-from quotewright.functions.columns import join_on, latest
+from quotewright.functions.columns import extend, join_on
 from quotewright.sources.files import Folder
-from quotewright.sources.scratch import scratch_folder
-
-_COMMIT = "commit"
-_KEY_FILE = "_key"
-_FULL, _ADDED = "full", "added"
-
+from quotewright.sources.scratch import cached, scratch_folder, spill
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    token: str
-
-    @property
-    def name(self) -> str:
-        return f"{_COMMIT}={self.number}-{self.kind}-{self.token}"
+# What Spark itself puts into a table's folder: data files, partitions, and hidden markers.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*")
 
 
 class Table:
-    """The table at `location`.
-
-    With a `key`, a later row replaces an earlier one with the same key. The key is stored with the
-    table, so readers need not know it.
+    """The Parquet table at `location`."""
 
-    A write may carry a `token` that names it. Repeating a write whose token is already stored
-    changes nothing, which makes replayed micro-batches and rerun loads harmless.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
         self._folder = Folder(spark, location)
-        self._key_is_stored = bool(self._folder.children(_KEY_FILE))
-        self.key = tuple(self._folder.read_text(_KEY_FILE).split() if self._key_is_stored else key)
-        if key and tuple(key) != self.key:
-            raise ValueError(f"{location} has the key {self.key}, not {tuple(key)}")
-
-    def replace(self, frame: DataFrame, token: str = "") -> DataFrame:
-        """Make `frame` the whole content, and return it as stored."""
-        return self._write(frame, _FULL, token)
 
-    def append(self, frame: DataFrame, token: str = "") -> DataFrame:
-        """Add rows, and return just those as stored."""
-        return self._write(frame, _ADDED, token)
-
-    def upsert(self, frame: DataFrame, token: str = "") -> DataFrame:
-        """Insert or replace rows by key, at most one for each key. Only these rows are written."""
-        if not self.key:
-            raise ValueError("an upsert needs a table with a key")
-        return self.append(frame, token)
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self._folder.children("[^_.]*"))
+
+    def partition(self, column: str, value: object) -> "Table":
+        """One partition as a table of its own, which can be read or written without listing the others."""
+        return Table(self.spark, self._folder / f"{column}={value}")
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The rows, with just the columns of `schema` if one is given."""
+        if schema is None:
+            return self.spark.read.parquet(self.location)
+        fields = _parsed(schema)
+        rows = self.spark.read.schema(fields).parquet(self.location)
+        return rows if rows.columns == fields.names else rows.select(fields.names)
+
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """Like `read`, for a table that may not have been written yet."""
+        return self.read(schema) if self._folder.exists() else no_rows(self.spark, schema)
 
-    def compact(self) -> DataFrame:
-        """Rewrite the current content as one full write, so that readers have nothing to merge."""
-        return self.replace(self.read().hint("rebalance"))
+    def append(self, frame: DataFrame) -> None:
+        frame.write.parquet(self.location, mode="append")
 
-    def has(self, token: str) -> bool:
-        """Whether the write with this token has completed."""
-        return any(commit.token == token for commit in self._commits())
+    def replace(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `frame` the whole content, and return it as stored.
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._commits())
+        Only a table that Spark wrote is overwritten. A frame that reads the table is stored elsewhere first.
+        """
+        if self._folder.exists():
+            if self._folder.is_file() or not all(map(_WRITTEN_BY_SPARK.fullmatch, self._folder.children())):
+                raise ValueError(f"{self.location} already holds files that are not part of a table")
+            if self._folder.holds_any(frame.inputFiles()):
+                frame = spill(frame)
+        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("partitionOverwriteMode", "static").parquet(self.location, "overwrite", list(partition_by))
+        return self.read(frame.schema)
+
+    def write_once(self, frame: DataFrame) -> DataFrame:
+        """Like `replace`, but if an earlier attempt got through, its rows stay and are returned."""
+        return self.read(frame.schema) if self.is_complete() else self.replace(frame)
+
+    def is_complete(self) -> bool:
+        return bool(self._folder.children("_SUCCESS"))
+
+    def replace_partitions(self, frame: DataFrame, partition_by: Sequence[str]) -> None:
+        """Overwrite the partitions for which the frame has rows, and leave the others alone."""
+        frame.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", list(partition_by))
+
+    def upsert(self, changes: DataFrame, key: Sequence[str], **partition: str) -> None:
+        """Insert or replace rows by key, rewriting only the partitions that they fall into.
+
+        `partition` names the partition column and gives its expression: a whole number that follows from
+        the key, is never null, and has few values, such as a day or a hash bucket.
+        """
+        [column] = partition
+        with cached(extend(changes, **partition)) as placed:
+            if touched := [value for (value,) in placed.select(column).distinct().collect()]:
+                stored = self.read_or_empty(placed.schema).where(F.col(column).isin(touched))
+                merged = join_on(stored, placed.select(*key), key, "left_anti", equals="<=>").unionByName(placed)
+                self.replace_partitions(merged.hint("rebalance", column), [column])
 
-    def read(
-        self, schema: StructType | str | None = None, before: str | None = None, last_writes: int | None = None
-    ) -> DataFrame:
-        """The current content, or the content as it was `before` the write with that token.
 
-        `last_writes` narrows it to the rows of that many writes. Plain Parquet can be read too.
-        """
-        if not self._commits(complete=False):
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(self.location)
-        commits = self._visible(before)[-last_writes if last_writes else None :]
-        if not commits:
-            if not schema:
-                raise FileNotFoundError(f"no write to {self.location} has completed")
-            return self._empty(schema)
-        if self.key and len(commits) > 1:
-            return self._merge(commits, schema)
-        return self._scan(commits, schema).drop(_COMMIT)
-
-    def read_or_empty(self, schema: StructType | str, before: str | None = None) -> DataFrame:
-        """Like `read`, for a table that may not have been written yet."""
-        return self.read(schema, before) if self._folder.exists() else self._empty(schema)
-
-    def release(self, before: str) -> None:
-        """Remove this object's own writes that were already superseded `before` the given one."""
-        needed = self._visible(before)
-        for commit in self._commits():
-            if needed and commit < needed[0]:
-                self._folder.discard(commit.name)
-
-    def _commits(self, complete: bool = True) -> list[_Commit]:
-        names = self._folder.children(f"{_COMMIT}=*", containing="_SUCCESS" if complete else None)
-        return [_Commit(*name.partition("=")[2].split("-", 2)) for name in names]
-
-    def _visible(self, before: str | None) -> list[_Commit]:
-        visible: list[_Commit] = []
-        for commit in self._commits():
-            if commit.token == before:
-                break
-            if commit.kind == _FULL:
-                visible.clear()
-            visible.append(commit)
-        return visible
-
-    def _write(self, frame: DataFrame, kind: str, token: str) -> DataFrame:
-        commit = next((done for done in self._commits() if done.token == token), None) if token else None
-        if commit is None:
-            commit = self._begin(kind, token)
-            writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder.claim(commit.name), mode="append")
-        return self._scan([commit], frame.schema).drop(_COMMIT)
-
-    def _begin(self, kind: str, token: str) -> _Commit:
-        begun = self._commits(complete=False)
-        if not begun and self._folder.children("[^_.]*"):
-            raise ValueError(f"{self.location} already holds files that are not part of such a table")
-        if self.key and not self._key_is_stored:
-            self._folder.write_text(_KEY_FILE, " ".join(self.key))
-            self._key_is_stored = True
-        return _Commit(f"{int(begun[-1].number) + 1 if begun else 1:09d}", kind, token)
-
-    def _scan(self, commits: Sequence[_Commit], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.option("basePath", self.location).parquet(*(self._folder / c.name for c in commits))
-
-    def _merge(self, commits: Sequence[_Commit], schema: StructType | str | None) -> DataFrame:
-        """Lay the later writes over the first, which is the bulk of the table and is not aggregated."""
-        base = self._scan(commits[:1], schema).drop(_COMMIT)
-        changes = self._scan(commits[1:], base.schema)
-        untouched = join_on(base, changes.select(*self.key), self.key, "left_anti", equals="<=>")
-        if len(commits) > 2:
-            changes = latest(changes, self.key, _COMMIT, [name for name in base.columns if name not in self.key])
-        return untouched.unionByName(changes.drop(_COMMIT))
-
-    def _empty(self, schema: StructType | str) -> DataFrame:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-        return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame, which the optimiser removes from any plan."""
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in _parsed(schema))
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def locate(data_dir: str | None, name: str, location: str | None = None) -> str:
@@ -169,6 +104,10 @@ def load(spark: SparkSession, data_dir: str | None, name: str, location: str | N
     return Table(spark, locate(data_dir, name, location)).read(schemas.TABLES[name])
 
 
-def output_table(spark: SparkSession, location: str | None, key: Sequence[str] = ()) -> Table:
+def output_table(spark: SparkSession, location: str | None) -> Table:
     """The table at `location`, or a scratch table if the caller names none."""
-    return Table(spark, location or f"{scratch_folder(spark)}/table", key)
+    return Table(spark, location or f"{scratch_folder(spark)}/table")
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -67,7 +67,7 @@ class FolderTopic:
     def from_latest(self, progress: str) -> DataFrame:
         """A stream of the messages beyond the offsets reached when `progress` was first used."""
         saved = Table(self.spark, f"{progress}/start-{self.name}")
-        start = saved.replace(self._end_offsets(), token="start")
+        start = saved.write_once(self._end_offsets())
         messages = join_on(self.from_earliest(), F.broadcast(start), ["partition_no"], "left")
         return messages.where("_end IS NULL OR offset_no > _end").drop("_end")
 

@@ -1,8 +1,8 @@
 """Services that join the quote stream to rules.
 
 Spark's own stream-stream join keeps a symbol's rows in one task and compares each quote with each
-of its rules. These services keep earlier rows in tables under `progress` instead, and match every
-micro-batch with the batch operators, which divide hot symbols and avoid needless comparisons.
+of its rules. These services keep the rules and a history of quotes under `progress` instead, and match
+every micro-batch with the batch operators, which divide hot symbols and avoid needless comparisons.
 `quotes` and `rules` are folders that receive Parquet files of typed rows.
 """
 
@@ -19,9 +19,10 @@ from quotewright.operators.rule_book import RULE_KEY, RuleBook, threshold_ladder
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
 from quotewright.streaming.events import PRICED_EVENT, event_stream, quotes_of, rules_of
+from quotewright.streaming.history import QuoteHistory
 from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day
 from quotewright.streaming.redelivery import Arrivals
-from quotewright.streaming.runner import Batch, Notes, start
+from quotewright.streaming.runner import Batch, Carried, Notes, start
 
 MATCHES = (
     "quote_id bigint, rule_id bigint, symbol string, quote_time timestamp, close_price double, "
@@ -36,17 +37,19 @@ CHECKED_QUOTES = (
 )
 
 
-def _all_rules(new: DataFrame, old: DataFrame, *kept: str) -> RuleBook:
-    events = extend(new, is_new="true").unionByName(extend(old, is_new="false"))
-    return RuleBook.of(rules_of(events, "is_new", *kept))
+def _rule_book(batch: Batch, known: Carried, events: DataFrame, alive: str = "true") -> RuleBook:
+    """The batch's rules, marked `is_new`, and the earlier ones that are still `alive`; all are carried on."""
+    new = rules_of(events, "arrived_at AS rule_arrived_at", "true AS is_new")
+    old = extend(known.recall(batch, new.schema).where(alive), is_new="false")
+    return RuleBook.of(known.remember(batch, old.union(new)))
 
 
-def _new_matches(new: DataFrame, old: DataFrame, where: str = "true") -> DataFrame:
-    """The matches among old and new events in which at least one half is new."""
-    book = _all_rules(new, old, "arrived_at AS rule_arrived_at")
-    both = book.matches(quotes_of(new, "arrived_at"), where=where).unionByName(
-        book.only("is_new").matches(quotes_of(old, "arrived_at"), where=where)
-    )
+def _new_matches(batch: Batch, book: RuleBook, history: QuoteHistory, where: str = "true") -> DataFrame:
+    """The matches of which at least one half came in this batch. Its quotes then join the history."""
+    new_rules, new_quotes = book.only("is_new"), quotes_of(batch.rows, "arrived_at")
+    old_quotes = history.within_reach(batch, new_rules.rules)
+    history.add(batch, new_quotes)
+    both = book.matches(new_quotes, where=where).unionByName(new_rules.matches(old_quotes, where=where))
     return project(both, *MATCH, matched_at="greatest(arrived_at, rule_arrived_at)")
 
 
@@ -54,11 +57,11 @@ def match_all(
     spark: SparkSession, *, quotes: str, rules: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each match once, when its second half arrives. Nothing expires and nothing is late."""
-    history, matches = Table(spark, f"{progress}/history"), Table(spark, output)
+    history, known = QuoteHistory(spark, f"{progress}/quotes"), Carried(spark, f"{progress}/rules")
+    matches = Table(spark, output)
 
     def join(batch: Batch) -> None:
-        new = batch.add(history, batch.rows)
-        batch.add(matches, _new_matches(new, batch.recall(history, new.schema)))
+        batch.add(matches, _new_matches(batch, _rule_book(batch, known, batch.rows), history))
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), join, progress, every)
 
@@ -77,29 +80,27 @@ def match_within_lifetime(
     """Append each match whose quote falls within the rule's lifetime, remembering only rows that can still match.
 
     Rows are dropped if they arrive more than `max_delay_hours` after their own time. So no future
-    row is older than the last arrival minus that delay, and whatever ended before then is forgotten.
+    row is older than the last arrival minus that delay, and whatever ended before then is forgotten:
+    rules with the next batch, and quotes whenever that delay has passed and the rest move to a new history.
     """
     lifetime, max_delay = lifetime_hours * HOUR, max_delay_hours * HOUR
-    memory, matches = Table(spark, f"{progress}/memory"), Table(spark, output)
-    notes = Notes(spark, f"{progress}/clock")
-
-    def alive(events: DataFrame, clock: int) -> DataFrame:
-        quotes_from, rules_from = (at_micros(clock - max_delay - span) for span in (0, lifetime))
-        return events.where(f"event_time >= {quotes_from} OR feed = 'rules' AND event_time >= {rules_from}")
+    histories = [QuoteHistory(spark, f"{progress}/quotes/turn={turn}") for turn in (0, 1)]
+    known, notes, matches = Carried(spark, f"{progress}/rules"), Notes(spark, f"{progress}/clock"), Table(spark, output)
+    in_force = f"{elapsed('rule_time', 'quote_time')} BETWEEN 0 AND {lifetime}"
 
     def join(batch: Batch) -> None:
         marks = notes.recall(batch)
-        old = batch.recall(memory, batch.rows.schema)
-        old = alive(old, marks["clock"]) if marks else old
-        new = batch.add(memory, batch.rows)
-        in_force = f"{elapsed('rule_time', 'quote_time')} BETWEEN 0 AND {lifetime}"
-        batch.add(matches, _new_matches(new, old, in_force).drop("matched_at"))
-
-        if (arrived := Arrivals.of(new).last) is not None:
-            marks = {"clock": max(arrived, marks.get("clock", arrived)), "swept": marks.get("swept", arrived)}
+        turn = marks.get("turn", 0)
+        alive = f"rule_time >= {at_micros(marks['clock'] - max_delay - lifetime)}" if marks else "true"
+        book = _rule_book(batch, known, batch.rows, alive)
+        batch.add(matches, _new_matches(batch, book, histories[turn], in_force).drop("matched_at"))
+
+        if (arrived := Arrivals.of(batch.rows).last) is not None:
+            marks = {"swept": arrived, **marks, "clock": max(arrived, marks.get("clock", arrived))}
             if marks["clock"] - marks["swept"] > max_delay:
-                batch.step("sweep").remember(memory, alive(old.unionByName(new), marks["clock"]))
-                marks["swept"] = marks["clock"]
+                recent = histories[turn].read().where(f"quote_time >= {at_micros(marks['clock'] - max_delay)}")
+                histories[1 - turn].start_over(batch, recent)
+                marks |= {"swept": marks["clock"], "turn": 1 - turn}
         notes.remember(batch, marks)
 
     prompt = f"{PRICED_EVENT} AND {elapsed('event_time', 'arrived_at')} <= {max_delay}"
@@ -110,15 +111,18 @@ def count_timely_matches(
     spark: SparkSession, *, quotes: str, rules: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Drop late quotes and rules, then count each batch's new matches per rule."""
-    history, counts, watermark = Table(spark, f"{progress}/history"), Table(spark, output), Watermark(spark, progress)
+    history, known = QuoteHistory(spark, f"{progress}/quotes"), Carried(spark, f"{progress}/rules")
+    counts, watermark = Table(spark, output), Watermark(spark, progress)
     tally = {"new_matches": measures.count(), "newest_quote_time": measures.greatest("quote_time")}
 
     def count(batch: Batch) -> None:
-        classified = batch.add(history, watermark.classify(batch))
+        classified = watermark.classify(batch)
         arrivals = watermark.advance(batch, classified)
-        new, old = classified.where(ON_TIME), batch.recall(history, classified.schema).where(ON_TIME)
-        book = _all_rules(new, old)
-        parts = book.summarise(quotes_of(new), **tally).union(book.only("is_new").summarise(quotes_of(old), **tally))
+        book = _rule_book(batch, known, classified.where(ON_TIME))
+        new_rules, new_quotes = book.only("is_new"), quotes_of(classified.where(ON_TIME), "arrived_at")
+        old_quotes = history.within_reach(batch, new_rules.rules)
+        history.add(batch, new_quotes)
+        parts = book.summarise(new_quotes, **tally).union(new_rules.summarise(old_quotes, **tally))
         per_rule = aggregate(parts, RULE_KEY, **measures.calls(measures.merged(tally)))
         batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
 

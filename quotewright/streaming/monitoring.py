@@ -5,13 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewright import schemas
 from quotewright.functions.columns import aggregate, latest, project
-from quotewright.functions.times import MINUTE, elapsed
+from quotewright.functions.times import MINUTE, day_number, elapsed
 from quotewright.operators import measures
 from quotewright.operators.measures import Lag
 from quotewright.operators.series import Series
+from quotewright.sources.scratch import cached
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
-from quotewright.streaming.runner import Batch, start
+from quotewright.streaming.runner import Batch, Carried, start
 
 _SESSION_KEY = ("symbol", "first_arrival")
 _SESSIONS = "symbol string, first_arrival timestamp, last_arrival timestamp, quote_count bigint"
@@ -41,7 +42,7 @@ def track_sessions(
     if gap_minutes < 1:
         raise ValueError("the gap must be at least one minute")
     gap = gap_minutes * MINUTE
-    sessions, newest = Table(spark, output, _SESSION_KEY), Table(spark, f"{progress}/newest")
+    sessions, newest = Table(spark, output), Carried(spark, f"{progress}/newest")
 
     def track(batch: Batch) -> None:
         slots = aggregate(
@@ -52,7 +53,7 @@ def track_sessions(
             quote_count="count(*)",
             is_new="true",
         )
-        ongoing = batch.recall(newest, _SESSIONS)
+        ongoing = newest.recall(batch, _SESSIONS)
         spans = Series.bounded(ongoing.unionByName(slots, allowMissingColumns=True), ["symbol"], ["first_arrival"])
         silence = elapsed("before", "first_arrival")
         numbered = spans.rolling(before=Lag("last_arrival")).running(session_no=measures.count(f"{silence} > {gap}"))
@@ -64,16 +65,17 @@ def track_sessions(
             quote_count="sum(quote_count)",
             changed="any(is_new)",
         )
-        changed = batch.add(sessions, merged.where("changed").drop("session_no", "changed"))
-        known = ongoing.unionByName(changed)
-        batch.remember(newest, latest(known, ["symbol"], "struct(first_arrival, quote_count)", known.columns[1:]))
+        with cached(merged.where("changed").drop("session_no", "changed")) as changed:
+            sessions.upsert(changed, _SESSION_KEY, day_no=day_number("first_arrival"))
+            known = ongoing.unionByName(changed)
+            newest.remember(batch, latest(known, ["symbol"], "struct(first_arrival, quote_count)", known.columns[1:]))
 
     return start(_arrivals(spark, quotes), track, progress, every)
 
 
 def read_sessions(spark: SparkSession, location: str) -> DataFrame:
     """All sessions so far, the open ones included."""
-    return Table(spark, location, _SESSION_KEY).read_or_empty(_SESSIONS)
+    return Table(spark, location).read_or_empty(_SESSIONS)
 
 
 def sketch_coverage(
@@ -87,15 +89,19 @@ def sketch_coverage(
         # The sketch would ignore the empty string, which is a symbol too.
         symbols=f"hll_sketch_agg(xxhash64(symbol), {_REGISTER_BITS})",
     )
-    coverage = Table(spark, output, ["hour_start"])
+    coverage, day = Table(spark, output), day_number("hour_start")
     changed = project(hours, "window.start AS hour_start", "quote_count", "symbols")
-    return start(changed, lambda batch: batch.land(coverage), progress, every, mode="update")
+
+    def store(batch: Batch) -> None:
+        coverage.upsert(batch.rows, ["hour_start"], day_no=day)
+
+    return start(changed, store, progress, every, mode="update")
 
 
 def read_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Per hour, the estimated distinct symbols of that hour and so far. The running union sees one row per hour."""
     return project(
-        Table(spark, location, ["hour_start"]).read_or_empty(_COVERAGE),
+        Table(spark, location).read_or_empty(_COVERAGE),
         "hour_start",
         "quote_count",
         hour_symbols="hll_sketch_estimate(symbols)",
@@ -114,7 +120,7 @@ def sketch_busiest(
         leaders=f"approx_top_k(symbol, {_REPORTED_SYMBOLS}, {_TRACKED_SYMBOLS})",
     )
     leaders = Table(spark, output)
-    return start(summary, lambda batch: batch.land(leaders, replacing=True), progress, every, mode="complete")
+    return start(summary, lambda batch: leaders.replace(batch.rows), progress, every, mode="complete")
 
 
 def read_busiest(spark: SparkSession, location: str, share: float = 0.01) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.columns import aggregate, extend, project, struct
-from quotewright.functions.times import MINUTE
+from quotewright.functions.times import MINUTE, at_micros
 from quotewright.operators import measures
 from quotewright.operators.alerts import newest_match, with_notification
 from quotewright.operators.joins import Placed
@@ -19,8 +19,8 @@ from quotewright.sources.tables import Table
 from quotewright.sources.topics import QUOTE_TOPIC, RULE_TOPIC, open_topic
 from quotewright.streaming.events import PRICED_EVENT, as_events, event_stream, quotes_of, rules_of
 from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day
-from quotewright.streaming.redelivery import Redeliveries
-from quotewright.streaming.runner import Batch, start
+from quotewright.streaming.redelivery import Arrivals, Redeliveries
+from quotewright.streaming.runner import Batch, Carried, start
 
 NOTIFICATIONS = (
     "batch_no bigint, batch_day date, symbol string, quote_time timestamp, close_price double, "
@@ -29,12 +29,12 @@ NOTIFICATIONS = (
 FIRED_RULES = "rule_id bigint, symbol string, threshold double, quote_id bigint, close_price double, fired_at timestamp"
 SPACED_ALERTS = "quote_id bigint, symbol string, close_price double, alerted_at timestamp, alert_no bigint"
 
-# How often the contenders of all batches are thinned against each other.
+# How often all contenders are thinned against each other, and not just those that are read together.
 _BATCHES_PER_SWEEP = 16
 
-_PAUSES = "symbol string, lowest double, alerted_at timestamp, alerts bigint"
+_PAUSES = "symbol string, arrived_at timestamp, lowest double, alerted_at timestamp, alerts bigint"
 
-# A new rule counts from just after its arrival; what earlier batches left counts from the start.
+# A rule counts from just after its arrival. That time is forgotten once no later quote can share it.
 _IN_FORCE_FROM = f"coalesce(unix_micros(arrived_at) + 1, {-(2**62)})"
 
 
@@ -53,16 +53,18 @@ def notify_newest_match(
     Late messages are dropped. The others never expire: a new rule matches earlier quotes, and an
     old rule keeps matching new ones.
     """
-    seen, contenders = Table(spark, f"{progress}/seen"), Table(spark, f"{progress}/contenders")
+    seen, contenders = Table(spark, f"{progress}/seen"), Carried(spark, f"{progress}/contenders")
     notifications, watermark = Table(spark, outbox), Watermark(spark, progress, resolution=1)
     redeliveries = Redeliveries(seen, ["feed", "row_id"], progress)
 
     def notify(batch: Batch) -> None:
-        events = batch.add(seen, watermark.classify(batch))
-        arrivals = watermark.advance(batch, events)
-        timely = redeliveries.drop(batch, events, arrivals).where(ON_TIME)
-        new = batch.add(contenders, _unbeaten(timely))
-        old = batch.recall(contenders, new.schema)
+        with cached(watermark.classify(batch)) as events:
+            arrivals = watermark.advance(batch, events)
+            timely = redeliveries.first_deliveries(batch, events.where("usable"), arrivals).where(ON_TIME)
+            new = project(timely, "feed", "symbol", "row_id", "price", "event_time", is_new="true")
+            both = extend(contenders.recall(batch, new.schema), is_new="false").union(new)
+            both = contenders.remember(batch, _unbeaten(both, thorough=(batch.number + 1) % _BATCHES_PER_SWEEP == 0))
+        new, old = both.where("is_new"), both.where("NOT is_new")
 
         # New quotes meet all rules in one lane, and old quotes meet new rules in the other.
         quotes = quotes_of(new, "0 AS lane").union(quotes_of(old, "1 AS lane"))
@@ -70,8 +72,6 @@ def notify_newest_match(
         newest = with_notification(newest_match(quotes, rules, on=["symbol", "lane"], per=[]))
         labels = (f"{batch.number}L AS batch_no", f"{batch_day(arrivals)} AS batch_day")
         batch.add(notifications, project(newest.drop("quote_id", "rule_id"), *labels, "*"))
-        if (batch.number + 1) % _BATCHES_PER_SWEEP == 0:
-            batch.step("sweep").remember(contenders, _unbeaten(old.union(new).distinct(), thorough=True))
 
     def messages(location: str, name: str, id_column: str) -> DataFrame:
         topic = open_topic(spark, location, name)
@@ -83,14 +83,14 @@ def notify_newest_match(
     return start(as_events(quote_stream, rule_stream), notify, progress, every)
 
 
-def _unbeaten(events: DataFrame, thorough: bool = False) -> DataFrame:
+def _unbeaten(events: DataFrame, thorough: bool) -> DataFrame:
     """Leave out events that can never be part of a newest match.
 
     A quote is beaten by a newer one of its symbol that closes at least as high, and a rule by a
-    newer one that is at most as high. Unless `thorough`, events are only compared within their
-    input partition, which needs no measuring and still removes nearly all of them.
+    newer one that is at most as high. New and old events do not compete. Unless `thorough`, events are only
+    compared within their input partition, which needs no measuring and still removes nearly all of them.
     """
-    by, order = ["feed", "symbol"], ["_weakness", "row_id"]
+    by, order = ["feed", "symbol", "is_new"], ["_weakness", "row_id"]
     ranked = project(events, *by, "row_id", "price", "event_time", _weakness="IF(feed = 'quotes', -price, price)")
     if thorough:
         series = Series.split(ranked, by, order)
@@ -105,18 +105,18 @@ def fire_rules_once(
     spark: SparkSession, *, quotes: str, rules: str, outbox: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Let each rule alert on the first quote that reaches it after its arrival, and then forget the rule."""
-    waiting, alerts = Table(spark, f"{progress}/waiting"), Table(spark, outbox)
+    waiting, alerts = Carried(spark, f"{progress}/waiting"), Table(spark, outbox)
     first_quote = measures.least("struct(arrived_at, quote_id, close_price)")
     after_arrival = Since("unix_micros(arrived_at)", "unix_micros(armed_at) + 1", {"hit": first_quote})
 
     def fire(batch: Batch) -> None:
         with cached(batch.rows) as events:
             new_rules = rules_of(events, "arrived_at AS armed_at").drop("rule_time")
-            armed = batch.recall(waiting, new_rules.schema).unionByName(new_rules)
+            armed = waiting.recall(batch, new_rules.schema).unionByName(new_rules)
             hits = RuleBook.of(armed).summarise(quotes_of(events, "arrived_at"), after_arrival).where("hit IS NOT NULL")
             columns = (*RULE_KEY, "threshold", "hit.quote_id", "hit.close_price", "hit.arrived_at AS fired_at")
             fired = batch.add(alerts, project(armed.join(hits, RULE_KEY), *columns))
-            batch.remember(waiting, armed.join(fired, "rule_id", "left_anti").hint("rebalance"))
+            waiting.remember(batch, armed.join(fired, "rule_id", "left_anti").hint("rebalance"))
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), fire, progress, every)
 
@@ -136,7 +136,7 @@ def notify_with_cooldown(
     Rules never expire, so all that is kept of a symbol is its lowest threshold and its last alert.
     """
     pause = pause_minutes * MINUTE
-    pauses, alerts = Table(spark, f"{progress}/pauses"), Table(spark, outbox)
+    pauses, alerts = Carried(spark, f"{progress}/pauses"), Table(spark, outbox)
     standing = {
         "lowest": measures.least("lowest"),
         "alerted_at": measures.greatest("alerted_at"),
@@ -146,8 +146,8 @@ def notify_with_cooldown(
     def notify(batch: Batch) -> None:
         with cached(batch.rows) as events:
             new_rules = project(rules_of(events, "arrived_at"), "symbol", "rule_id", "arrived_at", lowest="threshold")
-            marks = batch.recall(pauses, _PAUSES).unionByName(new_rules, allowMissingColumns=True)
-            ladder = Ladder(Placed(marks, _IN_FORCE_FROM, "coalesce(rule_id, 0)"), **standing)
+            marks = pauses.recall(batch, _PAUSES).unionByName(new_rules, allowMissingColumns=True)
+            ladder = Ladder(Placed(marks, _IN_FORCE_FROM, "struct(rule_id)"), **standing)
             classified = ladder.join(quotes_of(events, "arrived_at"), "unix_micros(arrived_at)")
             due = f"coalesce(unix_micros(arrived_at) >= unix_micros(alerted_at) + {pause}, true)"
             candidates = aggregate(
@@ -163,6 +163,7 @@ def notify_with_cooldown(
             )
             sent = project(batch.add(alerts, spaced), "symbol", "alerted_at", alerts="alert_no")
             known = marks.unionByName(sent, allowMissingColumns=True)
-            batch.remember(pauses, aggregate(known, ["symbol"], **measures.calls(standing)))
+            just_now = f"IF(arrived_at < {at_micros(Arrivals.of(events).last)}, NULL, arrived_at) AS arrived_at"
+            pauses.remember(batch, aggregate(known, ["symbol", just_now], **measures.calls(standing)))
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), notify, progress, every)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotewright import schemas
 from quotewright.functions.columns import aggregate, extend, project
 from quotewright.functions.numbers import finite
-from quotewright.functions.times import HOUR, elapsed, utc_hour
+from quotewright.functions.times import HOUR, day_number, elapsed, utc_hour
 from quotewright.operators import indicators
 from quotewright.operators.bars import TRADED_VOLUME
 from quotewright.operators.prices import PRICED_QUOTE, TIMED_QUOTE
@@ -14,7 +14,8 @@ from quotewright.operators.series import Series
 from quotewright.sources.scratch import materialise
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
-from quotewright.streaming.runner import Batch, start
+from quotewright.streaming.history import SYMBOL_BUCKET
+from quotewright.streaming.runner import Batch, Carried, start
 
 INDICATORS = "quote_id bigint, symbol string, close_price double, cma double, sma double, ema double, rsi double"
 FIRST_ARRIVALS = (
@@ -51,12 +52,12 @@ def track_indicators(
     hot symbol is divided like any other series. The periods must stay the same across restarts.
     """
     wanted = indicators.standard(sma_period, ema_period, rsi_period)
-    tails, results = Table(spark, f"{progress}/tails"), Table(spark, output)
+    tails, results = Carried(spark, f"{progress}/tails"), Table(spark, output)
 
     def track(batch: Batch) -> None:
         rows = batch.rows
         if batch.number:
-            earlier = extend(tails.read(before=batch.token), carried="true")
+            earlier = extend(tails.recall(batch), carried="true")
             rows = earlier.unionByName(extend(rows, carried="false"), allowMissingColumns=True)
         series = Series.split(rows, ["symbol"], ["arrived_at", "quote_id"])
         values = materialise(indicators.continue_indicators(series, "close_price", **wanted).rows())
@@ -64,7 +65,7 @@ def track_indicators(
         batch.add(results, project(fresh, "quote_id", "symbol", "close_price", *wanted))
         age = "row_number() OVER (PARTITION BY symbol ORDER BY arrived_at DESC, quote_id DESC)"
         recent = extend(values, age=age).where(f"age <= {indicators.history_rows(**wanted)}")
-        batch.remember(tails, project(recent, *batch.rows.columns, totals="IF(age = 1, totals, NULL)"))
+        tails.remember(batch, project(recent, *batch.rows.columns, totals="IF(age = 1, totals, NULL)"))
 
     priced = folder_stream(spark, quotes, schemas.QUOTES).where(PRICED_QUOTE)
     return start(project(priced, "quote_id", "symbol", "close_price", "arrived_at"), track, progress, every)
@@ -91,15 +92,15 @@ def maintain_hourly_bars(
         volume=TRADED_VOLUME,
         quote_count="count(*)",
     )
-    bars = Table(spark, output, _BAR_KEY)
+    bars, day = Table(spark, output), day_number("hour_start")
     changed = extend(parts, clock_hour="window.start").drop("window")
-    return start(changed, lambda batch: batch.land(bars), progress, every, mode="update")
+    return start(changed, lambda batch: bars.upsert(batch.rows, _BAR_KEY, day_no=day), progress, every, mode="update")
 
 
 def read_hourly_bars(spark: SparkSession, location: str) -> DataFrame:
     """The current bar of every symbol and UTC hour."""
     return aggregate(
-        Table(spark, location, _BAR_KEY).read_or_empty(_BARS),
+        Table(spark, location).read_or_empty(_BARS),
         ["symbol", "hour_start"],
         first_close="min(opening).close_price",
         last_close="max(closing).close_price",
@@ -123,7 +124,14 @@ def pass_first_arrivals(
         stamped, schemas.QUOTE_COLUMNS, first_arrived_at="min(arrived_at)", is_new="min(batch_time) = max(batch_time)"
     )
     firsts = Table(spark, output)
-    return start(sets.where("is_new").drop("is_new"), lambda batch: batch.land(firsts), progress, every, mode="update")
+
+    def store(batch: Batch) -> None:
+        # Spark commits the state only of a batch that was computed, even if its rows are already stored.
+        if batch.part_of(firsts).is_complete():
+            batch.rows.write.format("noop").save(mode="append")
+        batch.add(firsts, batch.rows)
+
+    return start(sets.where("is_new").drop("is_new"), store, progress, every, mode="update")
 
 
 def maintain_board(
@@ -139,10 +147,14 @@ def maintain_board(
         *("symbol", "tick.quote_time", "tick.close_price", "rule.rule_time", "rule.threshold"),
         reached="tick.close_price >= rule.threshold",
     )
-    board = Table(spark, output, ["symbol"])
-    return start(changed, lambda batch: batch.land(board), progress, every, mode="update")
+    board = Table(spark, output)
+
+    def store(batch: Batch) -> None:
+        board.upsert(batch.rows, ["symbol"], bucket=SYMBOL_BUCKET)
+
+    return start(changed, store, progress, every, mode="update")
 
 
 def read_board(spark: SparkSession, location: str) -> DataFrame:
     """The current board, one row per symbol."""
-    return Table(spark, location, ["symbol"]).read_or_empty(_BOARD)
+    return Table(spark, location).read_or_empty(_BOARD)

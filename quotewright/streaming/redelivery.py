@@ -8,6 +8,8 @@ stored has to be consulted. Usually that is nothing, or the batch just before.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from quotewright.streaming.runner import Batch, Notes
 ARRIVAL_SPAN = ("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))")
 
 # A message that reaches back further than this many batches is checked against the whole log.
-_REMEMBERED_BATCHES = 100
+_REMEMBERED_BATCHES = 20
 
 
 class Arrivals(NamedTuple):
@@ -44,18 +46,30 @@ class Redeliveries:
 
     def drop(self, batch: Batch, rows: DataFrame, arrivals: Arrivals) -> DataFrame:
         """The rows that no earlier batch has logged. Repeats within this batch may remain."""
+        # The last few batches that had rows, each with the latest arrival up to then.
         reached = self._notes.recall(batch).get("reached", [])
-        marks = reached[-1:] + ([] if arrivals.last is None else [arrivals.last])
-        self._notes.remember(batch, {"reached": [*reached, max(marks)][-_REMEMBERED_BATCHES:] if marks else []})
+        if arrivals.last is None:
+            self._notes.remember(batch, {"reached": reached})
+            return rows
+        mark = (batch.number, max([arrivals.last, *(latest for _, latest in reached)]))
+        self._notes.remember(batch, {"reached": [*reached, mark][-_REMEMBERED_BATCHES:]})
 
-        overlapping = 0 if arrivals.first is None else sum(mark >= arrivals.first for mark in reached)
+        overlapping = [replace(batch, number=number) for number, latest in reached if latest >= arrivals.first]
         if not overlapping:
             return rows
-        last_writes = overlapping if overlapping < len(reached) else None
-        earlier = self._log.read(rows.schema, before=batch.token, last_writes=last_writes)
+        if len(overlapping) < _REMEMBERED_BATCHES:
+            schema = rows.select(*self._position, "arrived_at").schema
+            earlier = reduce(DataFrame.union, (other.part_of(self._log).read(schema) for other in overlapping))
+        else:
+            earlier = self._log.read().where(f"batch_id != '{batch.name}'")
         seen = earlier.where(f"arrived_at >= {at_micros(arrivals.first)}").select(self._position).distinct()
         return join_on(rows.distinct(), seen, self._position, "left_anti")
 
+    def first_deliveries(self, batch: Batch, rows: DataFrame, arrivals: Arrivals) -> DataFrame:
+        """Like `drop`, for a log that is kept for no other purpose and gets just positions and arrival times."""
+        batch.add(self._log, rows.select(*self._position, "arrived_at"))
+        return self.drop(batch, rows, arrivals)
+
     def log_once(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Add each new row, derived from one of the batch's messages, to the log once."""
         return batch.add(self._log, self.drop(batch, rows.distinct(), Arrivals.of(batch.rows)))

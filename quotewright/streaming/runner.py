@@ -4,19 +4,19 @@ Every service takes a `progress` folder, from which it resumes, and `every`, the
 micro-batches such as "10 seconds". Without `every` it works off what has arrived and stops.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quotewright import settings
 from quotewright.sources.files import Folder
-from quotewright.sources.tables import Table
+from quotewright.sources.scratch import is_local
+from quotewright.sources.tables import Table, no_rows
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -27,46 +27,53 @@ class Batch:
 
     rows: DataFrame
     number: int
-    token: str
+    query_id: str
+
+    @property
+    def name(self) -> str:
+        """The same on every attempt, and different from any batch of a service with other progress."""
+        return f"{self.number:09d}-{self.query_id}"
 
-    def step(self, name: str) -> Batch:
-        """The same batch under another token, for a second write to one table."""
-        return replace(self, token=f"{self.token}-{name}")
+    def part_of(self, table: Table) -> Table:
+        """The partition of an output table that holds this batch's rows."""
+        return table.partition("batch_id", self.name)
 
     def add(self, table: Table, frame: DataFrame) -> DataFrame:
-        """Append or upsert the frame unless an earlier attempt did, and return it as stored."""
-        return table.append(frame, self.token)
+        """Write the frame as this batch's partition unless an earlier attempt did, and return it as stored."""
+        return self.part_of(table).write_once(frame)
+
+
+class Carried:
+    """Rows that each batch leaves for the next.
+
+    Even and odd batches write to two folders in turn. A repeated batch thus finds its input
+    intact, and nothing older is kept, however often the service is restarted.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
 
-    def land(self, table: Table, replacing: bool = False) -> DataFrame:
-        """Store the batch's own rows. They are computed even on a repeat, so that Spark commits its state."""
-        if table.has(self.token):
-            self.rows.write.format("noop").save(mode="append")
-        return self.remember(table, self.rows) if replacing else self.add(table, self.rows)
+    def recall(self, batch: Batch, schema: StructType | str | None = None) -> DataFrame:
+        return self._written_by(batch.number - 1).read(schema) if batch.number else no_rows(self._spark, schema)
 
-    def recall(self, table: Table, schema: StructType | str) -> DataFrame:
-        """The table as the previous batch left it."""
-        return table.read_or_empty(schema, before=self.token)
+    def remember(self, batch: Batch, frame: DataFrame) -> DataFrame:
+        return self._written_by(batch.number).replace(frame)
 
-    def remember(self, table: Table, frame: DataFrame) -> DataFrame:
-        """Replace a state table for the next batch, and let go of versions that no repeat can need."""
-        stored = table.replace(frame, self.token)
-        table.release(before=self.token)
-        return stored
+    def _written_by(self, number: int) -> Table:
+        return Table(self._spark, f"{self._location}/turn={number % 2}")
 
 
 class Notes:
-    """A few plain values that each batch leaves for the next."""
+    """Like `Carried`, for a few plain values."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, location)
 
     def recall(self, batch: Batch) -> dict:
-        return json.loads(self._folder.read_text(f"{batch.number - 1}.json")) if batch.number else {}
+        return json.loads(self._folder.read_text(f"{(batch.number - 1) % 2}.json")) if batch.number else {}
 
     def remember(self, batch: Batch, values: dict) -> None:
-        if not self._folder.children(f"{batch.number}.json"):
-            self._folder.write_text(f"{batch.number}.json", json.dumps(values))
-        self._folder.discard(f"{batch.number - 2}.json")
+        self._folder.write_text(f"{batch.number % 2}.json", json.dumps(values))
 
 
 def start(
@@ -76,8 +83,7 @@ def start(
     checkpoint = Folder(stream.sparkSession, f"{progress}/checkpoint")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        handle(Batch(rows, number, f"{query_id}-{number}"))
+        handle(Batch(rows, number, json.loads(checkpoint.read_text("metadata"))["id"]))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -88,11 +94,13 @@ def start(
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while the query takes its copy of them."""
+    # A cluster's cores at the first start say nothing about later ones, and the checkpoint keeps this number.
+    partitions = spark.sparkContext.defaultParallelism if is_local(spark) else settings.STATE_PARTITIONS.default
     defaults = {
-        # State on disk instead of on the heap, in as many partitions as there are cores.
+        # State on disk instead of on the heap.
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": spark.conf.get(settings.STATE_PARTITIONS.key, str(partitions)),
         # No service waits for the watermark to emit rows, so a batch without data has nothing to do.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quotewright.operators.archive import DAY_KEY, close_changes
+from quotewright.operators.archive import close_changes
 from quotewright.plans import archive, indicators, replays
 from quotewright.sources.database import BarTable, trial_database
 from quotewright.sources.tables import Table, load
@@ -25,7 +25,7 @@ def test_csv_load_replaces_the_archive_and_accounts_for_every_line(spark, data_d
     expected = [(file, line, *row) for file, line, row in rows if isinstance(row, tuple)]
     for _ in range(2):
         assert_same_rows(archive.csv_to_archive(spark, data_dir, **places), expected)
-    assert_same_rows(Table(spark, places["archive"]).read(), expected)
+    assert_same_rows(spark.read.parquet(places["archive"]), expected)
     assert_same_rows(Table(spark, places["rejects"]).read().drop("record"), [r for r in rows if isinstance(r[2], str)])
 
 
@@ -40,8 +40,9 @@ def test_streamed_messages_are_logged_and_then_archived_or_rejected_once(spark,
     places = {name: str(tmp_path / name) for name in ("rejects", "audit")}
     stored = replays.stream_archive_ingest(spark, data_dir, **places)
     assert_same_rows(stored, [(*at, *row) for at, _, row in _outcomes(data_dir) if isinstance(row, tuple)])
-    assert_same_rows(Table(spark, places["rejects"]).read(), _expected_rejects(data_dir))
-    assert_same_rows(Table(spark, places["audit"]).read(), run_sql(data_dir, "SELECT DISTINCT * FROM quote_messages"))
+    assert_same_rows(spark.read.parquet(places["rejects"]).drop("batch_id"), _expected_rejects(data_dir))
+    logged = spark.read.parquet(places["audit"]).drop("batch_id")
+    assert_same_rows(logged, run_sql(data_dir, "SELECT DISTINCT * FROM quote_messages"))
 
 
 def test_every_appended_quote_is_stored_or_rejected(spark, awkward_dir, tmp_path):
@@ -74,7 +75,7 @@ def test_cleaning_a_cleaned_archive_changes_nothing(spark, awkward_dir, tmp_path
 
 def test_merging_the_same_closes_again_changes_nothing(spark, awkward_dir, tmp_path):
     archive.archive_upsert(spark, awkward_dir, output=str(tmp_path))
-    stored = Table(spark, str(tmp_path), DAY_KEY).read()
+    stored = spark.read.parquet(str(tmp_path))
     assert close_changes(stored, load(spark, awkward_dir, "live_quotes")).count() == 0
 
 

@@ -1,7 +1,9 @@
 """Services under other batch boundaries, crashes and redeliveries."""
 
 import json
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from quotewright.plans import indicators, replays
 from quotewright.sources.database import trial_database
+from quotewright.sources.files import Folder
 from quotewright.sources.tables import Table, load
 from quotewright.sources.topics import folder_stream, open_topic
-from quotewright.streaming import ingest, matching, notifications
+from quotewright.streaming import ingest, matching, notifications, redelivery
 from quotewright.streaming.events import PRICED_EVENT, as_events, quotes_of, rules_of
+from quotewright.streaming.history import QuoteHistory
 from quotewright.streaming.replay import Replay
+from quotewright.streaming.runner import Batch
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows, at, configured, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, at, configured, plan_of, rows_of, run_sql, write_tables
 from tests.test_against_sql import STATEMENTS
 
 
@@ -40,18 +45,22 @@ def deliver(tmp_path):
 @pytest.fixture
 def crashing(monkeypatch):
     """Make replayed services die once right after each write of a batch, and restart them until they get through."""
-    crashed, write = set(), Table._write
+    crashed, current = set(), {}
 
-    def write_then_crash(table, frame, kind, token):
-        stored = write(table, frame, kind, token)
-        if token and (table.location, token) not in crashed:
-            crashed.add((table.location, token))
-            raise RuntimeError("planned crash")
-        return stored
+    def then_crash(write):
+        def write_then_crash(target, *arguments):
+            stored = write(target, *arguments)
+            if current and (step := (target.location, current["slice"])) not in crashed:
+                crashed.add(step)
+                raise RuntimeError("planned crash")
+            return stored
+
+        return write_then_crash
 
     def run(replay, start_service):
         for slice_no in replay.waiting:
             replay.release(slice_no)
+            current["slice"] = slice_no
             while True:
                 try:
                     start_service().awaitTermination()
@@ -59,7 +68,8 @@ def crashing(monkeypatch):
                 except StreamingQueryException as error:
                     assert "planned crash" in str(error)
 
-    monkeypatch.setattr(Table, "_write", write_then_crash)
+    for owner, write in ((Table, "replace"), (Table, "replace_partitions"), (Folder, "write_text")):
+        monkeypatch.setattr(owner, write, then_crash(getattr(owner, write)))
     monkeypatch.setattr(Replay, "run", run)
     yield
     assert crashed
@@ -132,7 +142,8 @@ def test_close_feed_has_one_point_per_well_formed_message(spark, data_dir):
     assert_same_rows(replays.stream_close_feed(spark, data_dir), expected, tolerance=0)
 
 
-def test_a_redelivery_is_dropped_however_many_batches_later_it_comes(spark, places, deliver):
+def test_a_redelivery_is_dropped_however_many_batches_later_it_comes(spark, places, deliver, monkeypatch):
+    monkeypatch.setattr(redelivery, "_REMEMBERED_BATCHES", 4)
     locations = places("topic", "output")
     messages = [_message(n, f"03-{n + 1:02d}", close=n) for n in range(6)]
     for offsets in ([], [1, 1], [2], [], [3], [3, 4], [2, 5], [1, 0]):
@@ -176,8 +187,75 @@ def test_expired_rows_are_forgotten_but_one_dated_ahead_is_kept(spark, places, d
         deliver("quotes", "live_quotes", [{"quote_id": day, "symbol": "AAA", "close_price": 2.0, **times}])
         run().awaitTermination()
     assert rows_of(Table(spark, locations["output"]).read().select("quote_id", "rule_id")) == [(2, 1), (20, 19)]
-    remembered = Table(spark, locations["progress"] + "/memory").read().select("feed", "row_id")
-    assert rows_of(remembered) == [("quotes", 20), ("rules", 19)]
+    quotes, rules = (spark.read.parquet(f"{locations['progress']}/{name}/turn=0") for name in ("quotes", "rules"))
+    assert (rows_of(quotes.select("quote_id")), rows_of(rules.select("rule_id"))) == ([(20,)], [(19,)])
+
+
+@pytest.mark.parametrize(
+    ("service", "output"), [(matching.match_within_lifetime, "output"), (notifications.fire_rules_once, "outbox")]
+)
+def test_stored_state_stays_bounded_over_twenty_restarts(spark, places, deliver, service, output):
+    locations, stored = places("quotes", "rules", output), []
+    for n in range(20):
+        set_at = at("01-01") + timedelta(days=4 * n)
+        quoted = dict.fromkeys(["quote_time", "arrived_at"], set_at + timedelta(hours=1))
+        rule = {"rule_id": n, "symbol": "AAA", "threshold": 1.0, "rule_time": set_at, "arrived_at": set_at}
+        deliver("rules", "alert_rules", [rule])
+        deliver("quotes", "live_quotes", [{"quote_id": n, "symbol": "AAA", "close_price": 2.0, **quoted}])
+        service(spark, **locations).awaitTermination()
+        stored.append(sum(pq.read_metadata(path).num_rows for path in Path(locations["progress"]).rglob("*.parquet")))
+    assert rows_of(spark.read.parquet(locations[output]).select("quote_id", "rule_id")) == [(n, n) for n in range(20)]
+    assert max(stored) == max(stored[:4]) <= 7
+
+
+def test_new_rules_read_only_their_bucket_of_earlier_quotes(spark, awkward_dir, tmp_path):
+    events = as_events(load(spark, awkward_dir, "live_quotes"), load(spark, awkward_dir, "alert_rules"))
+    quotes, history = quotes_of(events.where(PRICED_EVENT), "arrived_at"), QuoteHistory(spark, str(tmp_path))
+    first, second = (Batch(events, number, "query") for number in (0, 1))
+    for batch in (first, first, second):
+        history.add(batch, quotes)
+    rule = spark.sql("SELECT 'AAA' AS symbol, 100D AS threshold")
+
+    assert history.within_reach(second, rule.limit(0)).inputFiles() == []
+    reached = history.within_reach(second, rule)
+    assert len({name.split("/")[-3] for name in reached.inputFiles()}) == 1 < len(list(tmp_path.glob("bucket=*")))
+    assert "GreaterThanOrEqual(close_price,100.0)" in plan_of(reached)
+    assert_same_rows(reached.where("symbol = 'AAA'"), quotes.where("symbol = 'AAA' AND close_price >= 100"))
+    for closes in (pq.read_table(path)["close_price"].to_pylist() for path in tmp_path.rglob("*.parquet")):
+        assert closes == sorted(closes)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        replays.stream_alert_cooldown,
+        replays.stream_fire_once_alerts,
+        replays.stream_threshold_matches,
+        replays.stream_rule_ttl_matches,
+        replays.stream_static_matches,
+        replays.stream_indicators,
+        replays.stream_hourly_bars,
+        replays.stream_quote_dedup,
+        replays.stream_quote_board,
+        replays.stream_feed_sessions,
+    ],
+)
+def test_a_cut_between_rows_that_arrived_together_changes_nothing(spark, tmp_path, monkeypatch, job):
+    times = {1: at("03-04 10:00"), 2: at("03-04 10:00"), 3: at("03-04 10:30")}
+    quotes = [
+        {"quote_id": n, "symbol": "AAA", "close_price": 2.0, "quote_time": time, "arrived_at": time}
+        for n, time in times.items()
+    ]
+    rule = {"rule_id": 0, "symbol": "AAA", "threshold": 1.0, "rule_time": times[1], "arrived_at": times[1]}
+    folder = write_tables(tmp_path, live_quotes=quotes, alert_rules=[rule])
+    undivided = rows_of(job(spark, folder, batches=1))
+
+    def row_by_row(_, **feeds):
+        return Replay("place", **{name: feed.withColumn("place", feed[0]) for name, feed in feeds.items()})
+
+    monkeypatch.setattr(Replay, "evenly", row_by_row)
+    assert undivided
+    assert_same_rows(job(spark, folder), undivided)
 
 
 def test_csv_files_flow_through_the_topic_and_the_archive_to_indicators(spark, places, tmp_path):

@@ -3,11 +3,10 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from quotewright.plans import upkeep
-from quotewright.sources.files import Folder
 from quotewright.sources.scratch import scratch_folder, shared_folder
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import KafkaTopic, open_topic
@@ -21,66 +20,47 @@ def frame(spark):
     return lambda *rows: spark.createDataFrame(list(rows), SCHEMA)
 
 
-def test_a_table_is_its_last_replacement_plus_the_additions_since(spark, tmp_path, frame):
+def test_any_parquet_reader_sees_the_last_replacement_plus_the_additions_since(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path / "with space"))
     assert rows_of(table.read_or_empty(SCHEMA)) == []
     table.append(frame(("old", 0)))
-    table.replace(frame(("a", 1)))
-    assert rows_of(table.append(frame(("a", 2)), token="second")) == [("a", 2)]
-    assert rows_of(table.read()) == [("a", 1), ("a", 2)]
-    assert rows_of(table.read(before="second")) == [("a", 1)]
-    assert rows_of(table.read(last_writes=1)) == [("a", 2)]
+    Table(spark, table.location).replace(frame(("a", 1)))
+    table.append(frame(("a", 2)))
+    assert rows_of(spark.read.parquet(table.location)) == rows_of(pq.read_table(table.location)) == [("a", 1), ("a", 2)]
 
 
-def test_repeating_a_named_write_changes_nothing(spark, tmp_path, frame):
+def test_only_a_write_that_failed_is_made_again(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path))
+    with pytest.raises(PySparkException):
+        table.write_once(frame(("b", 1), ("c", 0)).selectExpr("key", "int(1 / value) AS value"))
     for value in (1, 2):
-        assert rows_of(Table(spark, str(tmp_path)).append(frame(("a", value)), token="load-1")) == [("a", 1)]
-    assert rows_of(Table(spark, str(tmp_path)).read()) == [("a", 1)]
+        assert rows_of(table.write_once(frame(("a", value)))) == [("a", 1)]
+    assert rows_of(spark.read.parquet(table.location)) == [("a", 1)]
 
 
-def test_upserts_replace_by_the_stored_key_also_after_compaction(spark, tmp_path, frame):
-    table = Table(spark, str(tmp_path), ["key"])
-    table.upsert(frame(("a", 1), ("b", 1), (None, 1)))
-    table.upsert(frame(("a", None), (None, 2)))
-    expected = [(None, 2), ("a", None), ("b", 1)]
-    assert rows_of(upkeep.read_table(spark, location=str(tmp_path))) == expected
-    assert rows_of(upkeep.compact_table(spark, location=str(tmp_path))) == rows_of(table.read()) == expected
-    with pytest.raises(ValueError, match="has the key"):
-        Table(spark, str(tmp_path), ["value"])
+def test_upserts_replace_by_key_and_rewrite_only_their_partitions(spark, tmp_path, frame):
+    def upsert(*rows):
+        Table(spark, str(tmp_path)).upsert(frame(*rows), ["key"], size="coalesce(length(key), 0)")
+        return sorted((tmp_path / "size=2").iterdir())
 
+    assert upsert(("a", 1), ("b", 1), ("cc", 1), (None, 1)) == upsert(("a", None), (None, 2)) == upsert()
+    assert rows_of(spark.read.parquet(str(tmp_path)).drop("size")) == [(None, 2), ("a", None), ("b", 1), ("cc", 1)]
 
-def test_a_failed_write_leaves_the_content_as_it_was(spark, tmp_path, frame):
-    table = Table(spark, str(tmp_path))
-    table.replace(frame(("a", 1)))
+
+def test_a_table_can_be_replaced_by_what_is_made_from_it(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path / "with space"))
+    table.replace(frame(("a", 1), ("b", 0)))
     with pytest.raises(PySparkException):
-        table.replace(frame(("b", 1), ("c", 0)).selectExpr("key", "int(1 / value) AS value"), token="retry")
-    assert rows_of(table.read()) == [("a", 1)]
-    table.replace(frame(("b", 2)), token="retry")
-    assert rows_of(table.read()) == [("b", 2)]
+        table.replace(table.read().selectExpr("key", "int(1 / value) AS value"))
+    assert rows_of(table.replace(table.read().selectExpr("key", "value + 1 AS value"))) == [("a", 2), ("b", 1)]
 
 
-def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path, frame):
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_not_overwritten(spark, tmp_path, frame, target):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ValueError, match="already holds files"):
-        Table(spark, str(tmp_path)).replace(frame(("a", 1)))
-
-
-def test_only_an_objects_own_superseded_writes_are_released(spark, tmp_path, frame):
-    Table(spark, str(tmp_path)).replace(frame(("a", 0)), token="foreign")
-    table = Table(spark, str(tmp_path))
-    for token in ("first", "second", "third"):
-        table.replace(frame((token, 1)), token)
-    table.release(before="third")
-    assert sorted(path.name.split("-")[-1] for path in tmp_path.iterdir()) == ["foreign", "second", "third"]
-
-
-def test_a_folder_discards_nothing_that_it_did_not_create(spark, tmp_path):
-    (tmp_path / "theirs").mkdir()
-    folder = Folder(spark, str(tmp_path))
-    with pytest.raises(FileExistsError):
-        folder.claim("theirs")
-    folder.discard("theirs")
-    assert folder.children() == ["theirs"]
+        Table(spark, str(tmp_path / target)).replace(frame(("a", 1)))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import extend, join_on, latest, struct
 from quotewright.operators.series import Series
-from quotewright.operators.skew import profile_keys
+from quotewright.operators.skew import is_small, profile_keys
 from quotewright.operators.windows import Ordering
 from quotewright.sources.scratch import materialise
 
@@ -19,7 +19,7 @@ def one_per_day(rows: DataFrame, day: str, version: Sequence[str]) -> Series:
     symbols are first collapsed by an aggregate. All others are sorted out within the one shuffle
     that puts the series in order anyway.
     """
-    if (profile := profile_keys(rows, ["symbol"])).skewed:
+    if not is_small(rows) and (profile := profile_keys(rows, ["symbol"])).skewed:
         hot_symbols = F.broadcast(materialise(profile.hot_keys()))
         hot, others = (join_on(rows, hot_symbols, ["symbol"], how, equals="<=>") for how in ("left_semi", "left_anti"))
         values = [column for column in rows.columns if column not in ("symbol", day)]

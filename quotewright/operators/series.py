@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quotewright.functions.columns import aggregate, evaluate_once, extend, join_on, listed, project, struct
 from quotewright.functions.numbers import fading
 from quotewright.operators.measures import DecayedSum, Lookback, Measure, count, lookback
-from quotewright.operators.skew import KeyProfile, profile_keys
+from quotewright.operators.skew import KeyProfile, is_small, profile_keys
 from quotewright.operators.windows import WHOLE, Ordering, add_decayed, add_rolling, add_running
 from quotewright.sources.scratch import materialise
 
@@ -62,6 +62,8 @@ class Series:
         Without `by` columns the whole frame is one series. The frame is read more than once, so it
         must be deterministic, and should be stored first if it is costly to compute.
         """
+        if by and is_small(frame):
+            return cls.bounded(frame, by, order)
         profile = profile_keys(frame, by)
         if by and not profile.skewed:
             return cls.bounded(frame, by, order)

@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 65_536
 # Even where partitions are larger, a key with more rows is divided, as far as MAX_HOT_KEYS allows.
 _COMFORTABLE_ROWS = 4_000_000
 
+_TYPICAL_ROW_BYTES = 32
+
 
 @dataclass(frozen=True)
 class KeyProfile:
@@ -37,6 +39,12 @@ class KeyProfile:
         return self.counts.where(f"_rows > {self.fair_share}")
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the size of its files alone shows that one task could take the whole frame."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _TYPICAL_ROW_BYTES * settings.HOT_KEY_ROWS.of(frame.sparkSession)
+
+
 def profile_keys(frame: DataFrame, keys: Sequence[str]) -> KeyProfile:
     """Count rows per key. This reads only the key and filter columns and shuffles only the counts."""
     spark = frame.sparkSession

@@ -1,7 +1,8 @@
 """Strict validation and lenient field access for JSON text.
 
 Spark's parser stops after the first value and ignores what follows it. To tell exactly one value
-from one with a tail, the text is parsed as the first element of an array that ends in a marker.
+from one with a tail, the text is parsed as the first element of an array that ends in a marker. The
+marker is a digest of the text, so the text cannot contain it.
 """
 
 from collections.abc import Mapping
@@ -13,18 +14,23 @@ MILLISECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MICROSECOND_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _PADDED_NUMBER = r"^[ \t\r\n]*-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?[ \t\r\n]*\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_marked(payload: str, fields: Mapping[str, str]) -> str:
     """Parse UTF-8 bytes as an object with the given keys and types, for `sole_object` to unwrap."""
     schema = "array<struct<" + listed(f"`{key}`: {kind}" for key, kind in fields.items()) + ", _end: string>>"
-    text = f"""concat('[', try_validate_utf8(string({payload})), ',{{"_end":""}}]')"""
-    return f"from_json({text}, '{schema}', map('allowSingleQuotes', 'false'))"
+    text = f"string({payload})"
+    # Besides NaN, Infinity and -Infinity, which senders write, the parser would take +Infinity, +INF and -INF.
+    suspect = f"contains({text}, 'INF') OR contains({text}, '+Inf')"
+    misspelt = f"({suspect}) AND regexp_replace({text}, r'{_STRING}', '') RLIKE 'INF|[+]Inf'"
+    marked = f"""concat('[', try_validate_utf8({text}), ',{{"_end":"', sha2({payload}, 256), '"}}]')"""
+    return f"from_json(IF({misspelt}, NULL, {marked}), '{schema}', map('allowSingleQuotes', 'false'))"
 
 
-def sole_object(marked: str) -> str:
+def sole_object(marked: str, payload: str) -> str:
     """The object found by `parse_marked`; null unless the payload was exactly one JSON object."""
-    return f"IF(size({marked}) = 2 AND get({marked}, 1)._end IS NOT NULL, get({marked}, 0), NULL)"
+    return f"IF(size({marked}) = 2 AND get({marked}, 1)._end = sha2({payload}, 256), get({marked}, 0), NULL)"
 
 
 def string_field(variant: str) -> str:
@@ -32,12 +38,22 @@ def string_field(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def number_field(variant: str, data_type: str = "double") -> str:
-    """A finite JSON number, converted from its digits as written; null for any other value.
+def number_field(variant: str) -> str:
+    """A finite JSON number; null for any other value.
 
     Rendered as JSON, strings, NaN and infinities all come out in quotes, so only numbers convert.
     """
-    return f"try_cast(to_json({variant}) AS {data_type})"
+    return f"try_cast(to_json({variant}) AS DOUBLE)"
+
+
+def decimal_field(variant: str, payload: str, key: str, data_type: str) -> str:
+    """A JSON number rounded from its digits as written; null for any other value or if it does not fit.
+
+    A variant holds a number with an exponent or over 38 digits only as a double, so its text is read again.
+    """
+    as_written = f"from_json(string({payload}), '`{key}` string').`{key}`"
+    inexact = f"schema_of_variant({variant}) = 'DOUBLE' AND abs(double({variant})) BETWEEN 1e-40 AND 1e40"
+    return f"try_cast(IF({inexact}, {as_written}, to_json({variant})) AS {data_type})"
 
 
 def integer_field(variant: str) -> str:
@@ -48,8 +64,8 @@ def integer_field(variant: str) -> str:
 def is_one_value(text: str) -> str:
     """Whether the text is exactly one strictly valid JSON value; false for null."""
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    marked = f"""from_json(concat('[', {text}, ',"end"]'), 'array<string>', {options})"""
-    return f"coalesce({text} RLIKE r'{_PADDED_NUMBER}' OR slice({marked}, 2, 2) = array('end'), false)"
+    marked = f"""from_json(concat('[', {text}, ',"', sha2({text}, 256), '"]'), 'array<string>', {options})"""
+    return f"coalesce({text} RLIKE r'{_PADDED_NUMBER}' OR slice({marked}, 2, 2) = array(sha2({text}, 256)), false)"
 
 
 def whole_text_number(text: str) -> str:

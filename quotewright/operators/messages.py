@@ -45,10 +45,10 @@ def decode_rules(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_quotes(quotes: DataFrame, *kept: str, time: str = "quote_time") -> DataFrame:
-    """The `kept` columns and a `payload` for each quote. `time` may be a timestamp or text."""
+def encode_quotes(quotes: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns and a `payload` for each quote."""
     prices = {key: finite(column) for column, key in PRICE_KEYS.items()}
-    fields = {"date": time, **prices, "volume": "volume", "name": "symbol"}
+    fields = {"date": "quote_time", **prices, "volume": "volume", "name": "symbol"}
     return project(quotes, *kept, payload=json_text.encode_object(fields, json_text.MICROSECOND_TIME))
 
 
@@ -75,4 +75,4 @@ def review_submissions(submissions: DataFrame) -> DataFrame:
 
 def _parse(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     marked = evaluate_once(messages, _marked=json_text.parse_marked("payload", fields))
-    return extend(marked, fields=json_text.sole_object("_marked")).drop("_marked")
+    return extend(marked, fields=json_text.sole_object("_marked", "payload")).drop("_marked")

@@ -35,14 +35,19 @@ BROKEN_PAYLOADS = [
     b'[{"name": "HOT", "close": 1}]',
     b'{"name": "\xff\xfe", "close": 1}',
     b'{"name": "HOT", "close": 01}',
+    b'{"name": "HOT", "close": 1},{"_end":""}] junk',
+    b'{"name": "HOT", "close": +INF}',
+    b'{"name": "\\" INF", "extra": [+Infinity]}',
 ]
 ODD_NUMBERS = ["NaN", "Infinity", "-Infinity", "null", "true", '"12.5"', '"NaN"', "[1]", '{"close": 1}', "1e999"]
 ODD_NUMBERS += ["12", "1e2", "1e300", "1e-300", "1.2345675", "1.23456749999999999999", "9999.9999995", "-10000"]
+ODD_NUMBERS += ["123456749999999999999e-20", "1.2345674" + "9" * 40, '"+INF"']
 ODD_VOLUMES = ["3.0", "1e2", '"7"', "null", "2147483647", "2147483648", "-2147483649", "9223372036854775808"]
 ODD_TIMES = ["2024-03-05", "2024-02-30", "2024-03-05T23:30:00.123456-03:30", "15/03/2024", "2024", "soon", None]
 ODD_TIMES += ["2024-03-05T25:00:00Z", "2024-03-10T02:30:00Z", "2024-03-05T10:00Z", "1969-12-31T23:59:59.5Z"]
 ENTRIES = ["150.5", " 7 ", "7\n", "-0.5e1", "0", "1e999", "9" * 2000, "true", "null", '"5"', "[5]", '{"a": [1, {}]}']
 ENTRIES += [None, "", " ", "NaN", "[NaN]", "+5", "05", "5.", ".5", "5,5", "5 now", "5]", "$5", "'5'", "\uff11\uff12"]
+ENTRIES += ['5,"end"] now']
 HEADERS = [
     "date,open,high,low,close,adjClose,volume",
     "\ufeffdate,open,high,low,close,adjClose,volume\r",
@@ -51,6 +56,7 @@ HEADERS = [
 ]
 ODD_FIELDS = ["", "null", "NaN", "Infinity", '"1,200"', " 7 ", '" 7.5"', "+3", ".5", "1e2", "1e999", "5d", "0x10"]
 ODD_FIELDS += ["9999.9999995", "2147483648", "9223372036854775808", '"say ""hi"", ok"', "2023-02-30", "2023-1-5"]
+ODD_FIELDS += ["1.23456749999999999999", "9999.99999949999999999", "-007.", "-.5e1", "00", "-0.", "0.e3", "+0.50"]
 
 
 def write_all(folder: Path, seed: int) -> str:

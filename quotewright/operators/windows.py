@@ -7,15 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import extend, listed
-from quotewright.functions.numbers import limbs
 from quotewright.operators.measures import DecayedSum, Lag, Lookback, Measure, Moving
 
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-# Spark adds up a sliding frame afresh for every row; longer sums are differences of running sums.
-_LONGEST_SLIDING_FRAME = 24
+# Spark adds up a sliding frame afresh for every row; longer sums are put together from shorter ones.
+_SLIDING_ROWS = 16
 
 # How many powers of ten the weights span within one block of a decayed sum.
 _FEWEST_DIGITS, _MOST_DIGITS = 50, 210
@@ -35,21 +34,30 @@ class Ordering:
 
 
 def add_rolling(frame: DataFrame, ordering: Ordering, terms: Mapping[str, Lookback]) -> DataFrame:
-    """Add the lags, then the moving aggregates, which may refer to the lags."""
-    lags, sums, prefixes, differences = {}, {}, {}, {}
+    """Add the lags, then the moving aggregates, which may refer to the lags.
+
+    Nothing is ever subtracted from a sum, so a value has no effect once it has left the window.
+    """
+    lags, sums, pieces, assembled = {}, {}, {}, {}
+
+    def sliding(value: str, rows: int) -> str:
+        return f"sum(coalesce({value}, 0D)) {ordering.over(f'ROWS {rows - 1} PRECEDING')}"
+
     for name, term in terms.items():
         if isinstance(term, Lag):
             lags[name] = f"lag({term.value}, {term.rows}) {ordering.over()}"
         elif isinstance(term, Moving):
             sums[name] = f"{term.call} {ordering.over(f'ROWS {term.rows - 1} PRECEDING')}"
-        elif term.rows <= _LONGEST_SLIDING_FRAME:
-            sums[name] = f"sum(coalesce({term.value}, 0D)) {ordering.over(f'ROWS {term.rows - 1} PRECEDING')}"
+        elif term.rows <= _SLIDING_ROWS:
+            sums[name] = sliding(term.value, term.rows)
         else:
-            parts = dict(zip((f"{name}_coarse", f"{name}_rest"), limbs(f"coalesce({term.value}, 0D)")))
-            prefixes |= {part: f"sum({limb}) {ordering.over(_SO_FAR)}" for part, limb in parts.items()}
-            differences[name] = " + ".join(f"({p} - lag({p}, {term.rows}, 0D) {ordering.over()})" for p in parts)
-    frame = extend(extend(frame, **lags), **sums, **prefixes)
-    return extend(frame, **differences).drop(*prefixes) if prefixes else frame
+            step = max(_SLIDING_ROWS, math.isqrt(term.rows))
+            lengths = {back: min(step, term.rows - back) for back in range(0, term.rows, step)}
+            pieces |= {f"{name}_of_{rows}": sliding(term.value, rows) for rows in lengths.values()}
+            earlier = (f"lag({name}_of_{rows}, {back}, 0D) {ordering.over()}" for back, rows in lengths.items())
+            assembled[name] = " + ".join(earlier)
+    frame = extend(extend(frame, **lags), **sums, **pieces)
+    return extend(frame, **assembled).drop(*pieces) if pieces else frame
 
 
 def add_running(frame: DataFrame, ordering: Ordering, measures: Mapping[str, Measure]) -> DataFrame:
@@ -67,15 +75,15 @@ def add_decayed(frame: DataFrame, ordering: Ordering, clock: str, sums: Mapping[
     """Add sums whose terms shrink by their ratio for each later tick of the `clock` column.
 
     The sum of x(i) * r^(t - i) equals r^t times a plain running sum of x(i) * r^-i, but those
-    weights overflow on a long series. So they start afresh in each block of ticks, and a block
-    inherits the final sum of the one before. Still older blocks weigh less than 1e-50.
+    weights overflow on a long series. So they rise to 1 within each block of ticks and start afresh, and
+    a block inherits the final sum of the one before. Still older blocks weigh less than 1e-50.
     """
     in_block = Ordering((*ordering.by, "_block"), ordering.order).over(_SO_FAR)
     earlier = Ordering(ordering.by, ("_block",)).over("RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     for size, terms in _by_block_size(sums).items():
         weights, block_sums, results = {"_block": f"{clock} DIV {size}"}, {}, {}
         for name, term in terms.items():
-            weights[f"{name}_weight"] = f"pow({term.ratio!r}D, -({clock} % {size}))"
+            weights[f"{name}_weight"] = f"pow({term.ratio!r}D, {size - 1} - {clock} % {size})"
             block_sums[name] = f"sum(({term.value}) * {name}_weight) {in_block}"
             inherited = f"IF(max(_block) {earlier} = _block - 1, max_by({name}, {clock}) {earlier}, 0)"
             results[name] = f"({name} + {inherited} * {term.ratio**size!r}D) / {name}_weight"

@@ -8,7 +8,6 @@ from quotewright.functions.columns import aggregate, extend, listed, project
 from quotewright.operators import measures
 from quotewright.operators.indicators import add_indicators, derive, moving_mean, recent_moves, rolling_rsi, trend
 from quotewright.operators.measures import Lag
-from quotewright.operators.prices import clipped_return
 from quotewright.operators.series import Series
 
 
@@ -77,7 +76,10 @@ def zone_episodes(daily: Series, period: int, oversold: int, overbought: int) ->
 
 
 def outcomes_by_rsi(daily: Series, period: int, horizon: int) -> DataFrame:
-    """Per ten-point band of the rolling RSI, how prices moved over the `horizon` rows that followed."""
+    """Per ten-point band of the rolling RSI, how prices moved over the `horizon` rows that followed.
+
+    A tenfold wrong price moves the plain mean a lot; in the geometric mean its rise and its fall cancel.
+    """
     if horizon < 1:
         raise ValueError("the horizon must be at least one row")
     days = add_indicators(daily, "price", rsi=rolling_rsi(period))
@@ -88,5 +90,6 @@ def outcomes_by_rsi(daily: Series, period: int, horizon: int) -> DataFrame:
         observations="count(*)",
         rose="count_if(price > price_then)",
         fell="count_if(price < price_then)",
-        mean_return=f"avg({clipped_return('price', 'price_then')})",
+        mean_return="avg(price / price_then - 1)",
+        geometric_mean_return="expm1(avg(ln(price) - ln(price_then)))",
     )

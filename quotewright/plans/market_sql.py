@@ -45,7 +45,7 @@ _ROLLING_RSI = rounded(f"10000 * sum(greatest(d, 0)) {last_rows(14)}", f"sum(abs
 RSI_FORWARD_RETURNS = f"""
 SELECT least(90, rsi // 1000 * 10)::INT AS rsi_from, count(*) AS observations,
        count(*) FILTER (later > x) AS rose, count(*) FILTER (later < x) AS fell,
-       avg(greatest(-0.2, least(0.2, later / x - 1))) AS mean_return
+       avg(later / x - 1) AS mean_return, geomean(later / x) - 1 AS geometric_mean_return
 FROM (SELECT n, x, lead(x, 5) {SO_FAR} AS later, {_ROLLING_RSI} AS rsi FROM {DAILY_SERIES})
 WHERE n > 14 AND rsi IS NOT NULL AND later IS NOT NULL
 GROUP BY 1

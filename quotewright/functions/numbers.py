@@ -37,6 +37,11 @@ def from_micros(amount: str) -> str:
     return f"({amount} / 1e6)"
 
 
+def six_decimals(price: str) -> str:
+    """A price rounded like `micros`. From 10^9 on, a double has no more decimals to round."""
+    return f"IF(abs({price}) < 1e9, {from_micros(micros(price))} + 0D, {price})"
+
+
 def limbs(amount: str) -> tuple[str, str]:
     """A whole number as a multiple of 2^20 and a small rest.
 

@@ -8,7 +8,6 @@ end is summarised again in a further pass.
 
 from collections import deque
 from collections.abc import Iterator
-from decimal import Decimal
 from math import isqrt
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from quotewright import settings
 from quotewright.functions.columns import aggregate, extend, listed, project
-from quotewright.functions.numbers import clip, micros
+from quotewright.functions.numbers import six_decimals
 from quotewright.functions.times import utc_day
 from quotewright.operators.joins import Lookup
 from quotewright.operators.prices import TIMED_QUOTE
@@ -26,23 +25,22 @@ from quotewright.sources.scratch import materialise
 ship_with_tasks(__name__)
 
 _GROUP = ("symbol", "_day")
-_PRICE = clip("close_price", -9e21, 9e21)
-_UNBOUNDED = 10**28
+_LEVEL = six_decimals("close_price")
 
 # Squares are summed in two limbs of this base, to stay within 38 digits for any price.
 _LIMB = 10**14
 
-# One row per iteration that removed something: the levels kept before it and after it.
+# One row per iteration that removed something: the levels between which prices stay before it and after it.
 _BOUNDS = ("_old_low", "_old_high", "_low", "_high")
 _ITERATIONS_DDL = listed(
-    ["symbol string, _day date, round_no int", *(f"{bound} decimal(38,0)" for bound in _BOUNDS), "_unfinished boolean"]
+    ["symbol string, _day date, round_no int", *(f"{bound} double" for bound in _BOUNDS), "_unfinished boolean"]
 )
 _ITERATIONS = pa.schema(
     [
         ("symbol", pa.string()),
         ("_day", pa.date32()),
         ("round_no", pa.int32()),
-        *((bound, pa.decimal128(38, 0)) for bound in _BOUNDS),
+        *((bound, pa.float64()) for bound in _BOUNDS),
         ("_unfinished", pa.bool_()),
     ]
 )
@@ -57,10 +55,9 @@ def flag_bad_ticks(quotes: DataFrame, sigmas: int = 4) -> DataFrame:
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1")
     rows = extend(quotes.where(TIMED_QUOTE), _day=utc_day("quote_time"))
-    level = f"CAST({micros(_PRICE)} AS DECIMAL(28, 0))"
     suspects = Lookup(_suspect_groups(rows, sigmas), _GROUP).join(rows, "left_semi")
-    levels = aggregate(suspects, [*_GROUP, f"{level} AS _level"], _count="count(*)")
-    levels = extend(levels, round_no="0", _low=str(-_UNBOUNDED), _high=str(_UNBOUNDED))
+    levels = aggregate(suspects, [*_GROUP, f"{_LEVEL} AS _level"], _count="count(*)")
+    levels = extend(_with_digits(levels), round_no="0", _low="double('-inf')", _high="double('inf')")
     tail = settings.OUTLIER_TAIL.of(quotes.sparkSession)
 
     iterations = None
@@ -73,46 +70,62 @@ def flag_bad_ticks(quotes: DataFrame, sigmas: int = 4) -> DataFrame:
         if unfinished.count() == 0:
             break
         levels = Lookup(unfinished, _GROUP).join(
-            project(levels, *_GROUP, "_level", "_count"), where="_level BETWEEN _low AND _high"
+            levels.drop("round_no", "_low", "_high"), where="_low < _level AND _level < _high"
         )
 
-    removed = f"{level} BETWEEN _old_low AND _old_high AND {level} NOT BETWEEN _low AND _high"
-    return project(Lookup(iterations, _GROUP).join(rows, "left", removed), *quotes.columns, "round_no")
+    removed = "_old_low < _level AND _level < _old_high AND (_level <= _low OR _level >= _high)"
+    flagged = Lookup(iterations, _GROUP).join(extend(rows, _level=_LEVEL), "left", removed)
+    return project(flagged, *quotes.columns, "round_no")
+
+
+def _with_digits(levels: DataFrame) -> DataFrame:
+    """Write each level's millionths as up to 28 `_digits` times ten to the `_scale`, which suits any double."""
+    written = extend(levels, _text="split(concat(string(_level), 'E0'), 'E')")
+    scaled = extend(written, _scale="greatest(int(_text[1]) - 20, 0)")
+    digits = "CAST(concat(_text[0], 'E', int(_text[1]) + 6 - _scale) AS DECIMAL(28, 0))"
+    return extend(scaled, _digits=digits).drop("_text")
 
 
 def _suspect_groups(rows: DataFrame, sigmas: int) -> DataFrame:
-    """Groups that may hold an outlier, judged in floating point with a wide margin for its error."""
+    """Groups that may hold an outlier, judged in floating point with a wide margin, unless squares could overflow."""
     groups = aggregate(
-        extend(rows, _price=_PRICE),
+        extend(rows, _price="close_price"),
         _GROUP,
         quotes="count(*)",
         reach="greatest(max(_price) - avg(_price), avg(_price) - min(_price))",
         spread="stddev_pop(_price)",
         margin="1e-6 + 1e-8 * max(abs(_price))",
     )
-    suspect = f"quotes > {sigmas**2 + 1} AND reach > {sigmas} * (0.999 * spread - 2 * margin)"
+    suspect = f"quotes > {sigmas**2 + 1} AND (margin > 1e100 OR reach > {sigmas} * (0.999 * spread - 2 * margin))"
     return project(groups.where(suspect), *_GROUP)
 
 
 def _summaries(levels: DataFrame, tail: int) -> DataFrame:
     """Per group: the progress so far, the sums over its levels, and up to `tail` levels from each end."""
     limbs = extend(
-        levels, weight="CAST(_count AS DECIMAL(38, 0))", upper=f"_level DIV {_LIMB}", lower=f"bigint(_level % {_LIMB})"
+        levels,
+        weight="CAST(_count AS DECIMAL(38, 0))",
+        upper=f"_digits DIV {_LIMB}",
+        lower=f"bigint(_digits % {_LIMB})",
     )
-    sums = aggregate(
+    progress = [*_GROUP, "round_no", "_low", "_high"]
+    by_scale = aggregate(
         limbs,
-        [*_GROUP, "round_no", "_low", "_high"],
+        [*progress, "_scale"],
         levels="count(*)",
         quotes="sum(_count)",
-        amount="sum(weight * _level)",
+        amount="sum(weight * _digits)",
         squares="array(sum(weight * lower * lower), sum(2 * weight * lower * upper), sum(weight * upper * upper))",
     )
+    parts = "collect_list(struct(_scale, amount, squares))"
+    sums = aggregate(by_scale, progress, levels="sum(levels)", quotes="sum(quotes)", parts=parts)
 
     def end(direction: str) -> DataFrame:
         place = f"row_number() OVER (PARTITION BY {listed(_GROUP)} ORDER BY _level {direction})"
         return extend(levels, _place=place).where(f"_place <= {tail}")
 
-    ends = aggregate(end("ASC").union(end("DESC")), _GROUP, ends="sort_array(collect_set(struct(_level, _count)))")
+    in_order = "sort_array(collect_set(struct(_level, _count, _digits, _scale)))"
+    ends = aggregate(end("ASC").union(end("DESC")), _GROUP, ends=in_order)
     return sums.join(ends, list(_GROUP))
 
 
@@ -124,33 +137,32 @@ def _peel_all(batches: Iterator[pa.RecordBatch], sigmas: int, tail: int) -> Iter
 
 def _peel(group: dict, sigmas: int, tail: int) -> Iterator[dict]:
     """Iterate on one group's summary until nothing is removed or one of its known ends is used up."""
-    ends = deque((int(end["_level"]), end["_count"]) for end in group["ends"])
+    ends = deque((int(end["_digits"]) * 10 ** end["_scale"], end["_count"], end["_level"]) for end in group["ends"])
     is_complete = len(ends) == group["levels"]
-    quotes, amount = group["quotes"], int(group["amount"])
-    squares = sum(int(part) * _LIMB**power for power, part in enumerate(group["squares"]))
-    number, low, high = group["round_no"], int(group["_low"]), int(group["_high"])
+    quotes, amount, squares = group["quotes"], 0, 0
+    for part in group["parts"]:
+        amount += int(part["amount"]) * 10 ** part["_scale"]
+        squares += sum(int(limb) * _LIMB**power for power, limb in enumerate(part["squares"])) * 100 ** part["_scale"]
+    number, low, high = group["round_no"], group["_low"], group["_high"]
     from_bottom = from_top = 0
 
     while True:
-        # A level x stays if |quotes * x - amount| <= reach.
+        # A price of x millionths stays if |quotes * x - amount| <= reach.
         reach = isqrt(sigmas**2 * (quotes * squares - amount**2))
-        new_low, new_high = max(low, -((reach - amount) // quotes)), min(high, (amount + reach) // quotes)
-        removed = []
-        while ends and ends[0][0] < new_low:
+        before, removed = (low, high), []
+        while ends and amount - quotes * ends[0][0] > reach:
             removed.append(ends.popleft())
-            from_bottom += 1
-        while ends and ends[-1][0] > new_high:
+            low, from_bottom = removed[-1][2], from_bottom + 1
+        while ends and quotes * ends[-1][0] - amount > reach:
             removed.append(ends.pop())
-            from_top += 1
+            high, from_top = removed[-1][2], from_top + 1
         if not removed:
             return
 
         number += 1
         unfinished = not is_complete and max(from_bottom, from_top) >= tail
-        bounds = map(Decimal, (low, high, new_low, new_high))
-        yield dict(zip(_ITERATIONS.names, (group["symbol"], group["_day"], number, *bounds, unfinished)))
+        yield dict(zip(_ITERATIONS.names, (group["symbol"], group["_day"], number, *before, low, high, unfinished)))
         if unfinished:
             return
-        low, high = new_low, new_high
-        for level, copies in removed:
-            quotes, amount, squares = quotes - copies, amount - copies * level, squares - copies * level**2
+        for price, copies, _ in removed:
+            quotes, amount, squares = quotes - copies, amount - copies * price, squares - copies * price**2

@@ -1,140 +1,159 @@
 """Alerts whose threshold re-arms around the price of the previous alert.
 
-Each alert depends on the one before, so a series has to be walked in order. A hot series is still
-walked in parallel. Whatever anchor a segment is entered with, its first alert falls on a new high
-or low of the segment, and everything after follows from that row. So each segment is first reduced
-to those few records and where they lead; chaining the records yields the anchor at every cut.
+If a quote is the anchor, its successor is the first later quote beyond its triggers. Array operations
+find the successors of many quotes at once, and the alerts are the chain of them from a series' start.
+
+A hot series is still walked in parallel. Whatever anchor a segment is entered with, its first alert falls
+on a new high or low of the segment, and everything after follows from that row. So each segment is
+first reduced to those records and where they lead; chaining the records yields the anchor at every cut.
 """
 
-from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotewright.functions.columns import extend
-from quotewright.functions.numbers import micros
+from quotewright import settings
+from quotewright.functions.columns import aggregate, extend, latest, project
+from quotewright.functions.numbers import micros, six_decimals
 from quotewright.operators.prices import TICK, TICK_ORDER, ticks
 from quotewright.operators.series import SEGMENT, Series
+from quotewright.operators.windows import Ordering
 from quotewright.session import ship_with_tasks
+from quotewright.sources.scratch import materialise
 
 ship_with_tasks(__name__)
 
-_ALERTS = (
-    "quote_id bigint, symbol string, quote_time bigint, close_price double, "
-    "anchor_price double, direction string, alert_no bigint"
-)
-_RECORDS = (
-    f"symbol string, {SEGMENT} int, position bigint, level double, "
-    "exit_level double, exit_price double, alerts bigint"
-)
-_ANCHOR_COLUMNS = ("_anchor_level", "_anchor_price", "_alerts")
-_ANCHORS = f"symbol string, {SEGMENT} int, _anchor_level double, _anchor_price double, _alerts bigint"
+_TRIGGERS = ("_level", "_down", "_up")
+_ANCHOR = ("close_price", "_down", "_up")
+
+# The anchor and the number of alerts with which a segment ends.
+_ENDS = f"symbol string, {SEGMENT} int, close_price double, _down double, _up double, _alerts bigint"
+
+# The same for a segment whose first alert is the row at `_position`, counting the alerts after that one.
+_RECORDS = f"{_ENDS}, _position bigint, _level double"
 
 
 def trailing_alerts(quotes: DataFrame, basis_points: int = 200) -> DataFrame:
     """One row each time a symbol's close has moved `basis_points` from its anchor and becomes the anchor."""
     if not 0 < basis_points < 10_000:
         raise ValueError("the move must lie between 0 and 10,000 basis points")
-    level = micros("least(close_price, 1e300)")
-    rows = extend(ticks(quotes), _level=level, quote_time="unix_micros(quote_time)").where("_level > 0")
-    series = Series.split(rows, ["symbol"], TICK_ORDER)
+    series = Series.split(ticks(quotes).where(f"{six_decimals('close_price')} > 0"), ["symbol"], TICK_ORDER)
+    series = series.extend(_level=six_decimals("close_price"))
+    series = series.extend(_down=_trigger(-basis_points), _up=_trigger(basis_points), _alerts="0L")
+    rows = series.frame
     if series.segmented:
-        segments = series.hot_rows().groupBy(*series.task_keys)
-        records = segments.applyInArrow(lambda rows: _records(rows, basis_points), _RECORDS)
-        anchors = records.groupBy("symbol").applyInArrow(lambda rows: _chain(rows, basis_points), _ANCHORS)
-        series = series.hand_on(anchors)
-    alerts = series.frame.groupBy(*series.task_keys).applyInArrow(lambda rows: _walk(rows, basis_points), _ALERTS)
-    return extend(alerts, quote_time="timestamp_micros(quote_time)")
-
-
-def _triggers(anchor: float, basis_points: int) -> tuple[int, int]:
-    """The whole-number levels at or beyond which the anchor is left, downwards and upwards."""
-    return int(anchor) * (10_000 - basis_points) // 10_000, -(-int(anchor) * (10_000 + basis_points) // 10_000)
-
+        # A handed-on anchor has no time, so it becomes the first row of the next segment.
+        handed_on = extend(_segment_ends(series, basis_points), **{SEGMENT: f"{SEGMENT} + 1"})
+        rows = rows.unionByName(handed_on, allowMissingColumns=True)
+
+    in_order = Ordering(series.task_keys, TICK_ORDER).over()
+    rows = extend(rows, _opens=f"row_number() {in_order} = 1").sortWithinPartitions(*series.task_keys, *TICK_ORDER)
+    anchors = extend(
+        rows.mapInArrow(_anchors, rows.schema),
+        anchor_price=f"lag(close_price) {in_order}",
+        alert_no=f"max(_alerts) {in_order} + row_number() {in_order} - 1",
+    )
+    direction = "IF(close_price > anchor_price, 'up', 'down') AS direction"
+    return project(anchors.where("NOT _opens"), *TICK, "anchor_price", direction, "alert_no")
 
-def _sorted(rows: pa.Table, columns: Sequence[str]) -> pa.Table:
-    return rows.sort_by([(column, "ascending") for column in columns])
 
+def _trigger(basis_points: int) -> str:
+    """The level at or beyond which a row's close is left: exact to the millionth, or else to the last digit."""
+    amount, size = f"bigint({micros('_level')})", abs(basis_points)
+    move = f"({amount} DIV 10000 * {size} + ({amount} % 10000 * {size} + 9999) DIV 10000)"
+    sign = "+" if basis_points > 0 else "-"
+    return f"IF(_level < 1e9, ({amount} {sign} {move}) / 1e6, _level * (1 {sign} {size / 10_000 - 4e-16!r}D))"
 
-def _walk(rows: pa.Table, basis_points: int) -> pa.Table:
-    """The alerts of one segment, from the anchor handed to it or else from its first row."""
-    rows = _sorted(rows, TICK_ORDER)
-    levels, prices = rows["_level"].to_numpy().tolist(), rows["close_price"].to_numpy()
-    anchor, anchor_price, earlier = levels[0], prices[0], 0
-    if "_alerts" in rows.column_names and rows["_alerts"][0].is_valid:
-        anchor, anchor_price, earlier = (rows[column][0].as_py() for column in _ANCHOR_COLUMNS)
 
-    hits, left_anchors, directions = [], [], []
-    down, up = _triggers(anchor, basis_points)
-    for position, level in enumerate(levels):
-        if not down < level < up:
-            hits.append(position)
-            left_anchors.append(anchor_price)
-            directions.append("up" if level >= up else "down")
-            anchor_price = prices[position]
-            down, up = _triggers(level, basis_points)
+def _segment_ends(series: Series, basis_points: int) -> DataFrame:
+    """Chain the records of each hot series, in legs of a bounded number of records.
 
-    alerts = rows.select(TICK).take(pa.array(hits, pa.int64()))
-    alerts = alerts.append_column("anchor_price", pa.array(left_anchors, pa.float64()))
-    alerts = alerts.append_column("direction", pa.array(directions, pa.string()))
-    return alerts.append_column("alert_no", pa.array(range(earlier + 1, earlier + len(hits) + 1), pa.int64()))
+    One leg is the rule. More are needed only where a price creeps one way through very many levels.
+    """
+    keys = list(series.task_keys)
+    records = series.hot_rows().groupBy(*keys).applyInArrow(lambda rows: _records(rows, basis_points), _RECORDS)
+    records = materialise(records)
+    earlier = f"sum(count) OVER (PARTITION BY symbol ORDER BY {SEGMENT}) - count"
+    limit = settings.FOLD_ROWS.of(records.sparkSession)
+    legs = materialise(project(records.groupBy(*keys).count(), *keys, _leg=f"({earlier}) DIV {limit}"))
+
+    ends = [records.drop("_position", "_level").limit(0)]
+    for (leg,) in sorted(legs.select("_leg").distinct().collect()):
+        so_far = latest(reduce(DataFrame.union, ends), ["symbol"], SEGMENT, [SEGMENT, *_ANCHOR, "_alerts"])
+        own = records.join(F.broadcast(legs.where(f"_leg = {leg}")), keys, "left_semi")
+        continued = own.unionByName(so_far, allowMissingColumns=True)
+        ends.append(materialise(continued.groupBy("symbol").applyInArrow(_chain, _ENDS)))
+    return reduce(DataFrame.union, ends)
+
+
+def _successors(levels: np.ndarray, downs: np.ndarray, ups: np.ndarray) -> np.ndarray:
+    """For each row, the first later one at or beyond its triggers; the number of rows if there is none.
+
+    A binary tree holds the extremes of runs of rows. Every row skips ever longer runs that stay within
+    its triggers, and then ever shorter ones.
+    """
+    depth = len(levels).bit_length()
+    highs = [np.pad(levels, (0, (1 << depth) - len(levels)), constant_values=np.inf)]
+    lows = highs.copy()
+    for _ in range(depth):
+        highs.append(np.maximum(highs[-1][::2], highs[-1][1::2]))
+        lows.append(np.minimum(lows[-1][::2], lows[-1][1::2]))
+    at = np.arange(1, len(levels) + 1)
+    for height, remainder in [*((h, 1 << h) for h in range(depth)), *((h, 0) for h in reversed(range(depth)))]:
+        run = at >> height
+        skips = (at & (2 << height) - 1 == remainder) & (highs[height][run] < ups) & (lows[height][run] > downs)
+        at += skips * (1 << height)
+    return at
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that become an anchor. The last anchor of one batch is put in front of the next."""
+    carried = (np.inf, 0.0, 0.0)
+    for batch in batches:
+        levels, downs, ups = (np.append(value, batch[name]) for value, name in zip(carried, _TRIGGERS, strict=True))
+        levels[1:][batch["_opens"].to_numpy(False)] = np.inf
+        jumps, chain = np.append(_successors(levels, downs, ups), len(levels)), np.array([0])
+        while chain[-1] < len(levels):
+            chain, jumps = np.append(chain, jumps[chain]), jumps[jumps]
+        chain = chain[chain < len(levels)]
+        carried = (np.inf, downs[chain[-1]], ups[chain[-1]])
+        yield batch.take(chain[1:] - 1)
 
 
 def _records(rows: pa.Table, basis_points: int) -> pa.Table:
-    """The rows that can be a segment's first alert, each with the final anchor and the alerts after it.
-
-    The segment is read backwards. Two stacks hold the successive new highs and new lows as seen
-    from the current row, so a binary search in each finds the alert that would follow it.
-    """
-    rows = _sorted(rows, TICK_ORDER)
-    levels = rows["_level"].to_numpy().tolist()
-    exits, alerts = list(range(len(levels))), [0] * len(levels)
-    highs: list[int] = []
-    lows: list[int] = []
-    for position in reversed(range(len(levels))):
-        down, up = _triggers(levels[position], basis_points)
-        above = bisect_right(highs, -up, key=lambda row: -levels[row])
-        below = bisect_right(lows, down, key=levels.__getitem__)
-        if above or below:
-            following = min(highs[above - 1 : above] + lows[below - 1 : below])
-            exits[position], alerts[position] = exits[following], alerts[following] + 1
-        while highs and levels[highs[-1]] <= levels[position]:
-            highs.pop()
-        while lows and levels[lows[-1]] >= levels[position]:
-            lows.pop()
-        highs.append(position)
-        lows.append(position)
+    """The rows that can be a segment's first alert, each with the final anchor and the alerts after it."""
+    rows = rows.sort_by([(column, "ascending") for column in TICK_ORDER])
+    levels, downs, ups = (rows[name].to_numpy() for name in _TRIGGERS)
+    following = _successors(levels, downs, ups)
+    alerts = (following < len(levels)).astype(np.int64)
+    exits = np.where(alerts, following, np.arange(len(levels)))
+    while alerts[exits].any():
+        alerts, exits = alerts + alerts[exits], exits[exits]
 
     # An anchor that outlives the first row is near it, and is left within twice the move.
     span = (10_001 + basis_points) / (10_000 - basis_points)
-    far_highs = bisect_right(highs, -levels[0] * span, key=lambda row: -levels[row])
-    far_lows = bisect_right(lows, levels[0] / span, key=levels.__getitem__)
-    kept = sorted({*highs[max(far_highs - 1, 0) :], *lows[max(far_lows - 1, 0) :]})
-    entered, left = rows.take(kept), rows.take([exits[row] for row in kept])
-    return pa.table(
-        {
-            "symbol": entered["symbol"],
-            SEGMENT: entered[SEGMENT],
-            "position": kept,
-            "level": entered["_level"],
-            "exit_level": left["_level"],
-            "exit_price": left["close_price"],
-            "alerts": [alerts[row] for row in kept],
-        }
-    )
-
-
-def _chain(records: pa.Table, basis_points: int) -> pa.Table:
-    """The anchor and the number of alerts at the end of each segment of one series."""
-    ends, anchor, price, alerts = [], None, None, 0
-    for segment, rows in groupby(_sorted(records, [SEGMENT, "position"]).to_pylist(), itemgetter(SEGMENT)):
-        down, up = _triggers(anchor or 0, basis_points)
-        if hit := next((row for row in rows if not down < row["level"] < up), None):
-            # The series' very first row sets an anchor without alerting.
-            alerts += hit["alerts"] + (anchor is not None)
-            anchor, price = hit["exit_level"], hit["exit_price"]
-        ends.append((records["symbol"][0], pa.scalar(segment, pa.int32()), anchor, price, alerts))
-    return pa.table([list(column) for column in zip(*ends)], ["symbol", SEGMENT, *_ANCHOR_COLUMNS])
+    highest, lowest = np.maximum.accumulate(levels[:-1]), np.minimum.accumulate(levels[:-1])
+    new_high = (levels[1:] > highest) & (highest / span < levels[0])
+    new_low = (levels[1:] < lowest) & (lowest > levels[0] / span)
+    kept = np.flatnonzero(np.append(True, new_high | new_low))
+    ends = rows.select(["symbol", SEGMENT, *_ANCHOR]).take(exits[kept]).append_column("_alerts", [alerts[kept]])
+    return ends.append_column("_position", [kept]).append_column("_level", [levels[kept]])
+
+
+def _chain(records: pa.Table) -> pa.Table:
+    """The end of each segment of one leg. A first row without a position is the end of the leg before."""
+    records = records.sort_by([(SEGMENT, "ascending"), ("_position", "ascending")])
+    levels, downs, ups, further = (records[name].to_numpy() for name in (*_TRIGGERS, "_alerts"))
+    segments, starts = np.unique(records[SEGMENT], return_index=True)
+    anchors, alerts = [0], [further[0]]
+    for start, end in pairwise([*starts[1:], len(records)]):
+        beyond = (levels[start:end] <= downs[anchors[-1]]) | (levels[start:end] >= ups[anchors[-1]])
+        anchors.append(start + beyond.argmax() if beyond.any() else anchors[-1])
+        alerts.append(alerts[-1] + beyond.any() * (1 + further[anchors[-1]]))
+    ends = records.select(["symbol", *_ANCHOR]).take(anchors).add_column(1, SEGMENT, [segments])
+    return ends.append_column("_alerts", [alerts])[records["_position"].null_count :]

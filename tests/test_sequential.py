@@ -11,10 +11,11 @@ import pytest
 
 from quotewright.operators.throttle import throttle
 from quotewright.plans import alerts, indicators, quality, replays
+from quotewright.settings import FOLD_ROWS
 from quotewright.sources.tables import Table
 from tests import by_hand
 from tests.by_hand import is_finite, six_decimals
-from tests.support import assert_same_rows, read_table, write_closes
+from tests.support import assert_same_rows, configured, read_table, write_closes
 
 
 def _wilder(data_dir):
@@ -78,11 +79,14 @@ def test_trailing_alerts(spark, data_dir):
         pytest.param([100.0, 102.0, 99.96, 101.9592, 101.9591] * 500, id="exactly on the threshold"),
         pytest.param([c / 100 for c in accumulate(random.Random(3).choices([-9, 9], k=6000), initial=9000)], id="walk"),
         pytest.param([c / 1e6 for c in random.Random(4).choices(range(48, 54), k=2000)], id="smallest prices"),
+        pytest.param([100 + n / 1e4 for n in range(25_000)], id="creeping up in many legs"),
+        pytest.param([1e301, 1e305, 1.02e305, 1.021e305, 1.7e308, 1e10, 9.8e9, 9.7e9] * 40, id="largest prices"),
     ],
 )
 def test_trailing_alerts_carry_their_anchor_across_segments(spark, tmp_path, tiny_limits, closes):
     folder = write_closes(tmp_path, closes)
-    assert_same_rows(alerts.trailing_threshold_alerts(spark, folder), _trailing(folder), tolerance=0)
+    with configured(spark, {FOLD_ROWS.key: len(closes) // 5, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        assert_same_rows(alerts.trailing_threshold_alerts(spark, folder), _trailing(folder), tolerance=0)
 
 
 def test_bad_ticks_are_removed_and_the_rest_is_written(spark, data_dir, tmp_path):
@@ -100,6 +104,9 @@ def test_bad_ticks_are_removed_and_the_rest_is_written(spark, data_dir, tmp_path
         pytest.param([10.0] * 17 + [10.000001], 1, id="just beyond"),
         pytest.param([10.0, 10.5] * 20 + [(-30.0) ** n for n in range(1, 13)], 12, id="one per iteration"),
         pytest.param([10.0, 10.5] * 20 + [1e300], 1, id="absurd price"),
+        pytest.param([1e22] * 30 + [1e30], 1, id="all huge"),
+        pytest.param([-1e250] * 16 + [1.7e308], 0, id="huge and exactly four deviations"),
+        pytest.param([10.0, 10.5] * 20 + [-1.7e308, 1e200, 3e21, 2e9], 4, id="every size"),
     ],
 )
 def test_bad_tick_edge_cases(spark, tmp_path, closes, removed):

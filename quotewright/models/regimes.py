@@ -30,9 +30,11 @@ _FITTED = (
     "days array<struct<price_date: string, daily_return: double, p_turbulent: double>>"
 )
 _RETURNS_PER_BUNDLE = 100_000
-_ITERATIONS = 25
 _LEAST_VARIANCE = 1e-10
 
+# A symbol's fit is done once an iteration adds less than this to its log posterior.
+_TOLERANCE = 1e-5
+
 # The prior, as made-up observations of each state: stays, switches, and days of overall variance.
 _PRIOR_STAYS, _PRIOR_SWITCHES, _PRIOR_DAYS = 19.0, 1.0, 2.0
 
@@ -46,13 +48,15 @@ class _Filtered(NamedTuple):
 
 
 def fit_regimes(returns: DataFrame) -> DataFrame:
-    """Per symbol with enough returns: the PARAMETERS, its days, and each day's chance of turbulence.
+    """Per symbol: the PARAMETERS, its days, and each day's chance of turbulence.
 
-    Where two states explain the returns no better than one, by the Bayesian information criterion,
-    `has_regimes` is false and the symbol is calm throughout.
+    Where there are too few returns, or two states explain them no better than one by the Bayesian
+    information criterion, `has_regimes` is false and the symbol is calm throughout. A symbol's first day
+    has a null return; it is listed only if it is the only one, and the volatilities are then null.
     """
     packed = aggregate(returns, ["symbol"], days="sort_array(collect_list(struct(price_date, daily_return)))")
-    sized = materialise(extend(packed.where(f"size(days) >= {MIN_RETURNS}"), length_class="int(log2(size(days)))"))
+    later_days = "IF(size(days) > 1, slice(days, 2, size(days)), days)"
+    sized = materialise(extend(packed, days=later_days, length_class="int(log2(size(days)))"))
     classes = aggregate(sized, ["length_class"], bundles=f"ceil(sum(size(days)) / {_RETURNS_PER_BUNDLE})")
     bundled = extend(Lookup(classes, ["length_class"]).join(sized), bundle="pmod(xxhash64(symbol), bundles)")
     return bundled.groupBy("length_class", "bundle").applyInArrow(_fit_bundle, _FITTED)
@@ -86,20 +90,18 @@ def _fit_bundle(bundle: pa.Table) -> pa.Table:
     lengths = pc.list_value_length(bundle["days"]).to_numpy()
     present = np.arange(lengths.max())[:, None] < lengths
     squares = np.zeros(present.shape)
-    squares.T[present.T] = returns.to_numpy() ** 2
+    squares.T[present.T] = returns.fill_null(0).to_numpy() ** 2
 
     overall = np.maximum(squares.sum(0) / lengths, _LEAST_VARIANCE)
-    variances = np.stack([overall / 2, overall * 2])
-    switches = np.full_like(variances, _PRIOR_SWITCHES / (_PRIOR_SWITCHES + _PRIOR_STAYS))
-    for _ in range(_ITERATIONS):
-        variances, switches = _improve(squares, present, overall, variances, switches)
+    variances, switches = _converge(squares, present, overall)
     calm_first = np.argsort(variances, axis=0)
     variances, switches = (np.take_along_axis(values, calm_first, 0) for values in (variances, switches))
 
     filtered = _filter(squares, present, variances, switches)
     one_state = -0.5 * (lengths * np.log(overall) + squares.sum(0) / overall)
-    has_regimes = filtered.log_likelihood - one_state > 1.5 * np.log(lengths)
-    volatilities = np.sqrt(np.where(has_regimes, variances, overall))
+    has_regimes = (lengths >= MIN_RETURNS) & (filtered.log_likelihood - one_state > 1.5 * np.log(lengths))
+    unknown = returns.is_null().to_numpy(False)[lengths.cumsum() - 1]
+    volatilities = [pa.array(row, mask=unknown) for row in np.sqrt(np.where(has_regimes, variances, overall))]
     chances = (filtered.updated * has_regimes).T[present.T]
     labelled = pa.StructArray.from_arrays([dates, returns, chances], ["price_date", "daily_return", "p_turbulent"])
     days = pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()], labelled)
@@ -107,6 +109,26 @@ def _fit_bundle(bundle: pa.Table) -> pa.Table:
     return pa.table(columns, [*PARAMETERS, "days"])
 
 
+def _converge(squares: np.ndarray, present: np.ndarray, overall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variances and switching chances. Each symbol stops by itself, whatever else is in its bundle."""
+    lengths = present.sum(0)
+    variances = np.stack([overall / 2, overall * 2])
+    switches = np.full_like(variances, _PRIOR_SWITCHES / (_PRIOR_SWITCHES + _PRIOR_STAYS))
+    active, reached = np.flatnonzero(lengths >= MIN_RETURNS), -np.inf
+    while len(active):
+        days = np.s_[: lengths[active].max(), active]
+        variance, switch = variances[:, active], switches[:, active]
+        filtered = _filter(squares[days], present[days], variance, switch)
+        prior = _PRIOR_SWITCHES * np.log(switch) + _PRIOR_STAYS * np.log1p(-switch)
+        prior -= _PRIOR_DAYS / 2 * (np.log(variance) + overall[active] / variance)
+        posterior = filtered.log_likelihood + prior.sum(0)
+        improved = _improve(squares[days], present[days], overall[active], filtered, switch)
+        variances[:, active], switches[:, active] = improved
+        rising = posterior - reached >= _TOLERANCE
+        active, reached = active[rising], posterior[rising]
+    return variances, switches
+
+
 def _filter(squares: np.ndarray, present: np.ndarray, variances: np.ndarray, switches: np.ndarray) -> _Filtered:
     """The forward pass. Days beyond a series' end are equally likely in both states."""
     log_density = -0.5 * (np.log(variances)[:, None] + squares / variances[:, None]) * present
@@ -122,10 +144,10 @@ def _filter(squares: np.ndarray, present: np.ndarray, variances: np.ndarray, swi
 
 
 def _improve(
-    squares: np.ndarray, present: np.ndarray, overall: np.ndarray, variances: np.ndarray, switches: np.ndarray
+    squares: np.ndarray, present: np.ndarray, overall: np.ndarray, filtered: _Filtered, switches: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """One iteration: smooth the chances backwards, then re-estimate variances and switching chances."""
-    predicted, updated, _ = _filter(squares, present, variances, switches)
+    predicted, updated, _ = filtered
     # The chance that a day was turbulent, if the next one turns out turbulent or calm.
     if_turbulent = updated[:-1] * (1 - switches[1]) / predicted[1:]
     if_calm = updated[:-1] * switches[1] / (1 - predicted[1:])

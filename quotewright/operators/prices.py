@@ -47,7 +47,12 @@ def clipped_return(price: str, base: str) -> str:
     return clip(f"({price} / {base} - 1)", -RETURN_LIMIT, RETURN_LIMIT)
 
 
-def daily_returns(daily: Series) -> DataFrame:
-    """Every row but a symbol's first, with its `daily_return` on the row before."""
-    rows = daily.rolling(_before=Lag("price")).rows().where("_before IS NOT NULL")
+def with_returns(daily: Series) -> DataFrame:
+    """Every row with its `daily_return` on the row before, which is null on a symbol's first."""
+    rows = daily.rolling(_before=Lag("price")).rows()
     return project(rows, "symbol", "price_date", "price", daily_return=clipped_return("price", "_before"))
+
+
+def daily_returns(daily: Series) -> DataFrame:
+    """The rows that have a `daily_return`."""
+    return with_returns(daily).where("daily_return IS NOT NULL")

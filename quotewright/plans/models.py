@@ -8,7 +8,7 @@ from quotewright.functions.columns import extend, project
 from quotewright.functions.times import instant
 from quotewright.models import clusters, features, periods, regimes
 from quotewright.models.linear import LinearModel, fit_least_squares, fit_logistic
-from quotewright.operators.prices import clipped_return, daily_returns, daily_series, tick_series
+from quotewright.operators.prices import clipped_return, daily_returns, daily_series, tick_series, with_returns
 from quotewright.sources.scratch import materialise, spill
 from quotewright.sources.tables import load, output_table
 
@@ -80,7 +80,7 @@ def symbol_clusters(
 
 def volatility_regimes(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
     """Label each symbol's days calm or turbulent, with the alert distance and average period that suit them."""
-    fitted = spill(regimes.fit_regimes(_returns(spark, data_dir)))
+    fitted = spill(regimes.fit_regimes(with_returns(daily_series(load(spark, data_dir, "daily_prices")))))
     output_table(spark, model).replace(project(fitted, *regimes.PARAMETERS))
     return regimes.daily_regimes(fitted)
 

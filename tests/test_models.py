@@ -148,3 +148,19 @@ def test_regimes_recover_planted_phases_and_find_none_in_steady_noise(spark, tmp
     typical = days[days.symbol.isin(returns)].groupby("regime")[["alert_move", "ema_period"]].median()
     assert typical.alert_move.turbulent > 2 * typical.alert_move.calm
     assert typical.ema_period.turbulent < typical.ema_period.calm
+
+
+def test_every_series_is_labelled_and_a_short_one_is_calm(spark, data_dir):
+    days = models.volatility_regimes(spark, data_dir).toPandas().groupby("symbol")
+    lengths = {symbol: max(len(prices) - 1, 1) for symbol, prices in by_hand.daily_series(data_dir).items()}
+    assert days.size().to_dict() == lengths
+    assert all(set(rows.regime) == {"calm"} for _, rows in days if len(rows) < 30)
+
+
+def test_fitting_regimes_further_changes_next_to_nothing(spark, sample_dir, monkeypatch):
+    def chances():
+        return rows_of(models.volatility_regimes(spark, sample_dir).select("symbol", "price_date", "p_turbulent"))
+
+    fitted = chances()
+    monkeypatch.setattr("quotewright.models.regimes._TOLERANCE", 1e-10)
+    assert max(abs(one[2] - other[2]) for one, other in zip(fitted, chances(), strict=True)) < 0.01

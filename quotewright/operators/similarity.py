@@ -1,12 +1,12 @@
 """Symbols whose daily returns move alike, by the cosine of their return vectors.
 
-Pairs never become rows unless they pass the threshold. Spark sends vectors to tiles of bounded
-size, and each tile is one matrix product. There are two ways to decide which symbols meet:
+There are two searches:
 
-* By hash: those that fall on the same sides of a few random hyperplanes, in any of several tables
-  (Charikar, 2002). The work grows well below the square of the number of symbols.
-* By lifetime: all whose trading days overlap enough to reach the threshold. This cannot miss a
-  pair, and up to a few million symbols it is also cheaper than hashing that all but cannot.
+* The approximate one hashes each vector to a short signature, the sides of random hyperplanes on which it
+  lies (Charikar, 2002). Only signatures go into the hash tables. Pairs that collide and differ in few
+  bits get their vectors, once, to measure their true similarity.
+* The exact one compares all symbols whose trading days overlap enough to reach the threshold. Vectors go
+  to tiles of bounded size, and each tile is one matrix product whose pairs never become rows.
 """
 
 import math
@@ -14,17 +14,16 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from quotewright import settings
-from quotewright.functions.columns import aggregate, extend, project
+from quotewright.functions.columns import aggregate, evaluate_once, extend, project
 from quotewright.operators import measures
 from quotewright.operators.components import to_stars
 from quotewright.operators.joins import Lookup
@@ -35,24 +34,32 @@ from quotewright.sources.scratch import materialise
 
 ship_with_tasks(__name__)
 
-_PAIRS = "symbol_a string, symbol_b string, similarity double"
+_SIGNED = "symbol string, signature array<bigint>, buckets array<bigint>"
 _FOREST = "high string, low string, links bigint"
+_SIGNATURE_BITS = 512
 _MIN_HASH_BITS = 3
 _SLAB_DAYS = 512
 
 
 class _Hashing(NamedTuple):
-    """Hash tables whose buckets hold about half a block, and enough of them to keep a miss rate."""
+    """Hash tables that each look at some `bits` of a signature, and the most bits in which a candidate may differ."""
 
     tables: int
     bits: int
+    max_distance: int
     seed: int
 
     @classmethod
-    def plan(cls, symbols: int, block: int, threshold: float, miss_rate: float, seed: int = 0) -> "_Hashing":
-        bits = max(_MIN_HASH_BITS, (2 * symbols // block).bit_length())
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits, seed)
+    def plan(cls, symbols: int, block: int, threshold: float, miss_rate: float, seed: int) -> Self:
+        """Buckets hold about an eighth of a block. The tables and the distance may each cause half of the misses."""
+        bits = max(_MIN_HASH_BITS, (8 * symbols // block).bit_length())
+        flip, distances = math.acos(threshold) / math.pi, np.arange(_SIGNATURE_BITS + 1)
+        ways = np.array([math.comb(_SIGNATURE_BITS, distance) for distance in distances], float)
+        chances = ways * flip**distances * (1 - flip) ** (_SIGNATURE_BITS - distances)
+        max_distance = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
+        apart = 1 - (1 - distances[: max_distance + 1] / _SIGNATURE_BITS) ** bits
+        tables = bisect_left(range(1 << 31), True, key=lambda n: chances[: len(apart)] @ apart**n <= miss_rate / 2)
+        return cls(tables, bits, max_distance, seed)
 
 
 def similar_pairs(returns: DataFrame, threshold: float, miss_rate: float = 0.01, seed: int = 0) -> DataFrame:
@@ -62,26 +69,28 @@ def similar_pairs(returns: DataFrame, threshold: float, miss_rate: float = 0.01,
     """
     if not 0 < miss_rate < 1:
         raise ValueError("the miss rate must lie between 0 and 1")
-    vectors = materialise(_unit_vectors(returns, threshold))
+    vectors = materialise(_unit_vectors(returns, threshold).select("symbol", "days", "weights"))
     block = settings.SIMILARITY_BLOCK.of(returns.sparkSession)
-    tiles = _tiles_by_hash(vectors, block, _Hashing.plan(vectors.count(), block, threshold, miss_rate, seed))
-    return tiles.applyInArrow(lambda tile: _pairs(tile, threshold), _PAIRS)
+    hashing = _Hashing.plan(vectors.count(), block, threshold, miss_rate, seed)
+    signed = materialise(vectors.mapInArrow(lambda batches: _sign(batches, hashing, block), _SIGNED))
+
+    pairs = materialise(_candidates(signed, block, hashing.max_distance))
+    for side in "ab":
+        entries = {f"symbol_{side}": "symbol", f"vector_{side}": "map_from_arrays(days, weights)"}
+        pairs = Lookup(project(vectors, **entries), [f"symbol_{side}"]).join(pairs)
+    products = "map_values(map_zip_with(vector_a, vector_b, (day, a, b) -> coalesce(a * b, 0)))"
+    measured = evaluate_once(pairs, similarity=f"aggregate({products}, 0D, (total, product) -> total + product)")
+    return measured.where(f"similarity >= {threshold!r}D").select("symbol_a", "symbol_b", "similarity")
 
 
-def linked_groups(returns: DataFrame, threshold: float, always_hash: bool = False) -> DataFrame:
-    """Per symbol: its links of at least `threshold`, and the least symbol and size of its connected group.
+def linked_groups(returns: DataFrame, threshold: float) -> DataFrame:
+    """Per symbol: all its links of at least `threshold`, and the least symbol and size of its connected group.
 
-    Symbols meet by lifetime, unless hashing needs fewer copies of each vector at a chance of one in
-    a million of missing any link at all. A tile reports link counts and a spanning forest, so even
-    a huge group of symbols that move together does not put its pairs through a shuffle.
+    A tile reports link counts and a spanning forest, so even a huge group of symbols that move
+    together does not put its pairs through a shuffle.
     """
     vectors = materialise(_unit_vectors(returns, threshold))
-    symbols, block = vectors.count(), settings.SIMILARITY_BLOCK.of(returns.sparkSession)
-    hashing = _Hashing.plan(symbols, block, threshold, miss_rate=1e-6 / max(1, math.comb(symbols, 2)))
-    if always_hash or hashing.tables < symbols / block:
-        tiles = _tiles_by_hash(vectors, block, hashing)
-    else:
-        tiles = _tiles_by_lifetime(vectors, block)
+    tiles = _tiles_by_lifetime(vectors, settings.SIMILARITY_BLOCK.of(returns.sparkSession))
     forests = materialise(tiles.applyInArrow(lambda tile: _forest(tile, threshold), _FOREST))
 
     facts = (
@@ -115,18 +124,21 @@ def _unit_vectors(returns: DataFrame, threshold: float) -> DataFrame:
     return extend(long_enough, days="entries.day", weights="entries.weight").drop("entries")
 
 
-def _tiles_by_hash(vectors: DataFrame, block: int, hashing: _Hashing) -> GroupedData:
-    bare = vectors.select("symbol", "days", "weights")
-    with_hashes = StructType([*bare.schema, StructField("hashes", ArrayType(LongType()))])
-    hashed = materialise(bare.mapInArrow(lambda batches: _hash(batches, hashing, block), with_hashes))
-    entries = project(hashed, "*", "posexplode(hashes) AS (table_no, bucket)")
-    entries = extend(entries, earlier_hashes="slice(hashes, 1, table_no)").drop("hashes")
+def _candidates(signed: DataFrame, block: int, max_distance: int) -> DataFrame:
+    """The distinct pairs that share a bucket and whose signatures are close."""
+    entries = project(signed, "symbol", "signature", "posexplode(buckets) AS (table_no, bucket)")
 
     # An overfull bucket is dealt into blocks, and each two blocks make a tile.
     sizes = aggregate(entries, ["table_no", "bucket"], blocks=f"ceil(count(*) / {block})")
     sized = Lookup(sizes.where("blocks > 1"), ["table_no", "bucket"]).join(entries, "left")
     dealt = extend(sized, block="pmod(xxhash64(symbol), coalesce(blocks, 1))")
-    return _to_tiles(dealt, "0L", "coalesce(blocks, 1) - 1").groupBy("table_no", "bucket", "tile_row", "tile_column")
+    tiles, tile = _to_tiles(dealt, "0L", "coalesce(blocks, 1) - 1"), ["table_no", "bucket", "tile_row", "tile_column"]
+    rows = project(tiles.where("block = tile_row"), *tile, one="symbol", left_bits="signature")
+    columns = project(tiles.where("block = tile_column"), *tile, other="symbol", right_bits="signature")
+    distance = " + ".join(f"bit_count(left_bits[{word}] ^ right_bits[{word}])" for word in range(_SIGNATURE_BITS // 64))
+    close = f"(tile_row != tile_column OR one < other) AND {distance} <= {max_distance}"
+    pairs = rows.join(columns.hint("merge"), tile).where(close)
+    return project(pairs, symbol_a="least(one, other)", symbol_b="greatest(one, other)").distinct()
 
 
 def _tiles_by_lifetime(vectors: DataFrame, block: int) -> GroupedData:
@@ -173,23 +185,24 @@ def _slabs(vectors: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, lis
         yield matrix, slab_days
 
 
-def _hash(batches: Iterator[pa.RecordBatch], hashing: _Hashing, block: int) -> Iterator[pa.RecordBatch]:
-    """Add `hashes`: per table, the sides of its random hyperplanes on which the vector lies."""
-    tables, bits, seed = hashing
+def _sign(batches: Iterator[pa.RecordBatch], hashing: _Hashing, block: int) -> Iterator[pa.RecordBatch]:
+    """Each symbol's packed signature, and its bucket in every table."""
+    looked_at = np.random.default_rng(hashing.seed).integers(_SIGNATURE_BITS, size=(hashing.bits, hashing.tables))
 
-    @lru_cache(maxsize=8 * _SLAB_DAYS)
+    @lru_cache(maxsize=16 * _SLAB_DAYS)
     def normals(day: int) -> np.ndarray:
-        return np.random.default_rng([seed, day % 2**64]).standard_normal(tables * bits, np.float32)
+        return np.random.default_rng([hashing.seed, day % 2**64]).standard_normal(_SIGNATURE_BITS, np.float32)
 
     for batch in batches:
         for chunk in (batch.slice(start, block) for start in range(0, batch.num_rows, block)):
             sides = sum(matrix @ np.stack([normals(day) for day in days]) for matrix, days in _slabs(chunk)) > 0
-            hashes = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits))
-            yield chunk.append_column("hashes", pa.array(list(hashes), pa.list_(pa.int64())))
+            signatures = np.packbits(sides, axis=1).view(np.int64)
+            buckets = sum(sides[:, places] * (1 << bit) for bit, places in enumerate(looked_at))
+            yield pa.record_batch({"symbol": chunk["symbol"], "signature": list(signatures), "buckets": list(buckets)})
 
 
-def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The similar pairs that no other tile reports: the lesser row number, the greater, and the similarity."""
+def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the similar pairs that no other tile reports."""
     blocks, row_block, column_block = tile["block"].to_numpy(), tile["tile_row"][0], tile["tile_column"][0]
     left, right = np.flatnonzero(blocks == row_block.as_py()), np.flatnonzero(blocks == column_block.as_py())
     products = np.zeros((len(left), len(right)))
@@ -200,26 +213,13 @@ def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np
 
     passed = products >= threshold
     rows, columns = np.nonzero(np.triu(passed, 1) if row_block == column_block else passed)
-    first, second = np.sort([left[rows], right[columns]], axis=0)
-    cosines = products[rows, columns]
-    if "earlier_hashes" in tile.column_names:
-        for hashes in pc.list_flatten(tile["earlier_hashes"]).to_numpy().reshape(tile.num_rows, -1).T:
-            new = hashes[first] != hashes[second]
-            first, second, cosines = first[new], second[new], cosines[new]
-    return first, second, cosines
-
-
-def _pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    tile = tile.sort_by("symbol")
-    first, second, cosines = _links(tile, threshold)
-    symbols = tile["symbol"]
-    return pa.table({"symbol_a": symbols.take(first), "symbol_b": symbols.take(second), "similarity": cosines})
+    return left[rows], right[columns]
 
 
 def _forest(tile: pa.Table, threshold: float) -> pa.Table:
     """Per linked symbol of the tile: its links here, and the least symbol they connect it to."""
     tile = tile.sort_by("symbol")
-    first, second, _ = _links(tile, threshold)
+    first, second = _links(tile, threshold)
     links = np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
     roots = np.arange(tile.num_rows)
     while (roots[first] != roots[second]).any():

@@ -7,10 +7,7 @@ import numpy as np
 import pandas as pd
 
 from quotewright.operators.components import to_stars
-from quotewright.operators.prices import daily_returns, daily_series
-from quotewright.operators.similarity import linked_groups
 from quotewright.plans import market
-from quotewright.sources.tables import load
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of
 
@@ -31,8 +28,6 @@ def test_groups_are_the_connected_sets_of_all_links(spark, data_dir):
     expected = [(s, min(group), len(group), sum(s in pair for pair in pairs) - 1) for s, group in groups.items()]
     assert any(size > links + 1 for _, _, size, links in expected)
     assert_same_rows(market.comovement_groups(spark, data_dir), expected)
-    returns = daily_returns(daily_series(load(spark, data_dir, "daily_prices")))
-    assert_same_rows(linked_groups(returns, 0.6, always_hash=True), expected)
 
 
 def test_hashing_finds_nearly_all_close_pairs_and_no_others(spark, data_dir):

@@ -30,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample", "sf0.01"))
 
 

@@ -51,9 +51,9 @@ def decimal_field(variant: str, payload: str, key: str, data_type: str) -> str:
 
     A variant holds a number with an exponent or over 38 digits only as a double, so its text is read again.
     """
-    as_written = f"from_json(string({payload}), '`{key}` string').`{key}`"
-    inexact = f"schema_of_variant({variant}) = 'DOUBLE' AND abs(double({variant})) BETWEEN 1e-40 AND 1e40"
-    return f"try_cast(IF({inexact}, {as_written}, to_json({variant})) AS {data_type})"
+    as_written = f"from_json(string({payload}), '`{key}` {data_type}').`{key}`"
+    inexact = f"schema_of_variant({variant}) = 'DOUBLE' AND abs(try_cast({variant} AS DOUBLE)) BETWEEN 1e-40 AND 1e40"
+    return f"IF({inexact}, {as_written}, try_cast(to_json({variant}) AS {data_type}))"
 
 
 def integer_field(variant: str) -> str:

@@ -8,7 +8,8 @@ end is summarised again in a further pass.
 
 from collections import deque
 from collections.abc import Iterator
-from math import isqrt
+from decimal import Decimal
+from math import inf, isqrt, nextafter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -149,11 +150,12 @@ def _peel(group: dict, sigmas: int, tail: int) -> Iterator[dict]:
     while True:
         # A price of x millionths stays if |quotes * x - amount| <= reach.
         reach = isqrt(sigmas**2 * (quotes * squares - amount**2))
+        least, greatest = -((reach - amount) // quotes), (amount + reach) // quotes
         before, removed = (low, high), []
-        while ends and amount - quotes * ends[0][0] > reach:
+        while ends and ends[0][0] < least:
             removed.append(ends.popleft())
             low, from_bottom = removed[-1][2], from_bottom + 1
-        while ends and quotes * ends[-1][0] - amount > reach:
+        while ends and ends[-1][0] > greatest:
             removed.append(ends.pop())
             high, from_top = removed[-1][2], from_top + 1
         if not removed:
@@ -161,8 +163,18 @@ def _peel(group: dict, sigmas: int, tail: int) -> Iterator[dict]:
 
         number += 1
         unfinished = not is_complete and max(from_bottom, from_top) >= tail
+        if unfinished:
+            # Levels beyond the known ends may go in this iteration too.
+            low = max(low, _level_below(least)) if from_bottom >= tail else low
+            high = min(high, -_level_below(-greatest)) if from_top >= tail else high
         yield dict(zip(_ITERATIONS.names, (group["symbol"], group["_day"], number, *before, low, high, unfinished)))
         if unfinished:
             return
         for price, copies, _ in removed:
             quotes, amount, squares = quotes - copies, amount - copies * price, squares - copies * price**2
+
+
+def _level_below(millionths: int) -> float:
+    """The greatest double that is written as less than the given amount."""
+    limit = Decimal(f"{millionths}e-6")
+    return float(limit) if Decimal(repr(float(limit))) < limit else nextafter(float(limit), -inf)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.functions.columns import aggregate, extend
+from quotewright.functions.columns import aggregate, evaluate_once, extend
 from quotewright.sources.files import Folder
 from quotewright.sources.tables import Table, no_rows
 from quotewright.streaming.runner import Batch
@@ -45,5 +45,6 @@ class QuoteHistory:
 
 
 def _laid_out(batch: Batch, quotes: DataFrame) -> DataFrame:
-    placed = extend(quotes, bucket=SYMBOL_BUCKET, batch_no=f"{batch.number}L").hint("rebalance", "bucket")
-    return placed.sortWithinPartitions(*_LAYOUT, "close_price")
+    # The optimiser would drop a plain constant from the order, and the writer would then sort anew without the close.
+    placed = evaluate_once(extend(quotes, bucket=SYMBOL_BUCKET), batch_no=f"{batch.number}L")
+    return placed.hint("rebalance", "bucket").sortWithinPartitions(*_LAYOUT, "close_price")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, extend, listed, project
 from quotewright.functions.numbers import is_finite, plain_number
-from quotewright.functions.times import elapsed, utc_text
+from quotewright.functions.times import at_micros, elapsed, utc_text
 from quotewright.operators import measures
 from quotewright.operators.bars import of_last_quote
 from quotewright.operators.joins import Lookup, Placed, as_of
@@ -45,12 +45,22 @@ def newest_alerting_quotes(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     Only they can be part of a newest match, and finding them takes scans and per-symbol aggregates.
     """
     priced = project(quotes.where(PRICED_QUOTE), *TICK)
-    floors = Lookup(aggregate(rules.where(PRICED_RULE), ["symbol"], _floor="min(threshold)"), ["symbol"])
-    alerting = floors.join(priced, where="close_price >= _floor")
-    newest = Lookup(aggregate(alerting, ["symbol", "_floor"], _newest="max(quote_time)"), ["symbol"])
+    newest = Lookup(aggregate(_alerting(priced, rules), ["symbol", "_floor"], _newest="max(quote_time)"), ["symbol"])
     return materialise(newest.join(priced, "left_semi", "close_price >= _floor AND quote_time <=> _newest"))
 
 
+def latest_alerting_quotes(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    """All quotes at the greatest time at which any quote reaches a rule; the scan can skip to that time."""
+    priced = project(quotes.where(PRICED_QUOTE), *TICK)
+    [(newest,)] = _alerting(priced, rules).selectExpr("unix_micros(max(quote_time))").collect()
+    return priced.where(f"quote_time <=> {at_micros(newest)}")
+
+
+def _alerting(quotes: DataFrame, rules: DataFrame) -> DataFrame:
+    floors = Lookup(aggregate(rules.where(PRICED_RULE), ["symbol"], _floor="min(threshold)"), ["symbol"])
+    return floors.join(quotes, where="close_price >= _floor")
+
+
 def with_notification(matches: DataFrame) -> DataFrame:
     """Add the `subject` and the four-line `body` of each match's notification."""
     values = (utc_text("quote_time"), plain_number("close_price"), plain_number("threshold"), utc_text("rule_time"))

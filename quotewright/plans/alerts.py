@@ -16,11 +16,6 @@ def _quotes_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return load(spark, data_dir, "live_quotes"), load(spark, data_dir, "alert_rules")
 
 
-def _newest(spark: SparkSession, data_dir: str, per: list[str]) -> DataFrame:
-    quotes, rules = _quotes_and_rules(spark, data_dir)
-    return alerts.newest_match(alerts.newest_alerting_quotes(quotes, rules), rules, ["symbol"], per)
-
-
 def threshold_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a quote and a rule of its symbol whose threshold the close reaches, whatever their times."""
     quotes, rules = _quotes_and_rules(spark, data_dir)
@@ -30,12 +25,15 @@ def threshold_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single newest match across all symbols, or no row if nothing matches."""
-    return _newest(spark, data_dir, per=[])
+    quotes, rules = _quotes_and_rules(spark, data_dir)
+    return alerts.newest_match(alerts.latest_alerting_quotes(quotes, rules), rules, on=["symbol"], per=[])
 
 
 def alert_outbox(spark: SparkSession, data_dir: str, *, outbox: str | None = None) -> DataFrame:
     """Put a notification for each symbol's newest match in the outbox, which holds each match only once."""
-    notifications = alerts.with_notification(_newest(spark, data_dir, per=["symbol"]))
+    quotes, rules = _quotes_and_rules(spark, data_dir)
+    newest = alerts.newest_match(alerts.newest_alerting_quotes(quotes, rules), rules, on=["symbol"], per=["symbol"])
+    notifications = alerts.with_notification(newest)
     table = output_table(spark, outbox)
     rendered = materialise(project(notifications, "symbol", "quote_id", "rule_id", "subject", "body"))
     table.append(join_on(rendered, table.read_or_empty(rendered.schema), ["quote_id", "rule_id"], "left_anti"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.operators import bars, market, signals, similarity
+from quotewright.operators import bars, market, risk, signals, similarity
 from quotewright.operators.indicators import RSI_PERIOD, SMA_PERIOD
 from quotewright.operators.prices import daily_returns, daily_series, tick_series
 from quotewright.sources.tables import load, output_table
@@ -52,6 +52,16 @@ def top_movers(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataF
     return market.movers(daily_series(load(spark, data_dir, "daily_prices")), places)
 
 
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each symbol's daily returns follow the whole market's, to tell its own moves from general ones."""
+    return risk.betas(daily_series(load(spark, data_dir, "daily_prices")))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str, *, history: int = 250, tail_percent: int = 5) -> DataFrame:
+    """Each symbol's historical one-day value at risk and expected shortfall, and whether the day fell beyond it."""
+    return risk.historical_risk(daily_series(load(spark, data_dir, "daily_prices")), history, tail_percent)
+
+
 def daily_bars(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write each symbol's daily open, high, low, close, volume and volume-weighted price."""
     return output_table(spark, output).replace(bars.to_daily_bars(load(spark, data_dir, "live_quotes")))

@@ -91,3 +91,25 @@ SELECT symbol, bucket::INT AS bucket, count(*) AS quote_count,
 FROM (SELECT *, 100 * (n - 1) // count(*) OVER (PARTITION BY symbol) AS bucket FROM {TICK_SERIES})
 GROUP BY 1, 2
 """
+
+_RATIOS = f"(SELECT *, x / lag(x) {SO_FAR} AS price_ratio FROM {DAILY_SERIES})"
+
+MARKET_BETA = f"""
+WITH returns AS (
+    SELECT *, CASE WHEN n > 1 THEN greatest(-0.2, least(0.2, price_ratio - 1)) END AS own FROM {_RATIOS})
+SELECT symbol, count(own) AS return_count,
+       CASE WHEN stddev_pop(market) >= 1e-7 THEN regr_slope(own, market) END AS beta,
+       CASE WHEN stddev_pop(market) >= 1e-7 THEN regr_intercept(own, market) END AS alpha,
+       CASE WHEN least(stddev_pop(market), stddev_pop(own)) >= 1e-7 THEN corr(own, market) END AS correlation
+FROM (SELECT *, CASE WHEN n > 1 THEN avg(own) OVER (PARTITION BY price_date) END AS market FROM returns)
+GROUP BY symbol
+"""
+
+VALUE_AT_RISK = f"""
+SELECT symbol, price_date, price_ratio, least(greatest(n - 2, 0), 250)::INT AS history_count,
+       history[(history_count + 19) // 20] AS var_ratio,
+       list_avg(history[:(history_count + 19) // 20]) AS shortfall_ratio, price_ratio < var_ratio AS breached
+FROM (
+    SELECT *, list_sort(list(price_ratio) OVER earlier) AS history FROM {_RATIOS}
+    WINDOW earlier AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING))
+"""

@@ -9,11 +9,12 @@ from quotewright import schemas
 from quotewright.functions.columns import aggregate, listed, project
 from quotewright.functions.numbers import is_finite
 from quotewright.operators import indicators, market, refresh
-from quotewright.operators.archive import close_series
+from quotewright.operators.archive import close_series, range_indicators
 from quotewright.operators.indicators import EMA_PERIOD, RSI_PERIOD, SMA_PERIOD, add_indicators
 from quotewright.operators.prices import TICK_ORDER, daily_series, loaded_price_series, tick_series
 from quotewright.operators.series import Series
 from quotewright.sources.archive import read_archive
+from quotewright.sources.database import COLUMNS, TABLE_NAME
 from quotewright.sources.scratch import spill
 from quotewright.sources.synthetic import random_prices
 from quotewright.sources.tables import Table, load, locate, output_table
@@ -86,6 +87,8 @@ def archive_indicators(
     data_dir: str | None = None,
     *,
     archive: str | None = None,
+    table: str = TABLE_NAME,
+    columns: Sequence[str] = COLUMNS,
     sma_period: int = SMA_PERIOD,
     ema_period: int = EMA_PERIOD,
     rsi_period: int = RSI_PERIOD,
@@ -94,12 +97,18 @@ def archive_indicators(
     """Check the archive's schema and write the four indicators of each symbol's daily closes.
 
     `archive` may name what any of the loading jobs has stored, in a folder or at a JDBC address.
+    In a database, `table` and `columns` say what it is called there.
     """
     wanted = indicators.standard(sma_period, ema_period, rsi_period)
-    bars = read_archive(spark, locate(data_dir, "quote_archive", archive))
+    bars = read_archive(spark, locate(data_dir, "quote_archive", archive), table, columns)
     return output_table(spark, output).replace(add_indicators(close_series(bars), "close_price", **wanted).rows())
 
 
+def archive_range_indicators(spark: SparkSession, data_dir: str, *, period: int = 14) -> DataFrame:
+    """Average true range, stochastic oscillator and on-balance volume, from the archive's highs, lows and volumes."""
+    return range_indicators(load(spark, data_dir, "quote_archive"), period)
+
+
 def rsi_components(spark: SparkSession, data_dir: str, *, period: int = RSI_PERIOD) -> DataFrame:
     """The steps behind each live quote's RSI: position, change, gain, loss, their means and their ratio."""
     return _of_ticks(spark, data_dir, **indicators.rsi_steps(period))

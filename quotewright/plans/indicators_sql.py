@@ -99,3 +99,17 @@ SELECT symbol, price_date, price, middle_band,
        middle_band + 2 * spread AS upper_band, middle_band - 2 * spread AS lower_band
 FROM (SELECT *, avg(x) {last_rows(20)} AS middle_band, stddev_pop(x) {last_rows(20)} AS spread FROM {DAILY_SERIES})
 """
+
+ARCHIVE_RANGE_INDICATORS = f"""
+WITH days AS (
+    SELECT *, row_number() OVER w AS n, lag(close_price) OVER w AS previous,
+           greatest(high_price, low_price, close_price) AS high, least(high_price, low_price, close_price) AS low
+    FROM (FROM quote_archive
+          WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close_price IS NOT NULL {LAST_ARCHIVED})
+    WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT symbol, trade_date, close_price, true_range, avg(true_range) {last_rows(14)} AS atr,
+       100 * (close_price - min(low) {last_rows(14)})
+           / nullif(max(high) {last_rows(14)} - min(low) {last_rows(14)}, 0) AS stochastic,
+       coalesce(sum(sign(close_price - previous) * greatest(volume, 0)) {SO_FAR}, 0)::BIGINT AS obv
+FROM (SELECT *, greatest(high, previous) - least(low, previous) AS true_range FROM days)
+"""

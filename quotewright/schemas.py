@@ -19,6 +19,10 @@ LINE_KEY = ("file_id", "line_no")
 
 ARCHIVE_PRICE = "decimal(10,6)"
 
+# The types of an archive's values as it starts, and after it has been widened.
+NARROW = {**dict.fromkeys(PRICE_COLUMNS, ARCHIVE_PRICE), "volume": "int"}
+WIDE = {**dict.fromkeys(PRICE_COLUMNS, "decimal(18,6)"), "volume": "bigint"}
+
 QUOTES = (
     "quote_id bigint, symbol string, quote_time timestamp, open_price double, high_price double, "
     "low_price double, close_price double, adj_close double, volume bigint, arrived_at timestamp"
@@ -30,7 +34,7 @@ RULES = (
 MESSAGES = "offset_no bigint, partition_no bigint, topic string, arrived_at timestamp, payload binary"
 SUBMISSIONS = "submission_id bigint, symbol string, submitted_at timestamp, entry_text string"
 DAILY_PRICES = "price_id bigint, symbol string, price_date string, price double"
-BAR = "symbol string, trade_date date, " + "".join(f"{c} {ARCHIVE_PRICE}, " for c in PRICE_COLUMNS) + "volume int"
+BAR = "symbol string, trade_date date, " + ", ".join(f"{column} {kind}" for column, kind in NARROW.items())
 ARCHIVE = f"archive_id bigint, {BAR}"
 FILES = "file_id bigint, file_name string, symbol string"
 FILE_LINES = "file_id bigint, line_no bigint, line_text string"

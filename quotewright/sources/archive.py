@@ -1,21 +1,26 @@
 """Reading an archive of daily bars, whichever job stored it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotewright import schemas
 from quotewright.functions.columns import extend
-from quotewright.sources.database import BarTable
+from quotewright.sources.database import COLUMNS, TABLE_NAME, BarTable
 from quotewright.sources.tables import Table
 
 # What identifies an archived row: a serial id, the message it came in, or its line of a CSV file.
 _IDENTITIES = (("archive_id",), schemas.MESSAGE_POSITION, schemas.LINE_KEY)
 
 
-def read_archive(spark: SparkSession, location: str) -> DataFrame:
-    """The identity and bar columns of the archive in a folder or at a JDBC address, with their types checked."""
+def read_archive(
+    spark: SparkSession, location: str, table: str = TABLE_NAME, columns: Sequence[str] = COLUMNS
+) -> DataFrame:
+    """The identity and bar columns, with their types checked, of a folder or of `table` at a JDBC address."""
     if location.startswith("jdbc:"):
-        bars = extend(BarTable(spark, location).read(), archive_id="row_id", symbol="string(NULL)")
+        rows = BarTable(spark, location, table, columns=columns).read()
+        bars = extend(rows, archive_id="bigint(row_id)", symbol="string(NULL)")
     else:
         bars = Table(spark, location).read()
     identity = next((columns for columns in _IDENTITIES if set(columns) <= set(bars.columns)), _IDENTITIES[0])
@@ -23,9 +28,11 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _require_schema(frame: DataFrame, schema: str) -> DataFrame:
-    """Select the columns of `schema`, refusing a frame that lacks one or holds it in another type."""
+    """Select the columns of `schema`, which may have been widened, refusing any other type or a missing column."""
     found = dict(frame.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    if schemas.WIDE.items() <= found.items():
+        wanted |= schemas.WIDE
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in wanted.items()

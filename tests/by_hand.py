@@ -56,15 +56,15 @@ def distinct_messages(data_dir: str, table: str) -> dict[tuple[int, int], dict]:
     return {(row["partition_no"], row["offset_no"]): row for row in read_table(data_dir, table)}
 
 
-def archive_row(fields: dict | None) -> tuple | str:
+def archive_row(fields: dict | None, price_limit: int = 10_000, volume_limit: int = 2**31) -> tuple | str:
     """The archive's columns for a parsed quote, or the reason why it cannot hold it."""
     if fields is None:
         return "malformed"
     prices = [None if number(fields.get(key)) is None else six_decimals(fields[key]) for key in PRICE_KEYS]
     volume, moment = integer(fields.get("volume")), time(fields.get("date"))
-    if any(price is not None and abs(price) >= 10_000 for price in prices):
+    if any(price is not None and abs(price) >= price_limit for price in prices):
         return "price_overflow"
-    if volume is not None and not -(2**31) <= volume < 2**31:
+    if volume is not None and not -volume_limit <= volume < volume_limit:
         return "volume_overflow"
     return (text(fields.get("name")), moment and moment.date(), *prices, volume)
 

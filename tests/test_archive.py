@@ -45,6 +45,28 @@ def test_streamed_messages_are_logged_and_then_archived_or_rejected_once(spark,
     assert_same_rows(logged, run_sql(data_dir, "SELECT DISTINCT * FROM quote_messages"))
 
 
+def test_widening_the_archive_recovers_what_was_too_large_for_it(spark, data_dir, tmp_path):
+    places = {name: str(tmp_path / name) for name in ("archive", "quarantine")}
+    old = rows_of(Table(spark, places["archive"]).replace(load(spark, data_dir, "quote_archive")))
+    retried = sorted(
+        (arrived_at, *position, by_hand.archive_row(by_hand.json_object(payload), 10**12, 2**63))
+        for *position, arrived_at, payload, _ in _expected_rejects(data_dir)
+    )
+    fitting = [(*position, *row) for _, *position, row in retried if isinstance(row, tuple)]
+    expected = [(row[0], None, None, *row[1:]) for row in old]
+    expected += [(archive_id, *row) for archive_id, row in enumerate(fitting, old[-1][0] + 1)]
+    assert fitting
+
+    # The second run finds the quarantine full again, as after a failure between the two writes.
+    for refill in (True, True, False):
+        if refill:
+            archive.archive_rejects(spark, data_dir, quarantine=places["quarantine"])
+        assert_same_rows(archive.recover_rejects(spark, **places), expected)
+        left = spark.read.parquet(places["quarantine"]).select("arrived_at", "partition_no", "offset_no", "reason")
+        assert_same_rows(left, [row for row in retried if isinstance(row[3], str)])
+    assert indicators.archive_indicators(spark, archive=places["archive"]).count() > 0
+
+
 def test_every_appended_quote_is_stored_or_rejected(spark, awkward_dir, tmp_path):
     stored = archive.archive_append(spark, awkward_dir, rejects=str(tmp_path)).where("quote_id IS NOT NULL")
     refused = Table(spark, str(tmp_path)).read()

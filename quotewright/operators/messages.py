@@ -14,6 +14,8 @@ from quotewright.functions.numbers import finite
 from quotewright.functions.times import parse_time
 from quotewright.schemas import PRICE_KEYS
 
+SUBMISSION_ORDER = ("submitted_at", "submission_id")
+
 # Variants keep each value's JSON type and its digits as written.
 _QUOTE_FIELDS = {"date": "string", **dict.fromkeys([*PRICE_KEYS.values(), "volume", "name"], "variant")}
 _RULE_FIELDS = {
@@ -73,6 +75,17 @@ def review_submissions(submissions: DataFrame) -> DataFrame:
     )
 
 
+def encode_submissions(reviewed: DataFrame) -> DataFrame:
+    """A rule message for each accepted submission, with the columns of SUBMISSION_ORDER."""
+    return encode_rules(reviewed.where("accepted"), "submission_id", "rule_time AS submitted_at")
+
+
+def decode_submissions(published: DataFrame) -> DataFrame:
+    """What the published messages of submissions say."""
+    columns = ("submission_id", "topic", "partition_no", "symbol", "threshold")
+    return project(decode_rules(published), *columns, time_text="fields.timestampConfig")
+
+
 def _parse(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     marked = evaluate_once(messages, _marked=json_text.parse_marked("payload", fields))
     return extend(marked, fields=json_text.sole_object("_marked", "payload")).drop("_marked")

@@ -10,8 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotewright import schemas
+from quotewright.functions.columns import extend, project
 from quotewright.functions.times import HOUR, elapsed, instant
+from quotewright.operators.audit import both_feeds
+from quotewright.operators.messages import decode_submissions
 from quotewright.sources.tables import Table, load, locate, output_table
+from quotewright.sources.topics import RULE_TOPIC, FolderTopic
 from quotewright.streaming import ingest, matching, monitoring, notifications, quotes
 from quotewright.streaming.replay import Replay
 
@@ -40,6 +45,10 @@ def _run(spark: SparkSession, replay: Replay, service: Service, target: str | No
     return table
 
 
+def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extend(load(spark, data_dir, "threshold_submissions"), arrived_at="submitted_at")
+
+
 def _joining(spark: SparkSession, data_dir: str, join_at: str, hours_per_batch: int) -> Replay:
     """Both topics as they stood at `join_at`, with the later messages waiting in slices."""
     since = elapsed(instant(join_at), "arrived_at")
@@ -49,6 +58,56 @@ def _joining(spark: SparkSession, data_dir: str, join_at: str, hours_per_batch:
     return replay
 
 
+def stream_rule_publish(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, topic: str | None = None
+) -> DataFrame:
+    """Publish each submitted threshold once as it comes in, and list the rules in the topic's folder."""
+    replay = Replay.evenly(batches, submissions=_submissions(spark, data_dir))
+    folder = _run(spark, replay, ingest.publish_rules, topic, into="topic").location
+    return decode_submissions(FolderTopic(spark, folder, RULE_TOPIC).read("submission_id bigint"))
+
+
+def stream_topic_decode(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    quote_feed: str | None = None,
+    rule_feed: str | None = None,
+) -> DataFrame:
+    """Decode both raw topics into the typed feeds that the other services read, and list their rows."""
+    replay, rule_table = Replay.evenly(batches, **_feeds(spark, data_dir, _BOTH_TOPICS)), output_table(spark, rule_feed)
+    quote_table = _run(spark, replay, partial(ingest.decode_topics, rules=rule_table.location), quote_feed, "quotes")
+    shared = {"quote_id": "row_id", "rule_id": "row_id", "quote_time": "event_time", "rule_time": "event_time"}
+    stored = (
+        table.read_or_empty(f"{schema}, partition_no bigint, offset_no bigint").withColumnsRenamed(shared)
+        for table, schema in ((quote_table, schemas.QUOTES), (rule_table, schemas.RULES))
+    )
+    values = (*schemas.PRICE_COLUMNS, "volume", "price_type", "condition_text", "threshold")
+    envelope = ("feed", *schemas.MESSAGE_POSITION, "row_id", "arrived_at")
+    return both_feeds(*stored).select(*envelope, "symbol", "event_time", *values)
+
+
+def submission_to_alert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    rule_topic: str | None = None,
+    outbox: str | None = None,
+) -> DataFrame:
+    """Run the alert path from the threshold form to the outbox, and report what became of every submission."""
+    feeds = {"submissions": _submissions(spark, data_dir), "quote_topic": load(spark, data_dir, "quote_messages")}
+    reviews, topic = output_table(spark, None), output_table(spark, rule_topic).location
+    service = partial(notifications.alert_on_submissions, reviews=reviews.location, rule_topic=topic)
+    sent = _run(spark, Replay.evenly(batches, **feeds), service, outbox, into="outbox")
+    fired = sent.read_or_empty(notifications.FIRED_SUBMISSIONS).withColumnRenamed("rule_id", "submission_id")
+    outcome = """CASE WHEN NOT accepted THEN 'dropped' WHEN threshold IS NULL THEN 'no_threshold'
+                      WHEN fired_at IS NULL THEN 'waiting' ELSE 'alerted' END AS outcome"""
+    columns = ("submission_id", "symbol", outcome, "threshold", "quote_id.*", "close_price", "fired_at AS alerted_at")
+    return project(reviews.read_or_empty(notifications.REVIEWS).join(fired, "submission_id", "left"), *columns)
+
+
 def stream_archive_ingest(
     spark: SparkSession,
     data_dir: str,

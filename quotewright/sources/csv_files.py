@@ -9,15 +9,19 @@ from quotewright.operators import measures
 from quotewright.operators.series import Series
 from quotewright.sources.scratch import materialise
 
+_FOLDER_ID = "try_cast(regexp_extract(_metadata.file_path, '/file_id=(-?[0-9]+)/[^/]+$', 1) AS BIGINT)"
 _FILE_STEM = "regexp_replace(url_decode(replace(file_name, '+', '%2B')), '(?i)[.]csv([.][a-z0-9]+)?$', '')"
 
 
-def read_text_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """The lines of a file, folder or glob, each with its file and the start of its split."""
+def read_text_lines(reader: DataFrameReader | DataStreamReader, location: str, catalogued: bool = False) -> DataFrame:
+    """The lines of a file, folder or glob, each with its file and the start of its split.
+
+    A `catalogued` file lies alone in a folder `file_id=N`; any other is identified by a hash of its path.
+    """
     return project(
-        reader.text(location, lineSep="\n"),
+        reader.text(location, lineSep="\n", recursiveFileLookup=catalogued),
         "_metadata.file_name",
-        file_id="xxhash64(_metadata.file_path)",
+        file_id=_FOLDER_ID if catalogued else "xxhash64(_metadata.file_path)",
         split_start="_metadata.file_block_start",
         line_text="value",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright import schemas
-from quotewright.functions.columns import aggregate, extend, join_on, project
+from quotewright.functions.columns import aggregate, extend, join_on, listed, project
 from quotewright.operators import measures
 from quotewright.operators.joins import Lookup
 from quotewright.operators.series import Series
@@ -55,9 +55,9 @@ class FolderTopic:
         stamped.write.parquet(location)
         return self.spark.read.schema(stamped.schema).parquet(location)
 
-    def read(self) -> DataFrame:
-        """All messages stored so far."""
-        reader = self.spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", "true")
+    def read(self, *published_with: str) -> DataFrame:
+        """All messages stored so far, with any of their other columns, each given as name and type."""
+        reader = self.spark.read.schema(listed([schemas.MESSAGES, *published_with])).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder.create().location)
 
     def from_earliest(self, batch_size: int | None = None) -> DataFrame:

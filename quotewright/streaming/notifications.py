@@ -7,16 +7,24 @@ from quotewright.functions.columns import aggregate, extend, project, struct
 from quotewright.functions.times import MINUTE, at_micros
 from quotewright.operators import measures
 from quotewright.operators.alerts import newest_match, with_notification
+from quotewright.operators.audit import both_feeds
 from quotewright.operators.joins import Placed
-from quotewright.operators.messages import decode_quotes, decode_rules
+from quotewright.operators.messages import (
+    SUBMISSION_ORDER,
+    decode_quotes,
+    decode_rules,
+    encode_submissions,
+    review_submissions,
+)
+from quotewright.operators.prices import PRICED_RULE
 from quotewright.operators.range_index import Ladder
 from quotewright.operators.rule_book import RULE_KEY, RuleBook, Since
 from quotewright.operators.series import Series
 from quotewright.operators.throttle import throttle
-from quotewright.schemas import MESSAGE_POSITION
-from quotewright.sources.scratch import cached
+from quotewright.schemas import MESSAGE_POSITION, SUBMISSIONS
+from quotewright.sources.scratch import cached, materialise
 from quotewright.sources.tables import Table
-from quotewright.sources.topics import QUOTE_TOPIC, RULE_TOPIC, open_topic
+from quotewright.sources.topics import QUOTE_TOPIC, RULE_TOPIC, folder_stream, open_topic
 from quotewright.streaming.events import PRICED_EVENT, as_events, event_stream, quotes_of, rules_of
 from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day
 from quotewright.streaming.redelivery import Arrivals, Redeliveries
@@ -27,6 +35,10 @@ NOTIFICATIONS = (
     "threshold double, rule_time timestamp, subject string, body string"
 )
 FIRED_RULES = "rule_id bigint, symbol string, threshold double, quote_id bigint, close_price double, fired_at timestamp"
+REVIEWS = "submission_id bigint, symbol string, threshold double, accepted boolean"
+FIRED_SUBMISSIONS = (
+    "rule_id bigint, quote_id struct<partition_no: bigint, offset_no: bigint>, close_price double, fired_at timestamp"
+)
 SPACED_ALERTS = "quote_id bigint, symbol string, close_price double, alerted_at timestamp, alert_no bigint"
 
 # How often all contenders are thinned against each other, and not just those that are read together.
@@ -106,21 +118,58 @@ def fire_rules_once(
 ) -> StreamingQuery:
     """Let each rule alert on the first quote that reaches it after its arrival, and then forget the rule."""
     waiting, alerts = Carried(spark, f"{progress}/waiting"), Table(spark, outbox)
-    first_quote = measures.least("struct(arrived_at, quote_id, close_price)")
-    after_arrival = Since("unix_micros(arrived_at)", "unix_micros(armed_at) + 1", {"hit": first_quote})
 
     def fire(batch: Batch) -> None:
         with cached(batch.rows) as events:
-            new_rules = rules_of(events, "arrived_at AS armed_at").drop("rule_time")
-            armed = waiting.recall(batch, new_rules.schema).unionByName(new_rules)
-            hits = RuleBook.of(armed).summarise(quotes_of(events, "arrived_at"), after_arrival).where("hit IS NOT NULL")
-            columns = (*RULE_KEY, "threshold", "hit.quote_id", "hit.close_price", "hit.arrived_at AS fired_at")
-            fired = batch.add(alerts, project(armed.join(hits, RULE_KEY), *columns))
-            waiting.remember(batch, armed.join(fired, "rule_id", "left_anti").hint("rebalance"))
+            _fire(batch, rules_of(events, "arrived_at"), quotes_of(events, "arrived_at"), waiting, alerts)
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), fire, progress, every)
 
 
+def alert_on_submissions(
+    spark: SparkSession,
+    *,
+    submissions: str,
+    quote_topic: str,
+    rule_topic: str,
+    reviews: str,
+    outbox: str,
+    progress: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Publish submitted thresholds as rules, and alert once on the first quote message that reaches each.
+
+    The table `reviews` gets every submission with its verdict. In the outbox, `rule_id` is the submission
+    and `quote_id` the position of the message.
+    """
+    waiting, alerts, verdicts = Carried(spark, f"{progress}/waiting"), Table(spark, outbox), Table(spark, reviews)
+    topic = open_topic(spark, rule_topic, RULE_TOPIC)
+
+    def handle(batch: Batch) -> None:
+        reviewed = batch.add(verdicts, review_submissions(batch.rows.where("feed = 'rules'")))
+        published = decode_rules(topic.publish(encode_submissions(reviewed), 0, SUBMISSION_ORDER, batch.name))
+        rules = project(published, "symbol", "threshold", rule_id="submission_id", arrived_at="submitted_at")
+        quotes = decode_quotes(batch.rows.where("feed = 'quotes'").distinct())
+        closes = project(quotes, "symbol", "close_price", "arrived_at", quote_id=struct(MESSAGE_POSITION))
+        with cached(closes):
+            _fire(batch, materialise(rules.where(PRICED_RULE)), closes, waiting, alerts)
+
+    messages = open_topic(spark, quote_topic, QUOTE_TOPIC).from_earliest()
+    return start(both_feeds(messages, folder_stream(spark, submissions, SUBMISSIONS)), handle, progress, every)
+
+
+def _fire(batch: Batch, rules: DataFrame, quotes: DataFrame, waiting: Carried, alerts: Table) -> None:
+    """Arm a batch's rules, alert on all that its quotes reach, and carry on the rest."""
+    first_quote = measures.least("struct(arrived_at, quote_id, close_price)")
+    after_arrival = Since("unix_micros(arrived_at)", "unix_micros(armed_at) + 1", {"hit": first_quote})
+    new_rules = project(rules, *RULE_KEY, "threshold", armed_at="arrived_at")
+    armed = waiting.recall(batch, new_rules.schema).unionByName(new_rules)
+    hits = RuleBook.of(armed).summarise(quotes, after_arrival).where("hit IS NOT NULL")
+    columns = (*RULE_KEY, "threshold", "hit.quote_id", "hit.close_price", "hit.arrived_at AS fired_at")
+    fired = batch.add(alerts, project(armed.join(hits, RULE_KEY), *columns))
+    waiting.remember(batch, armed.join(fired, "rule_id", "left_anti").hint("rebalance"))
+
+
 def notify_with_cooldown(
     spark: SparkSession,
     *,

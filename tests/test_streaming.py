@@ -1,6 +1,7 @@
 """Services under other batch boundaries, crashes and redeliveries."""
 
 import json
+from collections import defaultdict
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -9,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotewright.plans import indicators, replays
-from quotewright.sources.database import trial_database
+from quotewright.plans import indicators, messaging, replays
+from quotewright.sources.database import BarTable, trial_database
 from quotewright.sources.files import Folder
 from quotewright.sources.tables import Table, load
-from quotewright.sources.topics import folder_stream, open_topic
+from quotewright.sources.topics import FolderTopic, folder_stream, open_topic
 from quotewright.streaming import ingest, matching, notifications, redelivery
 from quotewright.streaming.events import PRICED_EVENT, as_events, quotes_of, rules_of
 from quotewright.streaming.history import QuoteHistory
@@ -50,7 +51,7 @@ def crashing(monkeypatch):
     def then_crash(write):
         def write_then_crash(target, *arguments):
             stored = write(target, *arguments)
-            if current and (step := (target.location, current["slice"])) not in crashed:
+            if current and (step := (getattr(target, "location", "topic"), current["slice"])) not in crashed:
                 crashed.add(step)
                 raise RuntimeError("planned crash")
             return stored
@@ -68,7 +69,8 @@ def crashing(monkeypatch):
                 except StreamingQueryException as error:
                     assert "planned crash" in str(error)
 
-    for owner, write in ((Table, "replace"), (Table, "replace_partitions"), (Folder, "write_text")):
+    writes = ((Table, "replace"), (Table, "replace_partitions"), (Folder, "write_text"), (FolderTopic, "publish"))
+    for owner, write in writes:
         monkeypatch.setattr(owner, write, then_crash(getattr(owner, write)))
     monkeypatch.setattr(Replay, "run", run)
     yield
@@ -133,6 +135,69 @@ def test_the_cutoff_drops_what_sparks_own_watermarked_join_drops(spark, awkward_
     assert_same_rows(ours, spark.table("native_pairs").groupBy("rule_id").count())
 
 
+def test_streamed_submissions_are_published_once_and_in_order_despite_crashes(spark, awkward_dir, tmp_path, request):
+    expected = rows_of(messaging.rule_publish(spark, awkward_dir))
+    request.getfixturevalue("crashing")
+    assert_same_rows(replays.stream_rule_publish(spark, awkward_dir, topic=str(tmp_path)), expected, tolerance=0)
+    sent = FolderTopic(spark, str(tmp_path), "config").read("submitted_at timestamp", "submission_id bigint")
+    offsets = [row[-1] for row in rows_of(sent.select("submitted_at", "submission_id", "offset_no"))]
+    assert offsets == list(range(len(expected)))
+
+
+def test_decoded_topics_survive_crashes_and_feed_the_typed_services(spark, awkward_dir, places, crashing, monkeypatch):
+    locations = places("quotes", "rules", "output")
+    rows = replays.stream_topic_decode(spark, awkward_dir, quote_feed=locations["quotes"], rule_feed=locations["rules"])
+    quotes, rules = (
+        rows.where(f"feed = '{kind}s'").withColumnsRenamed({"event_time": f"{kind}_time", "row_id": f"{kind}_id"})
+        for kind in ("quote", "rule")
+    )
+    for stored, job in ((quotes, messaging.quote_decode_json), (rules, messaging.rule_decode_json)):
+        expected = job(spark, awkward_dir).distinct()
+        assert_same_rows(stored.select(expected.columns), expected, tolerance=0)
+    assert [row[1] for row in rows_of(rows.select("arrived_at", "row_id"))] == list(range(1, rows.count() + 1))
+
+    monkeypatch.undo()
+    matching.match_all(spark, **locations).awaitTermination()
+    pairs = quotes.drop("threshold").join(rules.drop("close_price"), "symbol").where("close_price >= threshold")
+    matched = spark.read.parquet(locations["output"])
+    assert_same_rows(matched.select("quote_id", "rule_id"), pairs.select("quote_id", "rule_id"))
+
+
+def test_every_submission_gets_its_outcome_despite_crashes(spark, data_dir, tmp_path, crashing):
+    quotes, expected = defaultdict(list), []
+    for position, message in by_hand.distinct_messages(data_dir, "quote_messages").items():
+        fields = by_hand.json_object(message["payload"]) or {}
+        if (close := by_hand.number(fields.get("close"))) is not None:
+            quotes[by_hand.text(fields.get("name"))].append((message["arrived_at"], *position, close))
+    reviewed = rows_of(messaging.rule_build(spark, data_dir))
+    for submission_id, symbol, threshold, time, valid in reviewed:
+        hits = [quote for quote in quotes[symbol] if threshold is not None and quote[0] > time and quote[3] >= threshold]
+        outcome = "dropped" if not valid else "no_threshold" if threshold is None else "alerted" if hits else "waiting"
+        alerted_at, *first = min(hits, default=[None] * 4)
+        expected.append((submission_id, symbol, outcome, threshold, *first, alerted_at))
+    assert len({row[2] for row in expected}) == 4
+    assert_same_rows(replays.submission_to_alert(spark, data_dir, batches=2, rule_topic=str(tmp_path)), expected)
+    assert open_topic(spark, str(tmp_path), "config").read().count() == sum(row[-1] for row in reviewed)
+
+
+def test_an_existing_database_table_gets_each_message_once_despite_crashes(spark, awkward_dir, tmp_path, crashing):
+    url, columns = trial_database(spark), ["NUMBER", "day", "open", "high", "low", "close", "Adj Close", "shares"]
+    table = BarTable(spark, url, "bars", columns=columns)
+    prices = ", ".join(f'"{column}" DECIMAL(10, 6)' for column in columns[2:7])
+    table.execute(f"CREATE TABLE bars (shares INT, number INT GENERATED ALWAYS AS IDENTITY, day DATE, {prices})")
+    table.execute("INSERT INTO bars (shares) VALUES (-77)")
+    replay = Replay.evenly(3, topic=load(spark, awkward_dir, "quote_messages"))
+    options = {"url": url, "table": "bars", "columns": columns, "rejects": str(tmp_path), "progress": replay.progress}
+    replay.run(partial(ingest.archive_in_database, spark, **replay.inbox, **options))
+
+    messages = by_hand.distinct_messages(awkward_dir, "quote_messages").values()
+    rows = [by_hand.archive_row(by_hand.json_object(message["payload"])) for message in messages]
+    assert rows_of(table.read().where("row_id = 1")) == [(1, *[None] * 6, -77)]
+    assert_same_rows(table.read().where("row_id > 1").drop("row_id"), [r[1:] for r in rows if isinstance(r, tuple)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("reason"), [(r,) for r in rows if isinstance(r, str)])
+    assert indicators.archive_indicators(spark, archive=url, table="bars", columns=columns).count() > 0
+
+
 def test_close_feed_has_one_point_per_well_formed_message(spark, data_dir):
     expected = []
     for position, message in by_hand.distinct_messages(data_dir, "quote_messages").items():

@@ -1,9 +1,9 @@
 """From MinHash collisions to verified classes of near copies, without ever listing pairs.
 
 Texts with the same words collapse into one item. Colliding items move in with the least item that they
-collide with, and such a home is divided into blocks of bounded size. Two blocks that meet in any bucket
-form a tile, in which one matrix product gives every exact Jaccard similarity. A tile reports only each
-item's number of links and a spanning star. Every pair lies in exactly one tile, so the numbers add up.
+collide with, and such a home is divided into blocks of bounded size. The items by which two blocks meet
+in any bucket form a tile, in which one matrix product gives every exact Jaccard similarity. A tile reports
+only each item's number of links and a spanning star. No pair lies in two tiles, so the numbers add up.
 """
 
 from collections.abc import Callable, Iterator
@@ -57,7 +57,7 @@ def classify(
 
 
 def _tiles(items: DataFrame, members: DataFrame, units: DataFrame) -> DataFrame:
-    """The text of each colliding item, once for each tile (`low`, `high`) that its block is part of."""
+    """The text of each colliding item, once for its own block and each other that it meets, as tile (`low`, `high`)."""
     colliding = with_group_totals(members, "bucket", "item", "group_size > 1", hub="min(item)")
     colliding = store(colliding.drop("group_size"))
     details = project(items, "item", "copy_key AS key", "group_size AS copies", load=f"bigint(bytes) + {_ITEM_LOAD}")
@@ -66,10 +66,11 @@ def _tiles(items: DataFrame, members: DataFrame, units: DataFrame) -> DataFrame:
     housed = with_group_totals(housed, "home", "item", n_blocks=n_blocks)
     placed = store(project(housed, "item", "key", "copies", block="xxhash64(home, pmod(xxhash64(item), n_blocks))"))
 
-    meetings = aggregate(colliding.join(placed, "item"), ["bucket"], blocks="sort_array(collect_set(block))")
-    guests = project(meetings.select("blocks").distinct(), "blocks", "explode(blocks) AS block")
-    visits = project(guests, "block", "explode(blocks) AS other").distinct()
-    sent = units.join(placed, "key").dropDuplicates(["key"]).join(visits, "block")
+    seated = colliding.join(placed.select("item", "block"), "item")
+    meetings = with_group_totals(seated, "bucket", "item", "size(blocks) > 1", blocks="collect_set(block)")
+    others = aggregate(meetings, ["item"], others="flatten(collect_set(blocks))")
+    routes = extend(placed.join(others, "item", "left"), others="array_union(array(block), coalesce(others, array()))")
+    sent = extend(units.join(store(routes), "key").dropDuplicates(["key"]), other="explode(others)")
     return project(sent, "block", "item", "copies", "text", low="least(block, other)", high="greatest(block, other)")
 
 

@@ -27,6 +27,11 @@ def store(frame: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
+def merge_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, by the same plan at every size."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true", **totals: str) -> DataFrame:
     """Add `group_size` and the named aggregates to the rows of each group that meets `having`.
 
@@ -47,7 +52,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
     large = project(groups.where(f"group_size > {salt_rows}"), f"xxhash64({key})", "group_size")
     sizes = dict(large.orderBy(F.desc("group_size")).take(_MAX_SALTED_GROUPS))
     if not sizes:
-        return rows.join(groups, key)
+        return merge_join(rows, groups, key)
     most = SHUFFLE_PARTITIONS.of(spark)
     values = listed(f"({hashed}L, {min(-(-size // salt_rows), most)})" for hashed, size in sizes.items())
     salts = F.broadcast(spark.sql(f"SELECT * FROM VALUES {values} AS salts(_hashed, _salts)"))
@@ -58,4 +63,4 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
 
     spread = salted(rows, f"pmod(hash({spread_by}), coalesce(_salts, 1))")
     repeated = salted(groups, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(repeated, [key, "_salt"]).drop("_salt")
+    return merge_join(spread, repeated, [key, "_salt"]).drop("_salt")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, extend, project
-from quotewright.llm.groups import join_groups, store, with_group_totals
+from quotewright.llm.groups import join_groups, merge_join, store, with_group_totals
 from quotewright.llm.shingles import MinHasher, Words
 from quotewright.llm.texts import even_runs, text_function, utf8
 from quotewright.operators.components import to_stars
@@ -61,16 +61,16 @@ def _tiles(items: DataFrame, members: DataFrame, units: DataFrame) -> DataFrame:
     colliding = with_group_totals(members, "bucket", "item", "group_size > 1", hub="min(item)")
     colliding = store(colliding.drop("group_size"))
     details = project(items, "item", "copy_key AS key", "group_size AS copies", load=f"bigint(bytes) + {_ITEM_LOAD}")
-    housed = store(aggregate(colliding, ["item"], home="min(hub)").join(details, "item"))
+    housed = store(merge_join(aggregate(colliding, ["item"], home="min(hub)"), details, "item"))
     n_blocks = f"ceil(sum(load) / {BLOCK_LOAD.of(items.sparkSession)})"
     housed = with_group_totals(housed, "home", "item", n_blocks=n_blocks)
     placed = store(project(housed, "item", "key", "copies", block="xxhash64(home, pmod(xxhash64(item), n_blocks))"))
 
-    seated = colliding.join(placed.select("item", "block"), "item")
+    seated = merge_join(colliding, placed.select("item", "block"), "item")
     meetings = with_group_totals(seated, "bucket", "item", "size(blocks) > 1", blocks="collect_set(block)")
     others = aggregate(meetings, ["item"], others="flatten(collect_set(blocks))")
     routes = extend(placed.join(others, "item", "left"), others="array_union(array(block), coalesce(others, array()))")
-    sent = extend(units.join(store(routes), "key").dropDuplicates(["key"]), other="explode(others)")
+    sent = extend(merge_join(units, store(routes), "key").dropDuplicates(["key"]), other="explode(others)")
     return project(sent, "block", "item", "copies", "text", low="least(block, other)", high="greatest(block, other)")
 
 
@@ -79,12 +79,12 @@ def _describe(items: DataFrame, links: DataFrame) -> DataFrame:
     edges = project(links.where("item != hub"), high="greatest(item, hub)", low="least(item, hub)")
     stars = project(to_stars(edges), item="high", root="low")
     plain = items.select("item", "digest", "copy_key", "group_size")
-    linked = aggregate(links, ["item"], n_links="sum(n_links)").join(stars, "item", "left").join(plain, "item")
+    linked = merge_join(aggregate(links, ["item"], n_links="sum(n_links)").join(stars, "item", "left"), plain, "item")
     members = store(project(linked, "item", "n_links", "copy_key", copies="group_size", root="coalesce(root, item)"))
     classes = with_group_totals(members, "root", "item", class_key="min(copy_key)", class_size="sum(copies)")
     return store(
         extend(
-            plain.join(classes.select("item", "n_links", "class_key", "class_size"), "item", "left"),
+            merge_join(plain, classes.select("item", "n_links", "class_key", "class_size"), "item", "left"),
             class_key="coalesce(class_key, copy_key)",
             class_size="coalesce(class_size, group_size)",
             n_links="coalesce(n_links, 0) + group_size - 1",

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, extend, project
-from quotewright.llm.groups import store, with_group_totals
+from quotewright.llm.groups import merge_join, store, with_group_totals
 from quotewright.llm.near_copies import classify
 from quotewright.llm.shingles import MinHasher, RunHasher, Words
 from quotewright.llm.texts import bounds_of, in_code_points, keyed_texts, lists, ranges, records, text_function
@@ -41,8 +41,9 @@ def remove_repeated_passages(
     """
     lines = similar_paragraphs(docs, min_words, threshold, shingle_words, recall)
     lines = store(aggregate(lines, ["row_key"], lines="collect_list(struct(line, removed))"))
-    runs = store(aggregate(verbatim_runs(docs, min_words), ["row_key"], runs="collect_list(struct(start, end, removed))"))
-    marked = keyed_texts(docs).join(lines, "row_key", "left").join(runs, "row_key", "left")
+    runs = verbatim_runs(docs, min_words)
+    runs = store(aggregate(runs, ["row_key"], runs="collect_list(struct(start, end, removed))"))
+    marked = merge_join(merge_join(keyed_texts(docs), lines, "row_key", "left"), runs, "row_key", "left")
     untouched = "lines IS NULL AND runs IS NULL"
     cleaned = text_function(_clean, _CLEANED, _SLICE_BYTES)(f"IF({untouched}, NULL, text)", "lines", "runs")
     return project(
@@ -103,7 +104,7 @@ def verbatim_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = _across_documents(stretches, "least", whole="min(content) = max(content)")
     wanted = store(aggregate(shared, ["row_key"], wanted="collect_set(struct(number, whole))"))
 
-    visited = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
+    visited = merge_join(texts, wanted, "row_key").dropDuplicates(["row_key"])
     runs = store(visited.select("row_key", spell_out("text", "wanted").alias("runs")))
     runs = project(project(runs, "row_key", "inline(runs)"), "row_key", "start", "end", words="struct(least, content)")
     return _across_documents(runs, "words").select("row_key", "start", "end", "removed")

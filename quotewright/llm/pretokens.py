@@ -1,10 +1,11 @@
 """Splitting text into the pre-tokens that byte-level BPE encodes separately."""
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from quotewright.llm.texts import cut_bytes, in_code_points, starts_character, utf8
 
@@ -17,17 +18,33 @@ LOOKAHEAD = 2
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
+# Arrow counts these four control characters as white space, and the pattern does not.
+_SEPARATORS = slice(0x1C, 0x20)
+
 
 def character_classes() -> np.ndarray:
-    """The class in which the pattern sees each code point."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    """The class in which the pattern sees each code point, by Arrow's Unicode tables."""
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    data = np.frombuffer(every.encode(), np.uint8)
+    characters = cut_bytes(data, np.flatnonzero(np.append(starts_character(data), True))).view(pa.string())
     classes = np.full(len(every), _OTHER, np.uint8)
-    for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\s+")):
-        for run in regex.finditer(members, every):
-            classes[run.start() : run.end()] = kind
+    for kind, test in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric), (_WHITE, pc.utf8_is_space)):
+        classes[test(characters).to_numpy(False)] = kind
+    classes[_SEPARATORS] = _OTHER
     return classes
 
 
+def spelled_out(classes: np.ndarray) -> str:
+    """PATTERN with its classes written as ranges, for Python's `re` to split just like `split_texts`."""
+    starts = [0, *(np.flatnonzero(np.diff(classes)) + 1).tolist(), len(classes)]
+    letters, numbers, white = (
+        "".join(rf"\U{start:08x}-\U{end - 1:08x}" for start, end in pairwise(starts) if classes[start] == kind)
+        for kind in (_LETTER, _NUMBER, _WHITE)
+    )
+    words = f" ?[{letters}]+| ?[{numbers}]+| ?[^{white}{letters}{numbers}]+"
+    return f"'(?:{'|'.join(_CONTRACTIONS)})|{words}|[{white}]+(?![^{white}])|[{white}]+"
+
+
 def split_texts(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All matches of PATTERN as bytes, and the bounds between those of each text.
 

@@ -5,6 +5,7 @@ characters and tokens below it. The character sums lead from an edit to its leav
 encoded again, along with any neighbours into which the split has shifted, and the sums above are renewed.
 """
 
+import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -14,12 +15,11 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, project
 from quotewright.llm.bpe import SLICE_BYTES, Vocabulary
-from quotewright.llm.pretokens import LOOKAHEAD, PATTERN, split_texts
+from quotewright.llm.pretokens import LOOKAHEAD, spelled_out, split_texts
 from quotewright.llm.texts import ROW_KEY, bounds_of, readable, records, text_function
 
 LEAF_PIECES = 32
@@ -137,12 +137,12 @@ class _Region(NamedTuple):
 
 def _edit_all(vocabulary: Vocabulary, leaf_pieces: int, texts: pa.Array, stored: pa.Array, edits: pa.Array) -> pa.Array:
     trees, new_texts, reencoded = [None] * len(stored), [None] * len(stored), np.zeros(len(stored), np.int64)
-    touched = []
+    pattern, touched = re.compile(spelled_out(vocabulary.classes)), []
     for row in np.flatnonzero(stored.is_valid()):
         tree = trees[row] = SegmentTree(np.array(stored[row].values).reshape(-1, 2))
         new_texts[row], ordered = _splice(texts[row].as_py(), edits[row].as_py())
         # From right to left, so that a tree that is regrown keeps the numbers of the leaves still to do.
-        touched += [(row, region) for region in reversed(list(_regions(tree, new_texts[row], ordered)))]
+        touched += [(row, region) for region in reversed(list(_regions(tree, new_texts[row], ordered, pattern)))]
 
     totals = _running_totals(pa.array([p for _, region in touched for p in region.pieces], pa.binary()), vocabulary)
     bounds = bounds_of([len(region.pieces) for _, region in touched])
@@ -166,9 +166,8 @@ def _splice(text: str, edits: list[dict]) -> tuple[str, list[_Edit]]:
     return "".join([*parts, text[done:]]), ordered
 
 
-def _regions(tree: SegmentTree, new_text: str, edits: Sequence[_Edit]) -> Iterator[_Region]:
+def _regions(tree: SegmentTree, new_text: str, edits: Sequence[_Edit], pattern: re.Pattern) -> Iterator[_Region]:
     """Split again from just before each edit, until a pre-token ends exactly where an old leaf did."""
-    next_piece = regex.compile(PATTERN).match
     pending, shift, edited_until = deque(edits), 0, 0
     while pending:
         first, old = tree.leaf_at(max(pending[0].start - LOOKAHEAD, 0))
@@ -179,7 +178,7 @@ def _regions(tree: SegmentTree, new_text: str, edits: Sequence[_Edit]) -> Iterat
                 start, edited_until, replacement = pending.popleft()
                 shift += len(replacement) - (edited_until - start)
             while old >= edited_until and at < old + shift:
-                pieces.append(next_piece(new_text, at)[0])
+                pieces.append(pattern.match(new_text, at)[0])
                 at += len(pieces[-1])
         yield _Region(first - len(tree.sums) // 2, node - first, pieces)
 

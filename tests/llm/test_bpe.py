@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotewright.llm.bpe import RankQueue, Vocabulary, decode_ids, encode_and_decode, encode_texts
-from quotewright.llm.pretokens import PATTERN, split_texts
+from quotewright.llm.pretokens import PATTERN, spelled_out, split_texts
 from quotewright.llm.queries import token_digests
 from tests.llm.corpus import ODD_ROWS, documents, in_order, tuples
 
@@ -24,10 +25,16 @@ def test_the_split_is_that_of_the_pattern(vocabulary, texts):
     pieces, bounds = split_texts(pa.array(texts, pa.string()), vocabulary.classes)
     found = [[piece.decode() for piece in pieces[start:end].to_pylist()] for start, end in zip(bounds, bounds[1:])]
     assert found == [regex.findall(PATTERN, text) for text in texts]
+    assert found == list(map(re.compile(spelled_out(vocabulary.classes)).findall, texts))
+
+
+def test_every_character_is_classed_as_by_tiktoken(vocabulary, expected_ids):
+    texts = [f"{chr(point)}'s" for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(TRICKY | st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), max_size=6))
+@given(TRICKY | st.lists(st.text(st.characters(exclude_categories=["Cs"])), max_size=6))
 def test_any_text_is_encoded_like_tiktoken_and_decodes_to_itself(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]

@@ -1,9 +1,11 @@
 """Message topics, on Kafka or in a folder of Parquet files, with the same columns either way."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from quotewright.sources.tables import Table
 QUOTE_TOPIC = "data"
 RULE_TOPIC = "config"
 
+_ENDS_NOTE = "_end_offsets.json"
+
 # monotonically_increasing_id() holds a row's number within its task in the low 33 bits.
 _ROW_IN_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1}"
 
@@ -47,13 +51,15 @@ class FolderTopic:
         Without, every task feeds a partition of its own and nothing is shuffled. Publishing
         again under the same `token` adds nothing.
         """
-        if token and (done := self._folder.children(f"published-{token}-*", containing="_SUCCESS")):
-            return self.spark.read.parquet(self._folder / done[0])
-        placed = self._per_task(messages) if partition is None else self._in_order(messages, partition, order)
-        stamped = extend(placed, topic=f"'{self.name}'", arrived_at="current_timestamp()")
-        location = self._folder / f"published-{token}-{uuid.uuid4().hex}"
-        stamped.write.parquet(location)
-        return self.spark.read.schema(stamped.schema).parquet(location)
+        target = Table(self.spark, self._folder / f"published-{token or uuid.uuid4().hex}")
+        if target.is_complete():
+            return target.read()
+        ends = self._take_ends()
+        placed = self._per_task(messages, ends) if partition is None else _in_order(messages, partition, order, ends)
+        stored = target.replace(extend(placed, topic=f"'{self.name}'", arrived_at="current_timestamp()"))
+        if token:
+            self._folder.write_text(_ENDS_NOTE, json.dumps([*(ends | dict(_end_offsets(stored).collect())).items()]))
+        return stored
 
     def read(self, *published_with: str) -> DataFrame:
         """All messages stored so far, with any of their other columns, each given as name and type."""
@@ -67,26 +73,37 @@ class FolderTopic:
     def from_latest(self, progress: str) -> DataFrame:
         """A stream of the messages beyond the offsets reached when `progress` was first used."""
         saved = Table(self.spark, f"{progress}/start-{self.name}")
-        start = saved.write_once(self._end_offsets())
+        start = saved.write_once(_end_offsets(self.read()))
         messages = join_on(self.from_earliest(), F.broadcast(start), ["partition_no"], "left")
         return messages.where("_end IS NULL OR offset_no > _end").drop("_end")
 
-    def _per_task(self, messages: DataFrame) -> DataFrame:
+    def _take_ends(self) -> dict[int, int]:
+        """Each partition's last offset. A service notes them after each batch, so it need not scan the topic.
+
+        The note is blanked here, so that it cannot outlast a publication that fails or does not renew it.
+        """
+        if self._folder.children(_ENDS_NOTE) and (noted := self._folder.read_text(_ENDS_NOTE)):
+            self._folder.write_text(_ENDS_NOTE, "")
+            return dict(json.loads(noted))
+        return dict(_end_offsets(self.read()).collect()) if self._folder.children() else {}
+
+    def _per_task(self, messages: DataFrame, ends: dict[int, int]) -> DataFrame:
         placed = extend(messages, partition_no="bigint(spark_partition_id())", offset_no=_ROW_IN_TASK)
-        if not self._folder.children():
+        if not ends:
             return placed
-        continued = Lookup(self._end_offsets(), ["partition_no"]).join(placed, "left")
+        known = self.spark.createDataFrame(pa.table({"partition_no": list(ends), "_end": list(ends.values())}))
+        continued = Lookup(known, ["partition_no"]).join(placed, "left")
         return extend(continued, offset_no="offset_no + coalesce(_end + 1, 0)").drop("_end")
 
-    def _in_order(self, messages: DataFrame, partition: int, order: Sequence[str]) -> DataFrame:
-        stored = self.read().where(f"partition_no = {partition}")
-        [(end,)] = stored.selectExpr("coalesce(max(offset_no), -1)").collect()
-        numbered = Series.split(messages, [], order).running(offset_no=measures.count()).rows()
-        return extend(numbered, partition_no=f"{partition}L", offset_no=f"offset_no + {end}")
 
-    def _end_offsets(self) -> DataFrame:
-        """One row per partition of the topic, however many messages it holds."""
-        return aggregate(self.read(), ["partition_no"], _end="max(offset_no)")
+def _in_order(messages: DataFrame, partition: int, order: Sequence[str], ends: dict[int, int]) -> DataFrame:
+    numbered = Series.split(messages, [], order).running(offset_no=measures.count()).rows()
+    return extend(numbered, partition_no=f"{partition}L", offset_no=f"offset_no + {ends.get(partition, -1)}")
+
+
+def _end_offsets(messages: DataFrame) -> DataFrame:
+    """One row per partition, however many messages it holds."""
+    return aggregate(messages, ["partition_no"], _end="max(offset_no)")
 
 
 class KafkaTopic:

@@ -82,9 +82,9 @@ def test_folder_topic_continues_its_offsets(spark, tmp_path, tiny_limits):
     topic.publish(messages, partition=0, order=["place"])
     again = topic.publish(messages, partition=0, order=["place"])
     assert rows_of(again.select("offset_no", "place")) == [(300 + n, n - 299) for n in range(300)]
-    for _ in range(2):
-        topic.publish(messages, token="spread")
-    positions = [(0, n) for n in range(700)] + [(partition, n) for partition in (1, 2) for n in range(100)]
+    for token in ("first", "first", "second", "", "third"):
+        topic.publish(messages, token=token)
+    positions = [(0, n) for n in range(1_000)] + [(partition, n) for partition in (1, 2) for n in range(400)]
     assert rows_of(topic.read().select("partition_no", "offset_no")) == positions
 
 

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
@@ -28,14 +28,14 @@ def commands() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quotewright", description="Stock-quote jobs and services on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quotewright", description="Run a job or service on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder, not the screen")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in (jobs or commands()).items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _options(function):
@@ -43,8 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the given `jobs`, by default those of `commands`."""
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     if not all("=" in setting for setting in arguments.conf):
         parser.error("--conf takes KEY=VALUE")
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("quotewright").setLevel(logging.INFO)
 
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
-    function = commands()[arguments.command]
+    function = (jobs or commands())[arguments.command]
     try:
         result = function(spark, **{option.name: getattr(arguments, option.name) for option in _options(function)})
     except ValueError as error:

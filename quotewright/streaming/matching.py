@@ -6,6 +6,10 @@ every micro-batch with the batch operators, which divide hot symbols and avoid n
 `quotes` and `rules` are folders that receive Parquet files of typed rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,19 +41,24 @@ CHECKED_QUOTES = (
 )
 
 
-def _rule_book(batch: Batch, known: Carried, events: DataFrame, alive: str = "true") -> RuleBook:
-    """The batch's rules, marked `is_new`, and the earlier ones that are still `alive`; all are carried on."""
-    new = rules_of(events, "arrived_at AS rule_arrived_at", "true AS is_new")
-    old = extend(known.recall(batch, new.schema).where(alive), is_new="false")
-    return RuleBook.of(known.remember(batch, old.union(new)))
+@contextmanager
+def _new_pairings(
+    batch: Batch, events: DataFrame, known: Carried, history: QuoteHistory, alive: str = "true"
+) -> Iterator[list[tuple[RuleBook, DataFrame]]]:
+    """What a batch brings together: all rules still `alive` with its quotes, and its rules with earlier quotes.
+
+    Its rules and quotes are stored for the batches to come.
+    """
+    quotes, rules = quotes_of(events, "arrived_at"), rules_of(events, "arrived_at AS rule_arrived_at", "true AS is_new")
+    earlier_quotes = history.within_reach(batch, rules)
+    with batch.meanwhile(history.add, batch, quotes):
+        earlier_rules = extend(known.recall(batch, rules.schema).where(alive), is_new="false")
+        book = RuleBook.of(known.remember(batch, earlier_rules.union(rules)))
+        yield [(book, quotes), (book.only("is_new"), earlier_quotes)]
 
 
-def _new_matches(batch: Batch, book: RuleBook, history: QuoteHistory, where: str = "true") -> DataFrame:
-    """The matches of which at least one half came in this batch. Its quotes then join the history."""
-    new_rules, new_quotes = book.only("is_new"), quotes_of(batch.rows, "arrived_at")
-    old_quotes = history.within_reach(batch, new_rules.rules)
-    history.add(batch, new_quotes)
-    both = book.matches(new_quotes, where=where).unionByName(new_rules.matches(old_quotes, where=where))
+def _matches(pairings: list[tuple[RuleBook, DataFrame]], where: str = "true") -> DataFrame:
+    both = reduce(DataFrame.unionByName, (book.matches(quotes, where=where) for book, quotes in pairings))
     return project(both, *MATCH, matched_at="greatest(arrived_at, rule_arrived_at)")
 
 
@@ -61,7 +70,8 @@ def match_all(
     matches = Table(spark, output)
 
     def join(batch: Batch) -> None:
-        batch.add(matches, _new_matches(batch, _rule_book(batch, known, batch.rows), history))
+        with _new_pairings(batch, batch.rows, known, history) as pairings:
+            batch.add(matches, _matches(pairings))
 
     return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), join, progress, every)
 
@@ -92,8 +102,8 @@ def match_within_lifetime(
         marks = notes.recall(batch)
         turn = marks.get("turn", 0)
         alive = f"rule_time >= {at_micros(marks['clock'] - max_delay - lifetime)}" if marks else "true"
-        book = _rule_book(batch, known, batch.rows, alive)
-        batch.add(matches, _new_matches(batch, book, histories[turn], in_force).drop("matched_at"))
+        with _new_pairings(batch, batch.rows, known, histories[turn], alive) as pairings:
+            batch.add(matches, _matches(pairings, in_force).drop("matched_at"))
 
         if (arrived := Arrivals.of(batch.rows).last) is not None:
             marks = {"swept": arrived, **marks, "clock": max(arrived, marks.get("clock", arrived))}
@@ -118,13 +128,10 @@ def count_timely_matches(
     def count(batch: Batch) -> None:
         classified = watermark.classify(batch)
         arrivals = watermark.advance(batch, classified)
-        book = _rule_book(batch, known, classified.where(ON_TIME))
-        new_rules, new_quotes = book.only("is_new"), quotes_of(classified.where(ON_TIME), "arrived_at")
-        old_quotes = history.within_reach(batch, new_rules.rules)
-        history.add(batch, new_quotes)
-        parts = book.summarise(new_quotes, **tally).union(new_rules.summarise(old_quotes, **tally))
-        per_rule = aggregate(parts, RULE_KEY, **measures.calls(measures.merged(tally)))
-        batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
+        with _new_pairings(batch, classified.where(ON_TIME), known, history) as pairings:
+            parts = reduce(DataFrame.union, (book.summarise(closes, **tally) for book, closes in pairings))
+            per_rule = aggregate(parts, RULE_KEY, **measures.calls(measures.merged(tally)))
+            batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
 
     return start(event_stream(spark, quotes, rules), count, progress, every)
 

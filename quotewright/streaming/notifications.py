@@ -69,21 +69,23 @@ def notify_newest_match(
     notifications, watermark = Table(spark, outbox), Watermark(spark, progress, resolution=1)
     redeliveries = Redeliveries(seen, ["feed", "row_id"], progress)
 
+    def newest_of(batch: Batch, timely: DataFrame) -> DataFrame:
+        new = project(timely, "feed", "symbol", "row_id", "price", "event_time", is_new="true")
+        both = extend(contenders.recall(batch, new.schema), is_new="false").union(new)
+        both = contenders.remember(batch, _unbeaten(both, thorough=(batch.number + 1) % _BATCHES_PER_SWEEP == 0))
+
+        # New quotes meet all rules in one lane, and old quotes meet new rules in the other.
+        quotes = quotes_of(both, "IF(is_new, 0, 1) AS lane")
+        rules = rules_of(both, "explode(sequence(0, int(is_new))) AS lane")
+        return newest_match(quotes, rules, on=["symbol", "lane"], per=[]).drop("quote_id", "rule_id")
+
     def notify(batch: Batch) -> None:
         with cached(watermark.classify(batch)) as events:
             arrivals = watermark.advance(batch, events)
-            timely = redeliveries.first_deliveries(batch, events.where("usable"), arrivals).where(ON_TIME)
-            new = project(timely, "feed", "symbol", "row_id", "price", "event_time", is_new="true")
-            both = extend(contenders.recall(batch, new.schema), is_new="false").union(new)
-            both = contenders.remember(batch, _unbeaten(both, thorough=(batch.number + 1) % _BATCHES_PER_SWEEP == 0))
-        new, old = both.where("is_new"), both.where("NOT is_new")
-
-        # New quotes meet all rules in one lane, and old quotes meet new rules in the other.
-        quotes = quotes_of(new, "0 AS lane").union(quotes_of(old, "1 AS lane"))
-        rules = rules_of(new, "explode(array(0, 1)) AS lane").union(rules_of(old, "0 AS lane"))
-        newest = with_notification(newest_match(quotes, rules, on=["symbol", "lane"], per=[]))
-        labels = (f"{batch.number}L AS batch_no", f"{batch_day(arrivals)} AS batch_day")
-        batch.add(notifications, project(newest.drop("quote_id", "rule_id"), *labels, "*"))
+            with redeliveries.first_deliveries(batch, events.where("usable"), arrivals) as unseen:
+                newest = with_notification(newest_of(batch, unseen.where(ON_TIME)))
+                labels = (f"{batch.number}L AS batch_no", f"{batch_day(arrivals)} AS batch_day")
+                batch.add(notifications, project(newest, *labels, "*"))
 
     def messages(location: str, name: str, id_column: str) -> DataFrame:
         topic = open_topic(spark, location, name)

@@ -7,7 +7,8 @@ stored has to be consulted. Usually that is nothing, or the batch just before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
@@ -65,10 +66,11 @@ class Redeliveries:
         seen = earlier.where(f"arrived_at >= {at_micros(arrivals.first)}").select(self._position).distinct()
         return join_on(rows.distinct(), seen, self._position, "left_anti")
 
-    def first_deliveries(self, batch: Batch, rows: DataFrame, arrivals: Arrivals) -> DataFrame:
-        """Like `drop`, for a log that is kept for no other purpose and gets just positions and arrival times."""
-        batch.add(self._log, rows.select(*self._position, "arrived_at"))
-        return self.drop(batch, rows, arrivals)
+    @contextmanager
+    def first_deliveries(self, batch: Batch, rows: DataFrame, arrivals: Arrivals) -> Iterator[DataFrame]:
+        """Like `drop`, for a log that serves no other purpose. It gets just positions and times, during the block."""
+        with batch.meanwhile(batch.add, self._log, rows.select(*self._position, "arrived_at")):
+            yield self.drop(batch, rows, arrivals)
 
     def log_once(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Add each new row, derived from one of the batch's messages, to the log once."""

@@ -6,9 +6,11 @@ micro-batches such as "10 seconds". Without `every` it works off what has arrive
 
 import json
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -42,6 +44,14 @@ class Batch:
         """Write the frame as this batch's partition unless an earlier attempt did, and return it as stored."""
         return self.part_of(table).write_once(frame)
 
+    @contextmanager
+    def meanwhile(self, write: Callable, *arguments: object) -> Iterator[None]:
+        """Make a write that the block does not depend on while it runs. Both end before the batch goes on."""
+        with ThreadPoolExecutor(1) as pool:
+            outcome = pool.submit(inheritable_thread_target(self.rows.sparkSession)(write), *arguments)
+            yield
+            outcome.result()
+
 
 class Carried:
     """Rows that each batch leaves for the next.

@@ -68,6 +68,7 @@ def crashing(monkeypatch):
                     break
                 except StreamingQueryException as error:
                     assert "planned crash" in str(error)
+        current.clear()
 
     writes = ((Table, "replace"), (Table, "replace_partitions"), (Folder, "write_text"), (FolderTopic, "publish"))
     for owner, write in writes:
@@ -144,7 +145,7 @@ def test_streamed_submissions_are_published_once_and_in_order_despite_crashes(sp
     assert offsets == list(range(len(expected)))
 
 
-def test_decoded_topics_survive_crashes_and_feed_the_typed_services(spark, awkward_dir, places, crashing, monkeypatch):
+def test_decoded_topics_survive_crashes_and_feed_the_typed_services(spark, awkward_dir, places, crashing):
     locations = places("quotes", "rules", "output")
     rows = replays.stream_topic_decode(spark, awkward_dir, quote_feed=locations["quotes"], rule_feed=locations["rules"])
     quotes, rules = (
@@ -156,7 +157,6 @@ def test_decoded_topics_survive_crashes_and_feed_the_typed_services(spark, awkwa
         assert_same_rows(stored.select(expected.columns), expected, tolerance=0)
     assert [row[1] for row in rows_of(rows.select("arrived_at", "row_id"))] == list(range(1, rows.count() + 1))
 
-    monkeypatch.undo()
     matching.match_all(spark, **locations).awaitTermination()
     pairs = quotes.drop("threshold").join(rules.drop("close_price"), "symbol").where("close_price >= threshold")
     matched = spark.read.parquet(locations["output"])

@@ -90,7 +90,9 @@ def verbatim_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Offsets are in bytes, and runs may overlap. They are compared by two 64-bit hashes of their words.
     """
     summarise = text_function(
-        lambda texts: _Stretches(texts, min_words).summaries(), "array<struct<least: long, content: long>>", _SLICE_BYTES
+        lambda texts: _Stretches(texts, min_words).summaries(),
+        "array<struct<least: long, content: long>>",
+        _SLICE_BYTES,
     )
     spell_out = text_function(
         lambda texts, wanted: _Stretches(texts, min_words).runs(wanted),

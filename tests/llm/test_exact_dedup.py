@@ -28,7 +28,8 @@ ROWS = [
 def by_hand(rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        preference = (-len(text or ""), doc_id is None, doc_id or 0)
+        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((*preference, doc_id))
     return in_order(
         (member[-1], min(members)[-1], len(members), place == 0, hashlib.sha256(dense.encode()).hexdigest())
         for dense, members in groups.items()

@@ -7,8 +7,8 @@ def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark, crowded)
     rows = spark.range(3_000).selectExpr("id", "IF(id < 1000, -1, id DIV 2) AS team")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         totalled = with_group_totals(rows, "team", "id", highest="max(id)")
-        hot_tasks = totalled.selectExpr("team", "spark_partition_id() AS task").groupBy("team", "task").count().collect()
-    assert max(row["count"] for row in hot_tasks) < 500
+        loads = totalled.selectExpr("team", "spark_partition_id() AS task").groupBy("team", "task").count().collect()
+    assert max(row["count"] for row in loads) < 500
     assert set(tuples(totalled, "id", "group_size", "highest")) == {
         (n, 1000, 999) if n < 1000 else (n, 2, n | 1) for n in range(3_000)
     }

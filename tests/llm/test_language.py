@@ -43,7 +43,8 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, sample_dir):
 
 
 def test_scripts_odd_rows_and_the_whole_text(spark):
-    rows = [*ODD_ROWS, (1, "ДЕТИ играют"), (2, "孩子们玩"), (3, "the garden " * 300 + "дети играют в саду " * 3_000)]
+    rows = [*ODD_ROWS, (1, "ДЕТИ играют"), (2, "孩子们玩")]
+    rows += [(3, "the garden " * 300 + "дети играют в саду " * 3_000)]
     docs, model = documents(spark, rows), model_of(SAMPLES)
     judged = identify_languages(docs, model).collect()
     assert len(judged) == len(rows)

@@ -77,7 +77,7 @@ def test_lanes_are_exact_for_an_automaton_that_never_forgets():
 
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (1, "語" * 700_000 + "f" * 300_000 + " secret:'hunter22'")], []])
 def test_odd_rows(spark, rows):
-    found = [(row.doc_id, [tuple(span) for span in row.secrets]) for row in find_secrets(documents(spark, rows)).collect()]
+    found = [(row.doc_id, list(map(tuple, row.secrets))) for row in find_secrets(documents(spark, rows)).collect()]
     assert in_order(found) == in_order((doc_id, by_regex(text, DEFAULT_RULES)) for doc_id, text, *_ in rows)
 
 

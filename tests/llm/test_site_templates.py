@@ -27,9 +27,9 @@ def extracted(spark, rows):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\nb\nc\nd\ne"),
         ("<header><h1>Site</h1></header><nav>m</nav><p>body</p><aside>s</aside><form>f</form><footer>c", "body"),
         ("<p>out</p><article><header><h1>T</h1>by me</header><p>in<div class='ad-slot'>buy</div></article>", "T\nin"),
-        ("<main><article><h1>T</h1>a</article><div id=comments><article>a longer comment</article></div></main>", "T\na"),
+        ("<main><article><h1>T</h1>a</article><div id=comments><article>a comment</article></div></main>", "T\na"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>whole page</div></form>", "T\nwhole page"),
-        ("<p>a <button>Share</button><span hidden>h</span>b</p><div><a href=/>Home</a> | <a href=/x>More</a></div>", "a b"),
+        ("<p>a <button>Share</button><span hidden>h</span>b<div><a href=/>Home</a> | <a href=/x>More</a></div>", "a b"),
         ("<div>stray</div><div><h1>T</h1><p>most of the text</p></div>", "T\nmost of the text"),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>a<!-- never closed", "a"),

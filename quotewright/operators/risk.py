@@ -28,8 +28,9 @@ def betas(daily: Series) -> DataFrame:
         market_deviation="stddev_pop(market)",
         covariance="covar_pop(daily_return, market)",
     )
+    slope = f"IF(market_deviation >= {_LEAST_DEVIATION}, covariance / pow(market_deviation, 2), NULL)"
     return project(
-        extend(moments, beta=f"IF(market_deviation >= {_LEAST_DEVIATION}, covariance / pow(market_deviation, 2), NULL)"),
+        extend(moments, beta=slope),
         "symbol",
         "return_count",
         "beta",

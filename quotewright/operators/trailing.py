@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewright import settings
-from quotewright.functions.columns import aggregate, extend, latest, project
+from quotewright.functions.columns import extend, latest, project
 from quotewright.functions.numbers import micros, six_decimals
 from quotewright.operators.prices import TICK, TICK_ORDER, ticks
 from quotewright.operators.series import SEGMENT, Series

@@ -63,8 +63,8 @@ class FolderTopic:
 
     def read(self, *published_with: str) -> DataFrame:
         """All messages stored so far, with any of their other columns, each given as name and type."""
-        reader = self.spark.read.schema(listed([schemas.MESSAGES, *published_with])).option("recursiveFileLookup", "true")
-        return reader.parquet(self._folder.create().location)
+        reader = self.spark.read.schema(listed([schemas.MESSAGES, *published_with]))
+        return reader.parquet(self._folder.create().location, recursiveFileLookup=True)
 
     def from_earliest(self, batch_size: int | None = None) -> DataFrame:
         """A stream of all messages, taking at most `batch_size` files per micro-batch."""

@@ -171,7 +171,7 @@ def test_every_submission_gets_its_outcome_despite_crashes(spark, data_dir, tmp_
             quotes[by_hand.text(fields.get("name"))].append((message["arrived_at"], *position, close))
     reviewed = rows_of(messaging.rule_build(spark, data_dir))
     for submission_id, symbol, threshold, time, valid in reviewed:
-        hits = [quote for quote in quotes[symbol] if threshold is not None and quote[0] > time and quote[3] >= threshold]
+        hits = [hit for hit in quotes[symbol] if threshold is not None and hit[0] > time and hit[3] >= threshold]
         outcome = "dropped" if not valid else "no_threshold" if threshold is None else "alerted" if hits else "waiting"
         alerted_at, *first = min(hits, default=[None] * 4)
         expected.append((submission_id, symbol, outcome, threshold, *first, alerted_at))

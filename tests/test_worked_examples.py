@@ -113,8 +113,8 @@ def test_top_movers_break_ties_by_symbol_and_stop_at_ten(gives):
 def test_market_beta(gives):
     # The returns are (0.2, -0.1) once clipped, (0.1, 0.1) and (0, 0), so the market's are (0.1, 0).
     series = prices(A=[100, 200, 180], B=[100, 110, 121], C=[7, 7, 7], D=[1])
-    expected = [("A", 2, 3.0, -0.1, 1.0), ("B", 2, 0.0, 0.1, None), ("C", 2, 0.0, 0.0, None), ("D", 0, None, None, None)]
-    gives(market.market_beta, expected, daily_prices=series)
+    expected = [("A", 2, 3.0, -0.1, 1.0), ("B", 2, 0.0, 0.1, None), ("C", 2, 0.0, 0.0, None)]
+    gives(market.market_beta, [*expected, ("D", 0, None, None, None)], daily_prices=series)
 
 
 def test_value_at_risk_takes_a_second_ratio_from_the_twenty_first_on(spark, tmp_path):
@@ -140,7 +140,8 @@ def test_reconciliation_and_its_report(spark, tmp_path):
     folder = write_tables(tmp_path / "data", quote_archive=bars, daily_prices=prices(A=[10, 10, 10], B=[1]))
     summary = archive.archive_reconcile(spark, folder, report=str(tmp_path / "report"))
     assert_same_rows(summary, [("A", 1, 1, 1, 1, 0.005001), ("B", 0, 0, 0, 1, None)])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "report")), [("A", iso(2), Decimal("10.005001"), 10.0, 0.005001)])
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert_same_rows(report, [("A", iso(2), Decimal("10.005001"), 10.0, 0.005001)])
 
 
 def test_missing_sessions_pass_over_holidays(gives):
@@ -156,7 +157,8 @@ def test_a_split_shows_as_a_step_of_two(gives):
 
 def test_range_indicators(gives):
     bars = [bar(1, "A", 1, 10, 5), bar(2, "A", 2, 13, 7, high_price=12, low_price=14), bar(3, "A", 3, 11, -9)]
-    expected = [("A", day(1), 10, 0, 0.0, None, 0), ("A", day(2), 13, 4, 2.0, 75.0, 7), ("A", day(3), 11, 2, 2.0, 25.0, 7)]
+    expected = [("A", day(1), 10, 0, 0.0, None, 0), ("A", day(2), 13, 4, 2.0, 75.0, 7)]
+    expected += [("A", day(3), 11, 2, 2.0, 25.0, 7)]
     gives(indicators.archive_range_indicators, expected, quote_archive=bars)
 
 

@@ -187,7 +187,7 @@ def indicator_refresh(
     first_load = spill(aggregate(prices.where(f"price_date < '{new_from}'"), refresh.DAY_KEY, **originals))
     _merge(table, first_load)
     _merge(table, prices.join(first_load, "price_id", "left_anti"))
-    return table.read(_STORED_INDICATORS).drop("price_id")
+    return table.read_or_empty(_STORED_INDICATORS).drop("price_id")
 
 
 def price_series_table(

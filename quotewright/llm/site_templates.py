@@ -12,6 +12,7 @@ from quotewright.functions.columns import aggregate, project
 from quotewright.llm.groups import join_groups, store
 from quotewright.llm.html_page import Page
 from quotewright.llm.texts import text_function
+from quotewright.operators.joins import Lookup
 
 _HOST = r"coalesce(lower(regexp_extract(url, r'^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)', 1)), '')"
 _SLICE_BYTES = 2 << 20
@@ -20,7 +21,7 @@ _SLICE_BYTES = 2 << 20
 def site_templates(
     pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, fixed_pages: int = 8, fixed_share: float = 0.8
 ) -> DataFrame:
-    """For each `host`: its number of rows as `group_size`, and the digests of its `common` and `fixed` subtrees.
+    """For each `host` that has a template, the digests of its `common` and `fixed` subtrees.
 
     A subtree is common if at least `min_pages` and `min_share` of the host's distinct pages have it.
     Articles may well share a sentence, so within them the stricter limits of a fixed subtree apply.
@@ -28,17 +29,16 @@ def site_templates(
     """
     subtrees = text_function(_digests, "array<bigint>", _SLICE_BYTES)("html")
     hashed = project(pages, "html", host=_HOST).withColumn("subtrees", subtrees)
-    distinct = store(hashed.groupBy("host", "subtrees").count())
-    hosts = store(aggregate(distinct, ["host"], group_size="sum(count)", host_pages="count(*)"))
+    distinct = store(hashed.select("host", "subtrees").distinct())
+    hosts = store(aggregate(distinct, ["host"], group_size="count(*)"))
     held = project(distinct.where("host != ''"), "host", "explode(subtrees) AS digest")
     counted = aggregate(held, ["host", "digest"], pages="count(*)").where(f"pages >= {min_pages}")
-    templates = aggregate(
-        join_groups(counted, hosts, "host", "digest").where(f"pages >= {min_share} * host_pages"),
+    return aggregate(
+        join_groups(counted, hosts, "host", "digest").where(f"pages >= {min_share} * group_size"),
         ["host"],
         common="collect_list(digest)",
-        fixed=f"collect_list(digest) FILTER (WHERE pages >= greatest({fixed_pages}, {fixed_share} * host_pages))",
+        fixed=f"collect_list(digest) FILTER (WHERE pages >= greatest({fixed_pages}, {fixed_share} * group_size))",
     )
-    return store(hosts.join(templates, "host", "left").drop("host_pages"))
 
 
 def extract_main_text(pages: DataFrame, **limits: float) -> DataFrame:
@@ -50,7 +50,7 @@ def extract_main_text(pages: DataFrame, **limits: float) -> DataFrame:
     towards a template and are each reported.
     """
     hosted = project(pages, "page_id", "url", "html", host=_HOST)
-    joined = join_groups(hosted, site_templates(pages, **limits), "host", "page_id, url")
+    joined = Lookup(site_templates(pages, **limits), ["host"]).join(hosted, "left")
     extract = text_function(_extract, "text string, template_blocks bigint", _SLICE_BYTES)
     return joined.withColumn("main", extract("html", "common", "fixed")).select("page_id", "url", "main.*")
 

@@ -62,8 +62,9 @@ class Mix:
     def whole_documents(self) -> DataFrame:
         """The mix without cut texts: each row, with all its columns, as often as its middle token is taken."""
         middles = self.pieces.where("start <= size DIV 2 AND size DIV 2 < start + length")
-        repeats = aggregate(middles, ["struct(row_key, source) AS origin"], repeats="count(*)")
-        rows = project(self.docs, origin=f"struct({ROW_KEY} AS row_key, source)", whole="struct(*)")
+        origin = "CAST(struct({}, source) AS struct<row: struct<id: bigint, hash: bigint>, source: string>) AS origin"
+        repeats = aggregate(middles, [origin.format("row_key")], repeats="count(*)")
+        rows = project(self.docs, origin.format(ROW_KEY), whole="struct(*)")
         chosen = rows.dropDuplicates(["origin"]).join(repeats, "origin")
         return project(chosen, "whole", "explode(sequence(1, repeats))").select("whole.*")
 

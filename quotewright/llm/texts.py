@@ -19,8 +19,9 @@ def readable(column: str) -> str:
     return f"coalesce(make_valid_utf8({column}), '')"
 
 
-# Names a row without relying on unique or present ids, and sorts by id.
-ROW_KEY = f"named_struct('id', doc_id, 'hash', xxhash64({readable('text')}))"
+# Names a row without relying on unique or present ids, and sorts by id. The cast gives it the very type
+# that it has once stored; a join would otherwise cast it, and shuffle rows again that are already in place.
+ROW_KEY = f"CAST(struct(doc_id, xxhash64({readable('text')})) AS struct<id: bigint, hash: bigint>)"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

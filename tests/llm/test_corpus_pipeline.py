@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from quotewright.llm.groups import store
+from quotewright.llm.texts import keep_rows, keyed_texts
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, altered, documents, in_order, prose, tuples
+from tests.support import plan_of
 
 ROWS = [
     *ODD_ROWS,
@@ -36,3 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, expected_ids):
 def test_an_empty_table_passes_through(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([], DOCUMENTS), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_keeping_rows_shuffles_each_side_once(spark, crowded):
+    docs = store(documents(spark, ROWS))
+    assert plan_of(keep_rows(docs, store(keyed_texts(docs)))).count("Exchange") == 2

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A service runs the same few hundred generated classes in every batch; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each start of a service would otherwise get a class loader of its own, and compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -68,13 +68,15 @@ def jaccard_join(
     shingle_words: int = 5,
     recall: float = 0.999,
     forest: Forest = Forest(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of at least `threshold`.
 
     Every row comes back with `doc_id`, `class_id` (the least id that links connect it with), `class_size`,
     `n_links` (the other rows that it is similar to), `copy_id` (the least id with just the same words),
     `kept` (whether it stands for its class) and `row_key`. No link is false, and one exactly at the
-    threshold is found with a chance of at least `recall`.
+    threshold is found with a chance of at least `recall`. Without `count_links`, `n_links` is null, and
+    large families of near copies yield the same classes with less work.
 
     Words are separated by blanks and keep their case. A text with fewer words than a shingle is one
     shingle; a null or blank text is linked to nothing. Repeated rows are copies of each other and get
@@ -86,7 +88,7 @@ def jaccard_join(
     hasher = MinHasher(shingle_words, forest.trees * forest.depth, _LABEL_BYTES)
     units = keyed_texts(docs).withColumnRenamed("row_key", "key")
     return project(
-        classify(units, hasher, lambda items: forest.matched_nodes(items, longest), threshold),
+        classify(units, hasher, lambda items: forest.matched_nodes(items, longest), threshold, count_links),
         "key.id AS doc_id",
         "class_key.id AS class_id",
         "class_size",
@@ -99,7 +101,7 @@ def jaccard_join(
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row, with all its columns, of each class of `jaccard_join`."""
-    return keep_rows(docs, jaccard_join(docs, threshold, shingle_words).where("kept"))
+    return keep_rows(docs, jaccard_join(docs, threshold, shingle_words, count_links=False).where("kept"))
 
 
 def _prefix(length: int | str) -> str:

@@ -4,6 +4,9 @@ Texts with the same words collapse into one item. Colliding items move in with t
 collide with, and such a home is divided into blocks of bounded size. The items by which two blocks meet
 in any bucket form a tile, in which one matrix product gives every exact Jaccard similarity. A tile reports
 only each item's number of links and a spanning star. No pair lies in two tiles, so the numbers add up.
+
+A large home is first reduced to its core, whose links are known without any tile. Only the texts outside
+the core are compared, with it and with each other, so a tight family takes linear work however large it is.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, extend, project
+from quotewright.llm.cores import CoreFinder
 from quotewright.llm.groups import join_groups, merge_join, store, with_group_totals
 from quotewright.llm.shingles import MinHasher, Words
-from quotewright.llm.texts import even_runs, text_function, utf8
+from quotewright.llm.texts import even_runs, group_starts, text_function, utf8
 from quotewright.operators.components import to_stars
 from quotewright.settings import Setting
 
@@ -29,14 +33,19 @@ _MATRIX_CELLS = 4 << 20
 
 
 def classify(
-    units: DataFrame, hasher: MinHasher, buckets_of: Callable[[DataFrame], DataFrame], threshold: float
+    units: DataFrame,
+    hasher: MinHasher,
+    buckets_of: Callable[[DataFrame], DataFrame],
+    threshold: float,
+    count_links: bool = True,
 ) -> DataFrame:
     """Put units (`key`, `text`) into classes that are connected by similarities of at least `threshold`.
 
     `buckets_of` maps rows of (`item`, `signature`) to rows of (`item`, `bucket`); items that share a bucket
     are compared. Each unit comes back with its `key`, the least keys of its copies (`copy_key`) and of
     its class (`class_key`), `class_size`, and `n_links`, the number of other units that are similar to it.
-    A unit with too few words for the hasher is a class of its own.
+    A unit with too few words for the hasher is a class of its own. Without `count_links`, `n_links` is
+    null, and large families yield the same classes with less work.
     """
     sign = text_function(hasher.sign, "digest binary, signature binary", _SLICE_BYTES)
     signed = store(project(units.withColumn("signed", sign("text")), "key", "signed.*", bytes="octet_length(text)"))
@@ -46,31 +55,51 @@ def classify(
     )
     items = store(extend(distinct, item="monotonically_increasing_id()"))
 
-    tiled = _tiles(items, buckets_of(items.select("item", "signature")), units)
+    members = buckets_of(items.select("item", "signature"))
+    colliding = store(with_group_totals(members, "bucket", "item", "group_size > 1", hub="min(item)"))
+    placed = _place(items, colliding, units, CoreFinder(hasher.shingle_words, threshold, count_links))
+    tiled = _tiles(colliding.select("item", "bucket"), placed, units)
     in_order = tiled.repartition("low", "high").sortWithinPartitions("low", "high", "block", "item")
     comparer = _Comparer(hasher.shingle_words, threshold)
     links = store(in_order.mapInArrow(comparer.compare, "item bigint, hub bigint, n_links bigint"))
+    links = links.unionByName(placed.where("core").select(*links.columns))
 
     related = join_groups(wordy.select("key", "digest"), _describe(items, links), "digest", "key")
     alone = project(short, "key", copy_key="key", class_key="key", class_size="1L", n_links="0L")
-    return related.select(*alone.columns).unionByName(alone)
+    classes = related.select(*alone.columns).unionByName(alone)
+    return classes if count_links else extend(classes, n_links="bigint(NULL)")
+
 
+def _place(items: DataFrame, colliding: DataFrame, units: DataFrame, cores: CoreFinder) -> DataFrame:
+    """Give each colliding item a `block`, and a `party`: the range of blocks that meeting it leads to.
 
-def _tiles(items: DataFrame, members: DataFrame, units: DataFrame) -> DataFrame:
-    """The text of each colliding item, once for its own block and each other that it meets, as tile (`low`, `high`)."""
-    colliding = with_group_totals(members, "bucket", "item", "group_size > 1", hub="min(item)")
-    colliding = store(colliding.drop("group_size"))
+    That is its own block, or all blocks of its `core`. Within a core, `hub` and `n_links` state its links.
+    """
+    block_load = BLOCK_LOAD.of(items.sparkSession)
     details = project(items, "item", "copy_key AS key", "group_size AS copies", load=f"bigint(bytes) + {_ITEM_LOAD}")
-    housed = store(merge_join(aggregate(colliding, ["item"], home="min(hub)"), details, "item"))
-    n_blocks = f"ceil(sum(load) / {BLOCK_LOAD.of(items.sparkSession)})"
-    housed = with_group_totals(housed, "home", "item", n_blocks=n_blocks)
-    placed = store(project(housed, "item", "key", "copies", block="xxhash64(home, pmod(xxhash64(item), n_blocks))"))
-
-    seated = merge_join(colliding, placed.select("item", "block"), "item")
-    meetings = with_group_totals(seated, "bucket", "item", "size(blocks) > 1", blocks="collect_set(block)")
-    others = aggregate(meetings, ["item"], others="flatten(collect_set(blocks))")
-    routes = extend(placed.join(others, "item", "left"), others="array_union(array(block), coalesce(others, array()))")
-    sent = extend(merge_join(units, store(routes), "key").dropDuplicates(["key"]), other="explode(others)")
+    homes = aggregate(colliding, ["item"], home="min(hub)", crowd="sum(group_size)")
+    housed = store(merge_join(homes, details, "item"))
+    if (inner := cores.find(housed, units, block_load)) is None:
+        housed = extend(housed, core="false")
+    else:
+        housed = store(merge_join(housed, extend(inner, core="true"), "item", "left").fillna({"core": False}))
+
+    totals = {"n_blocks": f"ceil(sum(load) / {block_load})", "hub": "min(item)", "all_copies": "sum(copies)"}
+    housed = with_group_totals(extend(housed, base="shiftright(xxhash64(home, core), 1)"), "base", "item", **totals)
+    placed = extend(housed, block="base + pmod(xxhash64(item), n_blocks)", n_links="all_copies - copies")
+    party = "struct(IF(core, base, block) AS first, IF(core, base + n_blocks - 1, block) AS last)"
+    return store(project(placed, "item", "key", "copies", "block", "core", "hub", "n_links", party=party))
+
+
+def _tiles(colliding: DataFrame, placed: DataFrame, units: DataFrame) -> DataFrame:
+    """The text of each colliding item, once for each block that it is compared with, as tile (`low`, `high`)."""
+    seated = merge_join(colliding, placed.select("item", "party"), "item")
+    meetings = with_group_totals(seated, "bucket", "item", "size(parties) > 1", parties="collect_set(party)")
+    met = aggregate(meetings, ["item"], met="flatten(collect_set(parties))")
+    others = "IF(core, array_except(met, array(party)), array_union(array(party), coalesce(met, array())))"
+    routes = project(placed.join(met, "item", "left"), "item", "key", "copies", "block", others=others)
+    sent = merge_join(units, store(routes.where("size(others) > 0")), "key").dropDuplicates(["key"])
+    sent = extend(extend(sent, party="explode(others)"), other="explode(sequence(party.first, party.last))")
     return project(sent, "block", "item", "copies", "text", low="least(block, other)", high="greatest(block, other)")
 
 
@@ -101,7 +130,11 @@ class _Comparer:
             shingles, bounds = Words(rows["text"]).shingle_sets(self.shingle_words)
             items, blocks, copies = (rows[name].to_numpy() for name in ("item", "block", "copies"))
             hubs, n_links = items.copy(), np.zeros_like(items)
+            two_blocks = rows["low"].to_numpy() != rows["high"].to_numpy()
             for start, end in pairwise(tile_bounds):
+                # An item that meets a core is also sent to those of its blocks from which nobody comes.
+                if two_blocks[start] and blocks[start] == blocks[end - 1]:
+                    continue
                 similar = self._similar(shingles, bounds[start : end + 1], blocks[start:end])
                 n_links[start:end] = np.einsum("ij,j->i", similar, copies[start:end])
                 hubs[start:end] = items[start:end][_components(similar)]
@@ -138,8 +171,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
-        starts = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+        starts = group_starts(rows, "low", "high")
         for first, end in even_runs(utf8(rows["text"])[1][starts], _SLICE_BYTES):
             yield rows[starts[first] : starts[end]], starts[first : end + 1] - starts[first]
         unfinished = [rows[starts[-1] :]]

@@ -79,7 +79,8 @@ def similar_paragraphs(
 
     lines = project(keyed_texts(docs), "row_key", r"posexplode(split(text, '\n')) AS (line, text)")
     units = project(lines.where(f"octet_length(text) >= {2 * min_words - 1}"), "text", key="struct(row_key, line)")
-    classes = classify(units, MinHasher(shingle_words, bands * width, 1, min_words), banded, threshold)
+    hasher = MinHasher(shingle_words, bands * width, 1, min_words)
+    classes = classify(units, hasher, banded, threshold, count_links=False)
     clustered = store(project(classes.where("class_size > 1"), "key.*", cluster="class_key").distinct())
     return _across_documents(clustered, "cluster").select("row_key", "line", "cluster", "removed")
 

@@ -57,6 +57,15 @@ def even_runs(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(bounds) - 1])
 
 
+def group_starts(rows: pa.RecordBatch, *columns: str) -> np.ndarray:
+    """The first row of each run of rows that are equal in the named columns."""
+    begins = np.arange(len(rows)) == 0
+    for column in columns:
+        values = rows[column].to_numpy(False)
+        begins[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, without copying, and the bounds between the texts."""
     _, offsets, data = texts.buffers()

@@ -36,40 +36,13 @@ _MARGIN = 1 - 1e-9
 
 
 @dataclass(frozen=True)
-class CoreFinder:
+class CoreRule:
     """With `count_links`, any two texts of a core are similar; without, they are only in the same class."""
 
     shingle_words: int
     threshold: float
     count_links: bool
 
-    def find(self, housed: DataFrame, units: DataFrame, block_load: int) -> DataFrame | None:
-        """The `item` of each text in the core of its `home`, or None if no home is large.
-
-        `housed` also has each item's `key` in `units`, its `load`, and its `crowd`: how often it collides.
-        A home is dealt over lanes, which each get the panel and then measure their texts as these stream by.
-        """
-        seats = _PANEL_SEATS if self.count_links else 1
-        panel = listed(f"max_by(item, crowd) FILTER (WHERE pmod(hash(item), {seats}) = {n})" for n in range(seats))
-        homes = aggregate(housed, ["home"], group_size="count(*)", total="sum(load)", panel=f"array({panel})")
-        large = store(homes.where(f"total > {_SMALL_FAMILY_BLOCKS * block_load}"))
-        if large.isEmpty():
-            return None
-        members = project(
-            join_groups(housed, large, "home", "item"),
-            "key",
-            "item",
-            "home",
-            lanes=f"least(ceil(total / {block_load}), {SHUFFLE_PARTITIONS.of(housed.sparkSession)})",
-            seated="array_contains(panel, item)",
-        )
-        visits = "concat(array(pmod(xxhash64(item), lanes)), IF(seated, sequence(0L, lanes - 1), array()))"
-        texts = Lookup(members, ["key"]).join(units).dropDuplicates(["key"])
-        sent = project(texts, "home", "item", "text", f"posexplode({visits}) AS (visit, lane)")
-        sent = project(sent, "home", "lane", "item", "text", measured="visit = 0")
-        in_order = sent.repartition("home", "lane").sortWithinPartitions("home", "lane", "measured")
-        return store(in_order.mapInArrow(self._sift, "item bigint"))
-
     def admits(self, panel: pa.Array, texts: pa.Array) -> np.ndarray:
         """Which texts are in the core around the shingles that most of the panel's texts have."""
         shingles, bounds = Words(pa.concat_arrays([panel, texts])).shingle_sets(self.shingle_words)
@@ -80,7 +53,8 @@ class CoreFinder:
             return size - shared + self.threshold * extra <= (1 - self.threshold) * size / 2 * _MARGIN
         return shared / (size + extra) >= self.threshold
 
-    def _sift(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The admitted items among rows that are sorted by home and lane, with each lane's panel first."""
         current, panel = None, []
         for batch in batches:
             for start, end in pairwise([*group_starts(batch, "home", "lane", "measured"), len(batch)]):
@@ -93,3 +67,31 @@ class CoreFinder:
                 for first, last in even_runs(utf8(rows["text"])[1], _SLICE_BYTES):
                     part = rows[first:last]
                     yield part.select(["item"]).filter(self.admits(pa.concat_arrays(panel), part["text"]))
+
+
+def find_cores(housed: DataFrame, units: DataFrame, rule: CoreRule, block_load: int) -> DataFrame | None:
+    """The `item` of each text in the core of its `home`, or None if no home is large.
+
+    `housed` also has each item's `key` in `units`, its `load`, and its `crowd`: how often it collides.
+    A home is dealt over lanes, which each get the panel and then measure their texts as these stream by.
+    """
+    seats = _PANEL_SEATS if rule.count_links else 1
+    panel = listed(f"max_by(item, crowd) FILTER (WHERE pmod(hash(item), {seats}) = {n})" for n in range(seats))
+    homes = aggregate(housed, ["home"], group_size="count(*)", total="sum(load)", panel=f"array({panel})")
+    large = store(homes.where(f"total > {_SMALL_FAMILY_BLOCKS * block_load}"))
+    if large.isEmpty():
+        return None
+    members = project(
+        join_groups(housed, large, "home", "item"),
+        "key",
+        "item",
+        "home",
+        lanes=f"least(ceil(total / {block_load}), {SHUFFLE_PARTITIONS.of(housed.sparkSession)})",
+        seated="array_contains(panel, item)",
+    )
+    visits = "concat(array(pmod(xxhash64(item), lanes)), IF(seated, sequence(0L, lanes - 1), array()))"
+    texts = Lookup(members, ["key"]).join(units).dropDuplicates(["key"])
+    sent = project(texts, "home", "item", "text", f"posexplode({visits}) AS (visit, lane)")
+    sent = project(sent, "home", "lane", "item", "text", measured="visit = 0")
+    in_order = sent.repartition("home", "lane").sortWithinPartitions("home", "lane", "measured")
+    return store(in_order.mapInArrow(rule.sift, "item bigint"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotewright.functions.columns import aggregate, extend, project
-from quotewright.llm.cores import CoreFinder
+from quotewright.llm.cores import CoreRule, find_cores
 from quotewright.llm.groups import join_groups, merge_join, store, with_group_totals
 from quotewright.llm.shingles import MinHasher, Words
 from quotewright.llm.texts import even_runs, group_starts, text_function, utf8
@@ -57,7 +57,7 @@ def classify(
 
     members = buckets_of(items.select("item", "signature"))
     colliding = store(with_group_totals(members, "bucket", "item", "group_size > 1", hub="min(item)"))
-    placed = _place(items, colliding, units, CoreFinder(hasher.shingle_words, threshold, count_links))
+    placed = _place(items, colliding, units, CoreRule(hasher.shingle_words, threshold, count_links))
     tiled = _tiles(colliding.select("item", "bucket"), placed, units)
     in_order = tiled.repartition("low", "high").sortWithinPartitions("low", "high", "block", "item")
     comparer = _Comparer(hasher.shingle_words, threshold)
@@ -70,7 +70,7 @@ def classify(
     return classes if count_links else extend(classes, n_links="bigint(NULL)")
 
 
-def _place(items: DataFrame, colliding: DataFrame, units: DataFrame, cores: CoreFinder) -> DataFrame:
+def _place(items: DataFrame, colliding: DataFrame, units: DataFrame, rule: CoreRule) -> DataFrame:
     """Give each colliding item a `block`, and a `party`: the range of blocks that meeting it leads to.
 
     That is its own block, or all blocks of its `core`. Within a core, `hub` and `n_links` state its links.
@@ -79,7 +79,7 @@ def _place(items: DataFrame, colliding: DataFrame, units: DataFrame, cores: Core
     details = project(items, "item", "copy_key AS key", "group_size AS copies", load=f"bigint(bytes) + {_ITEM_LOAD}")
     homes = aggregate(colliding, ["item"], home="min(hub)", crowd="sum(group_size)")
     housed = store(merge_join(homes, details, "item"))
-    if (inner := cores.find(housed, units, block_load)) is None:
+    if (inner := find_cores(housed, units, rule, block_load)) is None:
         housed = extend(housed, core="false")
     else:
         housed = store(merge_join(housed, extend(inner, core="true"), "item", "left").fillna({"core": False}))

@@ -1,11 +1,14 @@
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from quotewright.llm import near_copies
-from quotewright.llm.cores import CoreFinder
+from quotewright.llm.cores import CoreRule
 from quotewright.llm.jaccard import jaccard_join
 from quotewright.settings import BROADCAST_BYTES
 from tests.llm.brute_force import links_among
@@ -35,7 +38,7 @@ def tile_rows(monkeypatch) -> list[int]:
 @pytest.mark.parametrize("seed", range(10))
 def test_any_two_texts_of_a_counted_core_are_linked(seed):
     texts = family(seed, 80, 100 + 10 * seed, 5)
-    core = set(np.flatnonzero(CoreFinder(5, 0.8, True).admits(pa.array(texts[: 1 + seed % 5]), pa.array(texts))))
+    core = set(np.flatnonzero(CoreRule(5, 0.8, True).admits(pa.array(texts[: 1 + seed % 5]), pa.array(texts))))
     links = links_among(texts)
     assert len(core) < len(texts)
     assert all(core - {member} <= links[member] for member in core)
@@ -43,10 +46,16 @@ def test_any_two_texts_of_a_counted_core_are_linked(seed):
 
 def test_an_uncounted_core_is_what_is_linked_to_its_centre():
     texts = family(0, 80, 150, 4)
-    core = np.flatnonzero(CoreFinder(5, 0.8, False).admits(pa.array(texts[:1]), pa.array(texts)))
+    core = np.flatnonzero(CoreRule(5, 0.8, False).admits(pa.array(texts[:1]), pa.array(texts)))
     assert set(core) == {0} | links_among(texts)[0]
 
 
+def test_executors_need_no_copy_of_the_library(tmp_path):
+    shipped = cloudpickle.dumps(CoreRule(5, 0.8, True))
+    unpack = "import pickle, sys; sys.modules['quotewright'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpack], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_tight_family_is_linked_in_full_without_a_tile(spark, crowded, tile_rows):
     rows = list(enumerate(family(1, 400, 500, 2)))
     joined = jaccard_join(documents(spark, rows))

@@ -23,12 +23,13 @@ def family(seed: int, size: int, words: int, most_changes: int) -> list[str]:
 
 
 @pytest.fixture
-def tile_rows(monkeypatch) -> list[int]:
-    """The number of texts that each join sends to tiles."""
+def tile_rows(monkeypatch) -> list[list[int]]:
+    """For each join, the number of texts that it sends to each tile."""
     counts, tiles = [], near_copies._tiles
 
     def counted(*frames):
-        counts.append((tiled := tiles(*frames)).count())
+        tiled = tiles(*frames)
+        counts.append([row["count"] for row in tiled.groupBy("low", "high").count().collect()])
         return tiled
 
     monkeypatch.setattr(near_copies, "_tiles", counted)
@@ -60,7 +61,18 @@ def test_a_tight_family_is_linked_in_full_without_a_tile(spark, crowded, tile_ro
     rows = list(enumerate(family(1, 400, 500, 2)))
     joined = jaccard_join(documents(spark, rows))
     assert tuples(joined, "class_id", "class_size", "n_links") == [(0, 400, 399)] * 400
-    assert tile_rows == [0]
+    assert tile_rows == [[]]
+
+
+def test_a_larger_loose_family_gets_more_tiles_and_not_larger_ones(spark, crowded, tile_rows):
+    for size in (100, 600):
+        rows = list(enumerate(family(3, size, 100, 4)))
+        with configured(spark, {near_copies.BLOCK_LOAD.key: 80_000}):
+            joined = jaccard_join(documents(spark, rows), recall=1 - 1e-7)
+        assert tuples(joined, "doc_id", "class_id", "class_size", "n_links") == by_brute_force(rows)
+    small, large = tile_rows
+    assert len(large) > 6 * len(small)
+    assert max(large) < 2 * max(small)
 
 
 def test_a_core_keeps_its_links_to_the_fringe(spark, crowded):

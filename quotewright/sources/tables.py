@@ -1,7 +1,8 @@
 """Tables as folders of plain Parquet files, which any reader can open. A table has one writer at a time."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,18 @@ class Table:
         `partition` names the partition column and gives its expression: a whole number that follows from
         the key, is never null, and has few values, such as a day or a hash bucket.
         """
+        with self.merging(changes, key, **partition) as merged:
+            self.replace_partitions(merged, list(partition))
+
+    @contextmanager
+    def merging(self, changes: DataFrame, key: Sequence[str], **partition: str) -> Iterator[DataFrame]:
+        """What `upsert` writes: the whole new content of each partition that the changes fall into."""
         [column] = partition
         with cached(extend(changes, **partition)) as placed:
-            if touched := [value for (value,) in placed.select(column).distinct().collect()]:
-                stored = self.read_or_empty(placed.schema).where(F.col(column).isin(touched))
-                merged = join_on(stored, placed.select(*key), key, "left_anti", equals="<=>").unionByName(placed)
-                self.replace_partitions(merged.hint("rebalance", column), [column])
+            touched = [value for (value,) in placed.select(column).distinct().collect()]
+            stored = self.read_or_empty(placed.schema).where(F.col(column).isin(touched))
+            unchanged = join_on(stored, placed.select(*key), key, "left_anti", equals="<=>")
+            yield unchanged.unionByName(placed).hint("rebalance", column)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -12,7 +12,7 @@ from quotewright.operators.series import Series
 from quotewright.sources.scratch import cached
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
-from quotewright.streaming.runner import Batch, Carried, start
+from quotewright.streaming.runner import Batch, Carried, Keyed, start
 
 _SESSION_KEY = ("symbol", "first_arrival")
 _SESSIONS = "symbol string, first_arrival timestamp, last_arrival timestamp, quote_count bigint"
@@ -42,7 +42,8 @@ def track_sessions(
     if gap_minutes < 1:
         raise ValueError("the gap must be at least one minute")
     gap = gap_minutes * MINUTE
-    sessions, newest = Table(spark, output), Carried(spark, f"{progress}/newest")
+    sessions = Keyed(Table(spark, output), _SESSION_KEY, progress, day_no=day_number("first_arrival"))
+    newest = Carried(spark, f"{progress}/newest")
 
     def track(batch: Batch) -> None:
         slots = aggregate(
@@ -66,7 +67,7 @@ def track_sessions(
             changed="any(is_new)",
         )
         with cached(merged.where("changed").drop("session_no", "changed")) as changed:
-            sessions.upsert(changed, _SESSION_KEY, day_no=day_number("first_arrival"))
+            sessions.upsert(batch, changed)
             known = ongoing.unionByName(changed)
             newest.remember(batch, latest(known, ["symbol"], "struct(first_arrival, quote_count)", known.columns[1:]))
 
@@ -89,13 +90,9 @@ def sketch_coverage(
         # The sketch would ignore the empty string, which is a symbol too.
         symbols=f"hll_sketch_agg(xxhash64(symbol), {_REGISTER_BITS})",
     )
-    coverage, day = Table(spark, output), day_number("hour_start")
+    coverage = Keyed(Table(spark, output), ["hour_start"], progress, day_no=day_number("hour_start"))
     changed = project(hours, "window.start AS hour_start", "quote_count", "symbols")
-
-    def store(batch: Batch) -> None:
-        coverage.upsert(batch.rows, ["hour_start"], day_no=day)
-
-    return start(changed, store, progress, every, mode="update")
+    return start(changed, coverage.upsert, progress, every, mode="update")
 
 
 def read_coverage(spark: SparkSession, location: str) -> DataFrame:

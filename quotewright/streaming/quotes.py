@@ -15,7 +15,7 @@ from quotewright.sources.scratch import materialise
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
 from quotewright.streaming.history import SYMBOL_BUCKET
-from quotewright.streaming.runner import Batch, Carried, start
+from quotewright.streaming.runner import Batch, Carried, Keyed, start
 
 INDICATORS = "quote_id bigint, symbol string, close_price double, cma double, sma double, ema double, rsi double"
 FIRST_ARRIVALS = (
@@ -92,9 +92,9 @@ def maintain_hourly_bars(
         volume=TRADED_VOLUME,
         quote_count="count(*)",
     )
-    bars, day = Table(spark, output), day_number("hour_start")
+    bars = Keyed(Table(spark, output), _BAR_KEY, progress, day_no=day_number("hour_start"))
     changed = extend(parts, clock_hour="window.start").drop("window")
-    return start(changed, lambda batch: bars.upsert(batch.rows, _BAR_KEY, day_no=day), progress, every, mode="update")
+    return start(changed, bars.upsert, progress, every, mode="update")
 
 
 def read_hourly_bars(spark: SparkSession, location: str) -> DataFrame:
@@ -126,9 +126,8 @@ def pass_first_arrivals(
     firsts = Table(spark, output)
 
     def store(batch: Batch) -> None:
-        # Spark commits the state only of a batch that was computed, even if its rows are already stored.
         if batch.part_of(firsts).is_complete():
-            batch.rows.write.format("noop").save(mode="append")
+            batch.recompute()
         batch.add(firsts, batch.rows)
 
     return start(sets.where("is_new").drop("is_new"), store, progress, every, mode="update")
@@ -147,12 +146,8 @@ def maintain_board(
         *("symbol", "tick.quote_time", "tick.close_price", "rule.rule_time", "rule.threshold"),
         reached="tick.close_price >= rule.threshold",
     )
-    board = Table(spark, output)
-
-    def store(batch: Batch) -> None:
-        board.upsert(batch.rows, ["symbol"], bucket=SYMBOL_BUCKET)
-
-    return start(changed, store, progress, every, mode="update")
+    board = Keyed(Table(spark, output), ["symbol"], progress, bucket=SYMBOL_BUCKET)
+    return start(changed, board.upsert, progress, every, mode="update")
 
 
 def read_board(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,7 @@ micro-batches such as "10 seconds". Without `every` it works off what has arrive
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotewright import settings
+from quotewright.functions.columns import extend
 from quotewright.sources.files import Folder
 from quotewright.sources.scratch import is_local
 from quotewright.sources.tables import Table, no_rows
@@ -44,6 +45,10 @@ class Batch:
         """Write the frame as this batch's partition unless an earlier attempt did, and return it as stored."""
         return self.part_of(table).write_once(frame)
 
+    def recompute(self) -> None:
+        """Run a batch whose result is already stored. Spark commits the state only of a batch that was computed."""
+        self.rows.write.format("noop").save(mode="append")
+
     @contextmanager
     def meanwhile(self, write: Callable, *arguments: object) -> Iterator[None]:
         """Make a write that the block does not depend on while it runs. Both end before the batch goes on."""
@@ -86,6 +91,29 @@ class Notes:
         self._folder.write_text(f"{batch.number % 2}.json", json.dumps(values))
 
 
+class Keyed:
+    """A table into which each batch upserts; `key` and `partition` are those of `Table.upsert`.
+
+    A crash while Spark swaps a partition can leave it incomplete. So the merged partitions are first
+    stored under `progress`, and a repeated batch copies them again instead of merging with what is left.
+    """
+
+    def __init__(self, table: Table, key: Sequence[str], progress: str, **partition: str):
+        self._table, self._key, self._partition = table, key, partition
+        self._staged = Table(table.spark, f"{progress}/staged")
+
+    def upsert(self, batch: Batch, changes: DataFrame | None = None) -> None:
+        """Insert or replace the changes, which are the batch's own rows unless given."""
+        own = batch.part_of(self._staged)
+        if own.exists() and self._staged.is_complete():
+            batch.recompute()
+            merged = own.read()
+        else:
+            with self._table.merging(batch.rows if changes is None else changes, self._key, **self._partition) as rows:
+                merged = self._staged.replace(extend(rows, batch_id=f"'{batch.name}'"), ["batch_id"]).drop("batch_id")
+        self._table.replace_partitions(merged, list(self._partition))
+
+
 def start(
     stream: DataFrame, handle: Callable[[Batch], object], progress: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:

@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from datetime import timedelta
 from functools import partial
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -107,6 +108,21 @@ def test_crashes_give_the_same_table_as_one_undisturbed_batch(spark, awkward_dir
     assert_same_rows(job(spark, awkward_dir, batches=4), undisturbed)
 
 
+@pytest.mark.parametrize("job", [replays.stream_hourly_bars, replays.stream_quote_board, replays.stream_feed_sessions])
+def test_a_crash_while_partitions_are_swapped_loses_no_earlier_rows(spark, awkward_dir, crashing, monkeypatch, job):
+    gets_through, swap = cycle([False, True]), Table.replace_partitions
+
+    def swap_in_part(table, frame, partition_by):
+        if next(gets_through):
+            return swap(table, frame, partition_by)
+        torn = frame.dropDuplicates(partition_by).write.option("partitionOverwriteMode", "dynamic")
+        torn.parquet(table.location, "overwrite", partition_by)
+        raise RuntimeError("planned crash")
+
+    monkeypatch.setattr(Table, "replace_partitions", swap_in_part)
+    assert_same_rows(job(spark, awkward_dir, batches=3), run_sql(awkward_dir, STATEMENTS[job]))
+
+
 def test_crashes_and_frequent_sweeps_change_no_notification(spark, awkward_dir, request, monkeypatch):
     undisturbed = rows_of(replays.stream_price_alerts(spark, awkward_dir))
     request.getfixturevalue("crashing")

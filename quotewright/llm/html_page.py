@@ -91,6 +91,32 @@ class Page:
 
         `common` subtrees are deleted around a marked article, and `fixed` ones within it too.
         """
+        kept, template_blocks = self._main_blocks(common, fixed)
+        return "\n".join(self.blocks[i] for i in kept), template_blocks
+
+    def outline(self) -> tuple[int, int, int, list[tuple[int, int]]]:
+        """The digests of the title and the main text that the markup alone gives, the text's size, and the subtrees.
+
+        Each distinct subtree comes as its digest and the size of the main text that lies in it and in none within it.
+        """
+        kept, _ = self._main_blocks(set(), set())
+        sizes = [0] * len(self.blocks)
+        for i in kept:
+            sizes[i] = len(self.blocks[i])
+        sizes = [0, *accumulate(sizes)]
+        chars: Counter[int] = Counter()
+        outermost: list[tuple[int, int]] = []
+        for tree in self.subtrees:
+            size = sizes[tree.end] - sizes[tree.first]
+            chars[tree.digest] += size
+            while outermost and outermost[-1][0] >= tree.first:
+                chars[tree.digest] -= outermost.pop()[1]
+            outermost.append((tree.first, size))
+        titles = self._within("h1")
+        title = _digest(self.blocks[i] for i in kept if titles[i])
+        return title, _digest(self.blocks[i] for i in kept), sizes[-1], sorted(chars.items())
+
+    def _main_blocks(self, common: Set[int], fixed: Set[int]) -> tuple[list[int], int]:
         furniture = self._furniture()
         article = self._marked_article(furniture)
         template = self._covered(tree for tree in self.subtrees if tree.digest in common)
@@ -102,7 +128,7 @@ class Page:
         else:
             dropped = zip(template, furniture, self._mostly_links, strict=True)
             kept = self._under_heading([not any(reasons) for reasons in dropped])
-        return "\n".join(self.blocks[i] for i in kept), sum(template)
+        return kept, sum(template)
 
     def _furniture(self) -> list[bool]:
         """The blocks that the markup sets aside, unless in a wrapper of the whole content or an article's title."""
@@ -181,7 +207,7 @@ class Page:
                 continue
             self._end_block()
             if len(content := self._contents.pop()) > 1:
-                digest = xxhash.xxh3_64_intdigest("\n".join(content).encode()) >> 1
+                digest = _digest(content)
                 self._contents[-1].append(str(digest))
                 self.subtrees.append(Subtree(digest, closed, furniture, first, len(self.blocks)))
 
@@ -200,6 +226,10 @@ class Page:
             self._words, self._link_chars = [], 0
 
 
+def _digest(parts: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts).encode()) >> 1
+
+
 def _is_furniture(attributes: str) -> bool:
     if not attributes:
         return False

@@ -1,43 +1,58 @@
 """Extracting the main text of web pages by removing what their site repeats.
 
-The first pass hashes every element subtree and counts, per host, the distinct pages that have it. The
-second deletes the subtrees that recur. What differs from page to page, such as comments and adverts,
-cannot be counted away and is recognised by its markup. Only hashes are stored between the passes.
+The first pass hashes every element subtree and counts, per host, the distinct pages and articles that it comes
+with. The second deletes the subtrees that recur. What differs from page to page, such as comments and adverts,
+cannot be counted away and is recognised by its markup. Only hashes and sizes are stored between the passes.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotewright.functions.columns import aggregate, project
-from quotewright.llm.groups import join_groups, store
+from quotewright.functions.columns import aggregate, extend, project
+from quotewright.llm.groups import join_groups, merge_join, store
 from quotewright.llm.html_page import Page
 from quotewright.llm.texts import text_function
-from quotewright.operators.joins import Lookup
+from quotewright.settings import SHUFFLE_PARTITIONS
 
 _HOST = r"coalesce(lower(regexp_extract(url, r'^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)', 1)), '')"
+_PAGE_KEY = "CAST(struct(page_id, xxhash64(url, html)) AS struct<id: string, hash: bigint>)"
 _SLICE_BYTES = 2 << 20
 
+# Text that is outweighed so many times by what its page shares with others is a date or a byline, not an article.
+_BYLINE_RATIO = 10
 
-def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, fixed_pages: int = 8, fixed_share: float = 0.8
-) -> DataFrame:
-    """For each `host` that has a template, the digests of its `common` and `fixed` subtrees.
+_OUTLINE = "title bigint, wording bigint, all_chars bigint, subtrees array<struct<digest: bigint, chars: bigint>>"
 
-    A subtree is common if at least `min_pages` and `min_share` of the host's distinct pages have it.
-    Articles may well share a sentence, so within them the stricter limits of a fixed subtree apply.
-    The share bounds both lists: a host has at most 1 / `min_share` times the subtrees of its average page.
+
+def site_templates(pages: DataFrame, min_pages: int = 3, fixed_pages: int = 8, fixed_share: float = 0.8) -> DataFrame:
+    """For each `page_key` whose page has a template, the digests of its `common` and `fixed` subtrees.
+
+    A subtree is common if `min_pages` pages of the host have it around different articles, however many other
+    pages the host has. Articles may well share a sentence, so within them only a fixed subtree is template: one
+    that at least `fixed_pages` and `fixed_share` of the host's distinct pages have. It is common as well, unless
+    those pages all have the same text. A page lists only its own subtrees, so no row grows with its host.
     """
-    subtrees = text_function(_digests, "array<bigint>", _SLICE_BYTES)("html")
-    hashed = project(pages, "html", host=_HOST).withColumn("subtrees", subtrees)
-    distinct = store(hashed.select("host", "subtrees").distinct())
-    hosts = store(aggregate(distinct, ["host"], group_size="count(*)"))
-    held = project(distinct.where("host != ''"), "host", "explode(subtrees) AS digest")
-    counted = aggregate(held, ["host", "digest"], pages="count(*)").where(f"pages >= {min_pages}")
+    outline = text_function(_outlines, _OUTLINE, _SLICE_BYTES)("html")
+    hosted = project(pages, "html", page_key=_PAGE_KEY, host=_HOST).where("host != ''")
+    outlines = store(hosted.withColumn("outline", outline).select("page_key", "host", "outline.*"))
+    lane = f"pmod(hash(page_key), {SHUFFLE_PARTITIONS.of(pages.sparkSession)})"
+    outlines = extend(outlines, content="xxhash64(subtrees.digest)", lane=lane)
+    hosts = store(aggregate(outlines, ["host"], group_size="count(DISTINCT content)"))
+
+    held = extend(project(outlines, "*", "inline(subtrees)"), subtree="struct(host, digest)")
+    seen = aggregate(held, ["subtree"], pages="count(DISTINCT content)", lanes="collect_set(lane)")
+    recurring = store(_with_articles(_join_back(held, seen.where(f"pages >= {min(min_pages, fixed_pages)}"))))
+
+    totals = {"pages": "max(pages)", "articles": "count(DISTINCT article)", "varied": "min(wording) < max(wording)"}
+    counted = extend(aggregate(recurring, ["subtree"], lanes="collect_set(lane)", **totals), host="subtree.host")
+    fixed = f"pages >= greatest({fixed_pages}, {fixed_share} * group_size)"
+    common = f"articles >= {min_pages} OR (varied AND {fixed})"
+    templates = project(join_groups(counted, hosts, "host", "subtree"), "subtree", "lanes", common=common, fixed=fixed)
     return aggregate(
-        join_groups(counted, hosts, "host", "digest").where(f"pages >= {min_share} * group_size"),
-        ["host"],
-        common="collect_list(digest)",
-        fixed=f"collect_list(digest) FILTER (WHERE pages >= greatest({fixed_pages}, {fixed_share} * group_size))",
+        _join_back(recurring, templates.where("common OR fixed")),
+        ["page_key"],
+        common="collect_list(subtree.digest) FILTER (WHERE common)",
+        fixed="collect_list(subtree.digest) FILTER (WHERE fixed)",
     )
 
 
@@ -49,15 +64,38 @@ def extract_main_text(pages: DataFrame, **limits: float) -> DataFrame:
     depth are read whole. A page whose URL names no host has no template; repeated pages count once
     towards a template and are each reported.
     """
-    hosted = project(pages, "page_id", "url", "html", host=_HOST)
-    joined = Lookup(site_templates(pages, **limits), ["host"]).join(hosted, "left")
+    keyed = project(pages, "page_id", "url", "html", page_key=_PAGE_KEY)
+    joined = merge_join(keyed, store(site_templates(pages, **limits)), "page_key", "left")
     extract = text_function(_extract, "text string, template_blocks bigint", _SLICE_BYTES)
     return joined.withColumn("main", extract("html", "common", "fixed")).select("page_id", "url", "main.*")
 
 
-def _digests(htmls: pa.Array) -> pa.Array:
-    found = [sorted({tree.digest for tree in Page(html).subtrees}) for html in htmls.to_pylist()]
-    return pa.array(found, pa.list_(pa.int64()))
+def _join_back(held: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give rows the totals of their `subtree`, lane by lane, so that a menu's many pages never meet in one task."""
+    return merge_join(held, extend(store(totals), lane="explode(lanes)").drop("lanes"), ["subtree", "lane"])
+
+
+def _with_articles(recurring: DataFrame) -> DataFrame:
+    """Each page's recurring subtrees, with a hash that names the page's `article`.
+
+    That is the hash of its text, unless next to none of the text is its own. Such a page is a reprint and is named
+    by its title and its rarest text, so an article does not become a template by appearing in several layouts.
+    """
+    pages = aggregate(
+        recurring,
+        ["page_key", "lane", "title", "wording", "all_chars"],
+        subtrees="collect_set(struct(subtree, pages, chars))",
+        rarest="min(struct(pages, -chars, subtree.digest)) FILTER (WHERE chars > 0)",
+    )
+    pages = extend(pages, shared="aggregate(subtrees.chars, 0L, (total, chars) -> total + chars)")
+    article = f"IF({_BYLINE_RATIO} * (all_chars - shared) < shared, xxhash64(title, rarest), wording)"
+    return project(extend(pages, article=article), "page_key", "lane", "wording", "article", "inline(subtrees)")
+
+
+def _outlines(htmls: pa.Array) -> pa.Array:
+    subtrees = pa.list_(pa.struct({"digest": pa.int64(), "chars": pa.int64()}))
+    outline = pa.struct({"title": pa.int64(), "wording": pa.int64(), "all_chars": pa.int64(), "subtrees": subtrees})
+    return pa.array([Page(html).outline() for html in htmls.to_pylist()], outline)
 
 
 def _extract(*columns: pa.Array) -> pa.Array:

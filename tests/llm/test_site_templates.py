@@ -71,6 +71,30 @@ def test_within_an_article_only_what_nearly_every_page_has_is_template(spark):
     assert extracted(spark, rows) == in_order(expected)
 
 
+def in_layout(layout, *blocks):
+    menu = f"<div><div>Section {layout}</div><div>More from section {layout}</div></div>"
+    return f"{menu}<div>{''.join(f'<p>{block}' for block in blocks)}</div><div>{prose(900 + layout, 20)}</div>"
+
+
+def test_every_layout_of_a_large_host_is_template(spark, crowded):
+    layouts = [n % 5 for n in range(60)] + [5] * 3
+    rows = [(n, "https://a.example/", in_layout(layout, prose(n, 9))) for n, layout in enumerate(layouts)]
+    expected = [(n, prose(n, 9)) for n in range(len(layouts))]
+    rows += [(n, "https://a.example/", in_layout(6, prose(n, 9))) for n in (70, 71)]
+    expected += [(n, f"Section 6\nMore from section 6\n{prose(n, 9)}\n{prose(906, 20)}") for n in (70, 71)]
+    rows += [rows[0], (None, *rows[1][1:]), (72, "https://a.example/", in_layout(0))]
+    expected += [expected[0], (None, prose(1, 9)), (72, "")]
+    assert extracted(spark, rows) == in_order(expected)
+
+
+def test_an_unmarked_article_that_is_reprinted_is_no_template(spark):
+    articles = [[prose(n, 30)] for n in range(40)]
+    articles += [[prose(50, 30), prose(51, 30)]] * 4
+    articles += [[prose(52, 60), f"Edition {n}"] for n in range(4)]
+    rows = [(n, "https://a.example/", in_layout(n % 4, *blocks)) for n, blocks in enumerate(articles)]
+    assert extracted(spark, rows) == in_order((n, "\n".join(blocks)) for n, blocks in enumerate(articles))
+
+
 def test_an_empty_table(spark):
     assert extracted(spark, []) == []
 

@@ -70,6 +70,35 @@ def classify(
     return classes if count_links else extend(classes, n_links="bigint(NULL)")
 
 
+def earliest_partners(
+    items: DataFrame,
+    buckets_of: Callable[[DataFrame], DataFrame],
+    with_text: Callable[[DataFrame], DataFrame],
+    shingle_words: int,
+    threshold: float,
+) -> DataFrame:
+    """Each `item` that is similar to an item of another owner, and the `earliest` such owner.
+
+    Links are not followed any further, so items may overlap. `items` is a stored table with `item`, `owner`,
+    `bytes` and `sought`; a bucket without a sought item is skipped. `buckets_of` gives its rows a `bucket`, and
+    `with_text` adds the `text` to rows of (`item`, `seats`).
+    """
+    block_load = BLOCK_LOAD.of(items.sparkSession)
+    members = buckets_of(items)
+    totals = {"n_blocks": f"ceil(sum(bytes + {_ITEM_LOAD}L) / {block_load})", "mixed": "min(owner) < max(owner)"}
+    shared = aggregate(members, ["bucket"], sought="max(sought)", **totals).where("mixed AND sought")
+    seated = store(merge_join(members.select("bucket", "item", "owner"), store(shared), "bucket"))
+    seats = store(aggregate(seated, ["item"], seats="collect_list(struct(bucket, n_blocks, owner))"))
+    sent = project(store(with_text(seats)), "item", "text", "inline(seats)")
+    sent = extend(extend(sent, block="pmod(xxhash64(item), n_blocks)"), other="explode(sequence(0, n_blocks - 1))")
+    base = "shiftright(bucket, 1)"
+    tile = {"low": f"{base} + least(block, other)", "high": f"{base} + greatest(block, other)"}
+    tiled = project(sent, "block", "item", "owner", "text", **tile)
+    in_order = tiled.repartition("low", "high").sortWithinPartitions("low", "high", "block")
+    partners = in_order.mapInArrow(_Comparer(shingle_words, threshold).partners, "item bigint, earliest bigint")
+    return aggregate(partners, ["item"], earliest="min(earliest)")
+
+
 def _place(items: DataFrame, colliding: DataFrame, units: DataFrame, rule: CoreRule) -> DataFrame:
     """Give each colliding item a `block`, and a `party`: the range of blocks that meeting it leads to.
 
@@ -140,6 +169,18 @@ class _Comparer:
                 hubs[start:end] = items[start:end][_components(similar)]
             yield pa.record_batch({"item": items, "hub": hubs, "n_links": n_links}).filter(n_links > 0)
 
+    def partners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tile_bounds in _whole_tiles(batches):
+            shingles, bounds = Words(rows["text"]).shingle_sets(self.shingle_words)
+            blocks, owners = (rows[name].to_numpy() for name in ("block", "owner"))
+            earliest, linked = owners.copy(), np.zeros(len(owners), bool)
+            for start, end in pairwise(tile_bounds):
+                here = owners[start:end]
+                similar = self._similar(shingles, bounds[start : end + 1], blocks[start:end]) & (here[:, None] != here)
+                earliest[start:end] = np.where(similar, here, here.max()).min(axis=1)
+                linked[start:end] = similar.any(axis=1)
+            yield pa.record_batch({"item": rows["item"], "earliest": earliest}).filter(linked)
+
     def _similar(self, shingles: np.ndarray, bounds: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """Which texts of a tile are linked. If it has two blocks, only pairs across them count."""
         sizes = np.diff(bounds)

@@ -3,6 +3,9 @@
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard similarity and clustered
 into components, of which the first document keeps its own.
 
+Lines that are too short to be paragraphs are joined into passages, which are banded and verified in the same
+way. These overlap, so they are not clustered: a chain of them would lead from a copy into text that has none.
+
 A passage that was pasted into the middle of a paragraph, or across several, makes no paragraph similar
 to another. Such verbatim runs are found as well, by their sliding MinHash: each window of words is filed
 under the least hash of its shingles. Neighbouring windows mostly share it, so they travel as one
@@ -10,19 +13,24 @@ stretch, and single windows are compared only where colliding stretches differ.
 """
 
 import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotewright.functions.columns import aggregate, extend, project
+from quotewright.functions.columns import aggregate, evaluate_once, extend, project
 from quotewright.llm.groups import merge_join, store, with_group_totals
-from quotewright.llm.near_copies import classify
+from quotewright.llm.near_copies import classify, earliest_partners
 from quotewright.llm.shingles import MinHasher, RunHasher, Words
 from quotewright.llm.texts import bounds_of, in_code_points, keyed_texts, lists, ranges, records, text_function
 
 _SLICE_BYTES = 2 << 20
 
+_OWNER = f"coalesce(row_key.id, {2**63 - 1})"
+
 _CLEANED = "text string, spans array<struct<start: bigint, end: bigint>>, removed_chars bigint, repeated_chars bigint"
 
 
@@ -32,7 +40,8 @@ def remove_repeated_passages(
     """Cut from each document what a document with a smaller id already has.
 
     That is any paragraph, a line of at least `min_words` words, whose cluster begins in such a document,
-    and any run of `min_words` words that such a document has verbatim. Repeats within a document stay.
+    any of the `similar_passages` that has a near copy in such a document, and any run of `min_words` words
+    that such a document has verbatim. Repeats within a document stay.
 
     Every row comes back with `doc_id`, `removed_chars`, `repeated_chars` (shared with any other document,
     removed or not), the removed `spans` as (start, end) in code points with the end excluded, and the
@@ -40,7 +49,9 @@ def remove_repeated_passages(
     same id are one document and take nothing from each other; null ids come last.
     """
     lines = similar_paragraphs(docs, min_words, threshold, shingle_words, recall)
-    lines = store(aggregate(lines, ["row_key"], lines="collect_list(struct(line, removed))"))
+    joined = similar_passages(docs, min_words, threshold, shingle_words, recall)
+    lines = lines.drop("cluster").unionByName(joined)
+    lines = store(aggregate(lines, ["row_key"], lines="collect_set(struct(line, removed))"))
     runs = verbatim_runs(docs, min_words)
     runs = store(aggregate(runs, ["row_key"], runs="collect_list(struct(start, end, removed))"))
     marked = merge_join(merge_join(keyed_texts(docs), lines, "row_key", "left"), runs, "row_key", "left")
@@ -72,19 +83,51 @@ def similar_paragraphs(
 ) -> DataFrame:
     """The paragraphs whose cluster spans several documents: `row_key`, `line` from 0, `cluster` and `removed`."""
     bands, width = tune_bands(threshold, recall)
-
-    def banded(items: DataFrame) -> DataFrame:
-        cut = extend(items, band=f"explode(sequence(0, {bands - 1}))")
-        return project(cut, "item", bucket=f"xxhash64(band, substring(signature, band * {width} + 1, {width}))")
-
     lines = project(keyed_texts(docs), "row_key", r"posexplode(split(text, '\n')) AS (line, text)")
     units = project(lines.where(f"octet_length(text) >= {2 * min_words - 1}"), "text", key="struct(row_key, line)")
     hasher = MinHasher(shingle_words, bands * width, 1, min_words)
-    classes = classify(units, hasher, banded, threshold, count_links=False)
+    classes = classify(units, hasher, _banding(bands, width), threshold, count_links=False)
     clustered = store(project(classes.where("class_size > 1"), "key.*", cluster="class_key").distinct())
     return _across_documents(clustered, "cluster").select("row_key", "line", "cluster", "removed")
 
 
+def similar_passages(
+    docs: DataFrame, min_words: int = 50, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.995
+) -> DataFrame:
+    """The lines of passages that have a near copy in another document: `row_key`, `line` from 0 and `removed`.
+
+    Among consecutive short lines, a passage is the fewest that reach `min_words` words from any line on or up to
+    any line, all between two blank lines, or all of them. Passages are compared with each other and with
+    paragraphs, each wording on behalf of the first document that has it. A line comes once for each passage.
+    """
+    bands, width = tune_bands(threshold, recall)
+    hasher = MinHasher(shingle_words, bands * width, 1, min_words)
+    sign = text_function(hasher.sign, "digest binary, signature binary", _SLICE_BYTES)
+    divide = text_function(lambda texts: _passages(texts, min_words), "array<array<int>>", _SLICE_BYTES)
+    lines = r"split(text, '\n')"
+    wording = r"array_join(slice(lines, span[0] + 1, span[1] - span[0]), '\n')"
+
+    texts = keyed_texts(docs)
+    units = extend(evaluate_once(texts.withColumn("spans", divide("text")), lines=lines), span="explode(spans)")
+    units = project(units, "row_key", "span", text=wording).withColumn("signed", sign("text"))
+    signed = store(project(units, "row_key", "span", "signed.*", owner=_OWNER, bytes="octet_length(text)"))
+    alike = {"signature": "first(signature)", "bytes": "max(bytes)", "sought": "max(span[1] - span[0] > 1)"}
+    distinct = aggregate(signed, ["digest"], origin="min(struct(owner, row_key, span))", **alike)
+    items = store(project(distinct, "digest", "origin.*", *alike, item="monotonically_increasing_id()"))
+
+    def with_text(seats: DataFrame) -> DataFrame:
+        placed = merge_join(seats, items.select("item", "row_key", "span"), "item")
+        wanted = aggregate(placed, ["row_key"], wanted="collect_list(struct(item, seats, span))")
+        visited = evaluate_once(merge_join(texts, wanted, "row_key").dropDuplicates(["row_key"]), lines=lines)
+        return project(project(visited, "lines", "inline(wanted)"), "item", "seats", text=wording)
+
+    banded = _banding(bands, width, "owner", "bytes", "sought")
+    partners = earliest_partners(items, banded, with_text, shingle_words, threshold)
+    matched = merge_join(signed, merge_join(partners, items.select("item", "digest"), "item"), "digest")
+    matched = store(project(matched, "row_key", "span", removed="earliest < owner"))
+    return project(matched, "row_key", "explode(sequence(span[0], span[1] - 1)) AS line", "removed")
+
+
 def verbatim_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Runs of at least `min_words` words that several documents have: `row_key`, `start`, `end` and `removed`.
 
@@ -113,9 +156,38 @@ def verbatim_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return _across_documents(runs, "words").select("row_key", "start", "end", "removed")
 
 
+def _banding(bands: int, width: int, *kept: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each `item`, with the `kept` columns, one `bucket` per band of its `signature`."""
+    bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width}))"
+    return lambda items: project(extend(items, band=f"explode(sequence(0, {bands - 1}))"), "item", *kept, bucket=bucket)
+
+
+def _passages(texts: pa.Array, min_words: int) -> pa.Array:
+    counts = ([len(line.split()) for line in text.as_buffer().to_pybytes().split(b"\n")] for text in texts)
+    return pa.array([_line_spans(words, min_words) for words in counts], pa.list_(pa.list_(pa.int32())))
+
+
+def _line_spans(words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """The first line and the end of each paragraph and passage, given the number of words in each line."""
+    before, spans = [0, *accumulate(words)], set()
+    for long, run in groupby((line for line, count in enumerate(words) if count), lambda at: words[at] >= min_words):
+        run = list(run)
+        if long:
+            spans.update((line, line + 1) for line in run)
+            continue
+        found = [(run[0], run[-1] + 1)]
+        found += [(line, bisect_left(before, before[line] + min_words)) for line in run]
+        found += [(bisect_right(before, before[line + 1] - min_words) - 1, line + 1) for line in run]
+        firsts = (line for line in run if line == run[0] or not words[line - 1])
+        found += zip(firsts, (line + 1 for line in run if line == run[-1] or not words[line + 1]), strict=True)
+        within = ((first, end) for first, end in found if run[0] <= first and end <= run[-1] + 1)
+        spans.update((first, end) for first, end in within if before[end] - before[first] >= min_words)
+    return sorted(spans)
+
+
 def _across_documents(rows: DataFrame, key: str, **totals: str) -> DataFrame:
     """The rows whose key occurs in several documents, `removed` in all of them but the first."""
-    rows = extend(rows, owner=f"coalesce(row_key.id, {2**63 - 1})")
+    rows = extend(rows, owner=_OWNER)
     shared = with_group_totals(rows, key, "row_key", "keeper < last", keeper="min(owner)", last="max(owner)", **totals)
     return extend(shared, removed="owner > keeper")
 

@@ -1,6 +1,6 @@
 import re
 from collections import defaultdict
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 
@@ -66,6 +66,35 @@ def test_removals_are_those_of_a_comparison_of_everything(spark, crowded):
     assert {row.doc_id for row in rows if row.spans} == {*range(101, 112), 120, 201, 202, 300, 301, 302, None, 403}
 
 
+def in_lines(text, *sizes):
+    words = text.split()
+    return "".join(f"{' '.join(words[start:end])}\n" for start, end in pairwise([0, *accumulate(sizes)]))
+
+
+def test_edited_passages_of_short_lines_are_removed(spark, crowded):
+    # Made-up texts, edited so that no copy but the last has fifty words in a row of its source.
+    verse, note, listing = prose(20, 96), prose(21, 120), prose(22, 60)
+    above, below = in_lines(prose(23, 30), 30), in_lines(prose(24, 40), 40)
+    own = in_lines(prose(25, 200), *[2] * 100)
+    rows = [
+        (1, in_lines(verse, 25, 48, 2, 21)),
+        (2, in_lines(altered(verse, 35, 60), 25, 48, 2, 21)),
+        (3, in_lines(note, *[20] * 6)),
+        *[(4, above + in_lines(altered(note, 30, 79), *[20] * 6) + below)] * 2,
+        (5, PARAGRAPH),
+        (None, in_lines(altered(PARAGRAPH, 45), *[10] * 9)),
+        (6, in_lines(altered(verse, 10, 30, 50, 70, 90), 25, 48, 2, 21)),
+        (7, in_lines(PASSAGE, 35, 35) + in_lines(altered(PASSAGE, 35), 35, 35)),
+        (8, in_lines(listing, *[2] * 30)),
+        (9, in_lines(listing, *[2] * 30) + own),
+    ]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    # Two lines of its own leave a passage of the last copy similar enough; the other 98 must stay.
+    left = {2: "", 4: above + below, None: "", 9: own.split("\n", 2)[2]}
+    assert in_order((row.doc_id, row.text) for row in found) == in_order((n, left.get(n, text)) for n, text in rows)
+    assert {row.doc_id for row in found if not row.repeated_chars} == {6, 7}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

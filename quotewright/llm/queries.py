@@ -13,7 +13,7 @@ from quotewright.llm.language import fit_languages, identify_languages
 from quotewright.llm.mixing import list_sources, plan_mix
 from quotewright.llm.neighbours import build_index, search
 from quotewright.llm.passages import remove_repeated_passages
-from quotewright.llm.secret_scan import BASE_RULES, find_secrets
+from quotewright.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from quotewright.llm.site_templates import extract_main_text
 from quotewright.llm.token_counts import apply_edits, build_trees
 
@@ -35,15 +35,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as kind:start:end, with counts and a digest of those of the base rules."""
+    """Every document's secrets as kind:start:end, with counts and a digest of those of the base rules.
+
+    The span of a base rule is its whole match, so that of an assignment begins at its keyword.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
+    rules = [rule._replace(whole_match=rule in BASE_RULES) for rule in DEFAULT_RULES]
 
     def written(secrets: str) -> str:
         return f"array_join(transform({secrets}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)), ',')"
 
     base = f"filter(secrets, secret -> secret.kind IN ({listed(map(repr, kinds))}))"
     return project(
-        find_secrets(read_corpus(spark, data_dir)),
+        find_secrets(read_corpus(spark, data_dir), rules),
         "doc_id",
         **{f"n_{kind}": f"bigint(size(filter(secrets, secret -> secret.kind = '{kind}')))" for kind in kinds},
         base_sha256=f"sha2({written(base)}, 256)",

@@ -22,12 +22,14 @@ class Rule(NamedTuple):
     """A `secret` that follows a `lead`. Matches are the leftmost and longest, and do not overlap.
 
     A match whose secret has fewer than `min_bytes` is not reported, but still uses up its text.
+    The reported span is the secret alone, or with `whole_match` the lead and the secret.
     """
 
     kind: str
     secret: str
     lead: str = ""
     min_bytes: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -51,7 +53,7 @@ DEFAULT_RULES = (
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Each row's `doc_id` and `text`, with its `secrets`: an array of (kind, start, end).
 
-    A span covers the secret without its lead, in code points with the end excluded. Spans are ordered
+    A span covers what its rule asks for, in code points with the end excluded. Spans are ordered
     by start and then by rule; those of different rules may overlap. A null or empty text has none,
     a text of any length is scanned whole, and repeated rows are each reported.
     """
@@ -90,9 +92,10 @@ class Scanner:
         limits = bounds[np.searchsorted(bounds, starts, "right")]
         index = 0
         while index < len(starts):
-            secret, end = self._extent(rule, data, int(starts[index]), int(limits[index]))
+            start = int(starts[index])
+            secret, end = self._extent(rule, data, start, int(limits[index]))
             if end - secret >= self.rules[rule].min_bytes:
-                yield secret, end
+                yield (start if self.rules[rule].whole_match else secret), end
             index = max(index + 1, np.searchsorted(starts, end))
 
     def _extent(self, rule: int, data: memoryview, start: int, limit: int) -> tuple[int, int]:

@@ -22,9 +22,9 @@ FRAGMENTS = [
 ]
 
 
-def by_regex(text, rules):
+def by_regex(text, rules, whole=()):
     spans = [
-        (found.start("secret"), number, found.end("secret"), rule.kind)
+        (found.start(0 if rule in whole else "secret"), number, found.end("secret"), rule.kind)
         for number, rule in enumerate(rules)
         for found in re.finditer(f"(?:{rule.lead})(?P<secret>{rule.secret})", text or "", re.ASCII)
         if len(found["secret"]) >= rule.min_bytes
@@ -81,9 +81,20 @@ def test_odd_rows(spark, rows):
     assert in_order(found) == in_order((doc_id, by_regex(text, DEFAULT_RULES)) for doc_id, text, *_ in rows)
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = ['é API_Key = "' + "ab" * 12 + '"', "password=short", "Bearer " + "x" * 20 + " token:hunter22"]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), tmp_path / "documents.parquet")
+    digests = [hashlib.sha256(base).hexdigest() for base in (b"assign:2:37,hex:13:37", b"", b"assign:28:42")]
+    assert tuples(secret_report(spark, str(tmp_path)), "*") == [
+        (1, 1, 0, 1, digests[0], "assign:2:37,hex:13:37"),
+        (2, 0, 0, 0, digests[1], ""),
+        (3, 1, 0, 0, digests[2], "bearer:7:27,assign:28:42"),
+    ]
+
+
 def test_report_of_the_sample(spark, sample_dir):
     def report(text):
-        base, every = (by_regex(text, rules) for rules in (BASE_RULES, DEFAULT_RULES))
+        base, every = (by_regex(text, rules, whole=BASE_RULES) for rules in (BASE_RULES, DEFAULT_RULES))
         base_text, every_text = (",".join(":".join(map(str, span)) for span in spans) for spans in (base, every))
         counts = (sum(kind == rule.kind for kind, *_ in base) for rule in BASE_RULES)
         return *counts, hashlib.sha256(base_text.encode()).hexdigest(), every_text

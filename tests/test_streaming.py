@@ -358,3 +358,19 @@ def test_csv_files_flow_through_the_topic_and_the_archive_to_indicators(spark, p
     assert open_topic(spark, publishing["topic"], "data").read().count() == 3
     assert rows_of(Table(spark, publishing["quarantine"]).read().select("line_text")) == [("2,3,4",)]
     assert rows_of(Table(spark, archiving["rejects"]).read().select("reason")) == [("price_overflow",)]
+
+
+def test_csv_files_are_found_without_a_task_for_each(spark, places, tmp_path):
+    files, tracker = 200, spark.sparkContext.statusTracker()
+    (tmp_path / "csv_files").mkdir()
+    for n in range(files):
+        (tmp_path / "csv_files" / f"S{n}.csv").write_text("date,close\n2024-01-02,2.5\n")
+    publishing = places("csv_files", "topic", "quarantine")
+    service = ingest.publish_csv_files(spark, **publishing)
+    service.awaitTermination()
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(service.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < files
+    assert open_topic(spark, publishing["topic"], "data").read().count() == files
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", None) is None

@@ -6,10 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
+from quotewright import settings
+from quotewright.operators import similarity
 from quotewright.operators.components import to_stars
 from quotewright.plans import market
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, plan_of, rows_of
 
 
 def _pairs(data_dir, threshold):
@@ -19,6 +21,15 @@ def _pairs(data_dir, threshold):
     return {(a, b): cosine for (a, b), cosine in (unit.T @ unit).stack().items() if a <= b and cosine >= threshold}
 
 
+def _twins(spark, symbols, days):
+    """Random returns that each two symbols share."""
+    return spark.range(symbols * days).selectExpr(
+        f"format_string('S%02d', id DIV {days}) AS symbol",
+        f"string(date_add(DATE '2000-01-01', int(id % {days}))) AS price_date",
+        f"xxhash64(id DIV {2 * days}, id % {days}) / 1e20 AS daily_return",
+    )
+
+
 def test_groups_are_the_connected_sets_of_all_links(spark, data_dir):
     pairs = _pairs(data_dir, 0.6)
     groups = {a: {a} for a, b in pairs if a == b}
@@ -37,6 +48,13 @@ def test_hashing_finds_nearly_all_close_pairs_and_no_others(spark, data_dir):
     assert_same_rows(found, [(a, b, exact[a, b]) for a, b, _ in found])
 
 
+def test_vectors_beyond_the_limit_are_not_broadcast(spark):
+    with configured(spark, {settings.BROADCAST_BYTES.key: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = similarity.similar_pairs(_twins(spark, 10, 300), 0.7)
+        assert "Broadcast" not in plan_of(pairs)
+        assert_same_rows(pairs, [(f"S{n:02d}", f"S{n + 1:02d}", 1.0) for n in range(0, 10, 2)])
+
+
 def test_a_long_chain_collapses_to_its_least_node(spark):
     chain = random.Random(2).sample([f"n{n:03d}" for n in range(60)], 60)
     edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [("z", "y")]

@@ -39,6 +39,7 @@ _FOREST = "high string, low string, links bigint"
 _SIGNATURE_BITS = 512
 _MIN_HASH_BITS = 3
 _SLAB_DAYS = 512
+_STRIP_ROWS = 128
 
 
 class _Hashing(NamedTuple):
@@ -143,21 +144,23 @@ def _candidates(signed: DataFrame, block: int, max_distance: int) -> DataFrame:
 
 def _tiles_by_lifetime(vectors: DataFrame, block: int) -> GroupedData:
     placed = vectors.join(F.broadcast(_block_plan(vectors, block)), "first_date")
-    dealt = extend(placed, block=f"(first_rank + pmod(xxhash64(symbol), starters)) DIV {block}")
+    dealt = extend(placed, block=f"(first_rank + pmod(xxhash64(symbol), seats)) DIV {block}")
     return _to_tiles(dealt, "first_block", "last_block").groupBy("tile_row", "tile_column")
 
 
 def _block_plan(vectors: DataFrame, block: int) -> DataFrame:
     """Lay symbols out in blocks by first date, and find the range of blocks each date must meet.
 
-    The plan has one row per calendar day, however many symbols there are.
+    A vector takes one of a block's seats for each slab of days that it has, so long histories make more blocks
+    and not larger ones. The plan has one row per calendar day, however many symbols there are.
     """
-    cohorts = sorted(aggregate(vectors, ["first_date"], starters="count(*)", reach="max(decisive_date)").collect())
+    seats = f"sum(ceil(size(days) / {_SLAB_DAYS}))"
+    cohorts = sorted(aggregate(vectors, ["first_date"], seats=seats, reach="max(decisive_date)").collect())
     dates = [cohort.first_date for cohort in cohorts]
-    ranks = [0, *accumulate(cohort.starters for cohort in cohorts)]
+    ranks = [0, *accumulate(cohort.seats for cohort in cohorts)]
     reach_so_far = list(accumulate((cohort.reach for cohort in cohorts), max))
     plan = {
-        "starters": [cohort.starters for cohort in cohorts],
+        "seats": [cohort.seats for cohort in cohorts],
         "first_rank": ranks[:-1],
         "first_block": [ranks[bisect_left(reach_so_far, date)] // block for date in dates],
         "last_block": [(ranks[bisect_right(dates, cohort.reach)] - 1) // block for cohort in cohorts],
@@ -174,14 +177,17 @@ def _to_tiles(vectors: DataFrame, first_block: str, last_block: str) -> DataFram
 
 def _slabs(vectors: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[int]]]:
     """The vectors as the rows of a matrix, a bounded number of columns at a time, with those columns' days."""
-    encoded = pc.dictionary_encode(pa.array(pc.list_flatten(vectors["days"]).to_numpy()))
-    days, columns = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["days"]).to_numpy())
-    weights = pc.list_flatten(vectors["weights"]).to_numpy()
+    strips = {first: vectors.slice(first, _STRIP_ROWS) for first in range(0, vectors.num_rows, _STRIP_ROWS)}
+    days = pc.unique(pa.chunked_array(pc.unique(pc.list_flatten(strip["days"])) for strip in strips.values()))
+    columns = {first: pc.index_in(pc.list_flatten(strip["days"]), days).to_numpy() for first, strip in strips.items()}
     for start in range(0, len(days), _SLAB_DAYS):
-        slab_days, inside = days[start : start + _SLAB_DAYS], (start <= columns) & (columns < start + _SLAB_DAYS)
+        slab_days = days[start : start + _SLAB_DAYS].to_pylist()
         matrix = np.zeros((vectors.num_rows, len(slab_days)))
-        matrix[rows[inside], columns[inside] - start] = weights[inside]
+        for first, strip in strips.items():
+            if (inside := (start <= columns[first]) & (columns[first] < start + _SLAB_DAYS)).any():
+                rows = np.repeat(first + np.arange(strip.num_rows), pc.list_value_length(strip["days"]).to_numpy())
+                weights = pc.list_flatten(strip["weights"]).to_numpy()
+                matrix[rows[inside], columns[first][inside] - start] = weights[inside]
         yield matrix, slab_days
 
 
@@ -201,30 +207,35 @@ def _sign(batches: Iterator[pa.RecordBatch], hashing: _Hashing, block: int) -> I
             yield pa.record_batch({"symbol": chunk["symbol"], "signature": list(signatures), "buckets": list(buckets)})
 
 
-def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the similar pairs that no other tile reports."""
+def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the similar pairs that no other tile reports, for one strip of rows at a time."""
     blocks, row_block, column_block = tile["block"].to_numpy(), tile["tile_row"][0], tile["tile_column"][0]
     left, right = np.flatnonzero(blocks == row_block.as_py()), np.flatnonzero(blocks == column_block.as_py())
     products = np.zeros((len(left), len(right)))
     for matrix, _ in _slabs(tile):
         # Most days are known to only a few long-lived symbols.
         active = matrix.any(axis=1)
-        products[np.ix_(active[left], active[right])] += matrix[left[active[left]]] @ matrix[right[active[right]]].T
+        rows, columns = np.flatnonzero(active[left]), np.flatnonzero(active[right])
+        others = matrix[right[columns]].T
+        for strip in np.split(rows, range(_STRIP_ROWS, len(rows), _STRIP_ROWS)):
+            products[np.ix_(strip, columns)] += matrix[left[strip]] @ others
 
-    passed = products >= threshold
-    rows, columns = np.nonzero(np.triu(passed, 1) if row_block == column_block else passed)
-    return left[rows], right[columns]
+    for first in range(0, len(left), _STRIP_ROWS):
+        passed = products[first : first + _STRIP_ROWS] >= threshold
+        rows, columns = np.nonzero(np.triu(passed, first + 1) if row_block == column_block else passed)
+        yield left[first + rows], right[columns]
 
 
 def _forest(tile: pa.Table, threshold: float) -> pa.Table:
     """Per linked symbol of the tile: its links here, and the least symbol they connect it to."""
-    tile = tile.sort_by("symbol")
-    first, second = _links(tile, threshold)
-    links = np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
-    roots = np.arange(tile.num_rows)
-    while (roots[first] != roots[second]).any():
-        np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    symbols, linked = tile["symbol"], np.flatnonzero(links)
+    order = pc.sort_indices(tile["symbol"]).to_numpy()
+    ranks, roots, links = np.argsort(order), np.arange(tile.num_rows), np.zeros(tile.num_rows, np.int64)
+    for rows, partners in _links(tile, threshold):
+        first, second = ranks[rows], ranks[partners]
+        links += np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
+        while (roots[first] != roots[second]).any():
+            np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+    symbols, linked = tile["symbol"].take(order), np.flatnonzero(links)
     return pa.table({"high": symbols.take(linked), "low": symbols.take(roots[linked]), "links": links[linked]})

@@ -1,10 +1,12 @@
 """Similar symbols and their groups, against the full matrix of cosines."""
 
 import random
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from quotewright import settings
 from quotewright.operators import similarity
@@ -60,3 +62,26 @@ def test_a_long_chain_collapses_to_its_least_node(spark):
     edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [("z", "y")]
     stars = to_stars(spark.createDataFrame(edges, "high string, low string"))
     assert_same_rows(stars, [(node, "n000") for node in chain if node != "n000"] + [("z", "y")])
+
+
+def test_long_histories_make_more_tiles_and_not_larger_ones(spark):
+    returns = _twins(spark, 32, 4_000)
+    tiles = similarity._tiles_by_lifetime(similarity._unit_vectors(returns, 0.6), 32).count().collect()
+    assert max(tile["count"] for tile in tiles) <= 16
+    with configured(spark, {settings.SIMILARITY_BLOCK.key: 32}):
+        groups = similarity.linked_groups(returns, 0.6)
+    assert_same_rows(groups, [(f"S{n:02d}", f"S{n - n % 2:02d}", 2, 1) for n in range(32)])
+
+
+def test_a_tile_in_which_all_are_linked_needs_little_more_than_its_products():
+    size = settings.SIMILARITY_BLOCK.default
+    alike = {"days": list(range(64)), "weights": [1 / 8] * 64, "block": 0, "tile_row": 0, "tile_column": 0}
+    tile = pa.Table.from_pylist([{"symbol": f"S{n:04d}", **alike} for n in reversed(range(size))])
+    tracemalloc.start()
+    try:
+        forest = similarity._forest(tile, 0.6)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert_same_rows(forest, [(f"S{n:04d}", "S0000", size - 1) for n in range(size)])
+    assert peak < 2 * 8 * size**2

@@ -1,57 +1,124 @@
-"""Thinning events so that those kept for a symbol are at least a pause apart."""
+"""Thinning events so that those kept for a symbol are at least a pause apart.
 
+A symbol that is too busy for one task is dealt into lanes by phase, the time modulo the pause. Among dense
+events, the one kept next comes just a little more than a pause later, and so mostly in the same lane. Each
+lane therefore follows such runs by itself. A lane can be entered only at its first event of a period, so
+just the runs from those events are left to be chained, however many events lie between them.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotewright import settings
 from quotewright.functions.columns import aggregate, extend, project
 from quotewright.operators import measures
 from quotewright.operators.joins import Lookup, Placed, as_of
+from quotewright.operators.series import Series
+from quotewright.session import ship_with_tasks
 from quotewright.sources.scratch import materialise
 
+ship_with_tasks(__name__)
+
+_MOMENT = ("symbol", "at")
+_TIMES = "symbol string, at bigint"
+_RUNS = f"{_TIMES}, event bigint"
+
 
 def throttle(events: DataFrame, pause: int) -> DataFrame:
     """Keep each symbol's first event, then always the first at least `pause` after the last one kept.
 
-    `events` has `symbol`, a whole-number `at` that is unique per symbol, and an `event` of any
-    type. The result adds `kept_no`, counted per symbol from 1.
+    `events` has `symbol`, a whole-number `at`, and an `event` of any type that can be ordered; of those
+    at the same time, the least comes first. The result adds `kept_no`, counted per symbol from 1.
     """
     if pause < 1:
         raise ValueError("the pause must be positive")
-    limit = settings.FOLD_ROWS.of(events.sparkSession)
-    events = materialise(project(events, "symbol", "at", "event"))
+    events, due = materialise(project(events, *_MOMENT, "event")), f"at + {pause}"
+    if not (busy := _busy(events)):
+        return _fold(events, due)
+    crowded = busy.join(events, "left_semi")
+    # At most one event per pause is kept, so the clock bounds these series.
+    times = Series.bounded(_kept_times(crowded, pause), ["symbol"], ["at"]).running(kept_no=measures.count()).rows()
+    kept = aggregate(Lookup(times, _MOMENT).join(crowded), [*_MOMENT, "kept_no"], event="min(event)")
+    return _fold(busy.join(events, "left_anti"), due).unionByName(kept)
+
+
+def _busy(events: DataFrame) -> Lookup | None:
+    """The symbols with too many events for one task, if there are any."""
     sizes = aggregate(events, ["symbol"], _events="count(*)", _first="min(at)", _last="max(at)")
-    large = sizes.where(f"_events > {limit}")
-    [(most_steps,)] = large.selectExpr(f"max(least((_last - _first) DIV {pause}, _events))").collect()
-    if most_steps is None:
-        return _fold(events, pause)
-    busy = Lookup(large, ["symbol"])
-    starts = project(busy.table, "symbol", at="_first", kept_no="1L")
-    followed = _follow(busy.join(events, "left_semi"), starts, pause, most_steps)
-    return _fold(busy.join(events, "left_anti"), pause).unionByName(followed)
+    busy = Lookup(sizes.where(f"_events > {settings.FOLD_ROWS.of(events.sparkSession)}"), ["symbol"])
+    return busy if busy.size_bytes else None
 
 
-def _fold(events: DataFrame, pause: int) -> DataFrame:
-    """Walk each symbol's events in order, as one array of checked length."""
-    lists = aggregate(events, ["symbol"], events="sort_array(collect_list(struct(at, event)))")
-    step = f"IF(next.at >= element_at(kept, -1).at + {pause}, concat(kept, array(next)), kept)"
+def _fold(events: DataFrame, due: str) -> DataFrame:
+    """Walk each symbol's events in order, as one array of checked length. After each, the next is `due`."""
+    lists = aggregate(events, ["symbol"], events=f"sort_array(collect_list(struct(at, event, {due} AS due)))")
+    step = "IF(next.at >= element_at(kept, -1).due, concat(kept, array(next)), kept)"
     kept = project(lists, "symbol", f"posexplode(aggregate(events, slice(events, 1, 1), (kept, next) -> {step}))")
     return project(kept, "symbol", "col.at", "col.event", kept_no="pos + 1L")
 
 
-def _follow(events: DataFrame, starts: DataFrame, pause: int, most_steps: int) -> DataFrame:
+def _kept_times(events: DataFrame, pause: int) -> DataFrame:
+    """The `symbol` and `at` of the events to keep, in two passes over their lanes."""
+    times = materialise(project(events, "symbol", at="bigint(at)", phase=f"pmod(at, {pause})"))
+    lanes = Series.split(times, ["symbol"], ["phase"])
+    runs = lanes.frame.groupBy(*lanes.task_keys).applyInArrow(lambda lane: _runs(lane, pause), _RUNS)
+    taken = Lookup(project(_chain(materialise(runs), pause), *_MOMENT, entered="true"), _MOMENT)
+    marked = taken.join(lanes.frame, "left").groupBy(*lanes.task_keys)
+    return materialise(marked.applyInArrow(lambda lane: _walk(lane, pause), _TIMES))
+
+
+def _successors(times: np.ndarray, pause: int) -> np.ndarray:
+    """For each of a lane's sorted times, the place of the one kept next, or its own where the run ends."""
+    places = np.minimum(np.searchsorted(times, times + pause), len(times) - 1)
+    stays = (times[places] >= times + pause) & (times[places] // pause == times // pause + 1)
+    return np.where(stays, places, np.arange(len(times)))
+
+
+def _runs(lane: pa.Table, pause: int) -> pa.Table:
+    """The lane's first time of each period, with the last time of the run from there as its `event`."""
+    times = np.sort(lane["at"].to_numpy())
+    ends = _successors(times, pause)
+    while (ends[ends] != ends).any():
+        ends = ends[ends]
+    firsts = np.unique(times // pause, return_index=True)[1]
+    return pa.table({"symbol": lane["symbol"][: len(firsts)], "at": times[firsts], "event": times[ends[firsts]]})
+
+
+def _walk(lane: pa.Table, pause: int) -> pa.Table:
+    """All times of the runs that begin where the lane is `entered`."""
+    times = np.sort(lane["at"].to_numpy())
+    jumps = _successors(times, pause)
+    kept = np.unique(np.searchsorted(times, lane["at"].filter(lane["entered"]).to_numpy()))
+    while len(onward := np.union1d(kept, jumps[kept])) > len(kept):
+        kept, jumps = onward, jumps[jumps]
+    return pa.table({"symbol": lane["symbol"][: len(kept)], "at": times[kept]})
+
+
+def _chain(runs: DataFrame, pause: int) -> DataFrame:
+    """Each symbol's first run, then always the first that begins at least `pause` after the last one's end."""
+    due = f"event + {pause}"
+    if not (busy := _busy(runs)):
+        return _fold(runs, due)
+    [(most_steps,)] = busy.table.selectExpr(f"max(least((_last - _first) DIV {pause}, _events))").collect()
+    starts = project(busy.table, "symbol", at="_first", kept_no="1L")
+    followed = _follow(busy.join(runs, "left_semi"), starts, due, most_steps)
+    return _fold(busy.join(runs, "left_anti"), due).unionByName(followed)
+
+
+def _follow(events: DataFrame, starts: DataFrame, due: str, most_steps: int) -> DataFrame:
     """Follow the chain from each start by pointer doubling, for symbols too large for one task.
 
     Every event points to the one that would be kept after it. Each pass extends the known part of
     the chain along the pointers and then makes them reach twice as far.
     """
-    times = project(events, "symbol", "at")
-    due, later = Placed(times, f"-(at + {pause})", "0"), Placed(times, "-at", "0")
-    pointers = as_of(due, later, ["symbol"], target=measures.least("at"))
+    waiting, later = Placed(events, f"-({due})", "at"), Placed(events, "-at", "0")
+    pointers = as_of(waiting, later, ["symbol"], target=measures.least("at")).drop("event")
     kept = starts
     for doubling in range(most_steps.bit_length()):
-        jumps = Lookup(pointers.where("target IS NOT NULL"), ["symbol", "at"])
+        jumps = Lookup(pointers.where("target IS NOT NULL"), _MOMENT)
         onward = project(jumps.join(kept), "symbol", at="target", kept_no=f"kept_no + {1 << doubling}")
         kept = materialise(kept.unionByName(onward).hint("rebalance"))
         halfway = project(jumps.table, "symbol", origin="at", at="target")
         pointers = extend(jumps.join(halfway), at="origin").drop("origin")
-    return Lookup(kept, ["symbol", "at"]).join(events)
+    return Lookup(kept, _MOMENT).join(events)

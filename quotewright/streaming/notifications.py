@@ -195,26 +195,34 @@ def notify_with_cooldown(
     }
 
     def notify(batch: Batch) -> None:
-        with cached(batch.rows) as events:
-            new_rules = project(rules_of(events, "arrived_at"), "symbol", "rule_id", "arrived_at", lowest="threshold")
-            marks = pauses.recall(batch, _PAUSES).unionByName(new_rules, allowMissingColumns=True)
-            ladder = Ladder(Placed(marks, _IN_FORCE_FROM, "struct(rule_id)"), **standing)
-            classified = ladder.join(quotes_of(events, "arrived_at"), "unix_micros(arrived_at)")
-            due = f"coalesce(unix_micros(arrived_at) >= unix_micros(alerted_at) + {pause}, true)"
-            candidates = aggregate(
-                classified.where(f"close_price >= lowest AND {due}"),
-                ["symbol", "unix_micros(arrived_at) AS at"],
-                event="min(struct(quote_id, close_price, alerts))",
-            )
-            spaced = project(
-                throttle(candidates, pause),
-                *("event.quote_id", "symbol", "event.close_price"),
-                alerted_at="timestamp_micros(at)",
-                alert_no="coalesce(event.alerts, 0) + kept_no",
-            )
-            sent = project(batch.add(alerts, spaced), "symbol", "alerted_at", alerts="alert_no")
-            known = marks.unionByName(sent, allowMissingColumns=True)
-            just_now = f"IF(arrived_at < {at_micros(Arrivals.of(events).last)}, NULL, arrived_at) AS arrived_at"
-            pauses.remember(batch, aggregate(known, ["symbol", just_now], **measures.calls(standing)))
-
-    return start(event_stream(spark, quotes, rules).where(PRICED_EVENT), notify, progress, every)
+        events = batch.rows
+        new_rules = project(events.where("feed = 'rules'"), "symbol", "arrived_at", rule_id="row_id", lowest="price")
+        marks = _new_lows(pauses.recall(batch, _PAUSES).unionByName(new_rules, allowMissingColumns=True))
+        ladder = Ladder(Placed(marks, _IN_FORCE_FROM, "struct(rule_id)"), **standing)
+        classified = ladder.join(events.where("feed = 'quotes'"), "unix_micros(arrived_at)")
+        due = f"coalesce(unix_micros(arrived_at) >= unix_micros(alerted_at) + {pause}, true)"
+        candidates = project(
+            classified.where(f"price >= lowest AND {due}"),
+            "symbol",
+            at="unix_micros(arrived_at)",
+            event="struct(row_id AS quote_id, price AS close_price, alerts)",
+        )
+        spaced = project(
+            throttle(candidates, pause),
+            *("event.quote_id", "symbol", "event.close_price"),
+            alerted_at="timestamp_micros(at)",
+            alert_no="coalesce(event.alerts, 0) + kept_no",
+        )
+        sent = project(batch.add(alerts, spaced), "symbol", "alerted_at", alerts="alert_no")
+        known = marks.unionByName(sent, allowMissingColumns=True)
+        just_now = f"IF(arrived_at < {at_micros(Arrivals.of(marks).last)}, NULL, arrived_at) AS arrived_at"
+        pauses.remember(batch, aggregate(known, ["symbol", just_now], **measures.calls(standing)))
+
+    return start(event_stream(spark, quotes, rules).where(PRICED_EVENT).drop("event_time"), notify, progress, every)
+
+
+def _new_lows(marks: DataFrame) -> DataFrame:
+    """Leave out the new rules that do not lower their symbol's threshold, so that quotes need not meet them."""
+    series = Series.split(materialise(marks), ["symbol"], ["arrived_at", "rule_id"])
+    rows = series.running(_before=measures.least("lowest", exclusive=True)).rows()
+    return materialise(rows.where("rule_id IS NULL OR _before IS NULL OR lowest < _before").drop("_before"))

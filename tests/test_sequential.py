@@ -9,10 +9,12 @@ from itertools import accumulate, pairwise
 
 import pytest
 
+from quotewright.operators import throttle as throttling
 from quotewright.operators.throttle import throttle
 from quotewright.plans import alerts, indicators, quality, replays
 from quotewright.settings import FOLD_ROWS
 from quotewright.sources.tables import Table
+from quotewright.streaming import notifications
 from tests import by_hand
 from tests.by_hand import is_finite, six_decimals
 from tests.support import assert_same_rows, configured, read_table, write_closes
@@ -128,6 +130,29 @@ def test_throttle_follows_a_long_chain(spark, tiny_limits):
     assert_same_rows(throttle(spark.createDataFrame(rows, "symbol string, at bigint, event bigint"), 100), expected)
 
 
+@pytest.mark.parametrize("fold_rows", [150, 3_000])
+def test_throttle_chains_only_a_few_runs_of_a_busy_symbol(spark, tiny_limits, monkeypatch, fold_rows):
+    rng, chained, chain = random.Random(6), [], throttling._chain
+    times = [*rng.choices(range(-3_000, 2_000), k=4_000), *rng.choices(range(9_500, 12_000), k=2_000), 50_000]
+    kept = []
+    for at, event in sorted((at, event) for event, at in enumerate(times)):
+        if not kept or at >= kept[-1][1] + 1_000:
+            kept.append(("busy", at, event, len(kept) + 1))
+    rows = [("busy", at, event) for event, at in enumerate(times)] + [("quiet", 5, 2), ("quiet", 5, 1)]
+    monkeypatch.setattr(throttling, "_chain", lambda runs, pause: chained.append(runs.count()) or chain(runs, pause))
+    with configured(spark, {FOLD_ROWS.key: fold_rows}):
+        spaced = throttle(spark.createDataFrame(rows, "symbol string, at bigint, event bigint"), 1_000)
+    assert_same_rows(spaced, [*kept, ("quiet", 5, 1, 1)])
+    assert 150 < chained[0] < len(times) / 4
+
+
+def test_only_rules_that_lower_the_threshold_meet_the_quotes(spark):
+    marks = [("AAA", None, None, 8.0), *(("AAA", n, n, low) for n, low in enumerate([9.0, 7.0, 7.0, 7.5, 6.0]))]
+    schema = "symbol string, arrived_at bigint, rule_id bigint, lowest double"
+    lows = notifications._new_lows(spark.createDataFrame([*marks, ("BBB", 2, 9, 50.0)], schema))
+    assert_same_rows(lows.select("rule_id"), [(None,), (1,), (4,), (9,)])
+
+
 def test_cooldown(spark, data_dir):
     rules = defaultdict(list)
     for rule in read_table(data_dir, "alert_rules"):

@@ -95,6 +95,19 @@ def test_edited_passages_of_short_lines_are_removed(spark, crowded):
     assert {row.doc_id for row in found if not row.repeated_chars} == {6, 7}
 
 
+def test_the_search_sends_texts_to_python_in_small_batches(spark):
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched(batches):
+        for batch in batches:
+            (small if batch.nbytes < 2 << 20 else large).add(1)
+            yield batch
+
+    docs = spark.range(0, 500, 1, 1).selectExpr("id AS doc_id", "concat(repeat('x', 10000), id) AS text")
+    remove_repeated_passages(docs.mapInArrow(watched, docs.schema))
+    assert small.value > 0 and large.value == 0
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

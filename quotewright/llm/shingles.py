@@ -1,7 +1,7 @@
 """Words, word shingles and MinHash signatures of many texts at once."""
 
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +32,14 @@ class Words:
         letters = np.frombuffer(data.tobytes().translate(None, BLANKS.encode()), np.uint8)
         self._coded = cut_bytes(letters, bounds_of(self.ends - self.starts)).dictionary_encode()
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, self._coded.dictionary.to_numpy(False)), np.uint64)
         return distinct[self._coded.indices.to_numpy()]
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word and the end of each shingle, and the bounds by text. A short text is one shingle."""
-        counts = np.maximum(self.counts - size + 1, 1)
-        firsts = ranges(self.bounds[:-1], counts)
-        return firsts, firsts + np.repeat(np.minimum(self.counts, size), counts), bounds_of(counts)
+        return _shingles(self.bounds[:-1], self.counts, size)
 
     def shingle_sets(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles, numbered by their words and not by a hash, and the bounds by text."""
@@ -54,6 +53,12 @@ class Words:
         return owned.astype(np.int32), np.searchsorted(owned, texts)
 
 
+def _shingles(firsts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    counts = np.maximum(lengths - size + 1, 1)
+    firsts = ranges(firsts, counts)
+    return firsts, firsts + np.repeat(np.minimum(lengths, size), counts), bounds_of(counts)
+
+
 class RunHasher:
     """Polynomial hashes of any runs of words, each in constant time and independent of its place."""
 
@@ -78,18 +83,21 @@ class MinHasher:
     def sign(self, texts: pa.Array) -> pa.Array:
         """Each text's `signature` and a 128-bit `digest` of its words; both are null below `min_words`."""
         words = Words(texts)
-        hashes = words.hashes()
-        firsts, ends, bounds = words.shingles(self.shingle_words)
+        return self.sign_runs(words.hashes, words.bounds[:-1], words.counts)
+
+    def sign_runs(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Like `sign`, for runs of words that are already hashed. The runs may overlap."""
+        firsts, ends, bounds = _shingles(starts, lengths, self.shingle_words)
         shingles = (RunHasher(hashes)(firsts, ends) >> 32).astype(np.uint32)
         permuted = np.empty_like(shingles)
-        minima = np.empty((self.n_hashes, len(texts)), np.uint32)
+        minima = np.empty((self.n_hashes, len(starts)), np.uint32)
         for number, row in enumerate(minima):
             np.multiply(shingles, np.uint32(xxhash.xxh32_intdigest(b"", number) | 1), out=permuted)
             np.minimum.reduceat(permuted, bounds[:-1], out=row)
         labels = minima.T.astype(f"<u{self.label_bytes}", order="C")
 
         digests, signatures = [], []
-        for (start, end), signature in zip(pairwise(words.bounds.tolist()), labels, strict=True):
+        for start, end, signature in zip(starts.tolist(), (starts + lengths).tolist(), labels, strict=True):
             long_enough = end - start >= self.min_words
             digests.append(xxhash.xxh3_128_digest(hashes[start:end]) if long_enough else None)
             signatures.append(signature.tobytes() if long_enough else None)

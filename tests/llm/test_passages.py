@@ -2,9 +2,11 @@ import re
 from collections import defaultdict
 from itertools import accumulate, groupby, pairwise
 
+import pyarrow as pa
 import pytest
 
-from quotewright.llm.passages import remove_repeated_passages, tune_bands
+from quotewright.llm.passages import colliding_units, remove_repeated_passages, sketch_texts, tune_bands, verbatim_runs
+from quotewright.llm.shingles import MinHasher
 from tests.llm.brute_force import component_of, links_among, words_of
 from tests.llm.corpus import ODD_ROWS, altered, documents, in_order, prose
 
@@ -108,6 +110,45 @@ def test_the_search_sends_texts_to_python_in_small_batches(spark):
     assert small.value > 0 and large.value == 0
 
 
+def test_the_search_reads_each_text_at_most_four_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(1, PARAGRAPH), (2, altered(PARAGRAPH, 80)), (3, in_lines(altered(PARAGRAPH, 45), *[10] * 9))]
+    docs = documents(spark, rows).select("doc_id", "text")
+    remove_repeated_passages(docs.mapInArrow(watched, docs.schema))
+    assert 0 < read.value <= 4 * len(rows)
+
+
+def test_only_colliding_units_go_on_and_are_signed_as_their_own_texts(spark):
+    # Made-up texts; the overlapping passages of the list are signed in several slices.
+    listing = in_lines(prose(30, 3_000), *[1] * 3_000)
+    texts = ["", f"\n{prose(31, 70)}\r\n {PARAGRAPH}\n", None, listing, altered(PARAGRAPH, 45), f" \n\n{listing}"]
+    texts += [in_lines(prose(32, 200), *[1] * 200), f"{PASSAGE}\n{altered(PASSAGE, 35)}"]
+    units = colliding_units(sketch_texts(documents(spark, list(enumerate(texts))))).collect()
+    spans = [(0, 3_000), *((line, line + 50) for line in range(2_951))]
+    expected = [(1, 2, 3), (4, 0, 1), (7, 0, 1), (7, 1, 2)]
+    expected += [(doc_id, line + shift, end + shift) for doc_id, shift in [(3, 0), (5, 2)] for line, end in spans]
+    assert sorted((unit.row_key.id, unit.line, unit.end) for unit in units) == sorted(expected)
+
+    lines = [(text or "").split("\n") for text in texts]
+    wordings = ["\n".join(lines[unit.row_key.id][unit.line : unit.end]) for unit in units]
+    signed = MinHasher(5, 18 * 6, 1, 50).sign(pa.array(wordings)).to_pylist()
+    assert [{"digest": unit.digest, "signature": unit.signature} for unit in units] == signed
+    assert [unit.bytes for unit in units] == [len(wording.encode()) for wording in wordings]
+
+
+def test_overlapping_windows_come_back_as_one_run(spark):
+    rows = [(n, f"{prose(40 + n, 50)} {PASSAGE} {prose(50 + n, 50)}") for n in range(4)]
+    runs = verbatim_runs(documents(spark, rows)).collect()
+    found = [(run.row_key.id, rows[run.row_key.id][1].encode()[run.start : run.end], run.removed) for run in runs]
+    assert sorted(found) == [(n, PASSAGE.encode(), n > 0) for n in range(4)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

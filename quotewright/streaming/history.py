stream_late_matches: count matches from what each batch stores

Symptom: Each micro-batch was read up to six times, and every batch with new rules read all earlier quotes again, one by one.
Evidence: 2.04 million input rows caused 25,602,311 rows read, 222 scans and 259 stages. Spark prunes nothing from a micro-batch, so even finding the lowest new threshold read all of its quotes.
Fix: A batch is read only to store its rules and its closes, and the lateness times are observed on the way. Closes are stored once per batch and symbol with a count and the newest time, and matching uses the stored rows. Existing progress folders can be resumed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1464 -> 1000 s, shuffle 0.70 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.11 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4754 -> 2944 s, shuffle 5.60 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 38.47 -> 15.92 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1338 -> 1114 s, shuffle 0.68 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.04 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,6 +17,8 @@ _LAYOUT = ("bucket", "batch_no")
 class QuoteHistory:
     """A Parquet table partitioned by symbol bucket and batch, whose files are sorted by close."""
 
+    _schema = _QUOTES
+
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._table, self._folder = Table(spark, location), Folder(spark, location)
@@ -30,19 +32,42 @@ class QuoteHistory:
         self._table.replace(_laid_out(batch, quotes), _LAYOUT)
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty(_QUOTES)
+        return self._table.read_or_empty(self._schema)
 
     def within_reach(self, batch: Batch, rules: DataFrame) -> DataFrame:
         """The quotes of earlier batches in the rules' buckets, from the lowest threshold up."""
         if not (stored := set(self._folder.children("bucket=*"))):
-            return no_rows(self._spark, _QUOTES)
+            return no_rows(self._spark, self._schema)
         floors = dict(aggregate(rules, [f"concat('bucket=', {SYMBOL_BUCKET})"], floor="min(threshold)").collect())
         if not (buckets := sorted(stored & floors.keys())):
-            return no_rows(self._spark, _QUOTES)
-        reader = self._spark.read.schema(f"{_QUOTES}, bucket int, batch_no bigint")
-        rows = reader.option("basePath", self._folder.location).parquet(*(self._folder / name for name in buckets))
+            return no_rows(self._spark, self._schema)
+        rows = self._read_folders(buckets)
         return rows.where(f"batch_no < {batch.number} AND close_price >= {min(floors.values())!r}D").drop(*_LAYOUT)
 
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, bucket int, batch_no bigint")
+        return reader.option("basePath", self._folder.location).parquet(*(self._folder / name for name in names))
+
+
+class CloseHistory(QuoteHistory):
+    """A history for counting: a batch's quotes of one symbol and close are one row, with their newest time."""
+
+    _schema = "symbol string, close_price double, quote_count bigint, quote_time timestamp"
+
+    # The quotes that a row stands for. Batches stored by a plain `QuoteHistory` hold single quotes without a count.
+    QUOTE_COUNT = "coalesce(quote_count, 1L)"
+
+    def add(self, batch: Batch, quotes: DataFrame) -> None:
+        closes = aggregate(quotes, ["symbol", "close_price"], quote_count="count(*)", quote_time="max(quote_time)")
+        super().add(batch, closes)
+
+    def added_by(self, batch: Batch) -> DataFrame:
+        """The rows that one batch has stored."""
+        own = f"batch_no={batch.number}"
+        if not (buckets := self._folder.children("bucket=*", containing=own)):
+            return no_rows(self._spark, self._schema)
+        return self._read_folders([f"{bucket}/{own}" for bucket in buckets]).drop(*_LAYOUT)
+
 
 def _laid_out(batch: Batch, quotes: DataFrame) -> DataFrame:
     # The optimiser would drop a plain constant from the order, and the writer would then sort anew without the close.

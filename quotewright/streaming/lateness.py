@@ -5,9 +5,9 @@ and a batch's cutoff comes from the batches before the previous one. It is track
 `withWatermark`, so that late rows can be kept and so that it advances across restarts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from quotewright.functions.columns import extend
+from quotewright.functions.columns import extend, named, project
 from quotewright.functions.times import DAY, SECOND, at_micros, utc_day
 from quotewright.streaming.events import PRICED_EVENT
 from quotewright.streaming.redelivery import ARRIVAL_SPAN, Arrivals
@@ -16,12 +16,23 @@ from quotewright.streaming.runner import Batch, Notes
 LATENESS_LIMITS = {"quotes": DAY, "rules": SECOND}
 ON_TIME = "usable AND NOT late"
 
+_TIMES = {
+    **dict(zip(("first_arrival", "last_arrival"), ARRIVAL_SPAN)),
+    **{feed: f"unix_micros(max(IF(usable AND feed = '{feed}', event_time, NULL)))" for feed in LATENESS_LIMITS},
+}
+
 
 def batch_day(arrivals: Arrivals) -> str:
     """The UTC day of a batch's last arrival."""
     return utc_day(at_micros(arrivals.last))
 
 
+def observe_times(classified: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same events, and their times for `Watermark.advance`. The first action on them must read them all."""
+    times = Observation()
+    return classified.observe(times, *named(**_TIMES)), times
+
+
 class Watermark:
     """The cutoff of each batch, rounded down to `resolution` microseconds."""
 
@@ -39,18 +50,17 @@ class Watermark:
             late=f"coalesce(event_time <= {cutoff}, false)",
         )
 
-    def advance(self, batch: Batch, classified: DataFrame) -> Arrivals:
-        """Record the greatest times of the classified events for the batches to come."""
+    def advance(self, batch: Batch, classified: DataFrame | Observation) -> Arrivals:
+        """Record the greatest times of the classified events, read now or observed earlier, for the batches to come."""
         before = self._notes.recall(batch)
-        greatest = (f"unix_micros(max(IF(usable AND feed = '{feed}', event_time, NULL)))" for feed in LATENESS_LIMITS)
-        [(first, last, *times)] = classified.selectExpr(*ARRIVAL_SPAN, *greatest).collect()
+        times = classified.get if isinstance(classified, Observation) else project(classified, **_TIMES).collect()[0]
 
         after = dict(before)
-        for feed, time in zip(LATENESS_LIMITS, times):
-            if time is not None:
+        for feed in LATENESS_LIMITS:
+            if (time := times[feed]) is not None:
                 after[feed] = max(time, before.get(feed, time))
         if LATENESS_LIMITS.keys() <= before.keys():
             cutoff = min(before[feed] - limit for feed, limit in LATENESS_LIMITS.items())
             after["next_cutoff"] = cutoff - cutoff % self._resolution
         self._notes.remember(batch, after)
-        return Arrivals(first, last)
+        return Arrivals(times["first_arrival"], times["last_arrival"])

@@ -23,8 +23,8 @@ from quotewright.operators.rule_book import RULE_KEY, RuleBook, threshold_ladder
 from quotewright.sources.tables import Table
 from quotewright.sources.topics import folder_stream
 from quotewright.streaming.events import PRICED_EVENT, event_stream, quotes_of, rules_of
-from quotewright.streaming.history import QuoteHistory
-from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day
+from quotewright.streaming.history import CloseHistory, QuoteHistory
+from quotewright.streaming.lateness import ON_TIME, Watermark, batch_day, observe_times
 from quotewright.streaming.redelivery import Arrivals
 from quotewright.streaming.runner import Batch, Carried, Notes, start
 
@@ -47,13 +47,16 @@ def _new_pairings(
 ) -> Iterator[list[tuple[RuleBook, DataFrame]]]:
     """What a batch brings together: all rules still `alive` with its quotes, and its rules with earlier quotes.
 
-    Its rules and quotes are stored for the batches to come.
+    Its rules are stored for the batches to come before the block, and its quotes during it. The rules are
+    used as stored, since Spark prunes nothing from a micro-batch: every use of `events` reads both feeds in full.
     """
     quotes, rules = quotes_of(events, "arrived_at"), rules_of(events, "arrived_at AS rule_arrived_at", "true AS is_new")
-    earlier_quotes = history.within_reach(batch, rules)
+    earlier_rules = extend(known.recall(batch, rules.schema).where(alive), is_new="false")
+    # A union runs in the session of its left side, and only the batch's own session reports what is observed on it.
+    stored_rules = known.remember(batch, rules.union(earlier_rules))
+    earlier_quotes = history.within_reach(batch, stored_rules.where("is_new"))
     with batch.meanwhile(history.add, batch, quotes):
-        earlier_rules = extend(known.recall(batch, rules.schema).where(alive), is_new="false")
-        book = RuleBook.of(known.remember(batch, earlier_rules.union(rules)))
+        book = RuleBook.of(stored_rules)
         yield [(book, quotes), (book.only("is_new"), earlier_quotes)]
 
 
@@ -121,17 +124,18 @@ def count_timely_matches(
     spark: SparkSession, *, quotes: str, rules: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Drop late quotes and rules, then count each batch's new matches per rule."""
-    history, known = QuoteHistory(spark, f"{progress}/quotes"), Carried(spark, f"{progress}/rules")
+    history, known = CloseHistory(spark, f"{progress}/quotes"), Carried(spark, f"{progress}/rules")
     counts, watermark = Table(spark, output), Watermark(spark, progress)
-    tally = {"new_matches": measures.count(), "newest_quote_time": measures.greatest("quote_time")}
+    tally = {"new_matches": measures.total(history.QUOTE_COUNT), "newest_quote_time": measures.greatest("quote_time")}
 
     def count(batch: Batch) -> None:
-        classified = watermark.classify(batch)
-        arrivals = watermark.advance(batch, classified)
-        with _new_pairings(batch, classified.where(ON_TIME), known, history) as pairings:
-            parts = reduce(DataFrame.union, (book.summarise(closes, **tally) for book, closes in pairings))
-            per_rule = aggregate(parts, RULE_KEY, **measures.calls(measures.merged(tally)))
-            batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
+        classified, times = observe_times(watermark.classify(batch))
+        with _new_pairings(batch, classified.where(ON_TIME), known, history) as [(all_rules, _), with_earlier_closes]:
+            arrivals = watermark.advance(batch, times)
+        pairings = [(all_rules, history.added_by(batch)), with_earlier_closes]
+        parts = reduce(DataFrame.union, (book.summarise(closes, **tally) for book, closes in pairings))
+        per_rule = aggregate(parts, RULE_KEY, **measures.calls(measures.merged(tally)))
+        batch.add(counts, project(per_rule.where("new_matches > 0"), f"{batch_day(arrivals)} AS batch_day", "*"))
 
     return start(event_stream(spark, quotes, rules), count, progress, every)
 

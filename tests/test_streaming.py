@@ -84,6 +84,16 @@ def _message(offset_no, arrived_at, **fields):
     return {**envelope, "payload": json.dumps({"name": "AAA", **fields}).encode()}
 
 
+def _quote(time, close, **columns):
+    times = dict.fromkeys(["quote_time", "arrived_at"], at(time))
+    return {"quote_id": 1, "symbol": "AAA", "close_price": close, **times, **columns}
+
+
+def _rule(time, threshold, **columns):
+    times = dict.fromkeys(["rule_time", "arrived_at"], at(time))
+    return {"rule_id": 1, "symbol": "AAA", "threshold": threshold, **times, **columns}
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -130,9 +140,50 @@ def test_crashes_and_frequent_sweeps_change_no_notification(spark, awkward_dir,
     assert_same_rows(replays.stream_price_alerts(spark, awkward_dir), undisturbed)
 
 
-def test_the_cutoff_survives_crashes(spark, awkward_dir, crashing):
-    expected = run_sql(awkward_dir, STATEMENTS[replays.stream_late_rows])
-    assert_same_rows(replays.stream_late_rows(spark, awkward_dir), expected)
+@pytest.mark.parametrize("job", [replays.stream_late_rows, replays.stream_late_matches])
+def test_the_cutoff_survives_crashes(spark, awkward_dir, crashing, job):
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+
+
+def test_counting_matches_reads_a_batch_twice_and_stores_each_close_once(spark, places, deliver):
+    locations = places("quotes", "rules", "output")
+    for day in ("03-04", "03-05"):
+        deliver("quotes", "live_quotes", [_quote(day, 2.0 + n % 2) for n in range(9)])
+        deliver("rules", "alert_rules", [_rule(day, 1.0)])
+        service = matching.count_timely_matches(spark, **locations)
+        service.awaitTermination()
+        assert service.lastProgress.numInputRows == 2 * 10
+    history = spark.read.parquet(f"{locations['progress']}/quotes")
+    assert rows_of(history.select("batch_no", "close_price")) == [(0, 2.0), (0, 3.0), (1, 2.0), (1, 3.0)]
+
+
+@pytest.mark.parametrize("begun_with_single_quotes", [False, True])
+def test_counting_matches_over_repeats_nulls_and_empty_batches(spark, places, deliver, begun_with_single_quotes):
+    locations = places("quotes", "rules", "output")
+
+    def count(quotes, rules):
+        deliver("quotes", "live_quotes", quotes)
+        deliver("rules", "alert_rules", rules)
+        matching.count_timely_matches(spark, **locations).awaitTermination()
+
+    unusable = [_quote("03-04", 9.0, symbol=None), _quote("03-04", None), _quote("03-04", float("nan"))]
+    untimed = [_quote("03-04", close, quote_time=None) for close in (2.0, 3.0)]
+    with pytest.MonkeyPatch.context() as patch:
+        if begun_with_single_quotes:
+            patch.setattr(matching.CloseHistory, "add", QuoteHistory.add)
+        count([_quote("03-04", 2.0)] * 2 + untimed + unusable, [_rule("03-04", 2.0), _rule("03-04", 1.0, symbol=None)])
+    count([], [])
+    # The late quote matches nothing, but as the last arrival it dates the batch.
+    count([_quote("03-06", 9.0, quote_time=at("03-03"))], [_rule("03-05", 3.0, rule_id=2)] * 2)
+    count([_quote("03-07", 3.0), _quote("03-07 10:00", 3.0)], [])
+    count([], [_rule("03-08", 0.0, rule_id=3)])
+    assert rows_of(Table(spark, locations["output"]).read(matching.MATCH_COUNTS)) == [
+        (at("03-04").date(), 1, "AAA", 4, at("03-04")),
+        (at("03-06").date(), 2, "AAA", 2, None),
+        (at("03-07").date(), 1, "AAA", 2, at("03-07 10:00")),
+        (at("03-07").date(), 2, "AAA", 4, at("03-07 10:00")),
+        (at("03-08").date(), 3, "AAA", 6, at("03-07 10:00")),
+    ]
 
 
 def test_the_cutoff_drops_what_sparks_own_watermarked_join_drops(spark, awkward_dir):

indicator_refresh: stop repeating passes over a merge's rows

Symptom: A merge computed its load twice, shuffled the stored prices three times, and wrote its revised rows to scratch only to read them back into a cache.
Evidence: 1.29 million prices caused 11,976,518 rows read, 15 scans and 26 stages; the stage that regrouped the stored days took 151 MB in a task.
Fix: The load is stored once in place of the revised rows, which go straight to the upsert, uncached if the table is new. Only the load is grouped by day; the sort that the indicators need anyway chooses between stored and new prices. merge_prices still returns a stored copy of what changed.
Effect: at 1 GB of input CPU 709 -> 754 s, shuffle 3.87 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 1.91 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 505 -> 403 MB; at 6 GB of input CPU 3206 -> 2402 s, shuffle 23.48 -> 19.78 GB, spill 0.32 -> 0.13 GB, read 21.22 -> 11.67 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 738 -> 636 s, shuffle 3.87 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 1.91 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 505 -> 403 MB.

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from quotewright.functions.columns import aggregate, project
+from quotewright.functions.columns import aggregate, extend, project
 from quotewright.functions.numbers import is_finite
 from quotewright.operators import measures
 from quotewright.operators.indicators import Indicator, add_indicators
 from quotewright.operators.series import Series
+from quotewright.operators.windows import Ordering
 
 DAY_KEY = ("symbol", "price_date")
 _PRICE = (*DAY_KEY, "price_id", "price")
 
+_STALE = Indicator("_changed_so_far", running={"_changed_so_far": measures.greatest("changed")})
+
 
 def revisions(stored: DataFrame, load: DataFrame, indicators: dict[str, Indicator]) -> DataFrame:
     """The rows to upsert so that `stored` reflects a further load of daily prices.
@@ -19,14 +22,25 @@ def revisions(stored: DataFrame, load: DataFrame, indicators: dict[str, Indicato
     row and every later one; earlier rows and untouched symbols are not returned. A load that has
     already been applied returns nothing.
     """
-    incoming = project(load.where(is_finite("price")), *_PRICE, is_new="true")
+    incoming = load.where(is_finite("price"))
     affected = stored.join(incoming.select("symbol").distinct(), "symbol", "left_semi")
-    days = aggregate(
-        project(affected, *_PRICE, is_new="false").unionByName(incoming),
-        DAY_KEY,
-        price_id="max(price_id)",
-        price="max_by(price, price_id)",
-        changed="NOT max(price_id) <=> max(IF(is_new, NULL, price_id))",
+    # Only the load can repeat a day, so only its rows must collapse before a symbol's days meet in one task.
+    loaded = aggregate(incoming, DAY_KEY, price_id="max(price_id)", price="max_by(price, price_id)")
+    days = _latest_days(project(affected, *_PRICE, is_new="false").unionByName(extend(loaded, is_new="true")))
+    series = Series.bounded(days, ["symbol"], ["price_date"])
+    return add_indicators(series, "price", stale=_STALE, **indicators).rows().where("stale").drop("changed", "stale")
+
+
+def _latest_days(prices: DataFrame) -> DataFrame:
+    """Of each day's stored and new row, the one with the greater id, and whether that `changed` the day.
+
+    The window shares its shuffle and sort with the indicators that follow.
+    """
+    in_order = Ordering(("symbol",), ("price_date", "price_id", "is_new")).over()
+    known = f"lag(price_date) {in_order} <=> price_date AND lag(price_id) {in_order} <=> price_id"
+    marked = extend(
+        prices,
+        superseded=f"lead(is_new) {in_order} IS NOT NULL AND lead(price_date) {in_order} <=> price_date",
+        changed=f"is_new AND price_id IS NOT NULL AND NOT ({known})",
     )
-    series = Series.bounded(days, ["symbol"], ["price_date"]).running(stale=measures.greatest("changed"))
-    return add_indicators(series, "price", **indicators).rows().where("stale").drop("changed", "stale")
+    return project(marked.where("NOT superseded"), *_PRICE, "changed")

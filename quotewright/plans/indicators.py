@@ -27,6 +27,7 @@ GROUP BY symbol, left(price_date, 7)
 """
 
 _STORED_INDICATORS = f"{schemas.DAILY_PRICES}, cma double, sma double, ema double, rsi double"
+_YEAR = "coalesce(try_cast(left(price_date, 4) AS INT), 0)"
 
 
 def _of_loaded_prices(spark: SparkSession, data_dir: str, **wanted: indicators.Indicator) -> DataFrame:
@@ -166,15 +167,22 @@ def bollinger_bands(spark: SparkSession, data_dir: str, *, period: int = 20, wid
     return add_indicators(_daily(spark, data_dir), "price", **indicators.bollinger_bands(period, width)).rows()
 
 
-def _merge(table: Table, prices: DataFrame) -> DataFrame:
-    revised = spill(refresh.revisions(table.read_or_empty(_STORED_INDICATORS), prices, indicators.standard()))
-    table.upsert(revised, refresh.DAY_KEY, year="coalesce(try_cast(left(price_date, 4) AS INT), 0)")
-    return revised
+def _revisions(table: Table, prices: DataFrame) -> DataFrame:
+    return refresh.revisions(table.read_or_empty(_STORED_INDICATORS), prices, indicators.standard())
+
+
+def _merge(table: Table, prices: DataFrame) -> None:
+    """Merge a computed load. Against stored rows it is read twice, for its symbols too, so it is stored first."""
+    table.upsert(_revisions(table, spill(prices) if table.exists() else prices), refresh.DAY_KEY, year=_YEAR)
 
 
 def merge_prices(spark: SparkSession, *, prices: str, output: str) -> DataFrame:
     """Merge one load of daily prices into a stored indicator table, and return the rows that changed."""
-    return _merge(Table(spark, output), load(spark, None, "daily_prices", prices))
+    table = Table(spark, output)
+    # Stored apart, because the rows that they are computed from are about to be replaced.
+    revised = spill(_revisions(table, load(spark, None, "daily_prices", prices)))
+    table.upsert(revised, refresh.DAY_KEY, year=_YEAR)
+    return revised
 
 
 def indicator_refresh(

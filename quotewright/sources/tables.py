@@ -79,6 +79,10 @@ class Table:
         `partition` names the partition column and gives its expression: a whole number that follows from
         the key, is never null, and has few values, such as a day or a hash bucket.
         """
+        if not self.exists():
+            # With nothing to merge, the changes are read only once and need no cache.
+            self.replace_partitions(extend(changes, **partition).hint("rebalance", *partition), list(partition))
+            return
         with self.merging(changes, key, **partition) as merged:
             self.replace_partitions(merged, list(partition))
 

@@ -230,6 +230,39 @@ def test_decoded_topics_survive_crashes_and_feed_the_typed_services(spark, awkwa
     assert_same_rows(matched.select("quote_id", "rule_id"), pairs.select("quote_id", "rule_id"))
 
 
+def test_decoding_reads_a_batch_once_even_if_it_overlaps_an_earlier_one(spark, places, deliver):
+    locations = places("quote_topic", "rule_topic", "quotes", "rules")
+    for offsets in ([1, 2, 2], [2, 3, 4]):
+        deliver("quote_topic", "quote_messages", [_message(n, f"03-0{n}", close=n) for n in offsets])
+        deliver("rule_topic", "rule_messages", [_message(offsets[0], "03-02", priceConfig=1)])
+        service = ingest.decode_topics(spark, **locations)
+        service.awaitTermination()
+        assert service.lastProgress.numInputRows == 4
+
+
+def test_decoding_numbers_both_feeds_over_copies_nulls_and_empty_batches(spark, places, deliver):
+    locations = places("quote_topic", "rule_topic", "quotes", "rules")
+    quotes = [_message(n, f"03-0{n}", close=n) for n in (1, 3, 5)]
+    rules = [_message(n, f"03-0{n}", priceConfig=n) for n in (1, 4)]
+    # Made up for the test: a message without a payload, one that is cut short, and one without a position.
+    blank, torn = ({**_message(2, "03-02"), "payload": payload} for payload in (None, b'{"name":'))
+    unplaced = _message(None, "03-03", close=9)
+    batches = [
+        ([quotes[0], quotes[1], quotes[1], blank, unplaced, unplaced], [rules[0], torn]),
+        ([], []),
+        ([*quotes, blank, unplaced], rules * 2),
+        (quotes, []),
+    ]
+    for quote_messages, rule_messages in batches:
+        deliver("quote_topic", "quote_messages", quote_messages)
+        deliver("rule_topic", "rule_messages", rule_messages)
+        ingest.decode_topics(spark, **locations).awaitTermination()
+    stored_quotes = spark.read.parquet(locations["quotes"]).select("quote_id", "offset_no", "close_price")
+    stored_rules = spark.read.parquet(locations["rules"]).select("rule_id", "offset_no", "threshold")
+    assert rows_of(stored_quotes) == [(1, 1, 1), (3, 2, None), (5, None, 9), (6, 3, 3), (7, None, 9), (9, 5, 5)]
+    assert rows_of(stored_rules) == [(2, 1, 1), (4, 2, None), (8, 4, 4)]
+
+
 def test_every_submission_gets_its_outcome_despite_crashes(spark, data_dir, tmp_path, crashing):
     quotes, expected = defaultdict(list), []
     for position, message in by_hand.distinct_messages(data_dir, "quote_messages").items():
